@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what the queries return, so that a second engine can check them.
+
+Each constant is named for the query beside it and reads the landed tables by their names. The
+statements are written to be obviously right, not to be fast, and share no code with the Spark jobs.
+"""

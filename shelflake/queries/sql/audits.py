@@ -1,0 +1,111 @@
+"""What the audit queries return."""
+
+from shelflake.queries.sql import gold
+from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS, GOLD_TYPED_ROWS, OUTLIER_COLUMNS, outlier_steps
+from shelflake.queries.sql.rules import INVENTORY_COLUMNS, MISSING_CELLS, missing, names
+from shelflake.queries.sql.silver import SILVER_CSV_HANDOFF, SILVER_REJECTED_ROWS
+
+_MISSING_FLAGS = ", ".join(f"{missing(name)} AS {name}" for name in names(INVENTORY_COLUMNS))
+
+INVENTORY_MISSING_COUNTS = f"""
+SELECT column_name, count(*) AS row_count, count(*) FILTER (is_missing) AS missing_cells,
+    count(*) FILTER (is_missing AND gaps = 1) AS sole_missing_rows
+FROM (SELECT {MISSING_CELLS} AS gaps, {_MISSING_FLAGS} FROM inventory_raw)
+    UNPIVOT (is_missing FOR column_name IN ({INVENTORY_COLUMNS}))
+GROUP BY ALL"""
+
+
+def _null_counts(rows: str, name: str) -> str:
+    return f"FROM (SELECT count(*) - count(COLUMNS(*)) FROM ({rows})) UNPIVOT ({name} FOR column_name IN (COLUMNS(*)))"
+
+
+CAST_MISSING_AUDIT = f"""
+SELECT column_name, missing_raw, missing_silver, missing_typed, missing_typed - missing_silver AS added_by_cast,
+    missing_clean
+FROM (
+    SELECT replace(column_name, 'catagory', 'category') AS column_name, missing_cells AS missing_raw
+    FROM ({INVENTORY_MISSING_COUNTS}))
+    JOIN ({_null_counts(SILVER_CSV_HANDOFF, "missing_silver")}) USING (column_name)
+    JOIN ({_null_counts(GOLD_TYPED_ROWS, "missing_typed")}) USING (column_name)
+    JOIN ({_null_counts(GOLD_CLEAN_ROWS, "missing_clean")}) USING (column_name)
+WHERE missing_raw + missing_silver + missing_typed + missing_clean > 0"""
+
+CLEANING_ROW_FUNNEL = f"""
+WITH rejected AS ({SILVER_REJECTED_ROWS}), typed AS ({GOLD_TYPED_ROWS}), {outlier_steps()},
+steps (step_no, step_name, rows_removed) AS (VALUES
+    (1, 'raw_duplicates', (SELECT count(*) FROM rejected WHERE reason = 'duplicate')),
+    (2, 'missing_values', (SELECT count(*) FROM rejected WHERE reason = 'missing_value')),
+    (3, 'unreadable_price', (SELECT count(*) FROM rejected WHERE reason = 'unreadable_price')),
+    (4, 'negative_stock', (SELECT count(*) FROM rejected WHERE reason = 'negative_stock')),
+    (5, 'negative_price', (SELECT count(*) FROM rejected WHERE reason = 'negative_price')),
+    (6, 'typed_duplicates', (SELECT count(*) FROM typed) - (SELECT count(*) FROM left_0)),
+    (7, 'outliers', (SELECT count(*) FROM left_0) - (SELECT count(*) FROM left_4)),
+    (8, 'missing_features', (SELECT count(*) FROM left_4
+        WHERE stock_quantity + unit_price + sales_volume + inventory_turnover_rate + inventory_value IS NULL)))
+SELECT step_no, step_name, rows_left + rows_removed AS rows_in, rows_removed, rows_left
+FROM (
+    SELECT *, (SELECT count(*) FROM inventory_raw) - sum(rows_removed) OVER (ORDER BY step_no)::BIGINT AS rows_left
+    FROM steps)"""
+
+DUPLICATE_PRODUCT_REPORT = f"""
+SELECT product_id, raw_rows, distinct_raw_rows, coalesce(kept, 0) AS silver_rows,
+    coalesce(versions, 0) AS typed_versions, typed_versions > 1 AS conflicting
+FROM (
+    SELECT product_id, count(*) AS raw_rows, count(DISTINCT raw) AS distinct_raw_rows FROM inventory_raw AS raw
+    WHERE NOT {missing("product_id")} GROUP BY ALL HAVING count(*) > 1)
+LEFT JOIN (
+    SELECT product_id, count(*) AS kept, count(DISTINCT typed) AS versions FROM ({GOLD_TYPED_ROWS}) AS typed GROUP BY ALL)
+USING (product_id)"""
+
+
+def _step_report(keys: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+SELECT {keys} {number} AS step_no, '{column}' AS column_name, count(*) AS rows_in, q1, q3, lower_bound, upper_bound,
+    count(*) FILTER (NOT kept) AS rows_removed
+FROM judged_{number} GROUP BY ALL"""
+        for number, column in enumerate(OUTLIER_COLUMNS, 1)
+    )
+
+
+OUTLIER_BOUNDS_REPORT = f"WITH {outlier_steps()} {_step_report('')}"
+
+CATEGORY_OUTLIER_BOUNDS = f"WITH {outlier_steps('PARTITION BY category')} {_step_report('category,')}"
+
+OUTLIER_IMPACT_BY_CATEGORY = f"""
+WITH {outlier_steps()},
+stages AS (
+    SELECT 'typed' AS stage, * FROM ({GOLD_TYPED_ROWS})
+    UNION ALL SELECT 'distinct', * FROM left_0
+    UNION ALL SELECT 'clean', * FROM left_4)
+SELECT category, count(*) FILTER (stage = 'typed') AS products_before,
+    count(*) FILTER (stage = 'typed') - count(*) FILTER (stage = 'distinct') AS duplicates_removed,
+    count(*) FILTER (stage = 'distinct') - count(*) FILTER (stage = 'clean') AS outliers_removed,
+    count(*) FILTER (stage = 'clean') AS products_after,
+    sum(inventory_value) FILTER (stage = 'typed') AS value_before,
+    coalesce(sum(inventory_value) FILTER (stage = 'clean'), 0) AS value_after,
+    avg(unit_price) FILTER (stage = 'typed') AS avg_price_before,
+    avg(unit_price) FILTER (stage = 'clean') AS avg_price_after
+FROM stages GROUP BY ALL"""
+
+
+def _cells(table_name: str, rows: str) -> str:
+    return f"""
+SELECT '{table_name}' AS table_name, column_name, cell.kind, cell.is_null,
+    CASE WHEN cell.kind <> 'VARCHAR' THEN cell.number END AS number
+FROM (
+    SELECT {{'kind': typeof(COLUMNS(*)), 'is_null': COLUMNS(*) IS NULL, 'number': TRY_CAST(COLUMNS(*) AS DOUBLE)}}
+    FROM ({rows}))
+UNPIVOT (cell FOR column_name IN (COLUMNS(*)))"""
+
+
+WAREHOUSE_SCHEMA_CHECK = f"""
+SELECT table_name, column_name,
+    CASE kind WHEN 'BIGINT' THEN 'UInt32' WHEN 'DOUBLE' THEN 'Float64' ELSE 'String' END AS warehouse_type,
+    count(*) FILTER (is_null) AS null_values, min(number) AS min_value, max(number) AS max_value,
+    count(*) FILTER (kind = 'BIGINT' AND number NOT BETWEEN 0 AND 4294967295) AS out_of_range
+FROM (
+    {_cells("gold_category_kpi", gold.GOLD_CATEGORY_KPI)}
+    UNION ALL {_cells("gold_inventory_status", gold.GOLD_INVENTORY_STATUS)}
+    UNION ALL {_cells("gold_supplier_performance", gold.GOLD_SUPPLIER_PERFORMANCE)})
+GROUP BY ALL"""

@@ -1,0 +1,123 @@
+"""What the bronze queries return."""
+
+from shelflake.queries.sql.rules import MISSING_WORDS, TILL_COLUMNS, decimal, names, present, whole
+
+_EXPECTED = """['Transaction_ID', 'Customer_ID', 'Age', 'Gender', 'Product_Category', 'Quantity', 'Price_Per_Unit',
+    'Total_Purchase_Amount', 'Payment_Method', 'Transaction_Date', 'Loyalty_Member', 'Discount_Applied']"""
+
+BRONZE_TEXT = ", ".join(f"coalesce({name}, '') AS {name}" for name in names(TILL_COLUMNS))
+
+
+def _parsed(table: str) -> str:
+    """Common table expressions: `headers` of all files, their data `records`, and those of them that are `loaded`."""
+    return f"""
+split AS (
+    SELECT file_path, record_no, is_header,
+        [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
+            FOR cell IN regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS cells
+    FROM (
+        SELECT *, record_no = min(record_no) OVER (PARTITION BY file_path) AS is_header,
+            CASE WHEN is_header AND record_text[1] = chr(65279) THEN record_text[2:] ELSE record_text END AS text
+        FROM {table} WHERE record_text <> '')),
+headers AS (
+    SELECT file_path, coalesce(cells, []) AS column_names
+    FROM (SELECT DISTINCT file_path FROM {table}) LEFT JOIN (FROM split WHERE is_header) USING (file_path)),
+records AS (
+    SELECT file_path, record_no, column_names, list_resize(cells, len(column_names), '') AS cells,
+        len(split.cells) > len(column_names) AS overlong
+    FROM split JOIN headers USING (file_path) WHERE NOT is_header),
+loaded AS (SELECT * EXCLUDE (overlong) FROM records WHERE NOT overlong)"""
+
+
+BRONZE_FILE_INGEST = f"""
+WITH {_parsed("transaction_csv_records")}
+SELECT *, '2026-05-01 00:00:00' AS bronze_loaded_at, string_split(file_path, '/')[-1] AS bronze_source_file
+FROM loaded"""
+
+HEADER_DRIFT_REPORT = f"""
+WITH {_parsed("transaction_csv_records")}
+SELECT file_path, column_name,
+    CASE WHEN column_name NOT IN column_names THEN 'missing' WHEN column_name IN {_EXPECTED} THEN 'ok'
+        ELSE 'extra' END AS state,
+    list_position(column_names, column_name) AS header_position
+FROM (SELECT *, unnest(list_distinct(column_names || {_EXPECTED})) AS column_name FROM headers)"""
+
+BRONZE_RUN_LOG = f"""
+WITH {_parsed("transaction_csv_records")},
+counts AS (
+    SELECT file_path, count(*) FILTER (NOT overlong) AS kept, count(*) FILTER (overlong) AS set_aside,
+        sum(len([cell FOR cell IN cells IF cell = ''])) FILTER (NOT overlong) AS blanks
+    FROM records GROUP BY ALL),
+drift AS (
+    SELECT file_path, count(*) FILTER (state = 'missing') AS missing, count(*) FILTER (state = 'extra') AS extra
+    FROM ({HEADER_DRIFT_REPORT}) GROUP BY ALL)
+SELECT file_path, len(column_names)::INT AS columns_read, coalesce(kept, 0) AS rows_loaded,
+    coalesce(set_aside, 0) AS rows_set_aside, coalesce(blanks, 0)::BIGINT AS empty_cells,
+    missing::INT AS missing_columns, extra::INT AS extra_columns,
+    CASE WHEN columns_read = 0 OR set_aside > 0 THEN 'error' WHEN missing > 0 THEN 'warning' ELSE 'ok' END AS log_level
+FROM headers JOIN drift USING (file_path) LEFT JOIN counts USING (file_path)"""
+
+BRONZE_INCREMENTAL_LOAD = f"""
+WITH winners AS (
+    SELECT file_path FROM transaction_csv_records GROUP BY file_path
+    QUALIFY row_number() OVER (
+        PARTITION BY string_split(file_path, '/')[-1] ORDER BY max(arrived_at) DESC, file_path DESC) = 1)
+SELECT bronze_source_file, record_no, file_path, cells FROM ({BRONZE_FILE_INGEST}) JOIN winners USING (file_path)"""
+
+BRONZE_TRANSACTIONS_LOAD = f"""
+SELECT {BRONZE_TEXT}, '2026-05-01 00:00:00' AS bronze_loaded_at,
+    string_split(source_path, '/')[-1] AS bronze_source_file
+FROM store_transactions"""
+
+BRONZE_CELL_PROFILE = f"""
+WITH cells AS (
+    SELECT 'store_transactions' AS table_name, *
+    FROM (SELECT {TILL_COLUMNS} FROM store_transactions) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'customer_purchases', * FROM customer_purchases UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*))))
+SELECT table_name, coalesce(name, '*') AS column_name, count(*) // count(DISTINCT name) AS row_count,
+    count(*) FILTER (cell IS NULL) AS null_cells, count(*) FILTER (cell = '') AS empty_cells,
+    count(*) FILTER (cell IN ({MISSING_WORDS})) AS marker_cells
+FROM cells GROUP BY table_name, ROLLUP (name)"""
+
+
+def _cell(name: str) -> str:
+    return f"cells[list_position(lower_names, '{name}')]"
+
+
+INVENTORY_FILE_SCAN = f"""
+WITH {_parsed("inventory_csv_records")}
+SELECT file_path, record_no,
+    {present(_cell("product_id"))} AS product_id,
+    {present(_cell("product_name"))} AS product_name,
+    {present(_cell("category"))} AS category,
+    {present(_cell("supplier_name"))} AS supplier_name,
+    {present(_cell("status"))} AS status,
+    {whole(_cell("stock_quantity"))} AS stock_quantity,
+    {whole(_cell("reorder_level"))} AS reorder_level,
+    {whole(_cell("reorder_quantity"))} AS reorder_quantity,
+    {present(_cell("unit_price"))} AS unit_price,
+    {whole(_cell("sales_volume"))} AS sales_volume,
+    {decimal(_cell("inventory_turnover_rate"))} AS inventory_turnover_rate,
+    {present(_cell("percentage"))} AS percentage,
+    {present(_cell("date_received"))} AS date_received,
+    {present(_cell("last_order_date"))} AS last_order_date,
+    {present(_cell("expiration_date"))} AS expiration_date
+FROM (SELECT *, [replace(lower(name), 'catagory', 'category') FOR name IN column_names] AS lower_names FROM loaded)"""
+
+CSV_TYPE_INFERENCE = f"""
+WITH {_parsed("inventory_csv_records")},
+places AS (
+    SELECT file_path, generate_subscripts(column_names, 1)::INT AS header_position, unnest(column_names) AS column_name
+    FROM headers),
+cells AS (SELECT places.*, loaded.cells[header_position] AS cell FROM places LEFT JOIN loaded USING (file_path))
+SELECT file_path, header_position, column_name,
+    count(cell) - count({present("cell")}) AS missing_cells,
+    count({decimal("cell")}) AS numeric_cells,
+    count(cell) - missing_cells - numeric_cells AS text_cells,
+    CASE WHEN count(cell) = 0 THEN 'string'
+        WHEN numeric_cells = count(cell) AND NOT bool_or(cell LIKE '%.%') THEN 'bigint'
+        WHEN text_cells = 0 THEN 'double'
+        WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean'
+        ELSE 'string' END AS inferred_type
+FROM cells GROUP BY file_path, header_position, column_name"""

@@ -1,0 +1,75 @@
+"""What the merged and streamed tables hold once all input has been processed."""
+
+from shelflake.queries.sql.bronze import BRONZE_TEXT
+from shelflake.queries.sql.gold import measures, scored
+from shelflake.queries.sql.rules import MISSING_CELLS
+from shelflake.queries.sql.silver import (
+    JUDGED_TILL_SALES,
+    SILVER_INVENTORY,
+    SILVER_TRANSACTIONS,
+    judged_inventory,
+    valid_inventory,
+)
+
+VALID_UPDATES = valid_inventory("SELECT * EXCLUDE (arrived_at) FROM inventory_updates WHERE changed_at IS NOT NULL")
+
+LATEST_UPDATES = f"""
+SELECT * FROM ({VALID_UPDATES})
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, update_id DESC) = 1"""
+
+INVENTORY_UPSERT = f"""
+WITH latest AS ({LATEST_UPDATES})
+SELECT * FROM ({SILVER_INVENTORY}) ANTI JOIN latest USING (product_id) UNION ALL BY NAME SELECT * FROM latest"""
+
+
+def _suppliers(silver: str) -> str:
+    return scored(measures(f"SELECT *, catagory AS category, NULL AS month FROM ({silver})", "supplier_name"))
+
+
+SUPPLIER_SCORE_REFRESH = f"""
+SELECT supplier_name, total_products, total_sales_volume, avg_turnover_rate, low_stock_pct, supply_reliability_score,
+    previous_score
+FROM ({_suppliers(INVENTORY_UPSERT)})
+LEFT JOIN (SELECT supplier_name, supply_reliability_score AS previous_score FROM ({_suppliers(SILVER_INVENTORY)}))
+USING (supplier_name)"""
+
+LATE_SALES_RESTATEMENT = f"""
+SELECT transaction_time::DATE AS sale_date, product_category, count(*) AS transactions, sum(total_amount) AS revenue,
+    nullif(count(*) FILTER (arrived_at < '2026-01-01'), 0) AS published_transactions,
+    sum(total_amount) FILTER (arrived_at < '2026-01-01') AS published_revenue,
+    coalesce(transactions > published_transactions, false) AS restated
+FROM ({JUDGED_TILL_SALES}) WHERE outcome = 'kept' GROUP BY sale_date, product_category"""
+
+STREAM_BRONZE_INGEST = f"""
+SELECT {BRONZE_TEXT}, string_split(source_path, '/')[-1] AS bronze_source_file, arrived_at::DATE AS arrival_date
+FROM store_transactions"""
+
+STREAM_SILVER_TRANSACTIONS = SILVER_TRANSACTIONS
+
+STREAM_DAILY_STORE_SALES = f"""
+SELECT store_id, transaction_time::DATE AS sale_date, count(*) FILTER (NOT late) AS transactions,
+    coalesce(sum(quantity) FILTER (NOT late), 0)::BIGINT AS units,
+    coalesce(sum(total_amount) FILTER (NOT late), 0) AS revenue, count(*) FILTER (late) AS late_transactions
+FROM (SELECT *, arrived_at > transaction_time + INTERVAL 168 HOURS AS late FROM ({JUDGED_TILL_SALES}))
+WHERE outcome = 'kept' GROUP BY ALL"""
+
+STREAM_CATEGORY_KPI = f"""
+SELECT catagory AS category, count(*) AS total_products, sum(stock_quantity)::BIGINT AS total_stock,
+    sum(inventory_value) AS total_inventory_value, count(*) FILTER (low_stock) AS low_stock_count,
+    count(*) FILTER (status = 'Active') AS active_products, 100 * count(*) FILTER (low_stock) / count(*) AS low_stock_pct,
+    avg(inventory_turnover_rate) AS avg_turnover_rate
+FROM ({INVENTORY_UPSERT}) GROUP BY ALL"""
+
+STREAM_LOW_STOCK_ALERTS = f"""
+SELECT update_id, product_id, supplier_name, stock_quantity, reorder_level, changed_at AS raised_at,
+    min(changed_at) FILTER (NOT low_stock) OVER (history ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS cleared_at
+FROM ({VALID_UPDATES})
+WINDOW history AS (PARTITION BY product_id ORDER BY changed_at, update_id)
+QUALIFY low_stock AND NOT lag(low_stock, 1, false) OVER history"""
+
+STREAM_QUALITY_MONITOR = f"""
+SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS updates, sum({MISSING_CELLS})::BIGINT AS missing_cells,
+    count(*) FILTER (reason IS NOT NULL OR changed_at IS NULL) AS invalid_updates,
+    count(*) FILTER (arrived_at > changed_at + INTERVAL 24 HOURS) AS late_updates,
+    100 * invalid_updates / updates AS invalid_pct
+FROM ({judged_inventory("FROM inventory_updates")}) GROUP BY hour_start"""

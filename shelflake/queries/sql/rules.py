@@ -1,0 +1,79 @@
+"""SQL fragments for the rules that many statements share."""
+
+MISSING_WORDS = """'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
+    'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"""
+
+TILL_COLUMNS = """transaction_id, store_id, cashier_id, product_id, product_category, quantity, unit_price, discount,
+    total_amount, payment_method, customer_age, loyalty_member, transaction_time"""
+
+INVENTORY_COLUMNS = """product_id, product_name, catagory, supplier_name, status, stock_quantity, reorder_level,
+    reorder_quantity, unit_price, sales_volume, inventory_turnover_rate, percentage, date_received,
+    last_order_date, expiration_date"""
+
+
+def names(columns: str) -> list[str]:
+    """The names in a comma-separated list."""
+    return columns.replace(",", " ").split()
+
+
+def present(text: str) -> str:
+    """Text, or null if it is missing."""
+    return f"CASE WHEN {text} NOT IN ('', {MISSING_WORDS}) THEN {text} END"
+
+
+def missing(inventory_column: str) -> str:
+    """Whether a cell of the raw stock list is missing."""
+    if inventory_column == "inventory_turnover_rate":
+        return f"(isfinite({inventory_column}) IS NOT TRUE)"
+    return f"({present(f'{inventory_column}::VARCHAR')} IS NULL)"
+
+
+MISSING_CELLS = " + ".join(f"{missing(name)}::INT" for name in names(INVENTORY_COLUMNS))
+
+
+def decimal(text: str, as_type: str = "DOUBLE") -> str:
+    """A plain decimal."""
+    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN TRY_CAST({text} AS {as_type}) END"
+
+
+def whole(text: str) -> str:
+    """A whole number within 64 bits."""
+    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def day(text: str) -> str:
+    """A calendar day in either spelling."""
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d\d\d\d') THEN try_strptime({text}, '%m/%d/%Y')
+        WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') THEN try_strptime({text}, '%Y-%m-%d')
+    END::DATE"""
+
+
+def moment(text: str) -> str:
+    """A moment in either spelling."""
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d\d\d\d \d\d?:\d\d')
+            THEN try_strptime({text}, '%m/%d/%Y %H:%M')
+        WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d')
+            THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S')
+    END"""
+
+
+def normalised(text: str) -> str:
+    """A category's name with single spaces and capitalised words."""
+    words = rf"regexp_extract_all({text}, '[^ \t\n\v\f\r]+')"
+    return f"nullif(array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN {words}], ' '), '')"
+
+
+def billionths(number: str) -> str:
+    """A decimal as an exact whole number."""
+    return f"CAST(({number})::DECIMAL(27, 9) * 1000000000 AS HUGEINT)"
+
+
+def half_even(numerator: str, denominator: str, places: int = 2) -> str:
+    """The ratio of two whole numbers, rounded half to even."""
+    scaled, divisor = f"(abs({numerator})::HUGEINT * {10**places})", f"nullif(({denominator})::HUGEINT, 0)"
+    return f"""sign({numerator}) * ({scaled} // {divisor} + CASE
+        WHEN 2 * ({scaled} % {divisor}) > {divisor} THEN 1
+        WHEN 2 * ({scaled} % {divisor}) = {divisor} THEN ({scaled} // {divisor}) % 2
+        ELSE 0 END)::DOUBLE / {10**places}"""

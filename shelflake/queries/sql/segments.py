@@ -1,0 +1,39 @@
+"""What the segmentation queries return, as far as nothing in them is learned."""
+
+from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS
+
+
+def _standardised(feature: str) -> str:
+    return f"""CASE WHEN min({feature}) OVER () = max({feature}) OVER () THEN 0
+        ELSE ({feature} - avg({feature}) OVER ()) / stddev_pop({feature}) OVER () END"""
+
+
+_AXES = f"""{_standardised("stock_quantity")} AS z_stock, {_standardised("unit_price")} AS z_price,
+    {_standardised("sales_volume")} AS z_sales, {_standardised("inventory_turnover_rate")} AS z_turnover,
+    {_standardised("inventory_value")} AS z_value"""
+
+PRODUCT_FEATURE_SCALING = f"SELECT product_id, {_AXES} FROM ({GOLD_CLEAN_ROWS})"
+
+GROUPING_SEPARATION_METRICS = f"""
+WITH members AS (
+    FROM (SELECT category, status, inventory_risk, turnover_category, {_AXES} FROM ({GOLD_CLEAN_ROWS}))
+    UNPIVOT (label FOR grouped_by IN (category, status, inventory_risk, turnover_category))),
+centres AS (
+    SELECT grouped_by, label, [avg(z_stock), avg(z_price), avg(z_sales), avg(z_turnover), avg(z_value)] AS centre
+    FROM members GROUP BY ALL),
+clusters AS (
+    SELECT grouped_by, label, centre, count(*) AS size, avg(distance) AS spread, sum(distance * distance) AS scatter
+    FROM (
+        SELECT *, list_distance([z_stock, z_price, z_sales, z_turnover, z_value], centre) AS distance
+        FROM members JOIN centres USING (grouped_by, label))
+    GROUP BY ALL),
+compared AS (
+    SELECT *, (
+        SELECT coalesce(max((own.spread + rival.spread) / nullif(list_distance(own.centre, rival.centre), 0)), 0)
+        FROM clusters AS rival WHERE rival.grouped_by = own.grouped_by) AS worst
+    FROM clusters AS own)
+SELECT grouped_by, sum(size)::BIGINT AS points, count(*) AS k, sum(scatter) AS inertia,
+    CASE WHEN k <= 1 OR k >= points THEN NULL WHEN inertia = 0 THEN 1
+        ELSE sum(size * list_inner_product(centre, centre)) / (k - 1) / (inertia / (points - k)) END AS calinski_harabasz,
+    CASE WHEN k > 1 AND k < points THEN avg(worst) END AS davies_bouldin
+FROM compared GROUP BY grouped_by"""

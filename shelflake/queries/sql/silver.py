@@ -1,0 +1,108 @@
+"""What the silver queries return."""
+
+from shelflake.queries.sql.rules import (
+    INVENTORY_COLUMNS,
+    MISSING_CELLS,
+    TILL_COLUMNS,
+    day,
+    decimal,
+    moment,
+    normalised,
+    present,
+    whole,
+)
+
+
+def judged_inventory(rows: str) -> str:
+    """Raw inventory rows with their `price` and the `reason` to reject them."""
+    return f"""
+SELECT *, {decimal("replace(unit_price, '$', '')")} AS price,
+    CASE WHEN {MISSING_CELLS} > 0 THEN 'missing_value' WHEN price IS NULL THEN 'unreadable_price'
+        WHEN stock_quantity < 0 THEN 'negative_stock' WHEN price < 0 THEN 'negative_price' END AS reason
+FROM ({rows})"""
+
+
+def valid_inventory(rows: str) -> str:
+    """The raw inventory rows that silver keeps, with its columns."""
+    return f"""
+SELECT * EXCLUDE (price, reason) REPLACE (price AS unit_price), stock_quantity * price AS inventory_value,
+    stock_quantity < reorder_level AS low_stock
+FROM ({judged_inventory(rows)}) WHERE reason IS NULL"""
+
+
+SILVER_INVENTORY = valid_inventory("SELECT DISTINCT * FROM inventory_raw")
+
+SILVER_REJECTED_ROWS = f"""
+SELECT {INVENTORY_COLUMNS}, CASE WHEN copy_no > 1 THEN 'duplicate' ELSE reason END AS reason
+FROM ({judged_inventory(f"SELECT *, row_number() OVER (PARTITION BY {INVENTORY_COLUMNS}) AS copy_no FROM inventory_raw")})
+WHERE copy_no > 1 OR reason IS NOT NULL"""
+
+SILVER_CSV_HANDOFF = f"SELECT * RENAME (catagory AS category) FROM ({SILVER_INVENTORY})"
+
+SILVER_PREVIEW = f"""
+SELECT row_number() OVER (ORDER BY {INVENTORY_COLUMNS})::INT AS row_no, * FROM ({SILVER_INVENTORY}) QUALIFY row_no <= 5"""
+
+_NUMERIC_VALUES = f"""
+FROM (SELECT COLUMNS(*)::DOUBLE FROM (
+    SELECT stock_quantity, reorder_level, reorder_quantity, unit_price, sales_volume, inventory_turnover_rate,
+        inventory_value
+    FROM ({SILVER_INVENTORY})))
+UNPIVOT (number FOR column_name IN (COLUMNS(*)))"""
+
+SILVER_NUMERIC_SUMMARY = f"""
+SELECT column_name, count(*) AS value_count, avg(number) AS mean_value, stddev_samp(number) AS std_dev,
+    min(number) AS min_value, quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.5) AS median_value,
+    quantile_cont(number, 0.75) AS q3, max(number) AS max_value
+FROM ({_NUMERIC_VALUES}) GROUP BY ALL"""
+
+
+def _judged_sales(rows: str, time: str) -> str:
+    """The distinct rows, typed, with their `copies`, first arrival and `outcome`. Totals are checked in decimals."""
+    price, discount, total = (decimal(f"raw.{name}", "DECIMAL(18, 6)") for name in ("unit_price", "discount", "total_amount"))
+    return f"""
+SELECT * EXCLUDE (gap),
+    CASE WHEN quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL OR transaction_time IS NULL THEN 'unreadable'
+        WHEN quantity < 0 OR unit_price < 0 THEN 'negative' WHEN gap > 0.01 THEN 'inconsistent' ELSE 'kept' END AS outcome
+FROM (
+    SELECT * REPLACE (
+            {normalised("product_category")} AS product_category, {whole("quantity")} AS quantity,
+            {decimal("unit_price")} AS unit_price, {decimal("discount")} AS discount,
+            {decimal("total_amount")} AS total_amount, {whole("customer_age")} AS customer_age,
+            CASE lower(loyalty_member) WHEN 'true' THEN true WHEN 'false' THEN false END AS loyalty_member,
+            {time} AS transaction_time),
+        abs({total} - {price}::DECIMAL(38, 6) * {whole("raw.quantity")} * (1 - coalesce({discount}, 0))) AS gap
+    FROM (
+        SELECT {present("COLUMNS(* EXCLUDE (arrived_at))")}, count(*) AS copies, min(arrived_at) AS arrived_at
+        FROM ({rows}) GROUP BY ALL) AS raw)"""
+
+
+JUDGED_TILL_SALES = _judged_sales(f"SELECT {TILL_COLUMNS}, arrived_at FROM store_transactions", moment("transaction_time"))
+
+_JUDGED_WEB_SALES = _judged_sales(
+    """SELECT * RENAME (age AS customer_age, price_per_unit AS unit_price, total_purchase_amount AS total_amount,
+        discount_applied AS discount, transaction_date AS transaction_time), NULL::TIMESTAMP AS arrived_at
+    FROM customer_purchases""",
+    f"{day('transaction_time')}::TIMESTAMP",
+)
+
+SILVER_TRANSACTIONS = f"SELECT {TILL_COLUMNS} FROM ({JUDGED_TILL_SALES}) WHERE outcome = 'kept'"
+
+TRANSACTIONS_UNIFY_LAYOUTS = f"""
+SELECT 'till' AS layout, * FROM ({SILVER_TRANSACTIONS})
+UNION ALL BY NAME
+SELECT 'web' AS layout, * EXCLUDE (copies, arrived_at, outcome) FROM ({_JUDGED_WEB_SALES}) WHERE outcome = 'kept'"""
+
+TRANSACTION_REJECT_SUMMARY = f"""
+WITH judged AS ({JUDGED_TILL_SALES}),
+outcomes AS (
+    SELECT store_id, outcome, count(*) AS row_count FROM judged GROUP BY ALL
+    UNION ALL
+    SELECT store_id, 'duplicate', sum(copies - 1)::BIGINT FROM judged WHERE copies > 1 GROUP BY ALL)
+SELECT *, 100 * row_count / sum(row_count) OVER (PARTITION BY store_id) AS share_pct FROM outcomes"""
+
+CATEGORY_TEXT_NORMALISE = f"""
+SELECT *, sum(spelling_rows) OVER (PARTITION BY category)::BIGINT AS category_rows
+FROM (
+    SELECT product_category AS raw_category, {normalised(present("product_category"))} AS category,
+        count(*) AS spelling_rows
+    FROM store_transactions WHERE product_category IS NOT NULL GROUP BY product_category)"""

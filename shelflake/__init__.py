@@ -1 +1,5 @@
 """Bronze, silver and gold layers for retail sales and stock, on Apache Spark."""
+
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

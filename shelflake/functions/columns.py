@@ -35,7 +35,7 @@ def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None
     return chain.otherwise(otherwise)
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions that later filters look at.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, so a

@@ -1,52 +1,63 @@
-"""Exact sums and half-to-even ratios.
-
-A sum of doubles depends on the order of its rows, and a mean that sits on a tie (2.665) would round
-up in one run and down in the next. An *amount* avoids both. It holds a number as a whole count of
-billionths (`units`), which adds up exactly, can be taken back out of a total, and divides without
-loss. A value too large to have meaningful decimals is carried beside it as a double (`excess`).
+"""Sums that do not depend on row order, and ratios rounded half to even.
+
+A plain sum of doubles picks up noise that varies with the order of its rows, so a mean that sits on
+a tie (2.665) would round up in one run and down in the next. Whole numbers are different: doubles add
+them exactly up to 2**53, and the quotient of two is a tie only if it truly is one. A *tally*
+therefore sums a column as whole `cents` and the whole `billionths` left over. That is several times
+faster than decimals, cannot overflow, and lets rows be taken back out of a total. Absurdly large
+values are summed apart, as `excess`, so that they do not wipe out the cents of all others.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNITS_PER_ONE = "1000000000BD"
-_EXACT_BELOW = "1e15"
+from shelflake.schemas import DOUBLE, schema_of
+
+TALLY = schema_of(cents=DOUBLE, billionths=DOUBLE, excess=DOUBLE)
+_EXACT_BELOW = 1e11
+
+
+def _summed(*parts: str) -> Column:
+    fields = (f"nvl(sum({part}), 0) AS {name}" for name, part in zip(TALLY.names, parts, strict=True))
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def tally(value: str, times: str = "1") -> Column:
+    """Aggregate: the sum of a column, each row multiplied by the whole SQL expression `times`."""
+    cents = f"rint({value} * 100D)"
+    billionths = f"rint(({value} - {cents} / 100) * 1e9)"
+    is_usual = f"greatest(abs({value}), abs({value} * ({times}))) < {_EXACT_BELOW:e}"
+    return _summed(
+        f"if({is_usual}, {cents} * ({times}), 0)",
+        f"if({is_usual}, {billionths} * ({times}), 0)",
+        f"if({is_usual}, 0, {value} * ({times}))",
+    )
 
 
-def amount(value: str, times: str = "1") -> Column:
-    """The SQL expression `value`, multiplied by the whole number `times`, as an amount."""
-    product = f"double({value}) * ({times})"
-    too_large = f"greatest(abs(double({value})), abs({product})) >= {_EXACT_BELOW}"
-    units = f"CAST(CAST({value} AS DECIMAL(24, 9)) * {_UNITS_PER_ONE} AS DECIMAL(38, 0)) * ({times})"
-    return F.expr(f"named_struct('units', if({too_large}, 0, {units}), 'excess', if({too_large}, {product}, 0))")
+def sum_tallies(name: str) -> Column:
+    """Aggregate: the sum of a column of tallies, itself a tally."""
+    return _summed(*(f"{name}.{part}" for part in TALLY.names))
 
 
-def sum_amounts(name: str) -> Column:
-    """Aggregate: the sum of a column of amounts, itself an amount; zero if all are null."""
-    return F.expr(f"named_struct('units', nvl(sum({name}.units), 0), 'excess', nvl(sum({name}.excess), 0))")
+def _in_cents(name: str) -> str:
+    return f"({name}.cents + {name}.billionths / 1e7 + {name}.excess * 100)"
 
 
-def amount_value(name: str) -> Column:
-    """A column of amounts as doubles."""
-    return F.expr(f"double({name}.units) / 1e9 + {name}.excess")
+def tally_value(name: str) -> Column:
+    """A column of tallies as plain numbers."""
+    return F.expr(f"{_in_cents(name)} / 100")
 
 
-def _half_even(numerator: str, denominator: str, places: int) -> str:
-    """SQL for a rounded ratio. It works on the remainder, as a decimal division would round first."""
-    scaled = f"(abs(CAST({numerator} AS DECIMAL(38, 0))) * {10**places})"
-    divisor = f"CAST({denominator} AS DECIMAL(38, 0))"
-    quotient = f"({scaled} DIV {divisor})"
-    # Adding the quotient's parity tips a remainder of exactly one half towards the even neighbour.
-    rounds_up = f"int({scaled} % {divisor} * 2 + {quotient} % 2 > {divisor})"
-    return f"if({divisor} > 0, if({numerator} < 0, -1, 1) * ({quotient} + {rounds_up}) / {10**places}D, NULL)"
+def rounded_share(name: str, denominator: str) -> Column:
+    """A column of tallies divided by a whole SQL expression, rounded half to even to the cent."""
+    return _half_even(_in_cents(name), denominator, places=2)
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
-    """The exact ratio of two whole SQL expressions, rounded half to even; null if it has no value."""
-    return F.expr(_half_even(numerator, denominator, places))
+    """The ratio of two whole SQL expressions, rounded half to even; null if it has no value."""
+    return _half_even(f"({numerator}) * {10**places}D", denominator, places)
 
 
-def rounded_share(name: str, denominator: str, places: int = 2) -> Column:
-    """A column of amounts divided by a whole SQL expression, rounded like `rounded_ratio`."""
-    exact = _half_even(f"{name}.units", f"({denominator}) * {_UNITS_PER_ONE}", places)
-    return F.expr(f"{exact} + try_divide({name}.excess, {denominator})")
+def _half_even(scaled_numerator: str, denominator: str, places: int) -> Column:
+    # Adding 0 turns the -0.0 that a tiny negative ratio rounds to into a plain zero.
+    return F.expr(f"rint(try_divide({scaled_numerator}, {denominator})) / {10**places} + 0")

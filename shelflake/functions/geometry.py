@@ -21,8 +21,8 @@ def _array_sql(values: Iterable[float]) -> str:
 
 
 def _distance_sql(axes: Sequence[str], centre: str) -> str:
-    gaps = [f"(`{axis}` - {centre}[{position}])" for position, axis in enumerate(axes)]
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    squares = (f"pow(`{axis}` - {centre}[{position}], 2)" for position, axis in enumerate(axes))
+    return f"sqrt({' + '.join(squares)})"
 
 
 def distance_to(axes: Sequence[str], centre: str) -> Column:

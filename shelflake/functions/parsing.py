@@ -72,4 +72,5 @@ def parse_moment(text: Column) -> Column:
         .when(is_slashed, F.concat_ws(" ", _year_first(day), time_of_day))
         .try_cast("timestamp_ntz")
     )
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock))
+    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("interval second").cast("bigint"))

@@ -10,6 +10,7 @@ from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.operators.profiling import column_drift
 from shelflake.plans.bronze import CsvFiles, as_bronze_text, cell_profile, lineage, with_transaction_ids
+from shelflake.plans.inventory_files import inventory_from_records
 from shelflake.schemas import BIGINT, BOOLEAN, INT, STRING, STRINGS, schema_of
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, write_csv
@@ -95,9 +96,15 @@ def read_file_log(spark: SparkSession, output: str, run_time: str) -> DataFrame:
     return read_parquet(spark, run_folder(f"{output}/file_log", run_time), FILE_LOG, "file log")
 
 
-def backfill_transaction_ids(spark: SparkSession, bronze: str, output: str) -> DataFrame:
-    """Store the bronze records with a transaction id each, and return them as stored."""
-    write_parquet(with_transaction_ids(read_bronze_records(spark, bronze)), output)
+def read_bronze_inventory(spark: SparkSession, output: str, run_time: str) -> DataFrame:
+    """The inventory files that one run of `ingest_files` has loaded, as the typed raw stock list."""
+    return inventory_from_records(read_bronze_records(spark, output), read_file_log(spark, output, run_time))
+
+
+def backfill_transaction_ids(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
+    """Store the records of one run of `ingest_files` with a transaction id each, and return them as stored."""
+    identified = with_transaction_ids(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
+    write_parquet(identified, output)
     return read_parquet(spark, output, IDENTIFIED_RECORDS)
 
 

@@ -43,6 +43,11 @@ def stamped(rows: DataFrame, run_time: str) -> DataFrame:
     return rows.withColumn("gold_processed_at", F.lit(run_time))
 
 
+def model_path(output: str, recipe: Recipe) -> str:
+    """Where `publish_full` saves a segmentation, ready to be applied to new rows."""
+    return f"{output}/models/{recipe.name}"
+
+
 def publish_basic(
     spark: SparkSession, source: str, output: str, run_time: str, source_format: str = "parquet"
 ) -> dict[str, DataFrame]:
@@ -76,7 +81,7 @@ def publish_full(
 
     The files come first, so a warehouse that is down costs no results. The run log gets the cleaning
     audit, the search over k and the quality of both segmentations. Returns the control totals of the
-    loaded tables.
+    loaded tables. They are stored under `warehouse`, unless `database` also names a catalog.
     """
     with RunLog(spark, output, "gold_full", run_time) as log:
         silver = read_silver(spark, source, source_format)
@@ -105,11 +110,13 @@ def publish_full(
         }
         tables = {table: stamped(content, run_time) for table, content in contents.items()}
         together(spark, *(partial(_export, table, content, log) for table, content in tables.items()))
-        return _load(Warehouse(spark, database, f"{output}/warehouse"), tables, log)
+        location = None if "." in database else f"{output}/warehouse"
+        return _load(Warehouse(spark, database, location), tables, log)
 
 
 def _segment(rows: DataFrame, recipe: Recipe, log: RunLog) -> Segmentation:
     segmentation = Segmentation(rows, recipe, also_try=SEARCHED_KS)
+    segmentation.model.save(rows.sparkSession, model_path(log.output, recipe))
     log.info(f"{recipe.name}.rows_without_features", segmentation.rows_dropped())
     for trial in segmentation.k_search().drop("points", "centres").collect():
         figures = trial.asDict()
@@ -121,8 +128,7 @@ def _segment(rows: DataFrame, recipe: Recipe, log: RunLog) -> Segmentation:
 
 def _log_cleaning(silver: DataFrame, cleaning: Cleaning, log: RunLog) -> None:
     rows_read, missing_in_silver = count_cells(silver, is_null)
-    cast_columns = ("percentage", *gold_rows.DATE_COLUMNS)
-    _, missing_after_cast = count_cells(gold_rows.with_types(silver).select(*cast_columns), is_null)
+    _, missing_after_cast = count_cells(silver.select(*named(**gold_rows.casts())), is_null)
     rows_left, missing_when_clean = count_cells(cleaning.rows, is_null)
 
     log.info("rows_read", rows_read)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflake.concurrency import together
 from shelflake.functions.columns import named
-from shelflake.functions.exact import amount_value
+from shelflake.functions.exact import tally_value
 from shelflake.operators.keyed_table import KeyedTable
 from shelflake.plans import inventory, kpi_tables
 from shelflake.plans.kpi_tables import SCORE
@@ -54,17 +54,20 @@ class RunningTotals:
 
     def __init__(self, store: InventoryStore, path: str, key: str, totals: Sequence[str]):
         self._table = store.table
-        self._snapshot = Snapshot(store.spark, path)
+        self._snapshot = Snapshot(store.spark, path, kpi_tables.totals_schema(key, totals))
         self._key = key
         self._totals = totals
 
     def as_of(self, version: int) -> DataFrame:
         """Advance the stored totals to a version of the store, if they are behind it, and return them."""
-        changes = self._table.changes(after=self._snapshot.version(), through=version)
-        difference = kpi_tables.totals(changes, [self._key], sign="sign").select(self._key, *self._totals)
-        stored = self._snapshot.read(difference.schema)
-        self._snapshot.write(kpi_tables.add_totals(stored, difference, [self._key]), version)
-        return self._snapshot.read(difference.schema)
+        covered = self._snapshot.version()
+        if covered < version:
+            changes = self._table.changes(after=covered, through=version)
+            totals = kpi_tables.totals(changes, [self._key], sign="sign").select(self._key, *self._totals)
+            if covered >= 0:
+                totals = kpi_tables.add_totals(self._snapshot.read(), totals, [self._key])
+            self._snapshot.write(totals, version)
+        return self._snapshot.read()
 
 
 class SupplierScores:
@@ -84,11 +87,11 @@ class SupplierScores:
     )
 
     def __init__(self, store: InventoryStore, path: str):
-        needed = ("total_products", "total_sales_volume", "turnover_sum", "low_stock_count")
+        needed = ("total_products", "total_sales_volume", "turnover_sum", "known_turnover", "low_stock_count")
         self._store = store
         self._totals = RunningTotals(store, f"{path}/totals", "supplier_name", needed)
-        self._initial = Snapshot(store.spark, f"{path}/initial")
-        self._current = Snapshot(store.spark, f"{path}/current")
+        self._initial = Snapshot(store.spark, f"{path}/initial", self.SCHEMA)
+        self._current = Snapshot(store.spark, f"{path}/current", self.SCHEMA)
 
     def refresh(self) -> None:
         """Catch up with the store. The first call also stores the initial table."""
@@ -104,8 +107,8 @@ class SupplierScores:
     def read(self) -> DataFrame:
         """The current table; `previous_score` is null for a supplier that was not there at the start."""
         latest = self._current if self._current.version() > 0 else self._initial
-        previous = self._initial.read(self.SCHEMA).select("supplier_name", F.col(SCORE).alias("previous_score"))
-        return latest.read(self.SCHEMA).join(previous, "supplier_name", "left")
+        previous = self._initial.read().select("supplier_name", F.col(SCORE).alias("previous_score"))
+        return latest.read().join(previous, "supplier_name", "left")
 
 
 class CategoryKpis:
@@ -126,19 +129,19 @@ class CategoryKpis:
         needed = ("total_products", "total_stock", "value_sum", "low_stock_count", "active_products", "turnover_sum")
         self._store = store
         self._totals = RunningTotals(store, f"{path}/totals", "catagory", needed)
-        self._current = Snapshot(store.spark, f"{path}/current")
+        self._current = Snapshot(store.spark, f"{path}/current", self.SCHEMA)
 
     def refresh(self) -> None:
         """Catch up with the store."""
         version = self._store.table.version()
         measures = named(
             category="catagory",
-            total_inventory_value=amount_value("value_sum"),
+            total_inventory_value=tally_value("value_sum"),
             low_stock_pct="100D * low_stock_count / total_products",
-            avg_turnover_rate=amount_value("turnover_sum") / F.col("total_products"),
+            avg_turnover_rate=tally_value("turnover_sum") / F.col("total_products"),
         )
-        self._current.write(self._totals.as_of(version).select("*", *measures).select(*self.SCHEMA.names), version)
+        self._current.write(self._totals.as_of(version).select("*", *measures), version)
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._current.read(self.SCHEMA)
+        return self._current.read()

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.jobs import bronze, gold
-from shelflake.plans import inventory
+from shelflake.plans import inventory, kpi_tables
 from shelflake.plans.gold_rows import Cleaning
-from shelflake.plans.inventory_files import inventory_from_records
 from shelflake.sources import folders
 from shelflake.sources.run_log import RunLog
 from shelflake.sources.scratch import scratch_scope
@@ -71,12 +70,12 @@ class MedallionRun:
         return {"records": loaded}
 
     def _build_silver(self, folder: str) -> dict[str, int]:
-        raw = inventory_from_records(bronze.read_bronze_records(self.spark, self._finished_folder("bronze")))
+        raw = bronze.read_bronze_inventory(self.spark, self._finished_folder("bronze"), self.run_time)
         return {"inventory": write_parquet(inventory.silver_rows(raw), f"{folder}/inventory")}
 
     def _build_gold(self, folder: str) -> dict[str, int]:
         silver = read_parquet(self.spark, f"{self._finished_folder('silver')}/inventory", schemas.SILVER_INVENTORY)
-        rows = Cleaning.of(silver).rows
+        rows = Cleaning.of(silver, keep=kpi_tables.INPUT_COLUMNS).rows
 
         def store(table: WarehouseTable) -> tuple[str, int]:
             content = gold.stamped(gold.KPI_PLANS[table](rows), self.run_time)

@@ -1,20 +1,30 @@
 """The stored silver transactions that deliveries are merged into, and the daily tables that follow them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflake.functions.columns import named
 from shelflake.functions.text import fingerprint
 from shelflake.functions.utc import more_hours_apart, utc_day, utc_month
 from shelflake.operators.joins import Lookup
 from shelflake.plans import transactions
-from shelflake.schemas import BINARY, SILVER_TRANSACTIONS, STRING, TILL_EXPORT, TIMESTAMP, schema_of
-from shelflake.sources import folders
-from shelflake.sources.batches import BatchLog
-from shelflake.sources.tables import read_parquet
+from shelflake.schemas import (
+    BIGINT,
+    BINARY,
+    DATE,
+    DOUBLE,
+    SILVER_TRANSACTIONS,
+    STRING,
+    TILL_EXPORT,
+    TIMESTAMP,
+    schema_of,
+)
+from shelflake.sources.batches import MonthlyLog
 
 LATE_AFTER_HOURS = 168
 
@@ -31,11 +41,10 @@ class SalesLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(SILVER_TRANSACTIONS.names)):
-        self.spark = spark
         self.columns = columns
         sales = schema_of(**{name: SILVER_TRANSACTIONS[name].dataType for name in columns})
         entries = schema_of(sales, sale_key=BINARY, arrived_at=TIMESTAMP, known_arrival=TIMESTAMP, month=STRING)
-        self.log = BatchLog(spark, path, entries, partition_by=["month"])
+        self.log = MonthlyLog(spark, path, entries)
 
     def merge(self, exports: DataFrame) -> int:
         """Add what is new in a batch of till exports, and return the number of entries that takes."""
@@ -60,7 +69,12 @@ class SalesLedger:
 
     def read(self) -> DataFrame:
         """The silver transactions."""
-        return self.log.read().where("known_arrival IS NULL").select(*self.columns)
+        return self.log.read().where(is_first_entry()).select(*self.columns)
+
+
+def is_first_entry() -> Column:
+    """Marks the entry with which a sale came into the ledger, as opposed to later corrections."""
+    return F.isnull("known_arrival")
 
 
 def arrived(in_time: Callable[[Column], Column]) -> Column:
@@ -68,61 +82,88 @@ def arrived(in_time: Callable[[Column], Column]) -> Column:
     return in_time(F.col("arrived_at")) & ~F.coalesce(in_time(F.col("known_arrival")), F.lit(False))
 
 
-class DailySales:
-    """Aggregates of a ledger per day and `key`, stored by month. Only months with new entries are rewritten."""
+class DailySales(ABC):
+    """Totals of a ledger per day and `KEY`, stored by month.
+
+    Totals are additive, so a refresh reads only the ledger's new entries, and rewrites only the
+    months that they fall into.
+    """
+
+    KEY: str
+    # The silver columns that the totals need, and the totals' types.
+    MEASURED: tuple[str, ...]
+    TOTALS: T.StructType
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.ledger = SalesLedger(spark, f"{path}/ledger", [self.KEY, *self.MEASURED, "transaction_time"])
+        stored = schema_of(self.TOTALS, sale_date=DATE, **{self.KEY: STRING}, month=STRING)
+        self._table = MonthlyLog(spark, f"{path}/daily", stored)
 
-    def __init__(self, ledger: SalesLedger, path: str, key: str, aggregates: Sequence[Column]):
-        self.ledger = ledger
-        self.path = path
-        self.key = key
-        self.aggregates = aggregates
+    @abstractmethod
+    def contributions(self) -> dict[str, Column]:
+        """What one ledger entry adds to each total."""
 
-    def _summarise(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(self.key, utc_day("transaction_time").alias("sale_date"), "month").agg(*self.aggregates)
+    def merge(self, exports: DataFrame) -> list[str]:
+        """Take in a batch of till exports and return the months whose totals were rewritten."""
+        self.ledger.merge(exports)
+        return self.refresh()
 
     def refresh(self) -> list[str]:
-        """Catch up with the ledger and return the months rewritten. After a stop, the same months are done again."""
-        spark, log = self.ledger.spark, self.ledger.log
-        applied = folders.matching(spark, f"{self.path}/_applied/through-*")
-        done = max((int(marker.rpartition("-")[2]) for marker in applied), default=-1)
-        batches = log.batches()
-        months = log.partition_values([batch for batch in batches if batch > done])
+        """Catch up with the ledger. The table's batches bear the number of the last ledger batch they cover."""
+        pending = range(self._table.next_batch(), self.ledger.log.next_batch())
+        months = sorted(month for month, batch in self.ledger.log.last_batches().items() if batch in pending)
         if months:
-            daily = self._summarise(log.read(batches).where(F.col("month").isin(months)))
-            daily.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy="month")
-        if batches and batches[-1] > done:
-            folders.touch(spark, f"{self.path}/_applied/through-{batches[-1]}")
+            keys = ["month", "sale_date", self.KEY]
+            entries = self.ledger.log.read(pending).withColumn("sale_date", utc_day("transaction_time"))
+            stored = self._table.read_latest().where(F.col("month").isin(months)).drop("batch")
+            parts = stored.unionByName(entries.select(*keys, *named(**self.contributions())))
+            totals = parts.groupBy(*keys).agg(*named(**{name: F.sum(name) for name in self.TOTALS.names}))
+            self._table.write(totals, pending[-1])
         return months
 
     def read(self) -> DataFrame:
         """The stored table."""
-        schema = self._summarise(self.ledger.log.read([])).schema
-        return read_parquet(self.ledger.spark, self.path, schema, "daily sales").drop("month")
+        return self._table.read_latest().select(self.KEY, "sale_date", *self.TOTALS.names)
 
 
-def store_sales(spark: SparkSession, path: str) -> DailySales:
+class StoreSales(DailySales):
     """Daily sales per store, in which sales that arrive over a week late are only counted, not summed."""
-    ledger = SalesLedger(spark, f"{path}/ledger", ["store_id", "quantity", "total_amount", "transaction_time"])
-    on_time = arrived(lambda arrival: ~more_hours_apart(arrival, "transaction_time", LATE_AFTER_HOURS))
-    aggregates = named(
-        transactions=F.count_if(on_time),
-        units=F.sum(F.when(on_time, F.col("quantity")).otherwise(0)),
-        revenue=F.sum(F.when(on_time, F.col("total_amount")).otherwise(0)),
-        late_transactions=F.count_if(F.isnull("known_arrival")) - F.count_if(on_time),
-    )
-    return DailySales(ledger, f"{path}/daily", "store_id", aggregates)
-
-
-def restated_sales(spark: SparkSession, path: str, published_at: datetime) -> DailySales:
+
+    KEY = "store_id"
+    MEASURED = ("quantity", "total_amount")
+    TOTALS = schema_of(transactions=BIGINT, units=BIGINT, revenue=DOUBLE, late_transactions=BIGINT)
+
+    def contributions(self) -> dict[str, Column]:
+        on_time = arrived(lambda arrival: ~more_hours_apart(arrival, "transaction_time", LATE_AFTER_HOURS))
+        return {
+            "transactions": on_time.cast("bigint"),
+            "units": F.when(on_time, F.col("quantity")).otherwise(0),
+            "revenue": F.when(on_time, F.col("total_amount")).otherwise(0),
+            "late_transactions": is_first_entry().cast("bigint") - on_time.cast("bigint"),
+        }
+
+
+class RestatedSales(DailySales):
     """Daily sales per category, beside the figures as they stood when they were published."""
-    ledger = SalesLedger(spark, f"{path}/ledger", ["product_category", "total_amount", "transaction_time"])
-    is_sale, was_published = F.isnull("known_arrival"), arrived(lambda arrival: arrival < F.lit(published_at))
-    sales, published = F.count_if(is_sale), F.count_if(was_published)
-    aggregates = named(
-        transactions=sales,
-        revenue=F.sum(F.when(is_sale, F.col("total_amount"))),
-        published_transactions=F.when(published > 0, published),
-        published_revenue=F.sum(F.when(was_published, F.col("total_amount"))),
-        restated=(published > 0) & (sales > published),
-    )
-    return DailySales(ledger, f"{path}/daily", "product_category", aggregates)
+
+    KEY = "product_category"
+    MEASURED = ("total_amount",)
+    TOTALS = schema_of(transactions=BIGINT, revenue=DOUBLE, published_transactions=BIGINT, published_revenue=DOUBLE)
+
+    def __init__(self, spark: SparkSession, path: str, published_at: datetime):
+        super().__init__(spark, path)
+        self.published_at = published_at
+
+    def contributions(self) -> dict[str, Column]:
+        was_published = arrived(lambda arrival: arrival < F.lit(self.published_at))
+        return {
+            "transactions": is_first_entry().cast("bigint"),
+            "revenue": F.when(is_first_entry(), F.col("total_amount")),
+            "published_transactions": F.when(was_published, 1),
+            "published_revenue": F.when(was_published, F.col("total_amount")),
+        }
+
+    def read(self) -> DataFrame:
+        """The stored table; a day is `restated` if it was published and has gained sales since."""
+        restated = F.expr("nvl(transactions > published_transactions, false) AS restated")
+        return super().read().select("sale_date", self.KEY, *self.TOTALS.names, restated)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.concurrency import together
 from shelflake.plans import inventory
 from shelflake.plans.bronze import CsvFiles
 from shelflake.plans.inventory_files import inventory_from_records
 from shelflake.plans.segmentation import SegmentModel
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
+from shelflake.sources.scratch import measured
 from shelflake.sources.tables import read_parquet, write_parquet
 
 
@@ -21,11 +21,12 @@ def segment_files(
     """
     with RunLog(spark, output, "segment_files", run_time) as log:
         model = SegmentModel.load(spark, model_path)
-        records = CsvFiles(read_records(spark, source, source_format)).data_records().where("NOT overlong")
-        products = inventory.as_silver(inventory.judged(inventory_from_records(records)))
-        segments = model.assign(products).select(
-            "file_path", "record_no", "product_id", "inventory_value", "cluster_label", "distance"
-        )
-        rows_read, rows_stored = together(spark, records.count, lambda: write_parquet(segments, f"{output}/segments"))
-        log.counts("rows", {"read": rows_read, "without_features": rows_read - rows_stored, "stored": rows_stored})
+        files = CsvFiles(read_records(spark, source, source_format))
+        raw = inventory_from_records(files.data_records().where("NOT overlong"), files.headers.rows)
+        identity = ["file_path", "record_no", "product_id"]
+        products = inventory.as_silver(inventory.with_price(raw)).select(*identity, *model.scaling.features)
+        products, read = measured(products, rows="count(*)")
+        segments = model.assign(products).select(*identity, "inventory_value", "cluster_label", "distance")
+        stored = write_parquet(segments, f"{output}/segments")
+        log.counts("rows", {"read": read.get["rows"], "without_features": read.get["rows"] - stored, "stored": stored})
         return read_parquet(spark, f"{output}/segments", segments.schema)

@@ -6,7 +6,9 @@ from pyspark.sql import types as T
 
 from shelflake import schemas
 from shelflake.concurrency import together
-from shelflake.operators.profiling import count_cells, numeric_summary
+from shelflake.functions.missing import is_missing
+from shelflake.operators.copies import count_copies
+from shelflake.operators.profiling import numeric_summary
 from shelflake.plans import inventory, transactions
 from shelflake.plans.inventory_files import typed_cells
 from shelflake.sources import folders
@@ -59,8 +61,12 @@ def clean_inventory(
     with RunLog(spark, output, "silver_inventory", run_time) as log:
         raw = read_raw_inventory(spark, source, source_format)
 
-        def quarantine() -> None:
-            unreadable = write_parquet(inventory.unreadable_prices(raw), f"{output}/quarantine")
+        def check() -> None:
+            gaps = {field.name: F.count_if(is_missing(field)) for field in schemas.INVENTORY_RAW}
+            counted, found = measured(raw, rows="count(*)", **gaps)
+            unreadable = write_parquet(inventory.unreadable_prices(counted), f"{output}/quarantine")
+            log.info("rows_read", found.get["rows"])
+            log.counts("missing", {name: count for name, count in found.get.items() if name in gaps})
             (log.warning if unreadable else log.info)("unreadable_prices", unreadable)
             if strict and unreadable:
                 raise UnreadablePriceError(f"{unreadable} rows have an unreadable price; see {output}/quarantine.")
@@ -73,11 +79,10 @@ def clean_inventory(
                 log.counts(f"summary.{figures.pop('column_name')}", figures)
             return silver
 
-        checks = (lambda: _log_missing(raw, log), quarantine)
         if strict:
-            together(spark, *checks)
+            check()
             return store()
-        return together(spark, store, *checks)[0]
+        return together(spark, store, check)[0]
 
 
 def quarantine_inventory(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
@@ -110,25 +115,32 @@ def clean_transactions(
 ) -> DataFrame:
     """Overwrite `transactions` with the silver sales of the till exports, and return them as stored.
 
-    Unreadable, negative and inconsistent rows go to `quarantine`, once each.
+    The exports are read once: missing cells, copies and rejected rows are counted on the way.
     """
     with RunLog(spark, output, "silver_transactions", run_time) as log:
         exports = read_till_exports(spark, source, source_format)
-        rejected, outcomes = measured(
-            transactions.rejected_sales(transactions.judged(transactions.with_nulls(exports))).distinct(),
-            **{outcome: f"count_if(outcome = '{outcome}')" for outcome in transactions.REJECTIONS},
-        )
-        rows_stored, rows_read, _ = together(
-            spark,
-            lambda: write_parquet(transactions.till_sales(exports), f"{output}/transactions"),
-            lambda: _log_missing(exports, log),
-            lambda: rejected.write.parquet(f"{output}/quarantine", mode="overwrite"),
-        )
-        log.counts("removed", {"duplicate": rows_read - rows_stored - sum(outcomes.get.values()), **outcomes.get})
-        log.info("rows_stored", rows_stored)
+        gaps = {name: f"nvl(sum(if({name} IS NULL, copies, 0)), 0)" for name in schemas.TILL_EXPORT.names}
+        judged, found = measured(transactions.judged_exports(exports), **transactions.ROWS_PER_OUTCOME, **gaps)
+        write_parquet(transactions.kept_sales(judged).drop("copies"), f"{output}/transactions")
+
+        counts = found.get
+        log.info("rows_read", sum(counts[outcome] for outcome in transactions.ROWS_PER_OUTCOME))
+        log.counts("missing", {name: counts[name] for name in gaps})
+        log.counts("rows", {outcome: counts[outcome] for outcome in transactions.ROWS_PER_OUTCOME})
         return read_parquet(spark, f"{output}/transactions", schemas.SILVER_TRANSACTIONS)
 
 
+def quarantine_transactions(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
+    """Overwrite `output` with each rejected sale, once, with its `copies` and `outcome`; return them as stored.
+
+    Rows are judged before copies are counted, so only the few rejected ones are shuffled.
+    """
+    exports = transactions.with_nulls(read_till_exports(spark, source, source_format))
+    rejected = count_copies(transactions.rejected_sales(transactions.judged(exports)))
+    write_parquet(rejected, output)
+    return read_parquet(spark, output, rejected.schema)
+
+
 def unify_transactions(
     spark: SparkSession, till_source: str, web_source: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
@@ -138,10 +150,3 @@ def unify_transactions(
     unified = transactions.unified_sales(exports, purchases)
     write_parquet(unified, output)
     return read_parquet(spark, output, unified.schema)
-
-
-def _log_missing(rows: DataFrame, log: RunLog) -> int:
-    rows_read, missing = count_cells(rows)
-    log.info("rows_read", rows_read)
-    log.counts("missing", missing)
-    return rows_read

@@ -7,7 +7,7 @@ labellings of the same points are judged in the same passes, and each may have a
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -34,7 +34,7 @@ _SUMS_PER_TASK = 4_000_000
 # Standardised distances below this are rounding noise.
 _NEGLIGIBLE = 1e-6
 
-Labellings = Mapping[str, Column]
+Labellings = Mapping[Hashable, Column]
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,11 @@ def _labelled(points: Points, labellings: Labellings) -> DataFrame:
     return points.frame.select(*points.axes, "weight", "draw", labels.alias("labels"))
 
 
-def separation(points: Points, labellings: Labellings) -> dict[str, Separation]:
+def separation(points: Points, labellings: Labellings) -> dict[Hashable, Separation]:
     """Exact measures of each labelling, in two passes: one for the centres, one for distances to them."""
     keys = ["labelling", "label"]
-    members = _labelled(points, labellings).select(F.posexplode("labels").alias(*keys), "weight", *points.axes)
+    # A plain explode would make Spark compute the labels twice more, to see whether there are any.
+    members = _labelled(points, labellings).select(F.posexplode_outer("labels").alias(*keys), "weight", *points.axes)
     centre = f"array({', '.join(f'sum(weight * {axis}) / sum(weight)' for axis in points.axes)})"
     centres = Lookup(members.groupBy(*keys).agg(*named(centre=centre, size="sum(weight)")), keys)
     scatter = (
@@ -125,7 +126,7 @@ def _with_worst_overlap(groups: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, compared).groupBy(*groups.columns).agg(F.max("overlap").alias("overlap"))
 
 
-def silhouettes(points: Points, labellings: Labellings) -> dict[str, Silhouette]:
+def silhouettes(points: Points, labellings: Labellings) -> dict[Hashable, Silhouette]:
     """The mean silhouette of each labelling.
 
     Comparing all pairs is impossible at scale, but the silhouette of a single point takes one pass.

@@ -15,7 +15,8 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times. A row with very many copies is unfolded by many tasks, in chunks."""
     spark = rows.sparkSession
     names = [name for name in rows.columns if name != "copies"]
-    chunks = rows.where("copies > 0").withColumn("_done", F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))"))
+    chunk_starts = F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))")
+    chunks = rows.where("copies > 0").withColumn("_done", chunk_starts)
     # The count is given outright, as Spark would otherwise merge these few small rows into one task.
     spread = chunks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *names, "_done")
     repeats = F.expr(f"explode(sequence(1, least(copies - _done, {COPIES_PER_CHUNK})))")

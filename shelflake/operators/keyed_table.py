@@ -1,4 +1,4 @@
-"""A stored table whose rows are replaced by key, without rewriting the rows of other keys."""
+"""Upserts on plain Parquet: rows are replaced by key, without rewriting the rows of other keys."""
 
 from collections.abc import Sequence
 
@@ -8,71 +8,90 @@ from pyspark.sql import types as T
 
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group
-from shelflake.schemas import INT, schema_of
+from shelflake.schemas import BOOLEAN, schema_of
 from shelflake.sources.batches import BatchLog
 
-ADDED, CLEARED, REMOVED = 1, 0, -1
+COMPACT_AFTER = 50
 
 
 class KeyedTable:
-    """Each change is one more batch, and a key's rows are those of the last batch that mentions it.
+    """A full copy of a table and the batches of changes since. A key's rows are those of its last batch.
 
-    A change costs a write of the changed rows only, and appears all at once. Rows are stored with a
-    `sign`, so the batches double as a feed of changes from which totals can be kept current. To
-    compact a long-lived table, `create` a new one from `read`.
+    A change costs a write of the changed rows only, and appears all at once. After `compact_after`
+    changes a new full copy is written, so reading never takes more than that many small batches.
+    Version 0 is the initial table, and each change adds one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, key: str, compact_after: int = COMPACT_AFTER
+    ):
         self.key = key
         self.columns = schema.names
-        self._log = BatchLog(spark, path, schema_of(schema, sign=INT))
+        self.compact_after = compact_after
+        self._copies = BatchLog(spark, f"{path}/full", schema)
+        self._changes = BatchLog(spark, f"{path}/changes", schema_of(schema, is_row=BOOLEAN))
 
     def version(self) -> int:
-        """The number of the last batch; -1 before the first."""
-        return self._log.next_batch() - 1
+        """The number of changes made so far."""
+        return max(self._changes.batches(), default=0)
 
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows, in which keys may repeat. Does nothing if the table already exists."""
-        if self.version() < 0:
-            self._log.append(_signed(rows, ADDED))
-
-    def read(self) -> DataFrame:
-        """The current rows. The first batch, by far the largest, is not shuffled while changes are few."""
-        batches = self._log.batches()
-        rows = self._log.read(batches).where(F.col("sign") == ADDED)
-        if len(batches) > 1:
-            changed = self._log.read(batches[1:]).groupBy(self.key).agg(F.max("batch").alias("last_batch"))
-            rows = Lookup(changed, [self.key]).join(rows).where("last_batch IS NULL OR batch = last_batch")
+        if not self._copies.batches():
+            self._copies.write(rows, 0)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest. The full copy is not shuffled while changes are few."""
+        copy, changes = self._batches(self.version() if version is None else version)
+        rows = self._rows(copy, changes)
+        if changes:
+            rows = self._last_batches(changes).join(rows).where("last_batch IS NULL OR batch = last_batch")
         return rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Let each key's latest row, by the columns `order`, replace its stored rows if it is later than they.
 
-        Stored rows with nulls in `order` are older than any other. A replayed or outdated row
-        changes nothing, so neither the order nor the cuts of the batches matter.
+        Stored rows with nulls in `order` are older than any other, so they need not even be read. A
+        replayed or outdated row changes nothing: neither the order nor the cuts of the batches matter.
         """
-        offered = Lookup(first_per_group(rows, [self.key], [F.desc(name) for name in order]), [self.key])
-        stored = offered.prefilter(self._log.read().where(F.col("sign") == ADDED))
-        # A key's later batches always hold later rows, so its last batch also has its latest order.
-        held = stored.groupBy(self.key).agg(
-            F.max("batch").alias("batch"), *(F.max_by(name, "batch").alias(f"held_{name}") for name in order)
-        )
-        is_later = F.struct(*order) > F.struct(*(F.col(f"held_{name}").alias(name) for name in order))
-        accepted = offered.rows.join(held, self.key, "left").where(is_later).select(*self.columns, "batch")
-        accepted = Lookup(accepted, [self.key, "batch"])
-        if not accepted.is_empty:
-            replaced = _signed(accepted.join(stored, "semi"), REMOVED)
-            self._log.append(_signed(accepted.rows, ADDED).unionByName(replaced))
+        contenders = rows.select(*self.columns, F.lit(True).alias("is_row"))
+        version = self.version()
+        held = self._rows(*self._batches(version)).select(self.key, *order).where(F.isnotnull(order[0]))
+        if version:
+            held = Lookup(rows.select(self.key).distinct(), [self.key]).prefilter(held)
+        contenders = contenders.unionByName(held.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+        winners = first_per_group(contenders, [self.key], [*map(F.desc, order), "is_row"])
+        self._commit(winners.where("is_row"))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Give the `keys` these rows, any number each, in place of their earlier ones. Not reported by `changes`."""
-        cleared = _signed(keys.select(self.key), CLEARED)
-        self._log.append(_signed(rows, ADDED).unionByName(cleared, allowMissingColumns=True))
+        """Give the `keys` these rows, any number each, in place of their earlier ones."""
+        cleared = keys.select(self.key, F.lit(False).alias("is_row"))
+        self._commit(rows.withColumn("is_row", F.lit(True)).unionByName(cleared, allowMissingColumns=True))
 
     def changes(self, after: int, through: int) -> DataFrame:
-        """The rows that `create` and `upsert` added (`sign` 1) and removed (-1) between two versions."""
-        return self._log.read(range(after + 1, through + 1)).drop("batch")
-
-
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.withColumn("sign", F.lit(sign))
+        """The rows that came (`sign` 1) and went (-1) between two versions. Before version 0 there are none."""
+        if after < 0:
+            return self.read(through).withColumn("sign", F.lit(1))
+        batches = range(after + 1, through + 1)
+        touched = self._last_batches(batches)
+        came = touched.join(self._rows([], batches), "inner").where("batch = last_batch").select(*self.columns)
+        went = touched.join(self.read(after), "semi")
+        return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
+
+    def _batches(self, version: int) -> tuple[list[int], range]:
+        """The last full copy up to a version, if there is one, and the changes between the two."""
+        copy = [batch for batch in self._copies.batches() if batch <= version][-1:]
+        return copy, range(max(copy, default=0) + 1, version + 1)
+
+    def _rows(self, copy: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        return self._copies.read(copy).unionByName(self._changes.read(changes).where("is_row").drop("is_row"))
+
+    def _last_batches(self, changes: Sequence[int]) -> Lookup:
+        last = self._changes.read(changes).groupBy(self.key).agg(F.max("batch").alias("last_batch"))
+        return Lookup(last, [self.key])
+
+    def _commit(self, change: DataFrame) -> None:
+        self._changes.write(change, self.version() + 1, keep_empty=False)
+        version = self.version()
+        if len(self._batches(version)[1]) >= self.compact_after:
+            self._copies.write(self.read(version), version)

@@ -4,7 +4,7 @@
 centres or fit per group. Ten starts for four values of k would read the data over a thousand
 times. Here every start of every k and group advances in the same pass, and each begins at centres
 found on a small importance sample, so a handful of passes is enough. The sample only suggests where
-to begin: every fit runs to convergence on all points, and is judged on all points.
+to begin: every start is judged on all points, and the best runs to convergence on all points.
 """
 
 from collections import defaultdict
@@ -34,6 +34,8 @@ SEED = 42
 MAX_PASSES = 300
 # A fit has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
+# A start is given up once it would need more than this many passes, at its present pace, to catch up with the best.
+PATIENCE = 10
 # A seeding sample holds, on average, at most three times this many points.
 SAMPLE_POINTS = 4_096
 # So many groups are fitted in the same passes, which bounds the centres sent to each task.
@@ -90,6 +92,11 @@ class Fit:
         """Whether another pass would hardly move the centres."""
         return ((self.means - self.centres) ** 2).sum() <= TOLERANCE
 
+    def can_catch(self, leader: "Fit") -> bool:
+        """Whether this fit is improving fast enough to get below another one's inertia."""
+        pace = self.totals[:, 0] @ ((self.means - self.centres) ** 2).sum(axis=1)
+        return self.inertia - PATIENCE * pace <= leader.inertia
+
     def ordered_by(self, axis: int) -> "Fit":
         """The same fit with its clusters numbered by their ascending mean on one axis."""
         order = np.argsort(self.means[:, axis], kind="stable")
@@ -101,12 +108,14 @@ def best_of(fits: Iterable[Fit]) -> Fit:
     return min(fits, key=lambda fit: (not fit.members.all(), fit.inertia, fit.start.number))
 
 
-def fit_starts(points: Points, ks: Sequence[int], starts: int = STARTS, seed: int = SEED) -> list[Fit]:
-    """The converged fit of every start, for each k that does not exceed the number of distinct points."""
+def choose_starts(points: Points, ks: Sequence[int], starts: int = STARTS, seed: int = SEED) -> list[Start]:
+    """Several starts for each k that does not exceed the number of distinct points."""
+    if not points.rows:
+        return []
     sample = _seeding_sample(points.frame, points.axes, F.lit(points.rows), F.lit(points.distinct))
     seeds = _seed(sample.withColumn("group", F.lit(None).cast("string")), points.axes, ks, starts, seed)
     in_order = sorted(seeds.collect(), key=lambda row: (row.k, row.start))
-    return converge(points.frame, points.axes, [Start(np.array(row.centres), row.start) for row in in_order])
+    return [Start(np.array(row.centres), row.start) for row in in_order]
 
 
 def fit_per_group(
@@ -126,37 +135,57 @@ def fit_per_group(
     unfinished = seeds.where("NOT complete").groupBy("group").agg(F.collect_list(F.struct("start", "centres")))
     for wave in batched(unfinished.toLocalIterator(), GROUPS_PER_WAVE):
         begun = [Start(np.array(centres), number, group) for group, rows in wave for number, centres in rows]
-        fits_of = defaultdict(list)
-        for fit in converge(frame.where(F.col("group").isin([group for group, _ in wave])), points.axes, begun):
-            fits_of[fit.start.group].append(fit)
-        best = [(group, best_of(fits).means.tolist()) for group, fits in fits_of.items()]
+        members = frame.where(F.col("group").isin([group for group, _ in wave]))
+        best = [(fit.start.group, fit.means.tolist()) for fit in best_fits(members, points.axes, begun)]
         fitted.append(materialise(small_frame(frame.sparkSession, best, fitted[0].schema)))
 
     ascending = f"array_sort(centres, (a, b) -> int(signum(a[{order_axis}] - b[{order_axis}])))"
     return reduce(DataFrame.union, fitted).selectExpr(f"group AS `{key}`", f"{ascending} AS centres")
 
 
-def converge(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
-    """The last fit of each start."""
-    latest: dict[int, Fit] = {}
-    for fits in lloyd_passes(frame, axes, starts):
-        latest |= fits
-    return list(latest.values())
+def best_fits(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
+    """The best fit for each group and k, converged. Hopeless starts are dropped rather than waited for."""
+
+    def leaders(fits: Sequence[Fit]) -> dict[tuple, Fit]:
+        rivals = defaultdict(list)
+        for fit in fits:
+            rivals[fit.start.group, fit.k].append(fit)
+        return {contest: best_of(fits) for contest, fits in rivals.items()}
 
+    fits = _assign(frame, axes, [(start, start.centres) for start in starts])
+    for _ in range(MAX_PASSES - 1):
+        best = leaders(fits)
+        fits = [fit for fit in fits if fit.can_catch(best[fit.start.group, fit.k])]
+        if all(fit.has_converged for fit in fits):
+            break
+        fits = _advance(frame, axes, fits)
+    return list(leaders(fits).values())
 
-def lloyd_passes(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> Iterator[dict[int, Fit]]:
-    """Lloyd's algorithm. Each pass yields, by position in `starts`, the fits that took part in it."""
-    moving = {run: start.centres for run, start in enumerate(starts)}
-    for _ in range(MAX_PASSES):
-        if not moving:
+
+def lloyd_passes(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> Iterator[list[Fit]]:
+    """Lloyd's algorithm: the fits of all starts after each pass, until every one has converged."""
+    fits = _assign(frame, axes, [(start, start.centres) for start in starts])
+    yield fits
+    for _ in range(MAX_PASSES - 1):
+        if all(fit.has_converged for fit in fits):
             return
-        runs_of = defaultdict(dict)
-        for run, centres in moving.items():
-            runs_of[starts[run].group][run] = centres
-        totals = _sum_clusters(frame, axes, dict(runs_of))
-        fits = {run: Fit(starts[run], centres, totals[run]) for run, centres in moving.items()}
+        fits = _advance(frame, axes, fits)
         yield fits
-        moving = {run: fit.means for run, fit in fits.items() if not fit.has_converged}
+
+
+def _advance(frame: DataFrame, axes: Sequence[str], fits: Sequence[Fit]) -> list[Fit]:
+    """Move the centres of the fits that have not converged to their means, and assign the points anew."""
+    moved = iter(_assign(frame, axes, [(fit.start, fit.means) for fit in fits if not fit.has_converged]))
+    return [fit if fit.has_converged else next(moved) for fit in fits]
+
+
+def _assign(frame: DataFrame, axes: Sequence[str], runs: Sequence[tuple[Start, np.ndarray]]) -> list[Fit]:
+    """Assign all points to the centres of each run, in one pass over them."""
+    runs_of = defaultdict(dict)
+    for run, (start, centres) in enumerate(runs):
+        runs_of[start.group][run] = centres
+    totals = _sum_clusters(frame, axes, dict(runs_of)) if runs else {}
+    return [Fit(start, centres, totals[run]) for run, (start, centres) in enumerate(runs)]
 
 
 def _sum_clusters(

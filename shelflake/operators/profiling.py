@@ -1,14 +1,16 @@
-"""Data-quality profiles. Each one reads its input in a single pass, whatever the number of columns."""
+"""Data-quality profiles. All columns are counted in the same pass, and no rows are shuffled."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelflake.concurrency import together
 from shelflake.functions.columns import named
 from shelflake.functions.missing import is_missing
-from shelflake.operators.quantiles import SKETCH_ACCURACY, exact_quantiles_by
+from shelflake.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
 
 CellTest = Callable[[T.StructField], Column]
 
@@ -22,14 +24,13 @@ def is_null(field: T.StructField) -> Column:
 
 def cell_counts(rows: DataFrame, columns: Sequence[str], **tests: CellTest) -> DataFrame:
     """One row per `column_name`, with the input's `row_count` and the number of cells that pass each test."""
-    per_column = [
-        F.struct(
-            *named(column_name=F.lit(name), row_count="count(*)"),
-            *named(**{finding: F.count_if(test(rows.schema[name])) for finding, test in tests.items()}),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*per_column).alias("profile")).select(F.inline("profile"))
+
+    def findings(name: str) -> Column:
+        counts = {finding: F.count(F.when(test(rows.schema[name]), 1)) for finding, test in tests.items()}
+        return F.struct(*named(column_name=F.lit(name), **counts))
+
+    profile = rows.agg(*named(row_count="count(*)", findings=F.array(*map(findings, columns))))
+    return profile.select(F.inline("findings"), "row_count").select("column_name", "row_count", *tests)
 
 
 def count_cells(rows: DataFrame, test: CellTest = is_missing) -> tuple[int, dict[str, int]]:
@@ -55,18 +56,25 @@ def _moments(name: str) -> list[Column]:
     )
 
 
-def _in_summary_order(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return summary.select(
-        *keys, "column_name", "value_count", "mean_value", "std_dev", "min_value", *_QUARTILES, "max_value"
+def _as_summary(profiled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row for each entry of the array `profiles`, with its quartiles as columns."""
+    quartiles = named(**{name: F.get("quartiles", position) for position, name in enumerate(_QUARTILES)})
+    return profiled.select(*keys, F.inline("profiles")).select(
+        *keys, "column_name", "value_count", "mean_value", "std_dev", "min_value", *quartiles, "max_value"
     )
 
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per column. The quartiles take a second pass."""
-    moments = rows.agg(F.array(*(F.struct(*_moments(name)) for name in columns)).alias("all")).select(F.inline("all"))
-    values = rows.select(*columns).unpivot([], list(columns), "column_name", "value")
-    quartiles = exact_quantiles_by(values, ["column_name"], "value", _QUARTILES).drop("value_count")
-    return _in_summary_order(moments.join(quartiles, "column_name", "left"))
+    """Count, mean, sample deviation, extremes and exact quartiles per column.
+
+    The quartiles take a pass of their own over each column, so give it stored rows.
+    """
+    find_quartiles = (partial(exact_quantiles, rows, name, list(_QUARTILES.values())) for name in columns)
+    profiles = [
+        F.struct(*_moments(name), F.lit(quartiles.values).cast("array<double>").alias("quartiles"))
+        for name, quartiles in zip(columns, together(rows.sparkSession, *find_quartiles))
+    ]
+    return _as_summary(rows.agg(F.array(*profiles).alias("profiles")))
 
 
 def approximate_summary(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -76,6 +84,4 @@ def approximate_summary(rows: DataFrame, keys: Sequence[str], columns: Sequence[
         quartiles = F.percentile_approx(F.col(name).cast("double"), list(_QUARTILES.values()), SKETCH_ACCURACY)
         return F.struct(*_moments(name), quartiles.alias("quartiles"))
 
-    profiles = rows.groupBy(*keys).agg(F.array(*map(profile, columns)).alias("all")).select(*keys, F.inline("all"))
-    quartiles = {name: F.get("quartiles", position) for position, name in enumerate(_QUARTILES)}
-    return _in_summary_order(profiles.withColumns(quartiles), keys)
+    return _as_summary(rows.groupBy(*keys).agg(F.array(*map(profile, columns)).alias("profiles")), keys)

@@ -39,13 +39,13 @@ class _Bucket(NamedTuple):
 
 
 def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> Quantiles:
-    """Quantiles of a column's finite values.
+    """Quantiles of a column's values, nulls and NaN aside.
 
     One pass counts the values per bucket. Only where a wanted rank falls among differing values of
     a bucket does another pass split that bucket, so counts and prices take one pass and continuous
     columns two to four.
     """
-    values = rows.selectExpr(f"double(`{column}`) AS value").where("abs(value) < double('Infinity')")
+    values = rows.selectExpr(f"double(`{column}`) AS value").where("value IS NOT NULL AND NOT isnan(value)")
     buckets = _histogram(values, "signum(value)", f"floor(ln(abs(value)) * {_BUCKETS_PER_E_FOLD})")
     count = sum(bucket.count for bucket in buckets)
     if not count:
@@ -137,4 +137,5 @@ def exact_quantiles_by(
         below, above = (f"min(value) FILTER (WHERE reach > {rounding}({at}))" for rounding in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * ({at} - floor({at}))"
 
-    return ranked.groupBy(*keys, "value_count").agg(*named(**{name: interpolated(at) for name, at in positions.items()}))
+    quantiles = {name: interpolated(at) for name, at in positions.items()}
+    return ranked.groupBy(*keys, "value_count").agg(*named(**quantiles))

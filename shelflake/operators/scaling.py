@@ -58,11 +58,20 @@ class Scaling:
         return standardised * np.array(self.deviations) + np.array(self.means)
 
 
-def standardise_by(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
-    """Like `Scaling.apply`, with each group scaled by its own means and deviations."""
-    statistics = Lookup(rows.groupBy(key).agg(*_statistics(features)), [key])
-    columns = [_standardised_sql(name, f"means[{i}]", f"deviations[{i}]") for i, name in enumerate(features)]
-    return statistics.join(rows).selectExpr("*", *columns).drop("means", "deviations")
+class GroupScaling:
+    """Like `Scaling`, with each group scaled by its own means and deviations, which stay in a table."""
+
+    def __init__(self, rows: DataFrame, key: str, features: Sequence[str]):
+        self.features = tuple(features)
+        self.axes = axes_of(features)
+        self._fitted_on = rows
+        self._statistics = Lookup(rows.groupBy(key).agg(*_statistics(features)), [key])
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `z_<feature>` for each feature."""
+        columns = [_standardised_sql(name, f"means[{i}]", f"deviations[{i}]") for i, name in enumerate(self.features)]
+        with_statistics = self._statistics.join(rows, skewed_like=self._fitted_on)
+        return with_statistics.selectExpr("*", *columns).drop("means", "deviations")
 
 
 @dataclass(frozen=True)
@@ -80,10 +89,10 @@ class Points:
     distinct: int
 
     @classmethod
-    def of(cls, standardised: DataFrame, features: Sequence[str], carry: Sequence[str] = ()) -> "Points":
-        """Fold standardised rows into points, keeping rows apart that differ in the `carry` columns."""
-        axes = axes_of(features)
-        draw = F.shiftrightunsigned(F.xxhash64(*features, *carry), 11) / 2**53
-        points = standardised.groupBy(*carry, *axes, draw.alias("draw")).agg(F.count("*").alias("weight"))
+    def of(cls, rows: DataFrame, scaling: Scaling | GroupScaling, carry: Sequence[str] = ()) -> "Points":
+        """Fold rows into points, keeping rows apart that differ in the `carry` columns."""
+        folded = rows.groupBy(*carry, *scaling.features).agg(F.count("*").alias("weight"))
+        draw = F.shiftrightunsigned(F.xxhash64(*scaling.features, *carry), 11) / 2**53
+        points = scaling.apply(folded).select(*carry, *scaling.axes, "weight", draw.alias("draw"))
         frame, size = materialise_measured(points, rows="nvl(sum(weight), 0)", points="count(*)")
-        return cls(frame, axes, size["rows"], size["points"])
+        return cls(frame, scaling.axes, size["rows"], size["points"])

@@ -7,7 +7,9 @@ from shelflake.functions.columns import named
 from shelflake.operators.ordering import sliced
 from shelflake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 
-_LEVELS = schema_of(update_id=BIGINT, product_id=STRING, supplier_name=STRING, stock_quantity=BIGINT, reorder_level=BIGINT)
+_LEVELS = schema_of(
+    update_id=BIGINT, product_id=STRING, supplier_name=STRING, stock_quantity=BIGINT, reorder_level=BIGINT
+)
 STOCK_HISTORY = schema_of(_LEVELS, changed_at=TIMESTAMP)
 ALERTS = schema_of(_LEVELS, raised_at=TIMESTAMP, cleared_at=TIMESTAMP)
 
@@ -44,7 +46,8 @@ def low_stock_alerts(history: DataFrame) -> DataFrame:
     # Newest first, since Spark evaluates a frame that grows backwards in one sweep.
     backwards = Window.partitionBy(*part).orderBy(*map(F.desc, _ORDER))
     return (
-        updates.withColumns({"was_low": F.lead("is_low").over(backwards), "recovers": F.min("recovered_at").over(backwards)})
+        updates.withColumn("was_low", F.lead("is_low").over(backwards))
+        .withColumn("recovers", F.min("recovered_at").over(backwards))
         .where("is_low AND was_low IS NOT TRUE")
         .join(neighbours, part, "left")
         .where("NOT coalesce(was_low, starts_in_spell, false)")

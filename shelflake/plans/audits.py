@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelflake.functions.columns import named, with_parsed
+from shelflake.functions.columns import any_of, evaluate_once, named
 from shelflake.functions.missing import is_missing
 from shelflake.operators import outliers
 from shelflake.operators.copies import count_copies
@@ -25,15 +25,17 @@ from shelflake.sources.warehouse import UINT32_MAX, WAREHOUSE_TYPES
 def missing_counts(raw: DataFrame) -> DataFrame:
     """Per raw column: its missing cells, and the rows in which it is the only missing one."""
     return cell_counts(
-        with_parsed(raw, has_one_gap=inventory.missing_cells() == 1),
+        evaluate_once(raw, has_one_gap=inventory.missing_cells() == 1),
         INVENTORY_RAW.names,
         missing_cells=is_missing,
         sole_missing_rows=lambda field: F.col("has_one_gap") & is_missing(field),
     )
 
 
-def missing_through_layers(raw: DataFrame, silver: DataFrame, cleaning: Cleaning) -> DataFrame:
+def missing_through_layers(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
     """Missing cells per source column at each stage, and how many failed casts add. Spotless columns are left out."""
+    # Only rows with a failed cast have nulls to count, so only their copies need to be found.
+    silver = inventory.silver_rows(raw.where(any_of(map(F.isnull, gold_rows.casts().values()))))
     raw, silver = (rows.withColumnRenamed("catagory", "category") for rows in (raw, silver))
     columns = [name.replace("catagory", "category") for name in INVENTORY_RAW.names]
     stages = {
@@ -95,7 +97,7 @@ def duplicate_products(raw: DataFrame) -> DataFrame:
     identified = raw.select(*INVENTORY_RAW.names).where(~is_missing(INVENTORY_RAW["product_id"]))
     repeated = Lookup(identified.groupBy("product_id").count().where("count > 1").drop("count"), ["product_id"])
     typed = gold_rows.with_types(inventory.as_silver(inventory.judged(count_copies(repeated.prefilter(identified)))))
-    version = F.when(F.isnull("reason"), F.struct(*(name for name in typed.columns if name not in ("copies", "reason"))))
+    version = F.when(F.isnull("reason"), F.struct(*typed.drop("copies", "reason").columns))
     versions = typed.groupBy("product_id", version.alias("version")).agg(*named(copies="sum(copies)", texts="count(*)"))
     return (
         versions.groupBy("product_id")

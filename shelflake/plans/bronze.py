@@ -1,12 +1,12 @@
 """Bronze: raw deliveries as text. Nothing is trimmed, typed or dropped; findings are only reported."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.functions.columns import first_that_applies, named, with_parsed
+from shelflake.functions.columns import evaluate_once, first_that_applies, named
 from shelflake.functions.missing import is_missing_word
 from shelflake.functions.text import csv_cells, file_name, stable_uuid, without_byte_order_mark
 from shelflake.operators.joins import Lookup
@@ -37,7 +37,7 @@ class CsvFiles:
         """The records below the headers as `cells`, padded to the header's length; longer ones are `overlong`."""
         records = self.records.where("record_text != ''").select("file_path", "record_no", "record_text")
         below_header = self.headers.join(records, "inner", skewed_like=self.records).where("record_no > header_no")
-        return with_parsed(below_header, cells=csv_cells(F.col("record_text"))).selectExpr(
+        return evaluate_once(below_header, cells=csv_cells(F.col("record_text"))).selectExpr(
             "file_path",
             "record_no",
             "column_names",
@@ -121,12 +121,27 @@ def cell_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.rollup("column_name").agg(F.max("row_count").alias("row_count"), *findings).fillna("*")
 
 
-def with_transaction_ids(records: DataFrame) -> DataFrame:
+def with_named_cells(records: DataFrame, headers: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a column for each name: the cell under the first header that has one of its lower-case `spellings`.
+
+    It is null in the records of a file without such a header. `headers` has one row per file, so
+    names are compared once per file rather than once per record.
+    """
+
+    def position(accepted: Sequence[str]) -> Column:
+        matches = f"transform(column_names, name -> lower(name) IN ({', '.join(map(repr, accepted))}))"
+        return F.expr(f"int(array_position({matches}, true)) - 1")
+
+    positions = headers.select("file_path", F.array(*map(position, spellings.values())).alias("positions"))
+    cells = (f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(spellings))
+    return Lookup(positions, ["file_path"]).join(records).selectExpr(*records.columns, *cells)
+
+
+def with_transaction_ids(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each record's `transaction_id`: its own cell, or a generated one if its file has no such column."""
-    is_id = F.transform("column_names", lambda name: name.rlike(r"(?i)^transaction_id\z"))
-    located = with_parsed(records, id_position=F.array_position(is_id, True).cast("int"))
-    generated = F.col("id_position") == 0
-    transaction_id = F.when(generated, stable_uuid("file_path", "record_no", "cells")).otherwise(
-        F.element_at("cells", F.col("id_position"))
+    return with_named_cells(records, headers, {"transaction_id": ["transaction_id"]}).withColumns(
+        {
+            "transaction_id": F.coalesce("transaction_id", stable_uuid("file_path", "record_no", "cells")),
+            "id_generated": F.isnull("transaction_id"),
+        }
     )
-    return located.select(*records.columns, *named(transaction_id=transaction_id, id_generated=generated))

@@ -63,7 +63,7 @@ def active_rate(rows: DataFrame) -> DataFrame:
 
 def top_supplier_rate(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     """The share of top-tier suppliers among each category's suppliers and (null category) among all."""
-    is_top = Lookup(tiers.select("supplier_name", (F.col("supplier_tier") == TOP_TIER).alias("is_top")), ["supplier_name"])
+    is_top = Lookup(tiers.selectExpr("supplier_name", f"supplier_tier = '{TOP_TIER}' AS is_top"), ["supplier_name"])
     supplies = is_top.join(rows.select("category", "supplier_name").distinct(), skewed_like=is_top.rows)
     counts = (
         supplies.unionByName(is_top.rows, allowMissingColumns=True)
@@ -140,7 +140,9 @@ def slicer_totals(rows: DataFrame) -> DataFrame:
         "active": "count_if(status = 'Active')",
     }
     cells = rows.groupBy("supplier_name", *SLICERS).agg(*named(**sums)).repartition("supplier_name")
-    masked = {name: F.expr(f"if(getbit(unsliced, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(reversed(SLICERS))}
+    masked = {
+        name: F.expr(f"if(getbit(unsliced, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(reversed(SLICERS))
+    }
     per_supplier = (
         cells.withColumn("unsliced", F.expr(f"explode(sequence(0, {2 ** len(SLICERS) - 1}))"))
         .withColumns(masked)

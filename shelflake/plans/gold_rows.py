@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.columns import first_that_applies
@@ -23,12 +23,15 @@ UNBINNED = "nan"
 HIGH_RISK, SAFE = "High Risk", "Safe"
 
 
-def with_types(silver: DataFrame) -> DataFrame:
-    """Correct the category's name and type the percentage and dates. Unreadable text gives null; rows stay."""
+def casts() -> dict[str, Column]:
+    """The typed value of each column that silver leaves as text. Unreadable text gives null."""
     dates = {name: parse_date(F.col(name)) for name in DATE_COLUMNS}
-    return silver.withColumnRenamed("catagory", "category").withColumns(
-        {"percentage": parse_percent(F.col("percentage")), **dates}
-    )
+    return {"percentage": parse_percent(F.col("percentage")), **dates}
+
+
+def with_types(silver: DataFrame) -> DataFrame:
+    """Correct the category's name and type the percentage and dates. All rows stay."""
+    return silver.withColumnRenamed("catagory", "category").withColumns(casts())
 
 
 def with_dashboard_fields(rows: DataFrame) -> DataFrame:
@@ -64,7 +67,9 @@ class Cleaning:
     fences: list[Fence]
 
     @classmethod
-    def of(cls, silver: DataFrame, keep: Sequence[str] | None = None, quantiles: QuantileMethod = exact_quantiles) -> "Cleaning":
+    def of(
+        cls, silver: DataFrame, keep: Sequence[str] | None = None, quantiles: QuantileMethod = exact_quantiles
+    ) -> "Cleaning":
         """Clean silver. Naming the columns to `keep` besides the outlier columns makes the stored table smaller."""
         distinct = stored_distinct_rows(silver, keep)
         return cls(distinct, fit_fences(distinct, OUTLIER_COLUMNS, quantiles))

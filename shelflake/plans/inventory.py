@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.columns import any_of, first_that_applies, total_of, with_parsed
+from shelflake.functions.columns import any_of, evaluate_once, first_that_applies, total_of
 from shelflake.functions.missing import is_missing
 from shelflake.functions.parsing import parse_price
 from shelflake.operators.copies import count_copies, unfold_copies
@@ -25,22 +25,29 @@ def missing_cells() -> Column:
     return total_of(is_missing(field).cast("int") for field in INVENTORY_RAW)
 
 
+def with_price(raw: DataFrame) -> DataFrame:
+    """Add the typed `price` beside its text; it is null if the text is not a number."""
+    return evaluate_once(raw, price=parse_price(F.col("unit_price")))
+
+
+def _faults() -> dict[str, Column]:
+    """The reasons to reject a row, in the order in which they are checked."""
+    return {
+        "missing_value": any_of(map(is_missing, INVENTORY_RAW)),
+        "unreadable_price": F.isnull("price"),
+        "negative_stock": F.expr("stock_quantity < 0"),
+        "negative_price": F.expr("price < 0"),
+    }
+
+
 def judged(raw: DataFrame) -> DataFrame:
     """Add the typed `price`, and the first `reason` to reject the row, which is null for a good one."""
-    reason = first_that_applies(
-        {
-            "missing_value": any_of(map(is_missing, INVENTORY_RAW)),
-            "unreadable_price": F.isnull("price"),
-            "negative_stock": F.expr("stock_quantity < 0"),
-            "negative_price": F.expr("price < 0"),
-        }
-    )
-    return with_parsed(raw, price=parse_price(F.col("unit_price"))).withColumn("reason", reason)
+    return with_price(raw).withColumn("reason", first_that_applies(_faults()))
 
 
-def as_silver(judged_rows: DataFrame) -> DataFrame:
+def as_silver(priced: DataFrame) -> DataFrame:
     """Put the typed price in place of its text, and derive `inventory_value` and `low_stock`."""
-    return judged_rows.withColumns(
+    return priced.withColumns(
         {
             "unit_price": F.col("price"),
             "inventory_value": F.expr("stock_quantity * price"),
@@ -51,7 +58,7 @@ def as_silver(judged_rows: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The row-by-row part of silver, which needs no shuffle. Copies and further columns stay."""
-    return as_silver(judged(raw).where("reason IS NULL")).drop("reason")
+    return as_silver(with_price(raw).where(~any_of(_faults().values())))
 
 
 def silver_rows(raw: DataFrame) -> DataFrame:
@@ -82,4 +89,4 @@ def judged_updates(updates: DataFrame) -> DataFrame:
 
 def valid_updates(updates: DataFrame) -> DataFrame:
     """The usable changes as silver rows, with `update_id`, `changed_at` and `arrived_at`."""
-    return as_silver(judged_updates(updates).where("reason IS NULL")).select(*CURRENT_INVENTORY.names, "arrived_at")
+    return valid_rows(updates.where("changed_at IS NOT NULL")).select(*CURRENT_INVENTORY.names, "arrived_at")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.columns import first_that_applies, named, with_parsed
+from shelflake.functions.columns import evaluate_once, first_that_applies, named
 from shelflake.functions.missing import is_missing, null_if_missing
 from shelflake.functions.parsing import is_decimal, parse_decimal, parse_flag, parse_whole
-from shelflake.plans.bronze import CsvFiles
+from shelflake.plans.bronze import CsvFiles, with_named_cells
 from shelflake.schemas import BIGINT, DOUBLE, INVENTORY_RAW
 
 _NUMBER_PARSERS = {BIGINT: parse_whole, DOUBLE: parse_decimal}
@@ -20,18 +20,18 @@ def typed_cells(text: DataFrame) -> DataFrame:
         else null_if_missing(field.name)
         for field in INVENTORY_RAW
     }
-    return with_parsed(text, **columns)
+    return evaluate_once(text, **columns)
 
 
-def inventory_from_records(records: DataFrame) -> DataFrame:
+def inventory_from_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Bronze records as the raw stock list, after `file_path` and `record_no`.
 
     Cells are found by header name, in any case and order, and both spellings of the category will
     do. Of two matching names the first counts, and an absent column is null.
     """
-    names = F.expr("transform(column_names, name -> if(lower(name) = 'category', 'catagory', lower(name)))")
-    cells = (f"get(cells, int(array_position(names, '{name}')) - 1) AS {name}" for name in INVENTORY_RAW.names)
-    return typed_cells(with_parsed(records, names=names).selectExpr("file_path", "record_no", *cells))
+    spellings = {name: [name] for name in INVENTORY_RAW.names} | {"catagory": ["catagory", "category"]}
+    text = with_named_cells(records, headers, spellings).select("file_path", "record_no", *INVENTORY_RAW.names)
+    return typed_cells(text)
 
 
 def inferred_types(files: CsvFiles) -> DataFrame:

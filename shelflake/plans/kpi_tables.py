@@ -4,15 +4,18 @@ Every KPI is a function of a few additive totals per group. The same totals serv
 an incremental refresh, which adds the rows that came and subtracts the rows that went.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflake import schemas
 from shelflake.functions.columns import named
-from shelflake.functions.exact import amount, amount_value, rounded_ratio, rounded_share, sum_amounts
+from shelflake.functions.exact import TALLY, rounded_ratio, rounded_share, sum_tallies, tally, tally_value
+from shelflake.functions.utc import month_of
 from shelflake.operators.joins import Lookup
+from shelflake.schemas import BIGINT, STRING, schema_of
 from shelflake.sources.scratch import materialise, materialise_measured
 
 # The points that each measure contributes to the reliability score, out of 100.
@@ -29,10 +32,11 @@ INPUT_COLUMNS = (
     "sales_volume",
     "inventory_turnover_rate",
     "low_stock",
-    "month",
+    "last_order_date",
 )
 
-_COUNTS = {
+# What one row adds to each whole total. Means skip nulls, so each has a count of its own.
+_WHOLE_TOTALS = {
     "total_products": "1",
     "total_stock": "stock_quantity",
     "total_reorder_qty": "reorder_quantity",
@@ -41,77 +45,87 @@ _COUNTS = {
     "active_products": "int(status = 'Active')",
     "backordered_products": "int(status = 'Backordered')",
     "discontinued_products": "int(status = 'Discontinued')",
+    "known_stock": "int(stock_quantity IS NOT NULL)",
+    "known_reorder_qty": "int(reorder_quantity IS NOT NULL)",
+    "known_sales_volume": "int(sales_volume IS NOT NULL)",
+    "known_price": "int(unit_price IS NOT NULL)",
+    "known_turnover": "int(inventory_turnover_rate IS NOT NULL)",
+    "known_value": "int(unit_price * stock_quantity IS NOT NULL)",
 }
-# Sums of decimals, as (value, whole multiplier).
-_AMOUNTS = {
+# Sums of decimal numbers, as (value, whole multiplier).
+_TALLIES = {
     "price_sum": ("unit_price", "1"),
     "turnover_sum": ("inventory_turnover_rate", "1"),
     "value_sum": ("unit_price", "stock_quantity"),
 }
 
 
-def totals(rows: DataFrame, keys: Sequence[str], sign: str = "1", **further: str) -> DataFrame:
+def totals(rows: DataFrame, keys: Sequence[str], sign: str = "1", **further: Column | str) -> DataFrame:
     """The additive totals of each group, each row counted `sign` times. Rows with a null key are in no group.
 
     Spark computes only the totals that are used later.
     """
-    amounts = {name: amount(value, f"{times} * {sign}") for name, (value, times) in _AMOUNTS.items()}
-    counts = {name: f"nvl(sum({count} * {sign}), 0)" for name, count in _COUNTS.items()}
-    sums = {name: sum_amounts(name) for name in _AMOUNTS}
+    wholes = {name: f"nvl(sum({part} * {sign}), 0)" for name, part in _WHOLE_TOTALS.items()}
+    tallies = {name: tally(value, f"{times} * {sign}") for name, (value, times) in _TALLIES.items()}
     keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    return keyed.withColumns(amounts).groupBy(*keys).agg(*named(**counts, **sums, **further))
+    return keyed.groupBy(*keys).agg(*named(**wholes, **tallies, **further))
+
+
+def totals_schema(key: str, names: Sequence[str]) -> T.StructType:
+    """The schema in which some of the totals per key are stored."""
+    return schema_of(**{key: STRING}, **{name: TALLY if name in _TALLIES else BIGINT for name in names})
 
 
 def add_totals(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two tables of totals as one. Groups that are left without products disappear."""
-    sums = {name: f"sum({name})" for name in _COUNTS} | {name: sum_amounts(name) for name in _AMOUNTS}
-    present = {name: sums[name] for name in first.columns if name in sums}
-    return first.unionByName(second).groupBy(*keys).agg(*named(**present)).where("total_products > 0")
-
-
-def _measures() -> dict[str, Column]:
-    return {
-        "total_inventory_value": amount_value("value_sum"),
-        "avg_unit_price": rounded_share("price_sum", "total_products"),
-        "avg_turnover_rate": rounded_share("turnover_sum", "total_products"),
-        "avg_inventory_value": rounded_share("value_sum", "total_products"),
-        "avg_stock": rounded_ratio("total_stock", "total_products"),
-        "avg_sales_volume": rounded_ratio("total_sales_volume", "total_products"),
-        "avg_reorder_quantity": rounded_ratio("total_reorder_qty", "total_products", places=1),
+    sums = {name: sum_tallies(name) if name in _TALLIES else F.sum(name) for name in first.drop(*keys).columns}
+    return first.unionByName(second).groupBy(*keys).agg(*named(**sums)).where("total_products > 0")
+
+
+def measures(group_totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select keys, totals and the figures derived from them. Means and ratios are rounded half to even."""
+    derived = {
+        "product_count": F.col("total_products"),
+        "total_inventory_value": tally_value("value_sum"),
+        "avg_unit_price": rounded_share("price_sum", "known_price"),
+        "avg_turnover_rate": rounded_share("turnover_sum", "known_turnover"),
+        "avg_inventory_value": rounded_share("value_sum", "known_value"),
+        "avg_stock": rounded_ratio("total_stock", "known_stock"),
+        "avg_sales_volume": rounded_ratio("total_sales_volume", "known_sales_volume"),
+        "avg_reorder_quantity": rounded_ratio("total_reorder_qty", "known_reorder_qty", places=1),
         "low_stock_pct": rounded_ratio("100 * low_stock_count", "total_products"),
         "revenue_per_unit_avg": rounded_share("value_sum", "total_stock"),
     }
+    return group_totals.select(*(derived[name].alias(name) if name in derived else name for name in columns))
 
 
-def with_measures(group_totals: DataFrame) -> DataFrame:
-    """Add the means and ratios, rounded half to even from their exact values."""
-    return group_totals.withColumns(_measures())
+def _last_order_month() -> Column:
+    """The greatest of a text column would cost Spark its hash aggregation, so take the greatest date."""
+    return month_of(F.max("last_order_date"))
 
 
 def category_kpi(rows: DataFrame) -> DataFrame:
     """Stock, value, sales, turnover and status figures per category."""
-    measures = with_measures(totals(rows, ["category"], last_order_month="max(month)"))
-    return measures.select(*schemas.CATEGORY_KPI.names)
+    return measures(totals(rows, ["category"], last_order_month=_last_order_month()), schemas.CATEGORY_KPI.names)
 
 
 def inventory_status(rows: DataFrame) -> DataFrame:
     """Products, value and low stock per category and status."""
-    measures = with_measures(totals(rows, ["category", "status"], last_order_month="max(month)"))
-    return measures.withColumnRenamed("total_products", "product_count").select(*schemas.INVENTORY_STATUS.names)
+    group_totals = totals(rows, ["category", "status"], last_order_month=_last_order_month())
+    return measures(group_totals, schemas.INVENTORY_STATUS.names)
 
 
 def supplier_performance(rows: DataFrame) -> DataFrame:
     """The figures and the reliability score of each supplier."""
-    further = {"categories_supplied": "count(DISTINCT category)", "last_order_month": "max(month)"}
-    measures = with_measures(totals(rows, ["supplier_name"], **further))
+    further = {"categories_supplied": F.count_distinct("category"), "last_order_month": _last_order_month()}
     columns = schemas.SUPPLIER_PERFORMANCE.names
-    return scored(measures.select(*(name for name in columns if name != SCORE))).select(*columns)
+    unscored = measures(totals(rows, ["supplier_name"], **further), [name for name in columns if name != SCORE])
+    return scored(unscored).select(*columns)
 
 
 def score_inputs(group_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Just the product count and the three measures that make up the score."""
-    measures = _measures()
-    return group_totals.select(*keys, "total_products", *named(**{name: measures.get(name, name) for name in SCORE_INPUTS}))
+    return measures(group_totals, [*keys, "total_products", *SCORE_INPUTS])
 
 
 def supplier_scores(rows: DataFrame) -> DataFrame:
@@ -138,7 +152,7 @@ def _in_hundredths(measure: str) -> str:
     return f"rint({measure} * 100D)"
 
 
-def _extremes() -> Mapping[str, str]:
+def _extremes() -> dict[str, str]:
     return {f"{end}_{name}": f"{end}({_in_hundredths(name)})" for name in SCORE_INPUTS for end in ("min", "max")}
 
 
@@ -149,4 +163,4 @@ def _score() -> Column:
     )
     score = f"{SALES_POINTS} * {sales} + {TURNOVER_POINTS} * {turnover} + {AVAILABILITY_POINTS} * (1 - {low_stock})"
     # The sum is off by less than 1e-13, so rounding to 12 places first puts a true tie back on the tie.
-    return F.expr(f"bround(round({score}, 12), 2) AS {SCORE}")
+    return rounded_ratio(f"rint(({score}) * 1e12)", "1e12").alias(SCORE)

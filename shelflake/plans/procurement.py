@@ -41,7 +41,8 @@ def reorder_list(silver: DataFrame, scores: DataFrame) -> DataFrame:
     A product that is listed several times is ordered once, by its most urgent row.
     """
     urgency = ["stock_quantity", F.desc("reorder_quantity"), F.desc("unit_price")]
-    due = first_per_group(silver.where("low_stock AND status != 'Discontinued'"), ["supplier_name", "product_id"], urgency)
+    running_low = silver.where("low_stock AND status != 'Discontinued'")
+    due = first_per_group(running_low, ["supplier_name", "product_id"], urgency)
     orders = due.groupBy("supplier_name").agg(
         *named(
             products="count(*)",
@@ -96,7 +97,9 @@ def expiring_stock(typed: DataFrame, report_date: date, horizon_days: int) -> Da
     stock = (
         typed.withColumn("days_left", F.datediff("expiration_date", F.lit(report_date)))
         .groupBy("category", state.alias("expiry_state"))
-        .agg(*named(products="count(*)", total_stock="sum(stock_quantity)", total_inventory_value="sum(inventory_value)"))
+        .agg(
+            *named(products="count(*)", total_stock="sum(stock_quantity)", total_inventory_value="sum(inventory_value)")
+        )
     )
     category_value = F.sum("total_inventory_value").over(Window.partitionBy("category"))
     return stock.withColumn("value_share_pct", F.try_divide(100 * F.col("total_inventory_value"), category_value))

@@ -1,7 +1,7 @@
 """The segmentation recipe: standardise, cluster, and name the clusters by rank. Also the saved model."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.concurrency import together
-from shelflake.functions.columns import any_of, named, with_parsed
+from shelflake.functions.columns import any_of, evaluate_once, named
 from shelflake.functions.geometry import centres_literal, distances_to, distances_to_fixed, nearest
 from shelflake.functions.missing import is_missing
 from shelflake.operators import cluster_quality, kmeans
@@ -79,7 +79,7 @@ class SegmentModel:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `cluster_id`, `cluster_label` and the `distance` to that centre; rows that lack a feature go."""
         standardised = self.scaling.apply(rows.where(has_features(rows, self.scaling.features)))
-        measured = with_parsed(standardised, _distances=distances_to_fixed(self.scaling.axes, self.centres))
+        measured = evaluate_once(standardised, _distances=distances_to_fixed(self.scaling.axes, self.centres))
         cluster_id = nearest(F.col("_distances"))
         label = F.get(F.lit(list(self.labels)), cluster_id)
         return measured.select(
@@ -113,23 +113,32 @@ class Segmentation:
         self.k = len(recipe.labels)
         usable = rows.where(has_features(rows, recipe.features))
         self.scaling = Scaling.fit(usable, recipe.features)
-        self.points = Points.of(self.scaling.apply(usable), recipe.features)
-        fits = kmeans.fit_starts(self.points, sorted({self.k, *also_try})) if self.points.rows else []
-        self.fits = [fit.ordered_by(recipe.rank_axis) for fit in fits]
-
-    def best_fit(self, k: int) -> kmeans.Fit:
-        """The best of the starts with `k` clusters."""
-        starts = [fit for fit in self.fits if fit.k == k]
-        if not starts:
+        self.points = Points.of(usable, self.scaling)
+        self.starts = kmeans.choose_starts(self.points, sorted({self.k, *also_try}))
+
+    @cached_property
+    def fits(self) -> dict[int, kmeans.Fit]:
+        """The best fit for each number of clusters that the points allow."""
+        best = kmeans.best_fits(self.points.frame, self.points.axes, self.starts)
+        return {fit.k: fit.ordered_by(self.recipe.rank_axis) for fit in best}
+
+    def _require_enough_points(self) -> None:
+        if not any(len(start.centres) == self.k for start in self.starts):
             raise TooFewPointsError(
-                f"{k} {self.recipe.name} segments need at least {k} distinct points, not {self.points.distinct}."
+                f"{self.k} {self.recipe.name} segments need at least {self.k} distinct points,"
+                f" not {self.points.distinct}."
             )
-        return kmeans.best_of(starts)
+
+    @property
+    def published(self) -> kmeans.Fit:
+        """The fit with one cluster per label."""
+        self._require_enough_points()
+        return self.fits[self.k]
 
     @cached_property
     def model(self) -> SegmentModel:
         """The published model."""
-        fit = self.best_fit(self.k)
+        fit = self.published
         return SegmentModel(self.scaling, self.recipe.labels, tuple(fit.members.tolist()), fit.centres)
 
     def assigned(self) -> DataFrame:
@@ -140,30 +149,29 @@ class Segmentation:
         """The number of rows left out for lack of a feature."""
         return self.rows.count() - self.points.rows
 
-    def _labellings(self, ks: Sequence[int]) -> dict[str, Column]:
-        return {str(k): nearest(distances_to_fixed(self.points.axes, self.best_fit(k).centres)) for k in ks}
+    def _labellings(self, fits: Iterable[kmeans.Fit]) -> dict[int, Column]:
+        return {fit.k: nearest(distances_to_fixed(self.points.axes, fit.centres)) for fit in fits}
 
     @cached_property
     def quality(self) -> dict[int, Quality]:
         """The quality of the best fit for each number of clusters that was fitted."""
-        ks = sorted({fit.k for fit in self.fits})
-        if not ks:
+        if not self.fits:
             return {}
-        labellings = self._labellings(ks)
+        labellings = self._labellings(self.fits.values())
         separations, silhouettes = together(
             self.rows.sparkSession,
             lambda: cluster_quality.separation(self.points, labellings),
             lambda: cluster_quality.silhouettes(self.points, labellings),
         )
-        return {k: Quality(separations[str(k)], silhouettes[str(k)].value) for k in ks}
+        return {k: Quality(separations[k], silhouettes[k].value) for k in self.fits}
 
     def published_quality(self) -> Quality:
         """The quality of the published model."""
-        return self.quality[self.best_fit(self.k).k]
+        return self.quality[self.published.k]
 
     def log_fit(self) -> None:
         """Log the rows that were left out, and the silhouette against its target."""
-        silhouette = cluster_quality.silhouettes(self.points, self._labellings([self.k]))[str(self.k)].value
+        silhouette = cluster_quality.silhouettes(self.points, self._labellings([self.published]))[self.k].value
         reached = silhouette is not None and silhouette >= SILHOUETTE_TARGET
         logger.info("%s segments: %d rows left out for lack of a feature", self.recipe.name, self.rows_dropped())
         logger.log(
@@ -183,7 +191,7 @@ class Segmentation:
             (
                 k,
                 self.points.rows,
-                self.best_fit(k).centres.tolist(),
+                self.fits[k].centres.tolist(),
                 quality.separation.inertia,
                 quality.silhouette,
                 quality.separation.davies_bouldin,
@@ -200,7 +208,7 @@ class Segmentation:
 
     def centroids(self) -> DataFrame:
         """Per label and feature: the centre in original units and in deviations from the overall mean."""
-        fit, scaling = self.best_fit(self.k), self.scaling
+        fit, scaling = self.published, self.scaling
         rows = [
             (self.recipe.name, label, feature, int(members), float(centroid), float(scaled), mean, deviation)
             for label, members, centre in zip(self.recipe.labels, fit.members, fit.means)
@@ -215,14 +223,17 @@ class Segmentation:
         return small_frame(self.rows.sparkSession, rows, schema)
 
     def restart_stability(self) -> DataFrame:
-        """Per start: its centres and inertia, and the share of rows that it places as the best start does."""
-        best = self.best_fit(self.k)
-        starts = [fit for fit in self.fits if fit.k == self.k]
+        """Every start run to its end: its centres and inertia, and the share of rows placed as by the best one."""
+        self._require_enough_points()
         axes = self.points.axes
-        placed = with_parsed(self.points.frame, best=nearest(distances_to_fixed(axes, best.centres)))
+        begun = [start for start in self.starts if len(start.centres) == self.k]
+        *_, converged = kmeans.lloyd_passes(self.points.frame, axes, begun)
+        starts = [fit.ordered_by(self.recipe.rank_axis) for fit in converged]
+        best = kmeans.best_of(starts)
+        placed = evaluate_once(self.points.frame, best=nearest(distances_to_fixed(axes, best.centres)))
         each_start = F.posexplode(F.array(*(centres_literal(fit.centres) for fit in starts))).alias("start", "centres")
         agreeing = (
-            with_parsed(placed.select("*", each_start), distances=distances_to(axes, "centres", self.k))
+            evaluate_once(placed.select("*", each_start), distances=distances_to(axes, "centres", self.k))
             .where(nearest(F.col("distances")) == F.col("best"))
             .groupBy("start")
             .sum("weight")

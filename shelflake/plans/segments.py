@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.functions.columns import named, with_parsed
-from shelflake.functions.exact import amount, amount_value, sum_amounts
+from shelflake.functions.columns import evaluate_once, named
+from shelflake.functions.exact import tally, tally_value
 from shelflake.functions.geometry import distances_to, nearest
 from shelflake.functions.utc import utc_day
 from shelflake.operators import kmeans
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import top
 from shelflake.operators.outliers import fit_fences, within
-from shelflake.operators.scaling import Points, Scaling, axes_of, standardise_by
+from shelflake.operators.scaling import GroupScaling, Points, Scaling
 from shelflake.plans import kpi_tables
 from shelflake.plans.segmentation import SILHOUETTE_TARGET, Recipe, Segmentation
 from shelflake.sources.scratch import materialise_measured
@@ -84,14 +84,9 @@ def product_clusters(products: Segmentation) -> DataFrame:
 
 def product_cluster_summary(products: Segmentation) -> DataFrame:
     """Size, mean features, low stock and status of each product segment."""
-    measures = kpi_tables.with_measures(kpi_tables.totals(products.assigned(), ["cluster_label"]))
-    published_names = {
-        "total_products": "product_count",
-        "active_products": "active_count",
-        "backordered_products": "backordered_count",
-        "discontinued_products": "discontinued_count",
-    }
-    return measures.withColumnsRenamed(published_names).select(*schemas.PRODUCT_CLUSTER_SUMMARY.names)
+    published_names = {f"{status}_products": f"{status}_count" for status in ("active", "backordered", "discontinued")}
+    totals = kpi_tables.totals(products.assigned(), ["cluster_label"]).withColumnsRenamed(published_names)
+    return kpi_tables.measures(totals, schemas.PRODUCT_CLUSTER_SUMMARY.names)
 
 
 def segment_notes(summary: DataFrame) -> DataFrame:
@@ -101,9 +96,8 @@ def segment_notes(summary: DataFrame) -> DataFrame:
         for label, (text, figures) in _SEGMENT_NOTES.items()
     }
     ranked = top(summary, len(PRODUCTS.labels), [F.desc("avg_unit_price"), "cluster_label"], "price_rank")
-    return ranked.select(
-        "cluster_label", "price_rank", "product_count", "avg_unit_price", _by_label("cluster_label", notes).alias("note")
-    )
+    note = _by_label("cluster_label", notes)
+    return ranked.select("cluster_label", "price_rank", "product_count", "avg_unit_price", note.alias("note"))
 
 
 def supplier_clusters(suppliers: Segmentation) -> DataFrame:
@@ -155,12 +149,11 @@ def evaluation_report(segmentations: Sequence[Segmentation]) -> DataFrame:
 
 def warm_start_trace(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Refit the product segments from given standardised centres; one row per pass and cluster."""
-    points = Points.of(Scaling.fit(rows, PRODUCTS.features).apply(rows), PRODUCTS.features)
+    points = Points.of(rows, Scaling.fit(rows, PRODUCTS.features))
     passes = kmeans.lloyd_passes(points.frame, points.axes, [kmeans.Start(np.array(centres, dtype=float))])
     trace = [
         (number, cluster, int(fit.members[cluster]), *fit.means[cluster].tolist(), float(fit.cluster_inertia[cluster]))
-        for number, fits in enumerate(passes, 1)
-        for fit in fits.values()
+        for number, (fit,) in enumerate(passes, 1)
         for cluster in range(fit.k)
     ]
     coordinates = ", ".join(f"{axis} double" for axis in PRODUCT_AXES)
@@ -171,12 +164,11 @@ def warm_start_trace(rows: DataFrame, centres: Sequence[Sequence[float]]) -> Dat
 def segments_per_category(rows: DataFrame) -> DataFrame:
     """Each product's segment among the products of its own category; null where these are too few."""
     features, k = PRODUCTS.features, len(PRODUCTS.labels)
-    standardised = standardise_by(rows.select("product_id", "category", *features), "category", features)
-    points = Points.of(standardised, features, carry=["category"])
+    scaling = GroupScaling(rows, "category", features)
+    points = Points.of(rows, scaling, carry=["category"])
     centres = Lookup(kmeans.fit_per_group(points, "category", k, PRODUCTS.rank_axis), ["category"])
-    measured = with_parsed(
-        centres.join(standardised, skewed_like=rows), distances=distances_to(axes_of(features), "centres", k)
-    )
+    with_centres = centres.join(scaling.apply(rows), skewed_like=rows)
+    measured = evaluate_once(with_centres, distances=distances_to(scaling.axes, "centres", k))
     label = F.get(F.lit(list(PRODUCTS.labels)), nearest(F.col("distances")))
     return measured.select("product_id", "category", *features, label.alias("cluster_label"))
 
@@ -185,10 +177,9 @@ def customer_segments(sales: DataFrame) -> DataFrame:
     """Customers by how often, how much and how recently they buy. Outliers are flagged and get no segment."""
     per_customer = (
         sales.where("customer_id IS NOT NULL")
-        .withColumn("spend", amount("total_amount"))
         .groupBy("customer_id")
-        .agg(*named(purchases="count(*)", spend=sum_amounts("spend"), last_day=F.max(utc_day("transaction_time"))))
-        .select("customer_id", "purchases", amount_value("spend").alias("total_spend"), "last_day")
+        .agg(*named(purchases="count(*)", spend=tally("total_amount"), last_day=F.max(utc_day("transaction_time"))))
+        .select("customer_id", "purchases", tally_value("spend").alias("total_spend"), "last_day")
     )
     stored, overall = materialise_measured(per_customer, last_day="max(last_day)")
     recency = F.datediff(F.lit(overall["last_day"]).cast("date"), "last_day")

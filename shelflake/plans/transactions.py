@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.columns import first_that_applies, named, with_parsed
+from shelflake.functions.columns import evaluate_once, first_that_applies, named
 from shelflake.functions.missing import null_if_missing
 from shelflake.functions.parsing import parse_date, parse_decimal, parse_flag, parse_moment, parse_whole
 from shelflake.functions.text import normalise_name, stable_uuid
@@ -15,6 +15,10 @@ from shelflake.schemas import CUSTOMER_PURCHASES, TILL_EXPORT
 
 KEPT = "kept"
 REJECTIONS = ("unreadable", "negative", "inconsistent")
+# Aggregates over `judged_exports` that count the exported rows with each outcome.
+ROWS_PER_OUTCOME = {"duplicate": "nvl(sum(copies - 1), 0)"} | {
+    outcome: f"count_if(outcome = '{outcome}')" for outcome in (*REJECTIONS, KEPT)
+}
 # A total may be a cent off. The margin keeps floating-point noise from rejecting exactly one cent.
 TOTAL_TOLERANCE = 0.01 + 1e-9
 # The till's name for each web shop column that is named otherwise.
@@ -28,7 +32,9 @@ TILL_NAMES = {
 _JUDGED_COLUMNS = ("quantity", "unit_price", "discount", "total_amount", "transaction_time")
 
 
-def with_nulls(rows: DataFrame, columns: Sequence[str] = tuple(TILL_EXPORT.names), keep: Sequence[str] = ()) -> DataFrame:
+def with_nulls(
+    rows: DataFrame, columns: Sequence[str] = tuple(TILL_EXPORT.names), keep: Sequence[str] = ()
+) -> DataFrame:
     """The text `columns` with every kind of missing cell as null, which is the form in which copies are found."""
     return rows.select(*named(**{name: null_if_missing(name) for name in columns}), *keep)
 
@@ -43,7 +49,7 @@ def with_generated_ids(exports: DataFrame) -> DataFrame:
 
 def judged(rows: DataFrame, moment: Column | None = None) -> DataFrame:
     """Add each row's `outcome`, and beside the text the `read_` values that decide it."""
-    read = with_parsed(
+    read = evaluate_once(
         rows,
         read_quantity=parse_whole(F.col("quantity")),
         read_unit_price=parse_decimal(F.col("unit_price")),
@@ -64,6 +70,11 @@ def judged(rows: DataFrame, moment: Column | None = None) -> DataFrame:
     return read.withColumn("outcome", outcome)
 
 
+def judged_exports(exports: DataFrame) -> DataFrame:
+    """The distinct rows of the till exports, `judged`, each with its number of `copies`."""
+    return judged(count_copies(with_nulls(exports)))
+
+
 def kept_sales(judged_rows: DataFrame) -> DataFrame:
     """The good rows, typed. Further columns stay."""
     typed = judged_rows.where(F.col("outcome") == KEPT).withColumns(
@@ -88,7 +99,7 @@ def _without_readings(rows: DataFrame) -> DataFrame:
 
 def till_sales(exports: DataFrame) -> DataFrame:
     """The silver transactions of the till exports."""
-    return kept_sales(judged(with_nulls(exports).distinct()))
+    return kept_sales(judged_exports(exports)).drop("copies")
 
 
 def web_sales(purchases: DataFrame) -> DataFrame:
@@ -105,10 +116,9 @@ def unified_sales(exports: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def outcome_counts(exports: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and `outcome` that occurs: its `row_count`, and its `share_pct` of the group's rows."""
-    counts = {"duplicate": "sum(copies - 1)"} | {name: f"count_if(outcome = '{name}')" for name in (*REJECTIONS, KEPT)}
-    by_outcome = ", ".join(f"'{outcome}', {count}" for outcome, count in counts.items())
+    by_outcome = ", ".join(f"'{outcome}', {count}" for outcome, count in ROWS_PER_OUTCOME.items())
     return (
-        judged(count_copies(with_nulls(exports)))
+        judged_exports(exports)
         .groupBy(*keys)
         .agg(*named(all_rows="sum(copies)", counts=f"map({by_outcome})"))
         .select(*keys, "all_rows", F.explode("counts").alias("outcome", "row_count"))

@@ -51,8 +51,9 @@ def distinct_reach(unified: DataFrame) -> DataFrame:
     Only one sketch per category and month is shuffled, and the whole period is their union.
     """
     ids = {"distinct_products": "product_id", "distinct_customers": "customer_id"}
+    sketches = {name: F.hll_sketch_agg(column, _SKETCH_BITS) for name, column in ids.items()}
     monthly = unified.groupBy("product_category", utc_month("transaction_time").alias("month")).agg(
-        *named(transactions="count(*)", **{name: F.hll_sketch_agg(column, _SKETCH_BITS) for name, column in ids.items()})
+        *named(transactions="count(*)", **sketches)
     )
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ids}
     return (

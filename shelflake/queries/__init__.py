@@ -2,4 +2,8 @@
 
 Queries that store tables do so in the session's scratch folder and return what they read back. To
 keep those tables, call the job in `shelflake.jobs` or `shelflake.streaming` with an output folder.
+
+Beside each module, `<module>_sql` states the same results in DuckDB SQL, so that a second engine can
+check them. Each constant is named for its query and reads the landed tables by their names. The
+statements are written to be obviously right, not to be fast, and share no code with the Spark jobs.
 """

@@ -18,7 +18,7 @@ def inventory_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column through the layers, and how many come from failed casts."""
     cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir))
-    return audits.missing_through_layers(inputs.raw_inventory(spark, data_dir), inputs.silver_rows(spark, data_dir), cleaning)
+    return audits.missing_through_layers(inputs.raw_inventory(spark, data_dir), cleaning)
 
 
 def cleaning_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the audit queries return."""
 
-from shelflake.queries.sql import gold
-from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS, GOLD_TYPED_ROWS, OUTLIER_COLUMNS, outlier_steps
-from shelflake.queries.sql.rules import INVENTORY_COLUMNS, MISSING_CELLS, missing, names
-from shelflake.queries.sql.silver import SILVER_CSV_HANDOFF, SILVER_REJECTED_ROWS
+from shelflake.queries import gold_sql
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, GOLD_TYPED_ROWS, OUTLIER_COLUMNS, outlier_steps
+from shelflake.queries.shared_sql import INVENTORY_COLUMNS, MISSING_CELLS, missing, names
+from shelflake.queries.silver_sql import SILVER_CSV_HANDOFF, SILVER_REJECTED_ROWS
 
 _MISSING_FLAGS = ", ".join(f"{missing(name)} AS {name}" for name in names(INVENTORY_COLUMNS))
 
@@ -54,7 +54,8 @@ FROM (
     SELECT product_id, count(*) AS raw_rows, count(DISTINCT raw) AS distinct_raw_rows FROM inventory_raw AS raw
     WHERE NOT {missing("product_id")} GROUP BY ALL HAVING count(*) > 1)
 LEFT JOIN (
-    SELECT product_id, count(*) AS kept, count(DISTINCT typed) AS versions FROM ({GOLD_TYPED_ROWS}) AS typed GROUP BY ALL)
+    SELECT product_id, count(*) AS kept, count(DISTINCT typed) AS versions
+    FROM ({GOLD_TYPED_ROWS}) AS typed GROUP BY ALL)
 USING (product_id)"""
 
 
@@ -105,7 +106,7 @@ SELECT table_name, column_name,
     count(*) FILTER (is_null) AS null_values, min(number) AS min_value, max(number) AS max_value,
     count(*) FILTER (kind = 'BIGINT' AND number NOT BETWEEN 0 AND 4294967295) AS out_of_range
 FROM (
-    {_cells("gold_category_kpi", gold.GOLD_CATEGORY_KPI)}
-    UNION ALL {_cells("gold_inventory_status", gold.GOLD_INVENTORY_STATUS)}
-    UNION ALL {_cells("gold_supplier_performance", gold.GOLD_SUPPLIER_PERFORMANCE)})
+    {_cells("gold_category_kpi", gold_sql.GOLD_CATEGORY_KPI)}
+    UNION ALL {_cells("gold_inventory_status", gold_sql.GOLD_INVENTORY_STATUS)}
+    UNION ALL {_cells("gold_supplier_performance", gold_sql.GOLD_SUPPLIER_PERFORMANCE)})
 GROUP BY ALL"""

@@ -7,7 +7,7 @@ from shelflake import schemas
 from shelflake.jobs import bronze
 from shelflake.jobs.bronze_archive import BronzeArchive
 from shelflake.plans.bronze import CsvFiles, cell_profile
-from shelflake.plans.inventory_files import inferred_types, inventory_from_records
+from shelflake.plans.inventory_files import inferred_types
 from shelflake.queries import inputs
 from shelflake.queries.inputs import RUN_TIME
 from shelflake.sources.scratch import scratch_folder
@@ -71,14 +71,14 @@ def bronze_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every bronze transaction; records from files without an id column get a lasting one."""
     stored = _ingest(spark, data_dir, "transaction_csv_records")
-    identified = bronze.backfill_transaction_ids(spark, stored, scratch_folder(spark))
+    identified = bronze.backfill_transaction_ids(spark, stored, RUN_TIME, scratch_folder(spark))
     return identified.select("file_path", "record_no", "transaction_id", "id_generated")
 
 
 def inventory_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory files, whatever their headers, as one typed table."""
-    records = bronze.read_bronze_records(spark, _ingest(spark, data_dir, "inventory_csv_records"))
-    return inventory_from_records(records).withColumnRenamed("catagory", "category")
+    stored = _ingest(spark, data_dir, "inventory_csv_records")
+    return bronze.read_bronze_inventory(spark, stored, RUN_TIME).withColumnRenamed("catagory", "category")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

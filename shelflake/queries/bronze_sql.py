@@ -1,6 +1,6 @@
 """What the bronze queries return."""
 
-from shelflake.queries.sql.rules import MISSING_WORDS, TILL_COLUMNS, decimal, names, present, whole
+from shelflake.queries.shared_sql import MISSING_WORDS, TILL_COLUMNS, decimal, names, present, whole
 
 _EXPECTED = """['Transaction_ID', 'Customer_ID', 'Age', 'Gender', 'Product_Category', 'Quantity', 'Price_Per_Unit',
     'Total_Purchase_Amount', 'Payment_Method', 'Transaction_Date', 'Loyalty_Member', 'Discount_Applied']"""

@@ -1,7 +1,7 @@
 """What the dashboard queries return."""
 
-from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS
-from shelflake.queries.sql.silver import SILVER_TRANSACTIONS, TRANSACTIONS_UNIFY_LAYOUTS
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS
+from shelflake.queries.silver_sql import SILVER_TRANSACTIONS, TRANSACTIONS_UNIFY_LAYOUTS
 
 KPI_LOW_STOCK_ALERT = f"""
 SELECT category, count(*) AS products, count(*) FILTER (low_stock) AS low_stock_products,
@@ -49,7 +49,8 @@ FROM ({GOLD_CLEAN_ROWS}) GROUP BY ALL"""
 
 DASHBOARD_SLICER_TOTALS = f"""
 SELECT grouping(category, month, inventory_risk, turnover_category)::INT AS unsliced,
-    category, month, inventory_risk, turnover_category, count(*) AS products, count(DISTINCT supplier_name) AS suppliers,
+    category, month, inventory_risk, turnover_category, count(*) AS products,
+    count(DISTINCT supplier_name) AS suppliers,
     sum(inventory_value) AS total_inventory_value, sum(sales_volume)::BIGINT AS total_sales_volume,
     avg(inventory_turnover_rate) AS avg_turnover, 100 * count(*) FILTER (low_stock) / count(*) AS low_stock_pct,
     100 * count(*) FILTER (status = 'Active') / count(*) AS active_pct

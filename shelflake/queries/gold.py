@@ -75,7 +75,8 @@ def gold_basic_publish(spark: SparkSession, data_dir: str, run_time: str = RUN_T
 
 def gold_full_publish(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """The control totals of the six warehouse tables that the full gold job loads."""
-    return gold.publish_full(spark, _stored_silver(spark, data_dir), scratch_folder(spark), run_time, _scratch_database())
+    silver = _stored_silver(spark, data_dir)
+    return gold.publish_full(spark, silver, scratch_folder(spark), run_time, _scratch_database())
 
 
 def warehouse_table_reload(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:

@@ -1,8 +1,8 @@
 """What the gold queries return."""
 
-from shelflake.queries.sql.bronze import INVENTORY_FILE_SCAN
-from shelflake.queries.sql.rules import billionths, day, decimal, half_even
-from shelflake.queries.sql.silver import SILVER_INVENTORY
+from shelflake.queries.bronze_sql import INVENTORY_FILE_SCAN
+from shelflake.queries.shared_sql import billionths, day, decimal, half_even
+from shelflake.queries.silver_sql import SILVER_INVENTORY
 
 OUTLIER_COLUMNS = ("stock_quantity", "unit_price", "sales_volume", "inventory_value")
 
@@ -26,7 +26,8 @@ def outlier_steps(partition: str = "") -> str:
     for number, column in enumerate(OUTLIER_COLUMNS, 1):
         steps.append(f"""
 judged_{number} AS (
-    SELECT *, quantile_cont({column}, 0.25) OVER ({partition}) AS q1, quantile_cont({column}, 0.75) OVER ({partition}) AS q3,
+    SELECT *, quantile_cont({column}, 0.25) OVER ({partition}) AS q1,
+        quantile_cont({column}, 0.75) OVER ({partition}) AS q3,
         q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound,
         {column} BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9 AS kept
     FROM left_{number - 1}),
@@ -70,7 +71,8 @@ def scored(suppliers: str, partition: str = "") -> str:
     return f"""
 SELECT *, {half_even(numerator, "s_range * t_range * l_range")} AS supply_reliability_score
 FROM (
-    SELECT *, {fraction("s", "total_sales_volume")}, {fraction("t", "avg_turnover_rate")}, {fraction("l", "low_stock_pct")}
+    SELECT *, {fraction("s", "total_sales_volume")}, {fraction("t", "avg_turnover_rate")},
+        {fraction("l", "low_stock_pct")}
     FROM ({suppliers}))"""
 
 

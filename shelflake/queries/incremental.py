@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
-from shelflake.jobs.sales_ledger import restated_sales
+from shelflake.jobs.sales_ledger import RestatedSales
 from shelflake.queries import inputs
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import LANDED_TABLES, read_table, table_path
@@ -53,12 +53,10 @@ def supplier_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_sales_restatement(spark: SparkSession, data_dir: str, cut_off: datetime = YEAR_END_CLOSE) -> DataFrame:
     """Daily sales per category, published at a cut-off and then completed, showing which figures changed."""
-    daily = restated_sales(spark, scratch_folder(spark), cut_off)
+    daily = RestatedSales(spark, scratch_folder(spark), cut_off)
     for delivery in inputs.before_and_after(read_table(spark, data_dir, "store_transactions"), cut_off):
-        daily.ledger.merge(delivery)
-        daily.refresh()
-    table = daily.read()
-    return table.select("sale_date", *table.drop("sale_date").columns)
+        daily.merge(delivery)
+    return daily.read()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

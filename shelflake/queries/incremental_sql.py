@@ -1,9 +1,9 @@
 """What the merged and streamed tables hold once all input has been processed."""
 
-from shelflake.queries.sql.bronze import BRONZE_TEXT
-from shelflake.queries.sql.gold import measures, scored
-from shelflake.queries.sql.rules import MISSING_CELLS
-from shelflake.queries.sql.silver import (
+from shelflake.queries.bronze_sql import BRONZE_TEXT
+from shelflake.queries.gold_sql import measures, scored
+from shelflake.queries.shared_sql import MISSING_CELLS
+from shelflake.queries.silver_sql import (
     JUDGED_TILL_SALES,
     SILVER_INVENTORY,
     SILVER_TRANSACTIONS,
@@ -56,8 +56,8 @@ WHERE outcome = 'kept' GROUP BY ALL"""
 STREAM_CATEGORY_KPI = f"""
 SELECT catagory AS category, count(*) AS total_products, sum(stock_quantity)::BIGINT AS total_stock,
     sum(inventory_value) AS total_inventory_value, count(*) FILTER (low_stock) AS low_stock_count,
-    count(*) FILTER (status = 'Active') AS active_products, 100 * count(*) FILTER (low_stock) / count(*) AS low_stock_pct,
-    avg(inventory_turnover_rate) AS avg_turnover_rate
+    count(*) FILTER (status = 'Active') AS active_products,
+    100 * count(*) FILTER (low_stock) / count(*) AS low_stock_pct, avg(inventory_turnover_rate) AS avg_turnover_rate
 FROM ({INVENTORY_UPSERT}) GROUP BY ALL"""
 
 STREAM_LOW_STOCK_ALERTS = f"""

@@ -1,7 +1,7 @@
 """What the procurement queries return."""
 
-from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS, GOLD_SUPPLIER_PERFORMANCE, GOLD_TYPED_ROWS, measures, scored
-from shelflake.queries.sql.silver import SILVER_INVENTORY, SILVER_TRANSACTIONS
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, GOLD_SUPPLIER_PERFORMANCE, GOLD_TYPED_ROWS, measures, scored
+from shelflake.queries.silver_sql import SILVER_INVENTORY, SILVER_TRANSACTIONS
 
 _SCORES = f"SELECT supplier_name, supply_reliability_score FROM ({GOLD_SUPPLIER_PERFORMANCE})"
 

@@ -30,7 +30,7 @@ def _both_segmentations(spark: SparkSession, data_dir: str) -> list[Segmentation
 
 def _grouped_points(spark: SparkSession, data_dir: str) -> Points:
     rows = inputs.clean_rows(spark, data_dir, [*PRODUCTS.features, *EXISTING_GROUPINGS])
-    return Points.of(Scaling.fit(rows, PRODUCTS.features).apply(rows), PRODUCTS.features, carry=EXISTING_GROUPINGS)
+    return Points.of(rows, Scaling.fit(rows, PRODUCTS.features), carry=EXISTING_GROUPINGS)
 
 
 def product_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,9 @@ def grouping_separation_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """Inertia, Calinski-Harabasz and Davies-Bouldin of the existing groupings, as a baseline for the segments."""
     labellings = {name: F.col(name) for name in EXISTING_GROUPINGS}
     measures = cluster_quality.separation(_grouped_points(spark, data_dir), labellings)
-    schema = "grouped_by string, points bigint, k bigint, inertia double, calinski_harabasz double, davies_bouldin double"
+    schema = (
+        "grouped_by string, points bigint, k bigint, inertia double, calinski_harabasz double, davies_bouldin double"
+    )
     return small_frame(spark, [(name, *astuple(separation)) for name, separation in measures.items()], schema)
 
 

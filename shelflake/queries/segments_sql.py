@@ -1,6 +1,6 @@
 """What the segmentation queries return, as far as nothing in them is learned."""
 
-from shelflake.queries.sql.gold import GOLD_CLEAN_ROWS
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS
 
 
 def _standardised(feature: str) -> str:
@@ -34,6 +34,7 @@ compared AS (
     FROM clusters AS own)
 SELECT grouped_by, sum(size)::BIGINT AS points, count(*) AS k, sum(scatter) AS inertia,
     CASE WHEN k <= 1 OR k >= points THEN NULL WHEN inertia = 0 THEN 1
-        ELSE sum(size * list_inner_product(centre, centre)) / (k - 1) / (inertia / (points - k)) END AS calinski_harabasz,
+        ELSE sum(size * list_inner_product(centre, centre)) / (k - 1) / (inertia / (points - k))
+    END AS calinski_harabasz,
     CASE WHEN k > 1 AND k < points THEN avg(worst) END AS davies_bouldin
 FROM compared GROUP BY grouped_by"""

@@ -1,6 +1,6 @@
 """What the silver queries return."""
 
-from shelflake.queries.sql.rules import (
+from shelflake.queries.shared_sql import (
     INVENTORY_COLUMNS,
     MISSING_CELLS,
     TILL_COLUMNS,
@@ -32,15 +32,18 @@ FROM ({judged_inventory(rows)}) WHERE reason IS NULL"""
 
 SILVER_INVENTORY = valid_inventory("SELECT DISTINCT * FROM inventory_raw")
 
+_NUMBERED_COPIES = f"SELECT *, row_number() OVER (PARTITION BY {INVENTORY_COLUMNS}) AS copy_no FROM inventory_raw"
+
 SILVER_REJECTED_ROWS = f"""
 SELECT {INVENTORY_COLUMNS}, CASE WHEN copy_no > 1 THEN 'duplicate' ELSE reason END AS reason
-FROM ({judged_inventory(f"SELECT *, row_number() OVER (PARTITION BY {INVENTORY_COLUMNS}) AS copy_no FROM inventory_raw")})
+FROM ({judged_inventory(_NUMBERED_COPIES)})
 WHERE copy_no > 1 OR reason IS NOT NULL"""
 
 SILVER_CSV_HANDOFF = f"SELECT * RENAME (catagory AS category) FROM ({SILVER_INVENTORY})"
 
 SILVER_PREVIEW = f"""
-SELECT row_number() OVER (ORDER BY {INVENTORY_COLUMNS})::INT AS row_no, * FROM ({SILVER_INVENTORY}) QUALIFY row_no <= 5"""
+SELECT row_number() OVER (ORDER BY {INVENTORY_COLUMNS})::INT AS row_no, *
+FROM ({SILVER_INVENTORY}) QUALIFY row_no <= 5"""
 
 _NUMERIC_VALUES = f"""
 FROM (SELECT COLUMNS(*)::DOUBLE FROM (
@@ -58,11 +61,14 @@ FROM ({_NUMERIC_VALUES}) GROUP BY ALL"""
 
 def _judged_sales(rows: str, time: str) -> str:
     """The distinct rows, typed, with their `copies`, first arrival and `outcome`. Totals are checked in decimals."""
-    price, discount, total = (decimal(f"raw.{name}", "DECIMAL(18, 6)") for name in ("unit_price", "discount", "total_amount"))
+    amounts = ("unit_price", "discount", "total_amount")
+    price, discount, total = (decimal(f"raw.{name}", "DECIMAL(18, 6)") for name in amounts)
     return f"""
 SELECT * EXCLUDE (gap),
-    CASE WHEN quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL OR transaction_time IS NULL THEN 'unreadable'
-        WHEN quantity < 0 OR unit_price < 0 THEN 'negative' WHEN gap > 0.01 THEN 'inconsistent' ELSE 'kept' END AS outcome
+    CASE WHEN quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL OR transaction_time IS NULL
+            THEN 'unreadable'
+        WHEN quantity < 0 OR unit_price < 0 THEN 'negative' WHEN gap > 0.01 THEN 'inconsistent'
+        ELSE 'kept' END AS outcome
 FROM (
     SELECT * REPLACE (
             {normalised("product_category")} AS product_category, {whole("quantity")} AS quantity,
@@ -76,7 +82,9 @@ FROM (
         FROM ({rows}) GROUP BY ALL) AS raw)"""
 
 
-JUDGED_TILL_SALES = _judged_sales(f"SELECT {TILL_COLUMNS}, arrived_at FROM store_transactions", moment("transaction_time"))
+JUDGED_TILL_SALES = _judged_sales(
+    f"SELECT {TILL_COLUMNS}, arrived_at FROM store_transactions", moment("transaction_time")
+)
 
 _JUDGED_WEB_SALES = _judged_sales(
     """SELECT * RENAME (age AS customer_age, price_per_unit AS unit_price, total_purchase_amount AS total_amount,

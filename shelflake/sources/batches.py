@@ -6,7 +6,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,11 +21,12 @@ _COMMITTED = "_COMMITTED"
 class BatchLog:
     """A dataset that grows by numbered batches, each of which appears all at once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+    _partition_by: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in ascending order."""
@@ -37,35 +38,55 @@ class BatchLog:
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame) -> int:
-        """Add the next batch and return the number of its rows."""
-        return self.write(rows, self.next_batch())
+        """Add the rows as the next batch, unless there are none, and return their number."""
+        return self.write(rows, self.next_batch(), keep_empty=False)
 
-    def write(self, rows: DataFrame, batch: int) -> int:
+    def write(self, rows: DataFrame, batch: int, keep_empty: bool = True) -> int:
         """Write the batch of a given number, in place of an earlier attempt, and return its row count."""
-        written = write_parquet(rows.select(*self.schema.names), f"{self.path}/batch={batch}", self.partition_by)
-        folders.touch(self.spark, f"{self.path}/batch={batch}/{_COMMITTED}")
+        written = write_parquet(rows.select(*self.schema.names), self._folder(batch), self._partition_by)
+        if written or keep_empty:
+            folders.touch(self.spark, f"{self._folder(batch)}/{_COMMITTED}")
         return written
 
-    def partition_values(self, batches: Sequence[int]) -> list[str]:
-        """The values of the first partition column in some batches, read off their folder names."""
-        found = (path for batch in batches for path in folders.matching(self.spark, f"{self.path}/batch={batch}/*=*"))
-        return sorted({path.rpartition("=")[2] for path in found})
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with their number in `batch`."""
+        return self._read([self._folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         schema = schema_of(self.schema, batch=BIGINT)
-        paths = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
 
+class MonthlyLog(BatchLog):
+    """A `BatchLog` whose batches are split by the column `month`, so that other months are never touched."""
+
+    _partition_by = ("month",)
+
+    def last_batches(self) -> dict[str, int]:
+        """Each month with the last complete batch that has rows of it, read off the folder names."""
+        complete = set(self.batches())
+        paths = folders.matching(self.spark, f"{self.path}/batch=*/month=*")
+        names = (re.search(r"batch=(\d+)/month=([^/]+)$", path) for path in paths)
+        in_order = sorted((int(name[1]), name[2]) for name in names)
+        return {month: batch for batch, month in in_order if batch in complete}
+
+    def read_latest(self) -> DataFrame:
+        """The rows of each month in its last batch, for a table in which a batch replaces its months."""
+        return self._read([f"{self._folder(batch)}/month={month}" for month, batch in self.last_batches().items()])
+
+
 class Snapshot:
     """A table that is replaced as a whole. Two folders take turns, so the last version stays readable."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def _latest(self) -> tuple[int, int]:
         """The latest version and the slot that holds it."""
@@ -82,12 +103,12 @@ class Snapshot:
         latest, slot = self._latest()
         if version > latest:
             folder = f"{self.path}/slot-{1 - slot}"
-            rows.write.parquet(folder, mode="overwrite")
+            rows.select(*self.schema.names).write.parquet(folder, mode="overwrite")
             folders.touch(self.spark, f"{folder}/_VERSION_{version}")
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def read(self) -> DataFrame:
         """The latest complete version; no rows before the first."""
         latest, slot = self._latest()
         if latest < 0:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/slot-{slot}")
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/slot-{slot}")

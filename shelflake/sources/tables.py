@@ -22,6 +22,10 @@ LANDED_TABLES = {
 }
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns that a job needs."""
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a landed table lies; one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -50,7 +54,7 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
     known = {name.lower() for name in present}
     absent = [name for name in needed if name.lower() not in known]
     if absent:
-        raise ValueError(f"The {what} lacks these columns: {', '.join(absent)}.")
+        raise MissingColumnsError(f"These columns are missing from the {what}: {', '.join(absent)}.")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:

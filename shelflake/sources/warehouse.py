@@ -17,7 +17,7 @@ _STORED_AS = {BOOLEAN: INT, DATE: STRING}
 
 
 class LoadCheckError(RuntimeError):
-    """A table does not hold the number of rows that were written to it."""
+    """A table does not have the declared columns, or not the number of rows that were written to it."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,14 +46,19 @@ def adapt(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class Warehouse:
-    """A database in the session's catalog, created if absent, with its tables under `location`."""
+    """A catalog database, created if absent.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    With a `location`, its tables are Parquet folders there. Without one the catalog decides how to
+    store them, so `catalog.database` reaches any external database that is registered with Spark.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
         self.location = location
+        storage = "LOCATION :location" if location else ""
         spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
+            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) {storage}",
             {"database": database, "location": location},
         )
 
@@ -64,10 +69,15 @@ class Warehouse:
     def load(self, table: WarehouseTable, rows: DataFrame) -> int:
         """Replace the table's content, creating it if absent; check and return its row count."""
         name = f"{self.database}.{table.name}"
+        storage = "USING parquet LOCATION :location" if self.location else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) {storage}",
             {"name": name, "location": f"{self.location}/{table.name}"},
         )
+        # An insert goes by position, and would silently mix up the columns of a table declared otherwise.
+        if [column.lower() for column in self.read(table).columns] != table.schema.names:
+            raise LoadCheckError(f"{name} exists with other columns than {', '.join(table.schema.names)}.")
+
         # The hash breaks ties, so that the rows of one very frequent key spread over several files.
         ordered = adapt(rows, table.schema).orderBy(*table.order_by, F.xxhash64(*table.schema.names))
         ordered, written = measured(ordered, rows="count(*)")

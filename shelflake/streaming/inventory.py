@@ -79,7 +79,7 @@ class QualityMonitorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._audit = Snapshot(spark, f"{output}/hourly")
+        self._audit = Snapshot(spark, f"{output}/hourly", self.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -101,4 +101,4 @@ class QualityMonitorStream(StreamJob):
         self._audit.write(batch, self._audit.version() + 1)
 
     def read(self) -> DataFrame:
-        return self._audit.read(self.SCHEMA)
+        return self._audit.read()

@@ -84,7 +84,9 @@ class AdaptiveSegmentStream(StreamJob):
         drift=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, output: str, model_path: str, half_life_days: float = 14, step_days: int = 7):
+    def __init__(
+        self, spark: SparkSession, output: str, model_path: str, half_life_days: float = 14, step_days: int = 7
+    ):
         super().__init__(spark, output)
         self.saved = SegmentModel.load(spark, model_path)
         self.half_life_days = half_life_days

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.concurrency import together
 from shelflake.functions.utc import utc_day
 from shelflake.jobs.bronze import BRONZE_EXPORTS
-from shelflake.jobs.sales_ledger import SalesLedger, store_sales
+from shelflake.jobs.sales_ledger import SalesLedger, StoreSales
 from shelflake.plans import transactions
 from shelflake.plans.bronze import as_bronze_text, lineage
 from shelflake.schemas import DATE, STORE_TRANSACTIONS, STRING, TILL_EXPORT, schema_of
@@ -34,7 +34,8 @@ class BronzeStream(StreamJob):
             *lineage("source_path", F.lit(current_run_time())),
             utc_day("arrived_at").alias("arrival_date"),
         )
-        logger.info("Bronze batch %d: %d rows", batch_id, self._table.write(rows, batch_id))
+        written = self._table.write(rows, batch_id)
+        logger.info("Bronze batch %d: %d rows", batch_id, written)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
@@ -68,17 +69,17 @@ class SilverStream(StreamJob):
 class StoreSalesStream(StreamJob):
     """Keeps daily sales per store current.
 
-    Lateness is judged on a sale's own times. A watermark would judge it on what else has arrived,
-    and drop late sales where they should be counted.
+    Lateness depends on a sale's own times. A watermark would make it depend on what else has
+    arrived, and drop late sales where they should be counted.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._daily = store_sales(spark, output)
+        self._daily = StoreSales(spark, output)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._daily.ledger.merge(batch)
-        logger.info("Store sales batch %d: rewrote months %s", batch_id, self._daily.refresh())
+        months = self._daily.merge(batch)
+        logger.info("Store sales batch %d: rewrote months %s", batch_id, months)
 
     def read(self) -> DataFrame:
         return self._daily.read()

@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,10 @@ from shelflake.jobs import bronze, gold, scoring, silver
 from shelflake.jobs.bronze_archive import BronzeArchive
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
 from shelflake.jobs.medallion import LAYERS, MedallionRun
+from shelflake.jobs.sales_ledger import RestatedSales
 from shelflake.plans.segmentation import TooFewPointsError
 from shelflake.queries.catalog import all_queries
 from shelflake.session import build_session
-from shelflake.sources.csv_records import read_records
 from shelflake.sources.folders import MissingInputError
 from shelflake.sources.run_log import current_run_time
 from shelflake.sources.tables import MissingColumnsError, read_parquet, write_parquet
@@ -41,7 +42,7 @@ def bronze_files(spark: SparkSession, args: Namespace) -> None:
 
 def bronze_new_files(spark: SparkSession, args: Namespace) -> None:
     """Add the CSV files that are not loaded yet; a file sent again replaces the earlier one."""
-    added = BronzeArchive(spark, args.output).load(read_records(spark, args.source, args.format), args.run_time)
+    added = BronzeArchive(spark, args.output).load_folder(args.source, args.run_time)
     print(f"{added} rows added")
 
 
@@ -55,11 +56,27 @@ def silver_inventory(spark: SparkSession, args: Namespace) -> None:
     rows = silver.clean_inventory(spark, args.source, args.output, args.run_time, args.strict, args.format)
     if args.export_csv:
         silver.export_silver_csv(rows, args.output, args.run_time)
+    if args.keep_rejected:
+        silver.quarantine_inventory(spark, args.source, f"{args.output}/rejected_inventory", args.format)
 
 
 def silver_transactions(spark: SparkSession, args: Namespace) -> None:
     """Clean the till exports."""
     silver.clean_transactions(spark, args.source, args.output, args.run_time, args.format)
+    if args.keep_rejected:
+        silver.quarantine_transactions(spark, args.source, f"{args.output}/rejected_transactions", args.format)
+
+
+def unify_sales(spark: SparkSession, args: Namespace) -> None:
+    """Clean the till exports and the web shop's purchases into one table."""
+    silver.unify_transactions(spark, args.source, args.web, args.output, args.format)
+
+
+def sales_from_files(spark: SparkSession, args: Namespace) -> None:
+    """Run bronze and silver from transaction files of either layout."""
+    stored = f"{args.output}/bronze"
+    bronze.ingest_files(spark, args.source, stored, args.run_time, source_format=args.format)
+    silver.clean_transaction_files(spark, stored, args.run_time, f"{args.output}/sales")
 
 
 def gold_basic(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +109,13 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     print(f"The table is at version {store.table.version()}")
 
 
+def merge_sales(spark: SparkSession, args: Namespace) -> None:
+    """Merge till exports into the daily sales per category, and mark the published figures that change."""
+    exports = read_parquet(spark, args.source, schemas.STORE_TRANSACTIONS, "till exports")
+    months = RestatedSales(spark, args.output, args.published_at).merge(exports)
+    print(f"Months rewritten: {', '.join(months) or 'none'}")
+
+
 def stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the till exports that land in a folder."""
     landing = read_landing(spark, args.source, schemas.STORE_TRANSACTIONS)
@@ -127,6 +151,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _utc_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelflake", description="Bronze, silver and gold layers for retail sales and stock.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -136,17 +165,17 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def job(run: Command) -> ArgumentParser:
+    def job(run: Command, default_format: str | None = None) -> ArgumentParser:
         command = add(run)
         command.add_argument("source", help="file, folder or pattern to read")
         command.add_argument("output", help="folder for the job's tables")
+        if default_format:
+            command.add_argument("--format", choices=["csv", "parquet"], default=default_format, help="of the source")
         return command
 
     def batch(run: Command, default_format: str | None = None) -> ArgumentParser:
-        command = job(run)
+        command = job(run, default_format)
         command.add_argument("--run-time", default=current_run_time(), help="stamped on the rows (default: now, UTC)")
-        if default_format:
-            command.add_argument("--format", choices=["csv", "parquet"], default=default_format, help="of the source")
         return command
 
     def stream(run: Command) -> ArgumentParser:
@@ -155,17 +184,24 @@ def _parser() -> ArgumentParser:
         return command
 
     batch(bronze_files, "csv").add_argument("--expect", choices=_HEADERS, default="transactions", help="which header")
-    batch(bronze_new_files, "csv")
+    batch(bronze_new_files)
     batch(bronze_exports)
+
     inventory = batch(silver_inventory, "parquet")
     inventory.add_argument("--strict", action="store_true", help="stop if a price is unreadable")
     inventory.add_argument("--export-csv", action="store_true", help="also write the result as CSV files")
-    batch(silver_transactions, "parquet")
+    for cleaning in (inventory, batch(silver_transactions, "parquet")):
+        cleaning.add_argument("--keep-rejected", action="store_true", help="also store the dropped rows, with reasons")
+    job(unify_sales, "parquet").add_argument("--web", required=True, help="the web shop's purchases")
+    batch(sales_from_files, "csv")
+
     batch(gold_basic, "parquet")
     batch(gold_full, "parquet").add_argument("--database", default=gold.DEFAULT_DATABASE, help="[catalog.]database")
     batch(medallion, "csv").add_argument("--layer", choices=LAYERS, help="run only this layer")
     batch(segment_files, "csv").add_argument("--model", required=True, help="a product model saved by gold-full")
+
     job(merge_changes).add_argument("--silver", required=True, help="the silver inventory to begin from")
+    job(merge_sales).add_argument("--published-at", type=_utc_moment, required=True, help="the same in every run, UTC")
     stream(stream_sales).add_argument("--table", choices=_TILL_STREAMS, required=True)
     stream(stream_changes).add_argument("--table", choices=_CHANGE_STREAMS, required=True)
     stream(stream_category_kpi).add_argument("--silver", required=True, help="the silver inventory to begin from")

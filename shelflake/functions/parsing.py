@@ -40,7 +40,8 @@ def parse_price(text: Column) -> Column:
 
 def parse_percent(text: Column) -> Column:
     """`'2.27%'` as 2.27. The percent sign is optional, and the column may already be numeric."""
-    return parse_decimal(F.replace(text.cast("string"), F.lit("%")))
+    written = parse_decimal(F.replace(text.cast("string"), F.lit("%")))
+    return F.when(F.typeof(text) == "string", written).otherwise(text.try_cast("double"))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -11,13 +11,13 @@ from shelflake.concurrency import together
 from shelflake.operators.profiling import column_drift
 from shelflake.plans.bronze import CsvFiles, as_bronze_text, cell_profile, lineage, with_transaction_ids
 from shelflake.plans.inventory_files import inventory_from_records
-from shelflake.schemas import BIGINT, BOOLEAN, INT, STRING, STRINGS, schema_of
+from shelflake.schemas import BIGINT, INT, STRING, STRINGS, schema_of
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import measured
-from shelflake.sources.tables import read_parquet, write_parquet
+from shelflake.sources.scratch import measured, scratch_scope
+from shelflake.sources.tables import publish_parquet, read_parquet, write_parquet
 
 FILE_LOG = schema_of(
     file_path=STRING,
@@ -34,7 +34,6 @@ FILE_LOG = schema_of(
     run_time=STRING,
 )
 BRONZE_EXPORTS = schema_of(schemas.TILL_EXPORT, bronze_loaded_at=STRING, bronze_source_file=STRING)
-IDENTIFIED_RECORDS = schema_of(schemas.BRONZE_RECORDS, transaction_id=STRING, id_generated=BOOLEAN)
 
 
 def run_folder(output: str, run_time: str) -> str:
@@ -56,7 +55,7 @@ def ingest_files(
     `records/state=quarantined`. `file_log` gets each file's counts and its missing and extra column
     names, also if storing the rows fails. With `source_format="parquet"` the source is a table of records.
     """
-    with RunLog(spark, output, "bronze_files", run_time) as log:
+    with RunLog(spark, output, "bronze_files", run_time) as log, scratch_scope(spark):
         files = CsvFiles(read_records(spark, source, source_format))
         state = F.expr("if(overlong, 'quarantined', 'loaded') AS state")
         rows = files.data_records().select("*", *lineage("file_path", F.lit(run_time)), state).drop("overlong")
@@ -104,8 +103,7 @@ def read_bronze_inventory(spark: SparkSession, output: str, run_time: str) -> Da
 def backfill_transaction_ids(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
     """Store the records of one run of `ingest_files` with a transaction id each, and return them as stored."""
     identified = with_transaction_ids(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
-    write_parquet(identified, output)
-    return read_parquet(spark, output, IDENTIFIED_RECORDS)
+    return publish_parquet(identified, output)
 
 
 def load_till_exports(spark: SparkSession, source: str, output: str, run_time: str) -> int:

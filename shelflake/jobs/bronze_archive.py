@@ -1,5 +1,7 @@
 """Incremental bronze: load each delivered file once, and let a file sent again replace the earlier one."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelflake.operators.ordering import first_per_group
 from shelflake.plans.bronze import CsvFiles, lineage
 from shelflake.schemas import BRONZE_RECORDS, STRING, TIMESTAMP, schema_of
 from shelflake.sources.batches import BatchLog
+from shelflake.sources.csv_records import list_files, read_file_records
 
 
 class BronzeArchive:
@@ -19,6 +22,7 @@ class BronzeArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._rows = BatchLog(spark, f"{path}/records", BRONZE_RECORDS)
         self._ledger = BatchLog(spark, f"{path}/files", schema_of(file_path=STRING, arrived_at=TIMESTAMP))
 
@@ -26,12 +30,23 @@ class BronzeArchive:
         """Every file version loaded so far, with the load's number in `batch`."""
         return self._ledger.read()
 
+    def _unseen(self, delivered: DataFrame) -> DataFrame:
+        """The files that are new, or have arrived anew at a known path."""
+        known = self.loaded_files().groupBy("file_path").agg(F.max("arrived_at").alias("known_arrival"))
+        compared = delivered.join(known, "file_path", "left")
+        return compared.where("known_arrival IS NULL OR arrived_at > known_arrival").drop("known_arrival")
+
+    def load_folder(self, path: str, run_time: str) -> int:
+        """`load` for a folder of CSV files. Those older than the oldest unseen one are not even opened."""
+        (oldest,) = self._unseen(list_files(self.spark, path)).agg(F.min(F.unix_seconds("arrived_at"))).first()
+        if oldest is None:
+            return 0
+        return self.load(read_file_records(self.spark, path, datetime.fromtimestamp(oldest, timezone.utc)), run_time)
+
     def load(self, records: DataFrame, run_time: str) -> int:
-        """Load the files that are new, or have arrived anew at a known path; return the number of rows added."""
+        """Load the unseen files of a table of records, and return the number of rows added."""
         delivered = records.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-        known = self.loaded_files().groupBy("file_path").agg(F.max("arrived_at").alias("known_arrival"))
-        unseen = delivered.join(known, "file_path", "left").where("known_arrival IS NULL OR arrived_at > known_arrival")
-        pending = Lookup(unseen.drop("known_arrival"), ["file_path"])
+        pending = Lookup(self._unseen(delivered), ["file_path"])
         if pending.is_empty:
             return 0
 

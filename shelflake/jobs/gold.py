@@ -18,7 +18,7 @@ from shelflake.plans.procurement import by_reliability
 from shelflake.plans.segmentation import SEARCHED_KS, Recipe, Segmentation
 from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import materialise
+from shelflake.sources.scratch import materialise, scratch_scope
 from shelflake.sources.warehouse import Warehouse, WarehouseTable
 
 DEFAULT_DATABASE = "retail_dw"
@@ -52,7 +52,7 @@ def publish_basic(
     spark: SparkSession, source: str, output: str, run_time: str, source_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Publish the three KPI tables of all silver rows, outliers included; return them by name, as read back."""
-    with RunLog(spark, output, "gold_basic", run_time) as log:
+    with RunLog(spark, output, "gold_basic", run_time) as log, scratch_scope(spark):
         rows = gold_rows.typed_rows(read_silver(spark, source, source_format))
 
         def log_dates() -> None:
@@ -83,7 +83,7 @@ def publish_full(
     audit, the search over k and the quality of both segmentations. Returns the control totals of the
     loaded tables. They are stored under `warehouse`, unless `database` also names a catalog.
     """
-    with RunLog(spark, output, "gold_full", run_time) as log:
+    with RunLog(spark, output, "gold_full", run_time) as log, scratch_scope(spark):
         silver = read_silver(spark, source, source_format)
         cleaning = Cleaning.of(silver)
         rows = cleaning.rows

@@ -10,13 +10,11 @@ from shelflake.functions.columns import named
 from shelflake.functions.exact import tally_value
 from shelflake.operators.keyed_table import KeyedTable
 from shelflake.plans import inventory, kpi_tables
+from shelflake.plans.inventory import CHANGE_ORDER
 from shelflake.plans.kpi_tables import SCORE
 from shelflake.schemas import BIGINT, CURRENT_INVENTORY, DOUBLE, INVENTORY_UPDATES, STRING, schema_of
 from shelflake.sources.batches import BatchLog, Snapshot
 
-# Of two changes to a product the later one wins, and of two simultaneous ones the one that came in last.
-CHANGE_ORDER = ("changed_at", "update_id")
-
 
 class InventoryStore:
     """Silver as a table that takes changes. The result is the same however they are batched or replayed."""

@@ -34,17 +34,18 @@ class MedallionRun:
 
     def run(self, layer: str | None = None) -> None:
         """Build all unfinished layers in turn, or only the chosen one."""
-        builders = {"bronze": self._build_bronze, "silver": self._build_silver, "gold": self._build_gold}
         with RunLog(self.spark, self.output, "medallion", self.run_time) as log:
             for name in LAYERS if layer is None else [layer]:
                 if self.is_finished(name):
                     log.info(f"{name}.status", "skipped")
-                    continue
-                log.info(f"{name}.status", "started")
-                with scratch_scope(self.spark):
-                    log.counts(f"{name}.rows", builders[name](self.folder(name)))
-                folders.touch(self.spark, f"{self.folder(name)}/_FINISHED")
-                log.info(f"{name}.status", "finished")
+                else:
+                    self._build(name, log)
+
+    def _build(self, layer: str, log: RunLog) -> None:
+        builders = {"bronze": self._build_bronze, "silver": self._build_silver, "gold": self._build_gold}
+        with log.step(layer), scratch_scope(self.spark):
+            log.counts(f"{layer}.rows", builders[layer](self.folder(layer)))
+            folders.touch(self.spark, f"{self.folder(layer)}/_FINISHED")
 
     def folder(self, layer: str) -> str:
         """Where a layer of this run is stored."""

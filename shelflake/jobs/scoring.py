@@ -8,7 +8,7 @@ from shelflake.plans.inventory_files import inventory_from_records
 from shelflake.plans.segmentation import SegmentModel
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import measured
+from shelflake.sources.scratch import measured, scratch_scope
 from shelflake.sources.tables import read_parquet, write_parquet
 
 
@@ -19,7 +19,7 @@ def segment_files(
 
     Nothing is refitted or cleaned, so a record's segment does not depend on what else was delivered.
     """
-    with RunLog(spark, output, "segment_files", run_time) as log:
+    with RunLog(spark, output, "segment_files", run_time) as log, scratch_scope(spark):
         model = SegmentModel.load(spark, model_path)
         files = CsvFiles(read_records(spark, source, source_format))
         raw = inventory_from_records(files.data_records().where("NOT overlong"), files.headers.rows)

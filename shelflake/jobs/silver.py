@@ -7,15 +7,17 @@ from pyspark.sql import types as T
 from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.functions.missing import is_missing
+from shelflake.jobs.bronze import read_bronze_records, read_file_log
 from shelflake.operators.copies import count_copies
 from shelflake.operators.profiling import numeric_summary
 from shelflake.plans import inventory, transactions
 from shelflake.plans.inventory_files import typed_cells
+from shelflake.plans.transaction_files import sales_from_records
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, read_text_csv, write_csv
 from shelflake.sources.run_log import RunLog
 from shelflake.sources.scratch import measured
-from shelflake.sources.tables import read_parquet, require_columns, write_parquet
+from shelflake.sources.tables import publish_parquet, read_parquet, require_columns, write_parquet
 
 _EITHER_SPELLING = {"category": "catagory"}
 
@@ -87,9 +89,7 @@ def clean_inventory(
 
 def quarantine_inventory(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
     """Overwrite `output` with every raw row that silver drops and its reason; return them as stored."""
-    rejected = inventory.rejected_rows(read_raw_inventory(spark, source, source_format))
-    write_parquet(rejected, output)
-    return read_parquet(spark, output, rejected.schema)
+    return publish_parquet(inventory.rejected_rows(read_raw_inventory(spark, source, source_format)), output)
 
 
 def export_silver_csv(silver: DataFrame, output: str, run_time: str) -> DataFrame:
@@ -136,9 +136,7 @@ def quarantine_transactions(spark: SparkSession, source: str, output: str, sourc
     Rows are judged before copies are counted, so only the few rejected ones are shuffled.
     """
     exports = transactions.with_nulls(read_till_exports(spark, source, source_format))
-    rejected = count_copies(transactions.rejected_sales(transactions.judged(exports)))
-    write_parquet(rejected, output)
-    return read_parquet(spark, output, rejected.schema)
+    return publish_parquet(count_copies(transactions.rejected_sales(transactions.judged(exports))), output)
 
 
 def unify_transactions(
@@ -147,6 +145,10 @@ def unify_transactions(
     """Overwrite `output` with the clean sales of both layouts, and return them as stored."""
     exports = _read_checked(spark, till_source, schemas.TILL_EXPORT, source_format, "till exports")
     purchases = _read_checked(spark, web_source, schemas.CUSTOMER_PURCHASES, source_format, "web shop purchases")
-    unified = transactions.unified_sales(exports, purchases)
-    write_parquet(unified, output)
-    return read_parquet(spark, output, unified.schema)
+    return publish_parquet(transactions.unified_sales(exports, purchases), output)
+
+
+def clean_transaction_files(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
+    """Overwrite `output` with the clean sales of one bronze run over transaction files; return them as stored."""
+    sales = sales_from_records(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
+    return publish_parquet(sales, output)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.functions.columns import named
 from shelflake.sources.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -30,10 +31,38 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, 1, order, "_position").drop("_position")
 
 
-def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the sorted rows into runs of about equal length, numbered in order in the column `slice`.
 
     A window over a huge group becomes a window within each slice plus a window over one summary row
     per slice. The cuts come from a sample, so the result is stored to keep them fixed for all readers.
     """
     return materialise(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def with_running_totals(rows: DataFrame, order: Order, **values: str) -> DataFrame:
+    """Add the sums of some SQL expressions over all rows up to and including each one. `order` has no ties."""
+    cut = sliced(rows, order)
+    earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        cut.groupBy("slice")
+        .agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_slices)) for name in values})
+    )
+    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col(name) + F.sum(F.expr(value)).over(so_far) for name, value in values.items()}
+    return cut.join(offsets, "slice").withColumns(totals).drop("slice")
+
+
+def with_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Like `lead` of a column without nulls: add its value in the group's next row, or null in the last."""
+    part = [*keys, "slice"]
+    cut = sliced(rows, [*keys, *order])
+    next_heads = (
+        cut.groupBy(*part)
+        .agg(F.min_by(column, F.struct(*order)).alias("_head"))
+        .withColumn("_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy("slice")))
+        .where("_head IS NOT NULL")
+    )
+    within_slice = cut.withColumn(name, F.lead(column).over(Window.partitionBy(*part).orderBy(*order)))
+    return within_slice.join(next_heads, part, "left").select(*rows.columns, F.coalesce(name, "_head").alias(name))

@@ -45,7 +45,7 @@ def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]
     a bucket does another pass split that bucket, so counts and prices take one pass and continuous
     columns two to four.
     """
-    values = rows.selectExpr(f"double(`{column}`) AS value").where("value IS NOT NULL AND NOT isnan(value)")
+    values = _values(rows, column)
     buckets = _histogram(values, "signum(value)", f"floor(ln(abs(value)) * {_BUCKETS_PER_E_FOLD})")
     count = sum(bucket.count for bucket in buckets)
     if not count:
@@ -67,11 +67,15 @@ def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]
 
 def approximate_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> Quantiles:
     """Like `exact_quantiles`, from a mergeable sketch and always in one pass."""
-    sketched = F.percentile_approx(F.col(column).cast("double"), list(probabilities), SKETCH_ACCURACY)
-    count, values = rows.agg(F.count(column), sketched).first()
+    sketched = F.percentile_approx("value", list(probabilities), SKETCH_ACCURACY)
+    count, values = _values(rows, column).agg(F.count("*"), sketched).first()
     return Quantiles(count, values or [None] * len(probabilities))
 
 
+def _values(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*keys, F.col(column).cast("double").alias("value")).dropna()
+
+
 def _histogram(values: DataFrame, *bucket_sql: str) -> list[_Bucket]:
     counted = values.groupBy(*map(F.expr, bucket_sql)).agg(
         *named(least="min(value)", greatest="max(value)", count="count(*)")
@@ -114,8 +118,7 @@ def exact_quantiles_by(
     Any number of groups, of any size, will do. Values are counted, the counts are cut into sorted
     slices, and running totals are needed only in the slices that hold a wanted rank.
     """
-    values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna()
-    counts = sliced(values.groupBy(*keys, "value").count(), [*keys, "value"])
+    counts = sliced(_values(rows, column, keys).groupBy(*keys, "value").count(), [*keys, "value"])
     positions = {name: f"({double_sql(p)} * (value_count - 1))" for name, p in probabilities.items()}
 
     group = Window.partitionBy(*keys)

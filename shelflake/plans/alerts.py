@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.columns import named
 from shelflake.operators.ordering import sliced
+from shelflake.plans.inventory import CHANGE_ORDER
 from shelflake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 
 _LEVELS = schema_of(
@@ -13,8 +14,6 @@ _LEVELS = schema_of(
 STOCK_HISTORY = schema_of(_LEVELS, changed_at=TIMESTAMP)
 ALERTS = schema_of(_LEVELS, raised_at=TIMESTAMP, cleared_at=TIMESTAMP)
 
-_ORDER = ["changed_at", "update_id"]
-
 
 def low_stock_alerts(history: DataFrame) -> DataFrame:
     """The updates that take a product below its reorder level, each with the time at which stock recovered.
@@ -24,7 +23,7 @@ def low_stock_alerts(history: DataFrame) -> DataFrame:
     """
     part = ["product_id", "slice"]
     updates = (
-        sliced(history.select(*STOCK_HISTORY.names), ["product_id", *_ORDER])
+        sliced(history.select(*STOCK_HISTORY.names), ["product_id", *CHANGE_ORDER])
         .withColumn("is_low", F.expr("stock_quantity < reorder_level"))
         .withColumn("recovered_at", F.expr("if(is_low, NULL, changed_at)"))
     )
@@ -32,7 +31,7 @@ def low_stock_alerts(history: DataFrame) -> DataFrame:
     slices = Window.partitionBy("product_id").orderBy(F.desc("slice"))
     neighbours = (
         updates.groupBy(*part)
-        .agg(*named(ends_low=F.max_by("is_low", F.struct(*_ORDER)), recovered_at="min(recovered_at)"))
+        .agg(*named(ends_low=F.max_by("is_low", F.struct(*CHANGE_ORDER)), recovered_at="min(recovered_at)"))
         .select(
             *part,
             *named(
@@ -44,7 +43,7 @@ def low_stock_alerts(history: DataFrame) -> DataFrame:
     )
 
     # Newest first, since Spark evaluates a frame that grows backwards in one sweep.
-    backwards = Window.partitionBy(*part).orderBy(*map(F.desc, _ORDER))
+    backwards = Window.partitionBy(*part).orderBy(*map(F.desc, CHANGE_ORDER))
     return (
         updates.withColumn("was_low", F.lead("is_low").over(backwards))
         .withColumn("recovers", F.min("recovered_at").over(backwards))

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.functions.columns import any_of, evaluate_once, named
 from shelflake.functions.missing import is_missing
+from shelflake.functions.text import normalise_name
 from shelflake.operators import outliers
 from shelflake.operators.copies import count_copies
 from shelflake.operators.joins import Lookup
@@ -114,6 +115,20 @@ def duplicate_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def supplier_spellings(silver: DataFrame) -> DataFrame:
+    """The supplier names that differ from another only in case or spacing, each with the most usual spelling."""
+    spellings = silver.groupBy("supplier_name").agg(*named(products="count(*)"))
+    same_name = Window.partitionBy(normalise_name(F.col("supplier_name")))
+    return spellings.select(
+        "*",
+        *named(
+            usual_spelling=F.first("supplier_name").over(same_name.orderBy(F.desc("products"), "supplier_name")),
+            spellings=F.count("*").over(same_name),
+            supplier_products=F.sum("products").over(same_name),
+        ),
+    ).where("spellings > 1")
+
+
 def outlier_impact(cleaning: Cleaning) -> DataFrame:
     """Per category: the products and value that dedupe and outlier removal take away."""
     return (

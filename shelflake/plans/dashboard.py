@@ -162,6 +162,20 @@ def slicer_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def segment_totals(segmented: DataFrame) -> DataFrame:
+    """The headline measures for every choice of the segment and category slicers; null leaves a slicer open."""
+    return segmented.cube("cluster_label", "category").agg(
+        *named(
+            products="count(*)",
+            total_inventory_value="sum(inventory_value)",
+            total_sales_volume="sum(sales_volume)",
+            avg_turnover="avg(inventory_turnover_rate)",
+            low_stock_pct="100D * count_if(low_stock) / count(*)",
+            active_pct="100D * count_if(status = 'Active') / count(*)",
+        )
+    )
+
+
 def scatter_feed(
     segmented: DataFrame, labels: Sequence[str] | None = None, categories: Sequence[str] | None = None
 ) -> DataFrame:

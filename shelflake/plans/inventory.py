@@ -7,6 +7,8 @@ from shelflake.functions.columns import any_of, evaluate_once, first_that_applie
 from shelflake.functions.missing import is_missing
 from shelflake.functions.parsing import parse_price
 from shelflake.operators.copies import count_copies, unfold_copies
+from shelflake.operators.joins import Lookup
+from shelflake.operators.ordering import first_per_group, with_following
 from shelflake.schemas import CURRENT_INVENTORY, INVENTORY_RAW
 
 NUMERIC_COLUMNS = (
@@ -18,6 +20,8 @@ NUMERIC_COLUMNS = (
     "inventory_turnover_rate",
     "inventory_value",
 )
+# Of two changes to a product the later one wins, and of two simultaneous ones the one that came in last.
+CHANGE_ORDER = ("changed_at", "update_id")
 
 
 def missing_cells() -> Column:
@@ -90,3 +94,21 @@ def judged_updates(updates: DataFrame) -> DataFrame:
 def valid_updates(updates: DataFrame) -> DataFrame:
     """The usable changes as silver rows, with `update_id`, `changed_at` and `arrived_at`."""
     return valid_rows(updates.where("changed_at IS NOT NULL")).select(*CURRENT_INVENTORY.names, "arrived_at")
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each changed product's latest valid change."""
+    return first_per_group(valid_updates(updates), ["product_id"], [F.desc(name) for name in CHANGE_ORDER])
+
+
+def history(silver: DataFrame, updates: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Every state of every product, which held from `valid_from` until just before `valid_to`; null is open.
+
+    A change that was overtaken at the same moment never held and is left out, as are changes sent twice.
+    `skewed_like` may name the raw stock list, in which often listed products are cheaper to spot.
+    """
+    changes = valid_updates(updates).drop("arrived_at")
+    first_changes = Lookup(changes.groupBy("product_id").agg(F.min("changed_at").alias("valid_to")), ["product_id"])
+    later = with_following(changes, ["product_id"], CHANGE_ORDER, "changed_at", "valid_to")
+    held = later.where("valid_to IS NULL OR valid_to > changed_at").withColumnRenamed("changed_at", "valid_from")
+    return held.unionByName(first_changes.join(silver, skewed_like=skewed_like), allowMissingColumns=True)

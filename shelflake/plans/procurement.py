@@ -2,18 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.columns import first_that_applies, named
+from shelflake.functions.exact import tally, tally_value
 from shelflake.functions.utc import utc_day
 from shelflake.operators.joins import Lookup
-from shelflake.operators.ordering import first_per_group, top, top_per_group
+from shelflake.operators.ordering import first_per_group, top, top_per_group, with_running_totals
 from shelflake.plans import kpi_tables
 from shelflake.plans.gold_rows import HIGH_RISK, SAFE
 from shelflake.plans.kpi_tables import SCORE
 from shelflake.sources.scratch import materialise, materialise_measured
 
+# The best sellers that make up these percentages of revenue have these classes, and all others the last.
+REVENUE_CLASSES = {"A": 80, "B": 95}
+LAST_REVENUE_CLASS = "C"
+
 
 def by_reliability() -> list:
     """The order of suppliers from the most reliable down; ties go by name."""
@@ -137,3 +142,23 @@ def stock_cover(silver: DataFrame, sales: DataFrame) -> DataFrame:
     return stored.where("product_id IS NOT NULL").select(
         "product_id", "stock", *named(units_sold="nvl(sold, 0)", found_in=found_in, cover_days=cover_days)
     )
+
+
+def revenue_classes(sales: DataFrame) -> DataFrame:
+    """Products ranked by revenue and classed A, B or C by the share of all revenue that ranks above them."""
+    products = sales.where("product_id IS NOT NULL").groupBy("product_id")
+    sold = products.agg(*named(units_sold="sum(quantity)", revenue=tally("total_amount")))
+    # Running totals of whole cents are exact, so no product changes class with the order of additions.
+    cents = "rint(revenue * 100)"
+    stored, overall = materialise_measured(sold.withColumn("revenue", tally_value("revenue")), cents=f"sum({cents})")
+    ranked = with_running_totals(stored, [F.desc("revenue"), "product_id"], revenue_rank="1", cents_so_far=cents)
+
+    def share(part: str) -> Column:
+        return F.try_divide(100 * F.expr(part), F.lit(overall["cents"]).cast("double"))
+
+    classes = {name: share(f"cents_so_far - {cents}") < limit for name, limit in REVENUE_CLASSES.items()}
+    return ranked.select(
+        *stored.columns,
+        "revenue_rank",
+        *named(cumulative_pct=share("cents_so_far"), abc_class=first_that_applies(classes, LAST_REVENUE_CLASS)),
+    )

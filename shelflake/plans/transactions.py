@@ -1,6 +1,6 @@
 """Silver transactions: each sale once, typed, with a normalised category and a total that adds up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +47,12 @@ def with_generated_ids(exports: DataFrame) -> DataFrame:
     return with_nulls(exports, others).withColumn("transaction_id", stable_uuid(*others))
 
 
-def judged(rows: DataFrame, moment: Column | None = None) -> DataFrame:
+def parse_web_time(text: Column) -> Column:
+    """The web shop reports only the day of a purchase, which stands for its midnight."""
+    return utc_midnight(parse_date(text))
+
+
+def judged(rows: DataFrame, read_time: Callable[[Column], Column] = parse_moment) -> DataFrame:
     """Add each row's `outcome`, and beside the text the `read_` values that decide it."""
     read = evaluate_once(
         rows,
@@ -55,7 +60,7 @@ def judged(rows: DataFrame, moment: Column | None = None) -> DataFrame:
         read_unit_price=parse_decimal(F.col("unit_price")),
         read_discount=parse_decimal(F.col("discount")),
         read_total_amount=parse_decimal(F.col("total_amount")),
-        read_transaction_time=parse_moment(F.col("transaction_time")) if moment is None else moment,
+        read_transaction_time=read_time(F.col("transaction_time")),
     )
     required = (name for name in _JUDGED_COLUMNS if name != "discount")
     expected_total = "read_quantity * read_unit_price * (1 - nvl(read_discount, 0))"
@@ -103,9 +108,9 @@ def till_sales(exports: DataFrame) -> DataFrame:
 
 
 def web_sales(purchases: DataFrame) -> DataFrame:
-    """Web shop purchases under the till's names and rules. A purchase's day stands for its midnight."""
+    """Web shop purchases under the till's names and rules."""
     distinct = with_nulls(purchases, CUSTOMER_PURCHASES.names).distinct().withColumnsRenamed(TILL_NAMES)
-    return kept_sales(judged(distinct, moment=utc_midnight(parse_date(F.col("transaction_time")))))
+    return kept_sales(judged(distinct, read_time=parse_web_time))
 
 
 def unified_sales(exports: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -135,3 +140,16 @@ def category_spellings(exports: DataFrame) -> DataFrame:
         "category",
         *named(spelling_rows="count", category_rows=F.sum("count").over(Window.partitionBy("category"))),
     )
+
+
+def id_conflicts(sales: DataFrame) -> DataFrame:
+    """The transaction ids that were given to more than one sale, with the sales and revenue behind each."""
+    per_id = sales.where("transaction_id IS NOT NULL").groupBy("transaction_id")
+    return per_id.agg(
+        *named(
+            sales="count(*)",
+            revenue="sum(total_amount)",
+            first_sold_at="min(transaction_time)",
+            last_sold_at="max(transaction_time)",
+        )
+    ).where("sales > 1")

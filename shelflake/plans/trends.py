@@ -45,6 +45,22 @@ def customer_group_trend(unified: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: the customers who came back, and what they spent.
+
+    Sales are summed per customer and month first, so even a guest account brings one row a month to the window.
+    """
+    visits = sales.where("customer_id IS NOT NULL").groupBy("customer_id", utc_month("transaction_time").alias("month"))
+    cohorts = (
+        visits.agg(F.sum("total_amount").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month", (month_number("month") - month_number("cohort")).alias("months_since"))
+        .agg(*named(customers="count(*)", revenue="sum(revenue)"))
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("retention_pct", 100 * F.col("customers") / cohort_size)
+
+
 def distinct_reach(unified: DataFrame) -> DataFrame:
     """Estimated distinct products and customers per category, for each month and for `all`.
 

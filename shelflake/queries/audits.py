@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.jobs.gold import KPI_PLANS
 from shelflake.operators import outliers
 from shelflake.operators.quantiles import approximate_quantiles
-from shelflake.plans import audits
+from shelflake.plans import audits, transactions
 from shelflake.plans.gold_rows import OUTLIER_COLUMNS, Cleaning, stored_distinct_rows
 from shelflake.queries import inputs
 
@@ -32,6 +32,16 @@ def duplicate_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_products(inputs.raw_inventory(spark, data_dir))
 
 
+def supplier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of supplier names, each of which splits a supplier's KPIs and score."""
+    return audits.supplier_spellings(inputs.silver_rows(spark, data_dir))
+
+
+def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids that the tills gave to several different sales, and that cannot serve as a key."""
+    return transactions.id_conflicts(inputs.till_sales(spark, data_dir))
+
+
 def outlier_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles, valid range and removed rows of each step of outlier removal."""
     cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir), keep=[])

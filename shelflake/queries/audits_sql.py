@@ -2,21 +2,21 @@
 
 from shelflake.queries import gold_sql
 from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, GOLD_TYPED_ROWS, OUTLIER_COLUMNS, outlier_steps
-from shelflake.queries.shared_sql import INVENTORY_COLUMNS, MISSING_CELLS, missing, names
-from shelflake.queries.silver_sql import SILVER_CSV_HANDOFF, SILVER_REJECTED_ROWS
+from shelflake.queries.shared_sql import INVENTORY_COLUMNS, missing, names, normalised, per_column, rows_where
+from shelflake.queries.silver_sql import SILVER_CSV_HANDOFF, SILVER_INVENTORY, SILVER_REJECTED_ROWS, SILVER_TRANSACTIONS
 
 _MISSING_FLAGS = ", ".join(f"{missing(name)} AS {name}" for name in names(INVENTORY_COLUMNS))
 
-INVENTORY_MISSING_COUNTS = f"""
-SELECT column_name, count(*) AS row_count, count(*) FILTER (is_missing) AS missing_cells,
-    count(*) FILTER (is_missing AND gaps = 1) AS sole_missing_rows
-FROM (SELECT {MISSING_CELLS} AS gaps, {_MISSING_FLAGS} FROM inventory_raw)
-    UNPIVOT (is_missing FOR column_name IN ({INVENTORY_COLUMNS}))
-GROUP BY ALL"""
+INVENTORY_MISSING_COUNTS = per_column(
+    f"SELECT {_MISSING_FLAGS} FROM inventory_raw",
+    row_count="count(*)",
+    missing_cells=rows_where("COLUMNS(*)"),
+    sole_missing_rows=rows_where(f"COLUMNS(*) AND list_sum([{INVENTORY_COLUMNS}]::INT[]) = 1"),
+)
 
 
 def _null_counts(rows: str, name: str) -> str:
-    return f"FROM (SELECT count(*) - count(COLUMNS(*)) FROM ({rows})) UNPIVOT ({name} FOR column_name IN (COLUMNS(*)))"
+    return per_column(rows, **{name: "count(*) - count(COLUMNS(*))"})
 
 
 CAST_MISSING_AUDIT = f"""
@@ -58,12 +58,24 @@ LEFT JOIN (
     FROM ({GOLD_TYPED_ROWS}) AS typed GROUP BY ALL)
 USING (product_id)"""
 
+SUPPLIER_NAME_VARIANTS = f"""
+SELECT *, first(supplier_name) OVER (same_name ORDER BY products DESC, supplier_name) AS usual_spelling,
+    count(*) OVER same_name AS spellings, (sum(products) OVER same_name)::BIGINT AS supplier_products
+FROM (SELECT supplier_name, count(*) AS products FROM ({SILVER_INVENTORY}) GROUP BY ALL)
+WINDOW same_name AS (PARTITION BY {normalised("supplier_name")})
+QUALIFY spellings > 1"""
+
+TRANSACTION_ID_CONFLICTS = f"""
+SELECT transaction_id, count(*) AS sales, sum(total_amount) AS revenue, min(transaction_time) AS first_sold_at,
+    max(transaction_time) AS last_sold_at
+FROM ({SILVER_TRANSACTIONS}) GROUP BY transaction_id HAVING count(transaction_id) > 1"""
+
 
 def _step_report(keys: str) -> str:
     return " UNION ALL ".join(
         f"""
-SELECT {keys} {number} AS step_no, '{column}' AS column_name, count(*) AS rows_in, q1, q3, lower_bound, upper_bound,
-    count(*) FILTER (NOT kept) AS rows_removed
+SELECT {keys} {number} AS step_no, '{column}' AS column_name, count(*) AS rows_in, max(q1) AS q1, max(q3) AS q3,
+    max(lower_bound) AS lower_bound, max(upper_bound) AS upper_bound, count(*) FILTER (NOT kept) AS rows_removed
 FROM judged_{number} GROUP BY ALL"""
         for number, column in enumerate(OUTLIER_COLUMNS, 1)
     )
@@ -90,23 +102,21 @@ SELECT category, count(*) FILTER (stage = 'typed') AS products_before,
 FROM stages GROUP BY ALL"""
 
 
-def _cells(table_name: str, rows: str) -> str:
-    return f"""
-SELECT '{table_name}' AS table_name, column_name, cell.kind, cell.is_null,
-    CASE WHEN cell.kind <> 'VARCHAR' THEN cell.number END AS number
-FROM (
-    SELECT {{'kind': typeof(COLUMNS(*)), 'is_null': COLUMNS(*) IS NULL, 'number': TRY_CAST(COLUMNS(*) AS DOUBLE)}}
-    FROM ({rows}))
-UNPIVOT (cell FOR column_name IN (COLUMNS(*)))"""
+def _warehouse_fit(table_name: str, rows: str) -> str:
+    kind = "typeof(any_value(COLUMNS(*)))"
+    number = "CASE WHEN typeof(COLUMNS(*)) <> 'VARCHAR' THEN TRY_CAST(COLUMNS(*) AS DOUBLE) END"
+    findings = per_column(
+        rows,
+        warehouse_type=f"CASE {kind} WHEN 'BIGINT' THEN 'UInt32' WHEN 'DOUBLE' THEN 'Float64' ELSE 'String' END",
+        null_values="count(*) - count(COLUMNS(*))",
+        min_value=f"min({number})",
+        max_value=f"max({number})",
+        out_of_range=rows_where(f"typeof(COLUMNS(*)) = 'BIGINT' AND {number} NOT BETWEEN 0 AND 4294967295"),
+    )
+    return f"SELECT '{table_name}' AS table_name, * FROM ({findings})"
 
 
 WAREHOUSE_SCHEMA_CHECK = f"""
-SELECT table_name, column_name,
-    CASE kind WHEN 'BIGINT' THEN 'UInt32' WHEN 'DOUBLE' THEN 'Float64' ELSE 'String' END AS warehouse_type,
-    count(*) FILTER (is_null) AS null_values, min(number) AS min_value, max(number) AS max_value,
-    count(*) FILTER (kind = 'BIGINT' AND number NOT BETWEEN 0 AND 4294967295) AS out_of_range
-FROM (
-    {_cells("gold_category_kpi", gold_sql.GOLD_CATEGORY_KPI)}
-    UNION ALL {_cells("gold_inventory_status", gold_sql.GOLD_INVENTORY_STATUS)}
-    UNION ALL {_cells("gold_supplier_performance", gold_sql.GOLD_SUPPLIER_PERFORMANCE)})
-GROUP BY ALL"""
+{_warehouse_fit("gold_category_kpi", gold_sql.GOLD_CATEGORY_KPI)}
+UNION ALL {_warehouse_fit("gold_inventory_status", gold_sql.GOLD_INVENTORY_STATUS)}
+UNION ALL {_warehouse_fit("gold_supplier_performance", gold_sql.GOLD_SUPPLIER_PERFORMANCE)}"""

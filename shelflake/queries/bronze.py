@@ -13,26 +13,15 @@ from shelflake.queries.inputs import RUN_TIME
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import read_table, table_path
 
-_EXPECTED_HEADERS = {
-    "transaction_csv_records": schemas.TRANSACTION_HEADER,
-    "inventory_csv_records": schemas.INVENTORY_HEADER,
-}
-
-
-def _ingest(spark: SparkSession, data_dir: str, table: str, run_time: str = RUN_TIME) -> str:
-    output = scratch_folder(spark)
-    bronze.ingest_files(spark, table_path(data_dir, table), output, run_time, _EXPECTED_HEADERS[table], "parquet")
-    return output
-
 
 def bronze_file_ingest(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """The records of the transaction files as stored in bronze: header names, text cells and lineage."""
-    return bronze.read_bronze_records(spark, _ingest(spark, data_dir, "transaction_csv_records", run_time))
+    return bronze.read_bronze_records(spark, inputs.bronze_transaction_files(spark, data_dir, run_time))
 
 
 def bronze_run_log(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """What the bronze load read, stored and set aside in each transaction file."""
-    file_log = bronze.read_file_log(spark, _ingest(spark, data_dir, "transaction_csv_records", run_time), run_time)
+    file_log = bronze.read_file_log(spark, inputs.bronze_transaction_files(spark, data_dir, run_time), run_time)
     return file_log.drop("column_names", "missing_names", "extra_names", "run_time")
 
 
@@ -70,14 +59,15 @@ def bronze_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every bronze transaction; records from files without an id column get a lasting one."""
-    stored = _ingest(spark, data_dir, "transaction_csv_records")
+    stored = inputs.bronze_transaction_files(spark, data_dir)
     identified = bronze.backfill_transaction_ids(spark, stored, RUN_TIME, scratch_folder(spark))
     return identified.select("file_path", "record_no", "transaction_id", "id_generated")
 
 
 def inventory_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory files, whatever their headers, as one typed table."""
-    stored = _ingest(spark, data_dir, "inventory_csv_records")
+    source, stored = table_path(data_dir, "inventory_csv_records"), scratch_folder(spark)
+    bronze.ingest_files(spark, source, stored, RUN_TIME, schemas.INVENTORY_HEADER, source_format="parquet")
     return bronze.read_bronze_inventory(spark, stored, RUN_TIME).withColumnRenamed("catagory", "category")
 
 

@@ -1,6 +1,15 @@
 """What the bronze queries return."""
 
-from shelflake.queries.shared_sql import MISSING_WORDS, TILL_COLUMNS, decimal, names, present, whole
+from shelflake.queries.shared_sql import (
+    MISSING_WORDS,
+    TILL_COLUMNS,
+    decimal,
+    names,
+    per_column,
+    present,
+    rows_where,
+    whole,
+)
 
 _EXPECTED = """['Transaction_ID', 'Customer_ID', 'Age', 'Gender', 'Product_Category', 'Quantity', 'Price_Per_Unit',
     'Total_Purchase_Amount', 'Payment_Method', 'Transaction_Date', 'Loyalty_Member', 'Discount_Applied']"""
@@ -69,16 +78,23 @@ SELECT {BRONZE_TEXT}, '2026-05-01 00:00:00' AS bronze_loaded_at,
     string_split(source_path, '/')[-1] AS bronze_source_file
 FROM store_transactions"""
 
+
+def _cell_profile(table: str, columns: str) -> str:
+    findings = per_column(
+        f"SELECT {columns} FROM {table}",
+        cells="count(*)",
+        nulls=rows_where("COLUMNS(*) IS NULL"),
+        blanks=rows_where("COLUMNS(*) = ''"),
+        markers=rows_where(f"COLUMNS(*) IN ({MISSING_WORDS})"),
+    )
+    return f"SELECT '{table}' AS table_name, * FROM ({findings})"
+
+
 BRONZE_CELL_PROFILE = f"""
-WITH cells AS (
-    SELECT 'store_transactions' AS table_name, *
-    FROM (SELECT {TILL_COLUMNS} FROM store_transactions) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'customer_purchases', * FROM customer_purchases UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*))))
-SELECT table_name, coalesce(name, '*') AS column_name, count(*) // count(DISTINCT name) AS row_count,
-    count(*) FILTER (cell IS NULL) AS null_cells, count(*) FILTER (cell = '') AS empty_cells,
-    count(*) FILTER (cell IN ({MISSING_WORDS})) AS marker_cells
-FROM cells GROUP BY table_name, ROLLUP (name)"""
+SELECT table_name, coalesce(column_name, '*') AS column_name, max(cells) AS row_count,
+    sum(nulls)::BIGINT AS null_cells, sum(blanks)::BIGINT AS empty_cells, sum(markers)::BIGINT AS marker_cells
+FROM ({_cell_profile("store_transactions", TILL_COLUMNS)} UNION ALL {_cell_profile("customer_purchases", "*")})
+GROUP BY table_name, ROLLUP (column_name)"""
 
 
 def _cell(name: str) -> str:

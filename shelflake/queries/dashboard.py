@@ -56,6 +56,12 @@ def dashboard_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.slicer_totals(inputs.kpi_rows(spark, data_dir, *dashboard.SLICERS))
 
 
+def segment_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's measures for every combination of its product segment and category slicers."""
+    products = inputs.product_segmentation(spark, data_dir, ["category", "status", "low_stock"])
+    return dashboard.segment_totals(products.assigned())
+
+
 def cluster_scatter_feed(
     spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None, categories: Sequence[str] | None = None
 ) -> DataFrame:
@@ -74,6 +80,11 @@ def customer_group_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.customer_group_trend(inputs.unified_sales(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many web shop customers buy again in each month after their first, and what they spend."""
+    return trends.cohort_retention(inputs.web_sales(spark, data_dir))
+
+
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products sold and customers reached per category, by month and in all."""
     return trends.distinct_reach(inputs.unified_sales(spark, data_dir))

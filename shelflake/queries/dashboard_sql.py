@@ -82,3 +82,14 @@ SELECT product_category, period, count(*) AS transactions, count(DISTINCT produc
     count(DISTINCT customer_id) AS distinct_customers
 FROM (SELECT *, unnest([strftime(transaction_time, '%Y-%m'), 'all']) AS period FROM ({TRANSACTIONS_UNIFY_LAYOUTS}))
 GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH purchases AS (
+    SELECT *, min(transaction_time) OVER (PARTITION BY customer_id) AS first_time
+    FROM ({TRANSACTIONS_UNIFY_LAYOUTS}) WHERE customer_id IS NOT NULL),
+cohorts AS (
+    SELECT strftime(first_time, '%Y-%m') AS cohort, strftime(transaction_time, '%Y-%m') AS month,
+        datediff('month', first_time, transaction_time)::INT AS months_since, count(DISTINCT customer_id) AS customers,
+        sum(total_amount) AS revenue
+    FROM purchases GROUP BY ALL)
+SELECT *, 100 * customers / first(customers) OVER (PARTITION BY cohort ORDER BY month) AS retention_pct FROM cohorts"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
 from shelflake.jobs.sales_ledger import RestatedSales
+from shelflake.plans import inventory
 from shelflake.queries import inputs
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import LANDED_TABLES, read_table, table_path
@@ -40,6 +41,12 @@ def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every product with the period in which it held, to look the stock list up as of any moment."""
+    raw, updates = (read_table(spark, data_dir, table) for table in ("inventory_raw", "inventory_updates"))
+    return inventory.history(inventory.silver_rows(raw), updates, skewed_like=raw)
+
+
 def supplier_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored supplier KPIs and scores, refreshed after each merge, beside the scores before the changes."""
     store = _new_store(spark, data_dir)

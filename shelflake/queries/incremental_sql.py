@@ -21,6 +21,15 @@ INVENTORY_UPSERT = f"""
 WITH latest AS ({LATEST_UPDATES})
 SELECT * FROM ({SILVER_INVENTORY}) ANTI JOIN latest USING (product_id) UNION ALL BY NAME SELECT * FROM latest"""
 
+INVENTORY_HISTORY = f"""
+WITH changes AS (
+    SELECT * RENAME (changed_at AS valid_from) FROM ({VALID_UPDATES})
+    QUALIFY update_id = max(update_id) OVER (PARTITION BY product_id, changed_at))
+SELECT *, (
+    SELECT min(later.valid_from) FROM changes AS later
+    WHERE later.product_id = state.product_id AND (later.valid_from > state.valid_from) IS NOT FALSE) AS valid_to
+FROM (FROM ({SILVER_INVENTORY}) UNION ALL BY NAME FROM changes) AS state"""
+
 
 def _suppliers(silver: str) -> str:
     return scored(measures(f"SELECT *, catagory AS category, NULL AS month FROM ({silver})", "supplier_name"))

@@ -6,16 +6,24 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.jobs.bronze import ingest_files
 from shelflake.plans import inventory, kpi_tables, segments, transactions
 from shelflake.plans.gold_rows import Cleaning
 from shelflake.plans.segmentation import Segmentation
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table
+from shelflake.sources.tables import read_table, table_path
 
 # The run time that queries stamp unless they are given another, so that their results can be repeated.
 RUN_TIME = "2026-05-01 00:00:00"
 
 
+def bronze_transaction_files(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> str:
+    """Run the bronze job over the transaction files, and return its output folder."""
+    output = scratch_folder(spark)
+    ingest_files(spark, table_path(data_dir, "transaction_csv_records"), output, run_time, source_format="parquet")
+    return output
+
+
 def raw_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock list as it landed."""
     return read_table(spark, data_dir, "inventory_raw")
@@ -65,6 +73,16 @@ def saved_product_model(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each changed product's latest valid change."""
+    return inventory.latest_updates(read_table(spark, data_dir, "inventory_updates"))
+
+
+def web_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales of the web shop."""
+    return transactions.web_sales(read_table(spark, data_dir, "customer_purchases"))
+
+
 def till_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver transactions."""
     return transactions.till_sales(read_table(spark, data_dir, "store_transactions"))

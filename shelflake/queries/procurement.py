@@ -48,3 +48,8 @@ def transactions_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of cover per product, products that never sell, and sold products missing from the inventory."""
     return procurement.stock_cover(inputs.silver_rows(spark, data_dir), inputs.till_sales(spark, data_dir))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by their part in till revenue, to show whose stock deserves the closest watch."""
+    return procurement.revenue_classes(inputs.till_sales(spark, data_dir))

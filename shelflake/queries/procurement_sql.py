@@ -67,3 +67,13 @@ SELECT product_id, stock, coalesce(units, 0) AS units_sold,
     stock * (SELECT max(transaction_time)::DATE - min(transaction_time)::DATE + 1 FROM sales) / nullif(units, 0)
         AS cover_days
 FROM held FULL JOIN sold USING (product_id)"""
+
+PRODUCT_ABC_CLASSES = f"""
+SELECT product_id, units_sold, amount::DOUBLE AS revenue, row_number() OVER ranking AS revenue_rank,
+    100 * sum(amount) OVER ranking / nullif(sum(amount) OVER (), 0) AS cumulative_pct,
+    CASE WHEN sum(amount) OVER ranking - amount < 0.8 * sum(amount) OVER () THEN 'A'
+        WHEN sum(amount) OVER ranking - amount < 0.95 * sum(amount) OVER () THEN 'B' ELSE 'C' END AS abc_class
+FROM (
+    SELECT product_id, sum(quantity)::BIGINT AS units_sold, sum(total_amount::DECIMAL(18, 2)) AS amount
+    FROM ({SILVER_TRANSACTIONS}) WHERE product_id IS NOT NULL GROUP BY ALL)
+WINDOW ranking AS (ORDER BY amount DESC, product_id)"""

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from shelflake.concurrency import together
 from shelflake.jobs.scoring import segment_files
 from shelflake.operators import cluster_quality
+from shelflake.operators.outliers import within
 from shelflake.operators.scaling import Points, Scaling
-from shelflake.plans import kpi_tables, segments, transactions
+from shelflake.plans import kpi_tables, segment_drift, segments
+from shelflake.plans.gold_rows import Cleaning
 from shelflake.plans.segmentation import SEARCHED_KS, Segmentation
 from shelflake.plans.segments import PRODUCTS
 from shelflake.queries import inputs
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import read_table, small_frame, table_path
+from shelflake.sources.tables import small_frame, table_path
 
 # Groupings that the products already have, against which learned segments can be compared.
 EXISTING_GROUPINGS = ("category", "status", "inventory_risk", "turnover_category")
@@ -126,6 +128,19 @@ def segment_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_files(spark, source, model_path, scratch_folder(spark), inputs.RUN_TIME, "parquet")
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the inventory changes have moved products, and their value, between the product segments."""
+    model = inputs.product_segmentation(spark, data_dir).model
+    return segment_drift.migration(model, inputs.valid_rows(spark, data_dir), inputs.latest_updates(spark, data_dir))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the changed products still resemble those that the segments were fitted on, feature by feature."""
+    cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir), keep=PRODUCTS.features)
+    changed = inputs.latest_updates(spark, data_dir).where(within(cleaning.fences))
+    return segment_drift.feature_drift(cleaning.rows, changed, PRODUCTS.features)
+
+
 def category_product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as Low, High or Premium Stock among the goods of its own category."""
     rows = inputs.clean_rows(spark, data_dir, ["product_id", "category", *PRODUCTS.features])
@@ -134,4 +149,4 @@ def category_product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web shop customers in three segments, by how often, how much and how recently they buy."""
-    return segments.customer_segments(transactions.web_sales(read_table(spark, data_dir, "customer_purchases")))
+    return segments.customer_segments(inputs.web_sales(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the segmentation queries return, as far as nothing in them is learned."""
 
-from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, OUTLIER_COLUMNS, outlier_steps
+from shelflake.queries.incremental_sql import LATEST_UPDATES
 
 
 def _standardised(feature: str) -> str:
@@ -32,9 +33,42 @@ compared AS (
         SELECT coalesce(max((own.spread + rival.spread) / nullif(list_distance(own.centre, rival.centre), 0)), 0)
         FROM clusters AS rival WHERE rival.grouped_by = own.grouped_by) AS worst
     FROM clusters AS own)
-SELECT grouped_by, sum(size)::BIGINT AS points, count(*) AS k, sum(scatter) AS inertia,
+SELECT grouped_by, coalesce(sum(size), 0)::BIGINT AS points, count(size) AS k, coalesce(sum(scatter), 0) AS inertia,
     CASE WHEN k <= 1 OR k >= points THEN NULL WHEN inertia = 0 THEN 1
         ELSE sum(size * list_inner_product(centre, centre)) / (k - 1) / (inertia / (points - k))
     END AS calinski_harabasz,
     CASE WHEN k > 1 AND k < points THEN avg(worst) END AS davies_bouldin
-FROM compared GROUP BY grouped_by"""
+FROM (SELECT unnest(['category', 'status', 'inventory_risk', 'turnover_category']) AS grouped_by)
+    LEFT JOIN compared USING (grouped_by)
+GROUP BY grouped_by"""
+
+_FEATURES = "stock_quantity, unit_price, sales_volume, inventory_turnover_rate, inventory_value"
+_WITHIN_BOUNDS = " AND ".join(
+    f"""{column} BETWEEN (SELECT max(lower_bound) - 1e-9 FROM judged_{number})
+        AND (SELECT max(upper_bound) + 1e-9 FROM judged_{number})"""
+    for number, column in enumerate(OUTLIER_COLUMNS, 1)
+)
+
+FEATURE_DRIFT_REPORT = f"""
+WITH {outlier_steps()},
+numbers AS (
+    FROM (SELECT COLUMNS(*)::DOUBLE FROM (
+        SELECT 0 AS side, {_FEATURES} FROM left_4
+        UNION ALL SELECT 1, {_FEATURES} FROM ({LATEST_UPDATES}) WHERE {_WITHIN_BOUNDS}))
+    UNPIVOT (number FOR feature IN ({_FEATURES}))),
+scales AS (
+    SELECT feature, avg(number) AS mean, stddev_pop(number) AS deviation FROM numbers WHERE side = 0 GROUP BY ALL),
+bins AS (
+    SELECT feature, count(*) FILTER (side = 0) AS earlier, count(*) FILTER (side = 1) AS later, sum(z * side) AS shift
+    FROM (SELECT *, coalesce((number - mean) / nullif(deviation, 0), 0) AS z FROM numbers JOIN scales USING (feature))
+    GROUP BY feature, least(greatest(floor(2 * z + 0.5), -6), 6)),
+shares AS (
+    SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY feature) AS p,
+        (later + 0.5) / sum(later + 0.5) OVER (PARTITION BY feature) AS q
+    FROM bins)
+SELECT feature, sum(earlier)::BIGINT AS fitted_rows, sum(later)::BIGINT AS current_rows,
+    sum(shift) / nullif(current_rows, 0) AS mean_shift,
+    CASE WHEN current_rows > 0 THEN sum((q - p) * ln(q / p)) END AS stability_index,
+    CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'watch'
+        WHEN stability_index >= 0.25 THEN 'refit' END AS drift
+FROM shares GROUP BY feature"""

@@ -16,6 +16,19 @@ def names(columns: str) -> list[str]:
     return columns.replace(",", " ").split()
 
 
+def per_column(rows: str, **aggregates: str) -> str:
+    """One row for each `column_name`, even without rows, with aggregates in which COLUMNS(*) is that column."""
+    findings = ", ".join(f"'{name}': {aggregate}" for name, aggregate in aggregates.items())
+    return f"""
+SELECT column_name, findings.*
+FROM (SELECT {{{findings}}} FROM ({rows})) UNPIVOT (findings FOR column_name IN (COLUMNS(*)))"""
+
+
+def rows_where(condition: str) -> str:
+    """An aggregate for `per_column` that counts rows. DuckDB does not expand COLUMNS(*) in a FILTER clause."""
+    return f"count(CASE WHEN {condition} THEN 1 END)"
+
+
 def present(text: str) -> str:
     """Text, or null if it is missing."""
     return f"CASE WHEN {text} NOT IN ('', {MISSING_WORDS}) THEN {text} END"

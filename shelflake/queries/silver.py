@@ -56,6 +56,17 @@ def transactions_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.unify_transactions(spark, till, web, scratch_folder(spark))
 
 
+def silver_transactions_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales of the transaction files, whatever their layout, by way of the stored bronze layer."""
+    bronze = inputs.bronze_transaction_files(spark, data_dir)
+    return silver.clean_transaction_files(spark, bronze, RUN_TIME, scratch_folder(spark))
+
+
+def transaction_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each till sale that silver rejects, as text, with the reason and its number of copies."""
+    return silver.quarantine_transactions(spark, table_path(data_dir, "store_transactions"), scratch_folder(spark))
+
+
 def transaction_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: how many transactions cleaning keeps, and why it removes the others."""
     return transactions.outcome_counts(read_table(spark, data_dir, "store_transactions"), ["store_id"])

@@ -8,6 +8,7 @@ from shelflake.queries.shared_sql import (
     decimal,
     moment,
     normalised,
+    per_column,
     present,
     whole,
 )
@@ -45,22 +46,24 @@ SILVER_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY {INVENTORY_COLUMNS})::INT AS row_no, *
 FROM ({SILVER_INVENTORY}) QUALIFY row_no <= 5"""
 
-_NUMERIC_VALUES = f"""
-FROM (SELECT COLUMNS(*)::DOUBLE FROM (
-    SELECT stock_quantity, reorder_level, reorder_quantity, unit_price, sales_volume, inventory_turnover_rate,
-        inventory_value
-    FROM ({SILVER_INVENTORY})))
-UNPIVOT (number FOR column_name IN (COLUMNS(*)))"""
-
-SILVER_NUMERIC_SUMMARY = f"""
-SELECT column_name, count(*) AS value_count, avg(number) AS mean_value, stddev_samp(number) AS std_dev,
-    min(number) AS min_value, quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.5) AS median_value,
-    quantile_cont(number, 0.75) AS q3, max(number) AS max_value
-FROM ({_NUMERIC_VALUES}) GROUP BY ALL"""
+SILVER_NUMERIC_SUMMARY = per_column(
+    f"""SELECT COLUMNS(*)::DOUBLE FROM (
+        SELECT stock_quantity, reorder_level, reorder_quantity, unit_price, sales_volume, inventory_turnover_rate,
+            inventory_value
+        FROM ({SILVER_INVENTORY}))""",
+    value_count="count(COLUMNS(*))",
+    mean_value="avg(COLUMNS(*))",
+    std_dev="stddev_samp(COLUMNS(*))",
+    min_value="min(COLUMNS(*))",
+    q1="quantile_cont(COLUMNS(*), 0.25)",
+    median_value="quantile_cont(COLUMNS(*), 0.5)",
+    q3="quantile_cont(COLUMNS(*), 0.75)",
+    max_value="max(COLUMNS(*))",
+)
 
 
 def _judged_sales(rows: str, time: str) -> str:
-    """The distinct rows, typed, with their `copies`, first arrival and `outcome`. Totals are checked in decimals."""
+    """The distinct rows, typed and as `exported`, with their `copies`, first arrival and `outcome`."""
     amounts = ("unit_price", "discount", "total_amount")
     price, discount, total = (decimal(f"raw.{name}", "DECIMAL(18, 6)") for name in amounts)
     return f"""
@@ -76,6 +79,7 @@ FROM (
             {decimal("total_amount")} AS total_amount, {whole("customer_age")} AS customer_age,
             CASE lower(loyalty_member) WHEN 'true' THEN true WHEN 'false' THEN false END AS loyalty_member,
             {time} AS transaction_time),
+        raw AS exported,
         abs({total} - {price}::DECIMAL(38, 6) * {whole("raw.quantity")} * (1 - coalesce({discount}, 0))) AS gap
     FROM (
         SELECT {present("COLUMNS(* EXCLUDE (arrived_at))")}, count(*) AS copies, min(arrived_at) AS arrived_at
@@ -98,7 +102,11 @@ SILVER_TRANSACTIONS = f"SELECT {TILL_COLUMNS} FROM ({JUDGED_TILL_SALES}) WHERE o
 TRANSACTIONS_UNIFY_LAYOUTS = f"""
 SELECT 'till' AS layout, * FROM ({SILVER_TRANSACTIONS})
 UNION ALL BY NAME
-SELECT 'web' AS layout, * EXCLUDE (copies, arrived_at, outcome) FROM ({_JUDGED_WEB_SALES}) WHERE outcome = 'kept'"""
+SELECT 'web' AS layout, * EXCLUDE (copies, arrived_at, exported, outcome)
+FROM ({_JUDGED_WEB_SALES}) WHERE outcome = 'kept'"""
+
+TRANSACTION_REJECTED_ROWS = f"""
+SELECT exported.* EXCLUDE (copies, arrived_at), outcome, copies FROM ({JUDGED_TILL_SALES}) WHERE outcome <> 'kept'"""
 
 TRANSACTION_REJECT_SUMMARY = f"""
 WITH judged AS ({JUDGED_TILL_SALES}),

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100, so none would ever be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

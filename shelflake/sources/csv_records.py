@@ -6,47 +6,68 @@ all executors. The only thing a block cannot know is whether it begins inside a
 block therefore works out both cases, and a window over the blocks of a file settles which is true.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.functions.columns import named
 from shelflake.functions.text import ends_in_open_cell, without_byte_order_mark
+from shelflake.operators.joins import Lookup
 from shelflake.sources import folders
 from shelflake.sources.scratch import materialise
 from shelflake.sources.tables import read_parquet
 
+_FILE = {
+    "file_path": "url_decode(replace(_metadata.file_path, '+', '%2B'))",
+    "arrived_at": "_metadata.file_modification_time",
+}
 _BLOCK = ["file_path", "block"]
+_RECORD = ["file_path", "record_no", "arrived_at"]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` and `arrived_at` of the files under a path. None of them is opened."""
+    folders.require(spark, path, "CSV files")
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(*named(**_FILE))
 
 
 def read_records(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The records of CSV files, or of a Parquet table that already holds such records."""
     if file_format == "parquet":
         return read_parquet(spark, path, schemas.CSV_RECORDS, "table of CSV records")
+    return read_file_records(spark, path)
+
+
+def read_file_records(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+    """The records of the CSV files under a path. Files that arrived before `since` are not opened."""
     folders.require(spark, path, "CSV files")
-    lines = materialise(_read_lines(spark, path))
-    numbered = lines.join(_block_starts(lines), _BLOCK).select(
-        "*",
-        *named(
-            record_no="1 + records_before + if(starts_inside, ended_if_inside, ended_if_outside)",
-            ends_record="NOT if(starts_inside, open_if_inside, open_if_outside)",
-        ),
-    )
-    # A carriage return belongs to the line end, unless the line ends inside a quoted cell.
-    text = F.when(F.col("ends_record"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", text.alias("text"))))
-    return numbered.groupBy("file_path", "record_no", "arrived_at").agg(
-        F.array_join(parts["text"], "\n").alias("record_text")
+    lines = materialise(_read_lines(spark, path, since))
+    ends_record = F.expr("NOT if(starts_inside, open_if_inside, open_if_outside)")
+    numbered = Lookup(_block_starts(lines), _BLOCK).join(lines).withColumns(
+        {
+            "record_no": F.expr("1 + records_before + if(starts_inside, ended_if_inside, ended_if_outside)"),
+            "is_whole": ends_record & F.expr("NOT if(starts_inside, continues_if_inside, continues_if_outside)"),
+            # A carriage return belongs to the line end, unless the line ends inside a quoted cell.
+            "record_text": F.when(ends_record, F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value")),
+        }
     )
+    # Only the few records that span several lines need a shuffle to be put together.
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "record_text")))["record_text"]
+    joined = numbered.where("NOT is_whole").groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("record_text"))
+    return numbered.where("is_whole").select(*joined.columns).union(joined)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with, for either start of their block: whether they end in a cell, and records ended so far."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def _read_lines(spark: SparkSession, path: str, since: datetime | None) -> DataFrame:
+    """Lines with, for either start of their block: whether they begin or end in a cell, and records ended so far."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if since is not None:
+        text = text.where(F.expr(_FILE["arrived_at"]) >= since)
+    lines = text.select(
         "value",
         *named(
-            file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-            arrived_at="_metadata.file_modification_time",
+            **_FILE,
             block="_metadata.file_block_start",
             line="monotonically_increasing_id()",
             open_if_outside=ends_in_open_cell(without_byte_order_mark("value")),
@@ -58,6 +79,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _chain(lines, in_block).select(
         "*",
         *named(
+            continues_if_outside=F.lag("open_if_outside", 1, False).over(in_block),
+            continues_if_inside=F.lag("open_if_inside", 1, True).over(in_block),
             ended_if_outside=F.count_if(~F.col("open_if_outside")).over(earlier),
             ended_if_inside=F.count_if(~F.col("open_if_inside")).over(earlier),
         ),

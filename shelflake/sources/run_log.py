@@ -1,7 +1,8 @@
 """The audit trail of a job run."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,17 @@ class RunLog:
         for item, count in counts.items():
             self.info(f"{subject}.{item}", count)
 
+    @contextmanager
+    def step(self, name: str) -> Iterator[None]:
+        """Record that a part of the run has started, and then whether it finished or failed."""
+        self.info(f"{name}.status", "started")
+        try:
+            yield
+        except BaseException:
+            self._add(logging.ERROR, f"{name}.status", "failed")
+            raise
+        self.info(f"{name}.status", "finished")
+
     def _add(self, level: int, subject: str, finding: object) -> None:
         logger.log(level, "%s: %s: %s", self.job, subject, finding)
         self._entries.append((datetime.now(timezone.utc), logging.getLevelName(level).lower(), subject, str(finding)))

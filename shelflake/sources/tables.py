@@ -49,6 +49,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return written.get["rows"]
 
 
+def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet dataset and return its rows as stored."""
+    rows.write.parquet(path, mode="overwrite")
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Stop if an input lacks columns, which a declared schema would silently read as nulls."""
     known = {name.lower() for name in present}

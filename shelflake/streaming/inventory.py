@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.columns import named
-from shelflake.functions.utc import more_hours_apart, utc_hour
+from shelflake.functions.utc import more_hours_apart, utc_day, utc_hour
 from shelflake.jobs.inventory_store import CategoryKpis, InventoryStore
 from shelflake.operators.joins import Lookup
 from shelflake.operators.keyed_table import KeyedTable
 from shelflake.plans import alerts, inventory
-from shelflake.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
+from shelflake.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, schema_of
 from shelflake.sources.batches import BatchLog, Snapshot
+from shelflake.sources.scratch import materialise
 from shelflake.streaming.base import StreamJob
 
 
@@ -38,23 +39,39 @@ class CategoryKpiStream(StreamJob):
 class LowStockAlertStream(StreamJob):
     """Keeps one alert per spell of low stock.
 
-    A late change can split, move or cancel any earlier spell, so the stock history is kept, and the
-    alerts of the products in a batch are derived again from theirs.
+    A late change can split, move or cancel any spell after it, so the stock history is kept. A batch
+    derives a product's alerts again only from its earliest change in the batch on. All that the time
+    before contributes is the alert that was open then.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._history = BatchLog(spark, f"{output}/history", alerts.STOCK_HISTORY)
-        self._alerts = KeyedTable(spark, f"{output}/alerts", alerts.ALERTS, "product_id")
+        # Parquet scans skip old files by a date column, which they cannot do by Spark's default timestamps.
+        self._history = BatchLog(spark, f"{output}/history", schema_of(alerts.STOCK_HISTORY, day=DATE))
+        self._alerts = KeyedTable(spark, f"{output}/alerts", alerts.ALERTS, "update_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return inventory.valid_updates(stream).select(*alerts.STOCK_HISTORY.names)
+        return inventory.valid_updates(stream).select(*alerts.STOCK_HISTORY.names, utc_day("changed_at").alias("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in self._history.batches():
             self._history.write(batch, batch_id)
-        touched = Lookup(self._history.read([batch_id]).select("product_id").distinct(), ["product_id"])
-        self._alerts.replace(touched.rows, alerts.low_stock_alerts(touched.join(self._history.read(), "semi")))
+        changes = self._history.read([batch_id])
+        if batch_id == 0:
+            self._alerts.create(alerts.low_stock_alerts(changes))
+        else:
+            self._revise(changes)
+
+    def _revise(self, changes: DataFrame) -> None:
+        touched = Lookup(changes.groupBy("product_id").agg(F.min("changed_at").alias("since")), ["product_id"])
+        if touched.is_empty:
+            return
+        (first_day,) = changes.agg(F.min("day")).first()
+        recent = touched.join(self._history.read().where(F.col("day") >= first_day), "inner")
+        unsettled = materialise(touched.join(self.read(), "inner").where("cleared_at IS NULL OR cleared_at >= since"))
+        open_before = unsettled.where("raised_at < since").withColumnRenamed("raised_at", "changed_at")
+        history = recent.where("changed_at >= since").unionByName(open_before, allowMissingColumns=True)
+        self._alerts.replace(unsettled, alerts.low_stock_alerts(history))
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.functions.utc import utc_day
-from shelflake.jobs.inventory_store import CHANGE_ORDER
 from shelflake.operators.keyed_table import KeyedTable
 from shelflake.operators.ordering import first_per_group
 from shelflake.plans import inventory
+from shelflake.plans.inventory import CHANGE_ORDER
 from shelflake.plans.segmentation import SegmentModel
 from shelflake.plans.segments import PRODUCTS
 from shelflake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema_of

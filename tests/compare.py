@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from shelflake.sources.tables import LANDED_TABLES, table_path
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the landed tables as views."""
-    connection = duckdb.connect()
-    for table in LANDED_TABLES:
-        path = Path(table_path(data_dir, table))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """What an in-process DuckDB returns, with the landed tables as views."""
+    with duckdb.connect() as connection:
+        for table in LANDED_TABLES:
+            path = Path(table_path(data_dir, table))
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

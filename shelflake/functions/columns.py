@@ -21,6 +21,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def none_of(conditions: Iterable[Column]) -> Column:
+    """True where no condition holds. Unlike `~any_of`, Spark treats each condition as a filter of its own at once."""
+    return reduce(operator.and_, map(operator.invert, conditions))
+
+
 def total_of(numbers: Iterable[Column]) -> Column:
     """The row-wise sum of several columns."""
     return reduce(operator.add, numbers)

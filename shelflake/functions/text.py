@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelflake.schemas import BIGINT, schema_of
+
+FINGERPRINT = schema_of(high=BIGINT, low=BIGINT)
+
 # The inside of a quoted cell. Possessive repeats keep matching linear and stack-free on long cells.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',("{_QUOTED_TEXT}"(?=,|\z)|[^,]*+)'
@@ -28,13 +32,18 @@ def file_name(path: Column | str) -> Column:
 
 
 def fingerprint(*columns: str) -> Column:
-    """A SHA-256 digest, in hexadecimal, that is equal only for rows equal in these columns."""
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256)
+    """128 bits that tell rows of text apart; null and empty cells are alike.
+
+    Among a trillion different rows, the odds that any two share a fingerprint are below 1 in 10 ** 14.
+    """
+    cells = ", ".join(f"nvl(`{name}`, '')" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {cells}) AS high, xxhash64(2, {cells}) AS low)")
 
 
 def stable_uuid(*columns: str) -> Column:
     """A version 8 UUID derived from these columns. Unlike `uuid()`, it is the same on every retry."""
-    return F.regexp_replace(fingerprint(*columns), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
+    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256)
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
 
 
 def without_byte_order_mark(text: Column | str) -> Column:

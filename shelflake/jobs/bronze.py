@@ -17,7 +17,7 @@ from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
 from shelflake.sources.scratch import measured, scratch_scope
-from shelflake.sources.tables import publish_parquet, read_parquet, write_parquet
+from shelflake.sources.tables import publish_parquet, read_parquet
 
 FILE_LOG = schema_of(
     file_path=STRING,
@@ -58,12 +58,12 @@ def ingest_files(
     with RunLog(spark, output, "bronze_files", run_time) as log, scratch_scope(spark):
         files = CsvFiles(read_records(spark, source, source_format))
         state = F.expr("if(overlong, 'quarantined', 'loaded') AS state")
-        rows = files.data_records().select("*", *lineage("file_path", F.lit(run_time)), state).drop("overlong")
-        rows_loaded, _ = together(
-            spark,
-            lambda: _store_file_log(files.audit(expected), log),
-            lambda: write_parquet(rows, f"{output}/records", partition_by=["state"]),
-        )
+        rows = files.data_records().select("*", *lineage("file_path", F.lit(run_time)), state)
+        try:
+            rows = publish_parquet(rows, f"{output}/records", partition_by=["state"])
+        finally:
+            # Stored rows are counted from three narrow columns. Only after a failure are the files parsed again.
+            rows_loaded = _store_file_log(files.audit(rows, expected), log)
         return rows_loaded
 
 

@@ -61,7 +61,7 @@ class RunningTotals:
         covered = self._snapshot.version()
         if covered < version:
             changes = self._table.changes(after=covered, through=version)
-            totals = kpi_tables.totals(changes, [self._key], sign="sign").select(self._key, *self._totals)
+            totals = kpi_tables.totals(changes, [self._key], self._totals, sign="sign")
             if covered >= 0:
                 totals = kpi_tables.add_totals(self._snapshot.read(), totals, [self._key])
             self._snapshot.write(totals, version)
@@ -85,9 +85,8 @@ class SupplierScores:
     )
 
     def __init__(self, store: InventoryStore, path: str):
-        needed = ("total_products", "total_sales_volume", "turnover_sum", "known_turnover", "low_stock_count")
         self._store = store
-        self._totals = RunningTotals(store, f"{path}/totals", "supplier_name", needed)
+        self._totals = RunningTotals(store, f"{path}/totals", "supplier_name", kpi_tables.SCORE_TOTALS)
         self._initial = Snapshot(store.spark, f"{path}/initial", self.SCHEMA)
         self._current = Snapshot(store.spark, f"{path}/current", self.SCHEMA)
 

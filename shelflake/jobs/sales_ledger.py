@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.functions.columns import named
-from shelflake.functions.text import fingerprint
+from shelflake.functions.text import FINGERPRINT, fingerprint
 from shelflake.functions.utc import more_hours_apart, utc_day, utc_month
+from shelflake.operators.copies import fold_copies
 from shelflake.operators.joins import Lookup
 from shelflake.plans import transactions
-from shelflake.schemas import (
-    BIGINT,
-    BINARY,
-    DATE,
-    DOUBLE,
-    SILVER_TRANSACTIONS,
-    STRING,
-    TILL_EXPORT,
-    TIMESTAMP,
-    schema_of,
-)
+from shelflake.schemas import BIGINT, DATE, DOUBLE, SILVER_TRANSACTIONS, STRING, TILL_EXPORT, TIMESTAMP, schema_of
 from shelflake.sources.batches import MonthlyLog
 
 LATE_AFTER_HOURS = 168
@@ -43,26 +34,22 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(SILVER_TRANSACTIONS.names)):
         self.columns = columns
         sales = schema_of(**{name: SILVER_TRANSACTIONS[name].dataType for name in columns})
-        entries = schema_of(sales, sale_key=BINARY, arrived_at=TIMESTAMP, known_arrival=TIMESTAMP, month=STRING)
+        entries = schema_of(sales, sale_key=FINGERPRINT, arrived_at=TIMESTAMP, known_arrival=TIMESTAMP, month=STRING)
         self.log = MonthlyLog(spark, path, entries)
 
     def merge(self, exports: DataFrame) -> int:
         """Add what is new in a batch of till exports, and return the number of entries that takes."""
-        distinct = (
-            transactions.with_nulls(exports, keep=["arrived_at"])
-            .groupBy(*TILL_EXPORT.names)
-            .agg(F.min("arrived_at").alias("arrived_at"))
-            .withColumn("sale_key", F.unhex(fingerprint(*TILL_EXPORT.names)))
-        )
-        sales = transactions.kept_sales(transactions.judged(distinct)).select(
-            *self.columns, "sale_key", "arrived_at", utc_month("transaction_time").alias("month")
-        )
+        cells = transactions.with_nulls(exports, keep=["arrived_at"])
+        distinct = fold_copies(cells, TILL_EXPORT.names, arrived_at="min(arrived_at)")
+        judged = transactions.judged(distinct.withColumn("sale_key", fingerprint(*TILL_EXPORT.names)))
+        month = utc_month("transaction_time").alias("month")
+        sales = transactions.kept_sales(judged).select(*self.columns, "sale_key", "arrived_at", month)
         if not self.log.batches():
             return self.log.append(sales.withColumn("known_arrival", F.lit(None).cast(TIMESTAMP)))
 
         offered = Lookup(sales, ["sale_key"])
         months = [row.month for row in offered.rows.select("month").distinct().collect()]
-        candidates = offered.prefilter(self.log.read().where(F.col("month").isin(months)))
+        candidates = offered.prefilter(self.log.read_months(months))
         known = candidates.groupBy("sale_key").agg(F.min("arrived_at").alias("known_arrival"))
         compared = offered.rows.join(known, "sale_key", "left")
         return self.log.append(compared.where("known_arrival IS NULL OR arrived_at < known_arrival"))

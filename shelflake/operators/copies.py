@@ -1,14 +1,37 @@
 """Folding exact copies of a row into a count, and unfolding them again."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.functions.columns import named
+from shelflake.schemas import DOUBLE
+
 COPIES_PER_CHUNK = 10_000
 
 
+def fold_copies(rows: DataFrame, columns: Sequence[str], **aggregates: Column | str) -> DataFrame:
+    """The distinct values of many `columns` (nulls equal), with aggregates. Tasks fold their own copies first.
+
+    Spark copies and compares a struct as one block of bytes, which halves the cost of a wide key.
+    Doubles stay outside, since it would rebuild the struct to normalise them. Do not follow this
+    directly with one expression over most of the columns: each column doubles the time to optimise it.
+    """
+    doubles = [name for name in columns if rows.schema[name].dataType == DOUBLE]
+    others = F.struct(*(name for name in columns if name not in doubles)).alias("_others")
+    folded = rows.groupBy(others, *doubles).agg(*named(**aggregates))
+    return folded.select(*(name if name in doubles else f"_others.{name}" for name in columns), *aggregates)
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows (nulls equal), each with its number of `copies`. Tasks fold their own copies first."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """The distinct rows, each with its number of `copies`."""
+    return fold_copies(rows, rows.columns, copies="count(*)")
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """`distinct` for wide rows."""
+    return count_copies(rows).drop("copies")
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelflake.concurrency import together
 from shelflake.functions.columns import any_of, evaluate_once, named
 from shelflake.functions.missing import is_missing
 from shelflake.functions.text import normalise_name
@@ -73,9 +74,13 @@ def silver_losses(raw: DataFrame) -> tuple[int, dict[str, int]]:
     return removed.pop("rows"), removed
 
 
-def row_funnel(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
+def row_funnel(raw: DataFrame) -> DataFrame:
     """The rows that each cleaning step receives, removes and leaves, from raw to the input of the segmentation."""
-    rows_in, removed = silver_losses(raw)
+    (rows_in, removed), cleaning = together(
+        raw.sparkSession,
+        lambda: silver_losses(raw),
+        lambda: Cleaning.of(inventory.valid_rows(raw), keep=PRODUCTS.features),
+    )
     clean, usable = cleaning.rows.agg(F.count("*"), F.count_if(has_features(cleaning.rows, PRODUCTS.features))).first()
     distinct = cleaning.fences[0].rows_in
     removed["typed_duplicates"] = rows_in - sum(removed.values()) - distinct

@@ -43,6 +43,7 @@ class CsvFiles:
             "column_names",
             "concat(cells, array_repeat('', size(column_names) - size(cells))) AS cells",
             "size(cells) > size(column_names) AS overlong",
+            "size(column_names) - size(array_remove(cells, '')) AS empty_cells",
         )
 
     def header_drift(self, expected: Sequence[str]) -> DataFrame:
@@ -62,13 +63,13 @@ class CsvFiles:
             *named(state=state, header_position="int(nullif(array_position(column_names, column_name), 0))"),
         )
 
-    def audit(self, expected: Sequence[str]) -> DataFrame:
-        """Per file: what was read, what can be loaded, how its header drifts, and a `log_level`."""
-        counts = self.data_records().groupBy("file_path").agg(
+    def audit(self, data_records: DataFrame, expected: Sequence[str]) -> DataFrame:
+        """Per file: how many of its `data_records` can be loaded, how its header drifts, and a `log_level`."""
+        counts = data_records.groupBy("file_path").agg(
             *named(
                 rows_loaded="count_if(NOT overlong)",
                 rows_set_aside="count_if(overlong)",
-                empty_cells="sum(if(overlong, 0, size(cells) - size(array_remove(cells, ''))))",
+                empty_cells="sum(if(overlong, 0, empty_cells))",
             )
         )
         expected_names = F.lit(list(expected))
@@ -129,10 +130,11 @@ def with_named_cells(records: DataFrame, headers: DataFrame, spellings: Mapping[
     """
 
     def position(accepted: Sequence[str]) -> Column:
-        matches = f"transform(column_names, name -> lower(name) IN ({', '.join(map(repr, accepted))}))"
+        matches = f"transform(lower_names, name -> name IN ({', '.join(map(repr, accepted))}))"
         return F.expr(f"int(array_position({matches}, true)) - 1")
 
-    positions = headers.select("file_path", F.array(*map(position, spellings.values())).alias("positions"))
+    lowered = headers.withColumn("lower_names", F.transform("column_names", F.lower))
+    positions = lowered.select("file_path", F.array(*map(position, spellings.values())).alias("positions"))
     cells = (f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(spellings))
     return Lookup(positions, ["file_path"]).join(records).selectExpr(*records.columns, *cells)
 

@@ -1,12 +1,14 @@
 """Silver inventory: complete, non-negative rows with a typed price, a value and a low-stock flag."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.columns import any_of, evaluate_once, first_that_applies, total_of
+from shelflake.functions.columns import any_of, evaluate_once, first_that_applies, none_of, total_of
 from shelflake.functions.missing import is_missing
 from shelflake.functions.parsing import parse_price
-from shelflake.operators.copies import count_copies, unfold_copies
+from shelflake.operators.copies import count_copies, unfold_copies, without_copies
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group, with_following
 from shelflake.schemas import CURRENT_INVENTORY, INVENTORY_RAW
@@ -34,19 +36,20 @@ def with_price(raw: DataFrame) -> DataFrame:
     return evaluate_once(raw, price=parse_price(F.col("unit_price")))
 
 
-def _faults() -> dict[str, Column]:
-    """The reasons to reject a row, in the order in which they are checked."""
+def _faults() -> dict[str, list[Column]]:
+    """The reasons to reject a row, in the order in which they are checked, each with the conditions that give it."""
     return {
-        "missing_value": any_of(map(is_missing, INVENTORY_RAW)),
-        "unreadable_price": F.isnull("price"),
-        "negative_stock": F.expr("stock_quantity < 0"),
-        "negative_price": F.expr("price < 0"),
+        "missing_value": [is_missing(field) for field in INVENTORY_RAW],
+        "unreadable_price": [F.isnull("price")],
+        "negative_stock": [F.expr("stock_quantity < 0")],
+        "negative_price": [F.expr("price < 0")],
     }
 
 
 def judged(raw: DataFrame) -> DataFrame:
     """Add the typed `price`, and the first `reason` to reject the row, which is null for a good one."""
-    return with_price(raw).withColumn("reason", first_that_applies(_faults()))
+    reasons = {reason: any_of(conditions) for reason, conditions in _faults().items()}
+    return with_price(raw).withColumn("reason", first_that_applies(reasons))
 
 
 def as_silver(priced: DataFrame) -> DataFrame:
@@ -62,12 +65,12 @@ def as_silver(priced: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The row-by-row part of silver, which needs no shuffle. Copies and further columns stay."""
-    return as_silver(with_price(raw).where(~any_of(_faults().values())))
+    return as_silver(with_price(raw).where(none_of(chain(*_faults().values()))))
 
 
 def silver_rows(raw: DataFrame) -> DataFrame:
     """The silver inventory. Copies are found on the raw text, so `$4.50` and `4.50` both stay."""
-    return valid_rows(raw.select(*INVENTORY_RAW.names).distinct())
+    return valid_rows(without_copies(raw.select(*INVENTORY_RAW.names)))
 
 
 def unreadable_prices(raw: DataFrame) -> DataFrame:

@@ -22,16 +22,15 @@ from shelflake.sources.scratch import materialise, materialise_measured
 SALES_POINTS, TURNOVER_POINTS, AVAILABILITY_POINTS = 40, 30, 30
 SCORE = "supply_reliability_score"
 SCORE_INPUTS = ("total_sales_volume", "avg_turnover_rate", "low_stock_pct")
+# The columns of the gold rows that the score alone needs, and those that all KPIs need.
+SCORE_COLUMNS = ("supplier_name", "sales_volume", "inventory_turnover_rate", "low_stock")
 INPUT_COLUMNS = (
+    *SCORE_COLUMNS,
     "category",
-    "supplier_name",
     "status",
     "stock_quantity",
     "reorder_quantity",
     "unit_price",
-    "sales_volume",
-    "inventory_turnover_rate",
-    "low_stock",
     "last_order_date",
 )
 
@@ -58,17 +57,23 @@ _TALLIES = {
     "turnover_sum": ("inventory_turnover_rate", "1"),
     "value_sum": ("unit_price", "stock_quantity"),
 }
+ALL_TOTALS = (*_WHOLE_TOTALS, *_TALLIES)
+SCORE_TOTALS = ("total_products", "total_sales_volume", "turnover_sum", "known_turnover", "low_stock_count")
 
 
-def totals(rows: DataFrame, keys: Sequence[str], sign: str = "1", **further: Column | str) -> DataFrame:
-    """The additive totals of each group, each row counted `sign` times. Rows with a null key are in no group.
+def totals(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str] = ALL_TOTALS, sign: str = "1", **further: Column | str
+) -> DataFrame:
+    """The additive totals of each group, each row counted `sign` times. Rows with a null key are in no group."""
+
+    def total(name: str) -> Column | str:
+        if name in _TALLIES:
+            value, times = _TALLIES[name]
+            return tally(value, f"{times} * {sign}")
+        return f"nvl(sum({_WHOLE_TOTALS[name]} * {sign}), 0)"
 
-    Spark computes only the totals that are used later.
-    """
-    wholes = {name: f"nvl(sum({part} * {sign}), 0)" for name, part in _WHOLE_TOTALS.items()}
-    tallies = {name: tally(value, f"{times} * {sign}") for name, (value, times) in _TALLIES.items()}
     keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    return keyed.groupBy(*keys).agg(*named(**wholes, **tallies, **further))
+    return keyed.groupBy(*keys).agg(*named(**{name: total(name) for name in names}, **further))
 
 
 def totals_schema(key: str, names: Sequence[str]) -> T.StructType:
@@ -130,7 +135,8 @@ def score_inputs(group_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def supplier_scores(rows: DataFrame) -> DataFrame:
     """Only `supplier_name` and the score of `supplier_performance`, which is cheaper."""
-    return scored(score_inputs(totals(rows, ["supplier_name"]), ["supplier_name"])).select("supplier_name", SCORE)
+    keys = ["supplier_name"]
+    return scored(score_inputs(totals(rows, keys, SCORE_TOTALS), keys)).select(*keys, SCORE)
 
 
 def scored(suppliers: DataFrame) -> DataFrame:

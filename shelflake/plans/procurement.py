@@ -12,7 +12,7 @@ from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group, top, top_per_group, with_running_totals
 from shelflake.plans import kpi_tables
 from shelflake.plans.gold_rows import HIGH_RISK, SAFE
-from shelflake.plans.kpi_tables import SCORE
+from shelflake.plans.kpi_tables import SCORE, SCORE_TOTALS, score_inputs, totals
 from shelflake.sources.scratch import materialise, materialise_measured
 
 # The best sellers that make up these percentages of revenue have these classes, and all others the last.
@@ -28,14 +28,14 @@ def by_reliability() -> list:
 def top_suppliers(rows: DataFrame, n: int = 5) -> DataFrame:
     """The `n` most reliable suppliers."""
     keys = ["supplier_name"]
-    scored = kpi_tables.scored(kpi_tables.score_inputs(kpi_tables.totals(rows, keys), keys))
+    scored = kpi_tables.scored(score_inputs(totals(rows, keys, SCORE_TOTALS), keys))
     return top(scored.select(*keys, "total_products", "total_sales_volume", SCORE), n, by_reliability(), "score_rank")
 
 
 def top_suppliers_per_category(rows: DataFrame, n: int = 5) -> DataFrame:
     """The `n` most reliable suppliers of each category, scored against their rivals there."""
     keys = ["category", "supplier_name"]
-    scored = kpi_tables.scored_within(kpi_tables.score_inputs(kpi_tables.totals(rows, keys), keys), "category")
+    scored = kpi_tables.scored_within(score_inputs(totals(rows, keys, SCORE_TOTALS), keys), "category")
     ranked = top_per_group(scored, ["category"], n, by_reliability(), "score_rank")
     return ranked.select("category", "score_rank", *scored.columns[1:])
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.parsing import parse_moment
 from shelflake.functions.text import stable_uuid
+from shelflake.operators.copies import without_copies
 from shelflake.plans import transactions
 from shelflake.plans.bronze import with_named_cells
 from shelflake.schemas import TILL_EXPORT
@@ -26,9 +27,9 @@ def sales_from_records(records: DataFrame, headers: DataFrame) -> DataFrame:
         "id_generated": F.isnull("transaction_id"),
     }
     text = with_named_cells(records, headers, spellings).withColumns(about_file)
-    distinct = transactions.with_nulls(text, _CELLS, keep=list(about_file)).distinct()
+    distinct = without_copies(transactions.with_nulls(text, _CELLS, keep=list(about_file)))
     sale_id = F.when(F.col("id_generated"), stable_uuid(*_CELLS)).otherwise(F.col("transaction_id"))
-    judged = transactions.judged(distinct.withColumn("transaction_id", sale_id), read_time=_parse_by_layout)
+    judged = transactions.judged(distinct, read_time=_parse_by_layout).withColumn("transaction_id", sale_id)
     return transactions.kept_sales(judged).select("layout", *_CELLS, "id_generated")
 
 

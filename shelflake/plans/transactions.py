@@ -10,7 +10,7 @@ from shelflake.functions.missing import null_if_missing
 from shelflake.functions.parsing import parse_date, parse_decimal, parse_flag, parse_moment, parse_whole
 from shelflake.functions.text import normalise_name, stable_uuid
 from shelflake.functions.utc import utc_midnight
-from shelflake.operators.copies import count_copies
+from shelflake.operators.copies import count_copies, without_copies
 from shelflake.schemas import CUSTOMER_PURCHASES, TILL_EXPORT
 
 KEPT = "kept"
@@ -109,7 +109,7 @@ def till_sales(exports: DataFrame) -> DataFrame:
 
 def web_sales(purchases: DataFrame) -> DataFrame:
     """Web shop purchases under the till's names and rules."""
-    distinct = with_nulls(purchases, CUSTOMER_PURCHASES.names).distinct().withColumnsRenamed(TILL_NAMES)
+    distinct = without_copies(with_nulls(purchases, CUSTOMER_PURCHASES.names)).withColumnsRenamed(TILL_NAMES)
     return kept_sales(judged(distinct, read_time=parse_web_time))
 
 

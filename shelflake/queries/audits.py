@@ -17,14 +17,12 @@ def inventory_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column through the layers, and how many come from failed casts."""
-    cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir))
-    return audits.missing_through_layers(inputs.raw_inventory(spark, data_dir), cleaning)
+    return audits.missing_through_layers(inputs.raw_inventory(spark, data_dir), inputs.cleaning(spark, data_dir))
 
 
 def cleaning_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each cleaning step removes and leaves, from raw to the input of the segmentation."""
-    cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir), keep=["inventory_turnover_rate"])
-    return audits.row_funnel(inputs.raw_inventory(spark, data_dir), cleaning)
+    return audits.row_funnel(inputs.raw_inventory(spark, data_dir))
 
 
 def duplicate_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles, valid range and removed rows of each step of outlier removal."""
-    cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir), keep=[])
+    cleaning = inputs.cleaning(spark, data_dir, keep=[])
     return outliers.fence_report(cleaning.distinct, cleaning.fences)
 
 

@@ -39,9 +39,14 @@ def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.valid_rows(raw_inventory(spark, data_dir))
 
 
+def cleaning(spark: SparkSession, data_dir: str, keep: Sequence[str] | None = None) -> Cleaning:
+    """The distinct gold rows and their outlier fences: all columns, or the outlier columns and those to `keep`."""
+    return Cleaning.of(valid_rows(spark, data_dir), keep)
+
+
 def clean_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """The gold rows without copies and outliers: all columns, or the outlier columns and those to `keep`."""
-    return Cleaning.of(valid_rows(spark, data_dir), keep).rows
+    """The rows that `cleaning` leaves."""
+    return cleaning(spark, data_dir, keep).rows
 
 
 def kpi_rows(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
@@ -49,11 +54,6 @@ def kpi_rows(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     return clean_rows(spark, data_dir, [*kpi_tables.INPUT_COLUMNS, *further])
 
 
-def supplier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's published reliability score."""
-    return kpi_tables.supplier_scores(kpi_rows(spark, data_dir))
-
-
 def product_segmentation(
     spark: SparkSession, data_dir: str, keep: Sequence[str] = (), also_try: Sequence[int] = ()
 ) -> Segmentation:

@@ -4,30 +4,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.plans import gold_rows, kpi_tables, procurement, transactions
+from shelflake.plans import gold_rows, procurement, transactions
+from shelflake.plans.kpi_tables import SCORE_COLUMNS, supplier_scores
 from shelflake.queries import inputs
 from shelflake.sources.tables import read_table
 
 
 def supplier_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most reliable suppliers."""
-    return procurement.top_suppliers(inputs.kpi_rows(spark, data_dir), n=5)
+    return procurement.top_suppliers(inputs.clean_rows(spark, data_dir, SCORE_COLUMNS), n=5)
 
 
 def top_suppliers_per_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The most reliable suppliers of each category, scored against their rivals there."""
-    return procurement.top_suppliers_per_category(inputs.kpi_rows(spark, data_dir), n)
+    return procurement.top_suppliers_per_category(inputs.clean_rows(spark, data_dir, [*SCORE_COLUMNS, "category"]), n)
 
 
 def supplier_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to reorder from each supplier and at what cost, beside its reliability score."""
-    return procurement.reorder_list(inputs.valid_rows(spark, data_dir), inputs.supplier_scores(spark, data_dir))
+    stock = inputs.cleaning(spark, data_dir, [*SCORE_COLUMNS, "product_id", "status", "reorder_quantity"])
+    return procurement.reorder_list(stock.distinct, supplier_scores(stock.rows))
 
 
 def alternative_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For goods that a supplier has let run low, the most reliable other supplier of the same goods."""
-    rows = inputs.kpi_rows(spark, data_dir, "product_name")
-    return procurement.alternative_suppliers(rows, kpi_tables.supplier_scores(rows))
+    rows = inputs.clean_rows(spark, data_dir, [*SCORE_COLUMNS, "product_name", "status"])
+    return procurement.alternative_suppliers(rows, supplier_scores(rows))
 
 
 def expiring_stock_value(
@@ -41,8 +43,9 @@ def expiring_stock_value(
 def transactions_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each till sale with its product's supplier, stock risk and that supplier's reliability score."""
     exports = read_table(spark, data_dir, "store_transactions")
-    products, scores = inputs.valid_rows(spark, data_dir), inputs.supplier_scores(spark, data_dir)
-    return procurement.sales_with_inventory(transactions.till_sales(exports), products, scores, skewed_like=exports)
+    stock = inputs.cleaning(spark, data_dir, [*SCORE_COLUMNS, "product_id"])
+    sales = transactions.till_sales(exports)
+    return procurement.sales_with_inventory(sales, stock.distinct, supplier_scores(stock.rows), skewed_like=exports)
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from shelflake.operators import cluster_quality
 from shelflake.operators.outliers import within
 from shelflake.operators.scaling import Points, Scaling
 from shelflake.plans import kpi_tables, segment_drift, segments
-from shelflake.plans.gold_rows import Cleaning
 from shelflake.plans.segmentation import SEARCHED_KS, Segmentation
 from shelflake.plans.segments import PRODUCTS
 from shelflake.queries import inputs
+from shelflake.schemas import GOLD_ROWS, PRODUCT_CLUSTERS
 from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import small_frame, table_path
 
@@ -42,7 +42,8 @@ def product_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as Low, High or Premium Stock, by its stock, price, sales, turnover and value."""
-    products = Segmentation(inputs.clean_rows(spark, data_dir), PRODUCTS)
+    published = [name for name in PRODUCT_CLUSTERS.names if name in GOLD_ROWS.names]
+    products = inputs.product_segmentation(spark, data_dir, published)
     products.log_fit()
     return segments.product_clusters(products)
 
@@ -130,13 +131,14 @@ def segment_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the inventory changes have moved products, and their value, between the product segments."""
-    model = inputs.product_segmentation(spark, data_dir).model
-    return segment_drift.migration(model, inputs.valid_rows(spark, data_dir), inputs.latest_updates(spark, data_dir))
+    cleaning = inputs.cleaning(spark, data_dir, ["product_id", *PRODUCTS.features])
+    model = Segmentation(cleaning.rows, PRODUCTS).model
+    return segment_drift.migration(model, cleaning.distinct, inputs.latest_updates(spark, data_dir))
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the changed products still resemble those that the segments were fitted on, feature by feature."""
-    cleaning = Cleaning.of(inputs.valid_rows(spark, data_dir), keep=PRODUCTS.features)
+    cleaning = inputs.cleaning(spark, data_dir, PRODUCTS.features)
     changed = inputs.latest_updates(spark, data_dir).where(within(cleaning.fences))
     return segment_drift.feature_drift(cleaning.rows, changed, PRODUCTS.features)
 

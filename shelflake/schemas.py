@@ -4,7 +4,7 @@ from pyspark.sql import types as T
 
 STRING, BIGINT, INT, DOUBLE = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 BOOLEAN, DATE, TIMESTAMP = T.BooleanType(), T.DateType(), T.TimestampType()
-BINARY, STRINGS = T.BinaryType(), T.ArrayType(STRING)
+STRINGS = T.ArrayType(STRING)
 
 
 def schema_of(base: T.StructType | None = None, /, **columns: T.DataType) -> T.StructType:

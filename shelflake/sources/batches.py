@@ -6,7 +6,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -68,16 +68,26 @@ class MonthlyLog(BatchLog):
     _partition_by = ("month",)
 
     def last_batches(self) -> dict[str, int]:
-        """Each month with the last complete batch that has rows of it, read off the folder names."""
+        """Each month with the last complete batch that has rows of it."""
+        return dict(self._parts())
+
+    def read_months(self, months: Container[str]) -> DataFrame:
+        """The rows of some months in all batches. The files of other months are not even listed."""
+        return self._read_parts((month, batch) for month, batch in self._parts() if month in months)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of each month in its last batch, for a table in which a batch replaces its months."""
+        return self._read_parts(self.last_batches().items())
+
+    def _parts(self) -> list[tuple[str, int]]:
+        """The months of the complete batches, in ascending order, read off the folder names."""
         complete = set(self.batches())
         paths = folders.matching(self.spark, f"{self.path}/batch=*/month=*")
         names = (re.search(r"batch=(\d+)/month=([^/]+)$", path) for path in paths)
-        in_order = sorted((int(name[1]), name[2]) for name in names)
-        return {month: batch for batch, month in in_order if batch in complete}
+        return sorted((name[2], int(name[1])) for name in names if int(name[1]) in complete)
 
-    def read_latest(self) -> DataFrame:
-        """The rows of each month in its last batch, for a table in which a batch replaces its months."""
-        return self._read([f"{self._folder(batch)}/month={month}" for month, batch in self.last_batches().items()])
+    def _read_parts(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
+        return self._read([f"{self._folder(batch)}/month={month}" for month, batch in parts])
 
 
 class Snapshot:

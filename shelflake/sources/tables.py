@@ -49,9 +49,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return written.get["rows"]
 
 
-def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
+def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet dataset and return its rows as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -13,7 +13,7 @@ from shelflake.jobs.medallion import MedallionRun
 from shelflake.plans import inventory, transactions
 from shelflake.plans.kpi_tables import SCORE
 from shelflake.plans.segmentation import SegmentModel
-from shelflake.plans.segments import PRODUCTS
+from shelflake.plans.segments import OVERALL_VERDICTS, PRODUCTS
 from shelflake.queries import bronze as bronze_queries
 from shelflake.queries import silver as silver_queries
 from shelflake.sources.folders import MissingInputError
@@ -87,7 +87,7 @@ def test_bronze_keeps_text_as_it_came_and_reports_what_is_amiss(spark, tmp_path)
 
 
 def test_the_file_log_is_stored_even_if_the_rows_cannot_be(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bronze, "write_parquet", failing)
+    monkeypatch.setattr(bronze, "publish_parquet", failing)
     source = write_csv_file(tmp_path / "north.csv", "Age", "34")
     with pytest.raises(OSError):
         bronze.ingest_files(spark, source, str(tmp_path), RUN_TIME)
@@ -185,8 +185,8 @@ def test_the_full_gold_job_keeps_its_files_if_the_load_fails_and_a_rerun_doubles
     assert {row.table_name: row.row_count for row in totals} == exported
     assert {row.products for row in totals} == {int(logged["rows_left"])}
     assert sum(SegmentModel.load(spark, gold.model_path(str(tmp_path), PRODUCTS)).members) == totals[0].products
-    reports = {"duplicates_removed", "outliers.unit_price.removed", "supplier.k=5.silhouette", "quality.overall.verdict"}
-    assert reports <= set(logged)
+    assert {"duplicates_removed", "outliers.unit_price.removed", "supplier.k=5.silhouette"} <= set(logged)
+    assert logged["quality.overall.verdict"] in OVERALL_VERDICTS
 
 
 def test_a_medallion_run_resumes_at_the_layer_that_failed(spark, tmp_path, monkeypatch):

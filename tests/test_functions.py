@@ -124,6 +124,13 @@ def test_generated_ids_are_uuids_that_tell_all_rows_apart(spark):
     assert {row[0] for row in ids.repartition(3).collect()} == set(first)
 
 
+def test_fingerprints_differ_when_text_moves_between_cells(spark):
+    pairs = [("a", "b"), ("b", "a"), ("ab", None), (None, "ab"), (None, None)]
+    rows = frame(spark, [{"x": x, "y": y} for x, y in pairs * 2], "x string, y string")
+    halves = {half for (key,) in rows.select(text.fingerprint("x", "y")).collect() for half in key}
+    assert len(halves) == 2 * len(pairs)
+
+
 def test_calendar_parts_are_those_of_utc(check):
     before_epoch = datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc)
     check(utc.utc_day(VALUE), {at(): date(2026, 3, 1), before_epoch: date(1969, 12, 31)}, "timestamp")

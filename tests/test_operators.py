@@ -68,6 +68,13 @@ def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
     assert not joins.Lookup(spark.range(3).selectExpr("id", "array(repeat('x', 5000)) AS notes"), ["id"]).is_small
 
 
+def test_rows_are_copies_if_their_nulls_nans_and_zeros_agree(spark):
+    cells = [("a", math.nan), ("a", -math.nan), (None, 0.0), (None, -0.0), ("", 0.0), ("a", None), ("A", None)]
+    rows = frame(spark, [{"name": name, "rate": rate} for name, rate in cells * 3], "rate double, name string")
+    assert sorted(row.copies for row in copies.count_copies(rows).collect()) == [3, 3, 3, 6, 6]
+    assert_same_rows(copies.without_copies(rows), rows.distinct())
+
+
 def test_unfolding_restores_counted_copies_in_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 30)
     restored = copies.unfold_copies(copies.count_copies(skewed))

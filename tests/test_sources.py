@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelflake.plans.bronze import CsvFiles
@@ -147,6 +148,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert (found, file.exists(), ids_in(lasting)) == ({"total": 10}, False, [0, 1, 2])
 
 
+def test_a_task_that_is_lost_halfway_is_stored_and_counted_once(spark):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(lost_at_first, IDS)
+    stored, found = scratch.materialise_measured(rows, rows="count(*)")
+    assert found["rows"] == stored.count() == 50_000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

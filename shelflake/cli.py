@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from shelflake import schemas
 from shelflake.jobs import bronze, gold, scoring, silver
 from shelflake.jobs.bronze_archive import BronzeArchive
+from shelflake.jobs.dashboard import publish_dashboard
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
 from shelflake.jobs.medallion import LAYERS, MedallionRun
 from shelflake.jobs.sales_ledger import RestatedSales
@@ -57,14 +58,14 @@ def silver_inventory(spark: SparkSession, args: Namespace) -> None:
     if args.export_csv:
         silver.export_silver_csv(rows, args.output, args.run_time)
     if args.keep_rejected:
-        silver.quarantine_inventory(spark, args.source, f"{args.output}/rejected_inventory", args.format)
+        silver.quarantine_inventory(spark, args.source, args.output, args.format)
 
 
 def silver_transactions(spark: SparkSession, args: Namespace) -> None:
     """Clean the till exports."""
     silver.clean_transactions(spark, args.source, args.output, args.run_time, args.format)
     if args.keep_rejected:
-        silver.quarantine_transactions(spark, args.source, f"{args.output}/rejected_transactions", args.format)
+        silver.quarantine_transactions(spark, args.source, args.output, args.format)
 
 
 def unify_sales(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +77,7 @@ def sales_from_files(spark: SparkSession, args: Namespace) -> None:
     """Run bronze and silver from transaction files of either layout."""
     stored = f"{args.output}/bronze"
     bronze.ingest_files(spark, args.source, stored, args.run_time, source_format=args.format)
-    silver.clean_transaction_files(spark, stored, args.run_time, f"{args.output}/sales")
+    silver.clean_transaction_files(spark, stored, args.run_time, args.output)
 
 
 def gold_basic(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +90,11 @@ def gold_full(spark: SparkSession, args: Namespace) -> None:
     gold.publish_full(spark, args.source, args.output, args.run_time, args.database, args.format).show(truncate=False)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Publish the dashboard's measures and chart feeds from the output of gold-full."""
+    publish_dashboard(spark, args.source, args.output, args.run_time)
+
+
 def medallion(spark: SparkSession, args: Namespace) -> None:
     """Run bronze, silver and gold from inventory files. Give the same --run-time again to resume."""
     MedallionRun(spark, args.source, args.output, args.run_time, args.format).run(args.layer)
@@ -146,7 +152,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of landed tables."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
-        print(f"{write_parquet(result, args.output)} rows written")
+        path = f"{args.output}/{args.name}"
+        print(f"{write_parquet(result, path)} rows written to {path}")
     else:
         result.show(truncate=40)
 
@@ -197,11 +204,12 @@ def _parser() -> ArgumentParser:
 
     batch(gold_basic, "parquet")
     batch(gold_full, "parquet").add_argument("--database", default=gold.DEFAULT_DATABASE, help="[catalog.]database")
+    batch(dashboard)
     batch(medallion, "csv").add_argument("--layer", choices=LAYERS, help="run only this layer")
     batch(segment_files, "csv").add_argument("--model", required=True, help="a product model saved by gold-full")
 
     job(merge_changes).add_argument("--silver", required=True, help="the silver inventory to begin from")
-    job(merge_sales).add_argument("--published-at", type=_utc_moment, required=True, help="the same in every run, UTC")
+    job(merge_sales).add_argument("--published-at", type=_utc_moment, required=True, help="the cut-off, in UTC")
     stream(stream_sales).add_argument("--table", choices=_TILL_STREAMS, required=True)
     stream(stream_changes).add_argument("--table", choices=_CHANGE_STREAMS, required=True)
     stream(stream_category_kpi).add_argument("--silver", required=True, help="the silver inventory to begin from")
@@ -212,7 +220,7 @@ def _parser() -> ArgumentParser:
     ready_made = add(query)
     ready_made.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     ready_made.add_argument("data_dir", help="folder with the landed tables")
-    ready_made.add_argument("--output", help="write the result as Parquet instead of showing its first rows")
+    ready_made.add_argument("--output", help="folder in which to store the result, instead of showing its first rows")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

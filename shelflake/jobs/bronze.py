@@ -101,9 +101,9 @@ def read_bronze_inventory(spark: SparkSession, output: str, run_time: str) -> Da
 
 
 def backfill_transaction_ids(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
-    """Store the records of one run of `ingest_files` with a transaction id each, and return them as stored."""
+    """Overwrite `identified` with the records of one bronze run, each with a transaction id; return them as stored."""
     identified = with_transaction_ids(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
-    return publish_parquet(identified, output)
+    return publish_parquet(identified, f"{output}/identified")
 
 
 def load_till_exports(spark: SparkSession, source: str, output: str, run_time: str) -> int:

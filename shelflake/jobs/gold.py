@@ -1,6 +1,6 @@
 """The gold jobs: publish the KPI and segment tables as CSV folders and warehouse tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,16 +90,12 @@ def publish_full(
         performance = kpi_tables.supplier_performance(rows)
         products, suppliers, categories, statuses, _ = together(
             spark,
-            lambda: _segment(rows, segments.PRODUCTS, log),
-            lambda: _segment(performance, segments.SUPPLIERS, log),
+            lambda: _segment(rows, segments.PRODUCTS, output),
+            lambda: _segment(performance, segments.SUPPLIERS, output),
             lambda: materialise(kpi_tables.category_kpi(rows)),
             lambda: materialise(kpi_tables.inventory_status(rows)),
             lambda: _log_cleaning(silver, cleaning, log),
         )
-        for evaluation in segments.evaluation_report([products, suppliers]).collect():
-            figures = {name: value for name, value in evaluation.asDict().items() if value is not None}
-            log.counts(f"quality.{figures.pop('model')}", figures)
-
         contents = {
             CATEGORY_KPI: categories,
             INVENTORY_STATUS: statuses,
@@ -109,23 +105,39 @@ def publish_full(
             SUPPLIER_CLUSTERS: segments.supplier_clusters(suppliers),
         }
         tables = {table: stamped(content, run_time) for table, content in contents.items()}
-        together(spark, *(partial(_export, table, content, log) for table, content in tables.items()))
-        location = None if "." in database else f"{output}/warehouse"
-        return _load(Warehouse(spark, database, location), tables, log)
+        totals, _ = together(
+            spark,
+            lambda: _export_and_load(tables, database, log),
+            lambda: _log_segmentations([products, suppliers], log),
+        )
+        return totals
+
 
+def read_export(spark: SparkSession, output: str, table: WarehouseTable) -> DataFrame:
+    """A table from the CSV files of `publish_full`, which unlike the warehouse keep their nulls."""
+    return read_csv(spark, f"{output}/{table.name}", table.columns, f"table {table.name}")
 
-def _segment(rows: DataFrame, recipe: Recipe, log: RunLog) -> Segmentation:
+
+def _segment(rows: DataFrame, recipe: Recipe, output: str) -> Segmentation:
     segmentation = Segmentation(rows, recipe, also_try=SEARCHED_KS)
-    segmentation.model.save(rows.sparkSession, model_path(log.output, recipe))
-    log.info(f"{recipe.name}.rows_without_features", segmentation.rows_dropped())
-    for trial in segmentation.k_search().drop("points", "centres").collect():
-        figures = trial.asDict()
-        log.counts(f"{recipe.name}.k={figures.pop('k')}", figures)
-    for centroid in segmentation.centroids().collect():
-        log.info(f"{recipe.name}.centroid.{centroid.label}.{centroid.feature}", centroid.centroid)
+    segmentation.model.save(rows.sparkSession, model_path(output, recipe))
     return segmentation
 
 
+def _log_segmentations(segmentations: Sequence[Segmentation], log: RunLog) -> None:
+    for evaluation in segments.evaluation_report(segmentations).collect():
+        figures = {name: value for name, value in evaluation.asDict().items() if value is not None}
+        log.counts(f"quality.{figures.pop('model')}", figures)
+    for segmentation in segmentations:
+        model = segmentation.recipe.name
+        log.info(f"{model}.rows_without_features", segmentation.rows_dropped())
+        for trial in segmentation.k_search().drop("points", "centres").collect():
+            figures = trial.asDict()
+            log.counts(f"{model}.k={figures.pop('k')}", figures)
+        for centroid in segmentation.centroids().collect():
+            log.info(f"{model}.centroid.{centroid.label}.{centroid.feature}", centroid.centroid)
+
+
 def _log_cleaning(silver: DataFrame, cleaning: Cleaning, log: RunLog) -> None:
     rows_read, missing_in_silver = count_cells(silver, is_null)
     _, missing_after_cast = count_cells(silver.select(*named(**gold_rows.casts())), is_null)
@@ -150,8 +162,10 @@ def _export(table: WarehouseTable, content: DataFrame, log: RunLog) -> None:
     log.info(f"exported.{table.name}", write_csv(content, f"{log.output}/{table.name}"))
 
 
-def _load(warehouse: Warehouse, tables: Mapping[WarehouseTable, DataFrame], log: RunLog) -> DataFrame:
-    loaded = together(warehouse.spark, *(partial(warehouse.load, *item) for item in tables.items()))
+def _export_and_load(tables: Mapping[WarehouseTable, DataFrame], database: str, log: RunLog) -> DataFrame:
+    together(log.spark, *(partial(_export, table, content, log) for table, content in tables.items()))
+    warehouse = Warehouse(log.spark, database, location=None if "." in database else f"{log.output}/warehouse")
+    loaded = together(log.spark, *(partial(warehouse.load, table, content) for table, content in tables.items()))
     log.counts("loaded", {table.name: rows for table, rows in zip(tables, loaded)})
     return reduce(DataFrame.union, (_control_totals(table, warehouse.read(table)) for table in tables))
 

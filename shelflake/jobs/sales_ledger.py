@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +81,10 @@ class DailySales(ABC):
     MEASURED: tuple[str, ...]
     TOTALS: T.StructType
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, table: str = "daily"):
         self.ledger = SalesLedger(spark, f"{path}/ledger", [self.KEY, *self.MEASURED, "transaction_time"])
         stored = schema_of(self.TOTALS, sale_date=DATE, **{self.KEY: STRING}, month=STRING)
-        self._table = MonthlyLog(spark, f"{path}/daily", stored)
+        self._table = MonthlyLog(spark, f"{path}/{table}", stored)
 
     @abstractmethod
     def contributions(self) -> dict[str, Column]:
@@ -131,14 +131,17 @@ class StoreSales(DailySales):
 
 
 class RestatedSales(DailySales):
-    """Daily sales per category, beside the figures as they stood when they were published."""
+    """Daily sales per category, beside the figures as they stood when they were published.
+
+    Each moment of publication has a table of its own. They share the ledger, so a new one needs no reload.
+    """
 
     KEY = "product_category"
     MEASURED = ("total_amount",)
     TOTALS = schema_of(transactions=BIGINT, revenue=DOUBLE, published_transactions=BIGINT, published_revenue=DOUBLE)
 
     def __init__(self, spark: SparkSession, path: str, published_at: datetime):
-        super().__init__(spark, path)
+        super().__init__(spark, path, f"published-{published_at.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}")
         self.published_at = published_at
 
     def contributions(self) -> dict[str, Column]:

@@ -88,8 +88,9 @@ def clean_inventory(
 
 
 def quarantine_inventory(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
-    """Overwrite `output` with every raw row that silver drops and its reason; return them as stored."""
-    return publish_parquet(inventory.rejected_rows(read_raw_inventory(spark, source, source_format)), output)
+    """Overwrite `rejected_inventory` with every raw row that silver drops and its reason; return them as stored."""
+    rejected = inventory.rejected_rows(read_raw_inventory(spark, source, source_format))
+    return publish_parquet(rejected, f"{output}/rejected_inventory")
 
 
 def export_silver_csv(silver: DataFrame, output: str, run_time: str) -> DataFrame:
@@ -131,24 +132,25 @@ def clean_transactions(
 
 
 def quarantine_transactions(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
-    """Overwrite `output` with each rejected sale, once, with its `copies` and `outcome`; return them as stored.
+    """Overwrite `rejected_sales` with each rejected sale, its `outcome` and its `copies`; return them as stored.
 
     Rows are judged before copies are counted, so only the few rejected ones are shuffled.
     """
     exports = transactions.with_nulls(read_till_exports(spark, source, source_format))
-    return publish_parquet(count_copies(transactions.rejected_sales(transactions.judged(exports))), output)
+    rejected = count_copies(transactions.rejected_sales(transactions.judged(exports)))
+    return publish_parquet(rejected, f"{output}/rejected_sales")
 
 
 def unify_transactions(
     spark: SparkSession, till_source: str, web_source: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite `output` with the clean sales of both layouts, and return them as stored."""
+    """Overwrite `sales` with the clean sales of both layouts, and return them as stored."""
     exports = _read_checked(spark, till_source, schemas.TILL_EXPORT, source_format, "till exports")
     purchases = _read_checked(spark, web_source, schemas.CUSTOMER_PURCHASES, source_format, "web shop purchases")
-    return publish_parquet(transactions.unified_sales(exports, purchases), output)
+    return publish_parquet(transactions.unified_sales(exports, purchases), f"{output}/sales")
 
 
 def clean_transaction_files(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
-    """Overwrite `output` with the clean sales of one bronze run over transaction files; return them as stored."""
+    """Overwrite `sales` with the clean sales of one bronze run over transaction files; return them as stored."""
     sales = sales_from_records(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
-    return publish_parquet(sales, output)
+    return publish_parquet(sales, f"{output}/sales")

@@ -136,26 +136,34 @@ def silhouettes(points: Points, labellings: Labellings) -> dict[Hashable, Silhou
     """
     names, labelled = list(labellings), _labelled(points, labellings)
     estimates = dict.fromkeys(names, Silhouette())
-    wanted = FIRST_PROBES
+    # A point becomes a probe once more than this many are wanted, so a larger sample only adds to a smaller one.
+    place_in_line = F.col("draw") * points.rows / F.col("weight")
+    taken, wanted = 0, FIRST_PROBES
+    weights, values, groups = [], defaultdict(list), {}
     while points.rows:
-        chance = F.least(F.col("weight") * (wanted / points.rows), F.lit(1.0))
-        probes = labelled.withColumn("chance", chance).where("draw < chance").toArrow().sort_by("draw")
-        for labelling, k, values in _probe_silhouettes(labelled, points.axes, probes).collect():
-            estimates[names[labelling]] = Silhouette(k, *(_estimate(probes, values) if 1 < k < points.rows else ()))
+        probes = labelled.where((place_in_line >= taken) & (place_in_line < wanted)).toArrow().sort_by("draw")
+        if probes.num_rows:
+            weights += probes["weight"].to_pylist()
+            for labelling, k, found in _probe_silhouettes(labelled, points.axes, probes).collect():
+                groups[names[labelling]] = k
+                values[names[labelling]] += found
+        for name, k in groups.items():
+            measured = _estimate(values[name], np.array(weights), wanted / points.rows) if 1 < k < points.rows else ()
+            estimates[name] = Silhouette(k, *measured)
         error = max(estimate.standard_error for estimate in estimates.values())
         if error <= STANDARD_ERROR:
             break
-        wanted = math.ceil(1.25 * wanted * (error / STANDARD_ERROR) ** 2)
+        taken, wanted = wanted, math.ceil(1.25 * wanted * (error / STANDARD_ERROR) ** 2)
     return estimates
 
 
-def _estimate(probes: pa.Table, values: Sequence[float]) -> tuple[float, float]:
+def _estimate(values: Sequence[float], weights: np.ndarray, chance_per_row: float) -> tuple[float, float]:
     """The mean of all rows as the probes show it, and its standard error."""
-    chance = probes["chance"].to_numpy()
-    stands_for = probes["weight"].to_numpy() / chance
+    chance = np.minimum(weights * chance_per_row, 1)
+    stands_for = weights / chance
     mean = np.average(values, weights=stands_for)
     variance = ((1 - chance) * (stands_for * (np.array(values) - mean)) ** 2).sum()
-    return float(mean), math.sqrt(variance) / stands_for.sum()
+    return float(mean), float(math.sqrt(variance) / stands_for.sum())
 
 
 def _probe_silhouettes(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.columns import named
 from shelflake.schemas import DOUBLE
+from shelflake.sources.scratch import materialise_measured
 
 COPIES_PER_CHUNK = 10_000
+CHUNKS_PER_TASK = 5
 
 
 def fold_copies(rows: DataFrame, columns: Sequence[str], **aggregates: Column | str) -> DataFrame:
@@ -36,11 +38,12 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times. A row with very many copies is unfolded by many tasks, in chunks."""
-    spark = rows.sparkSession
     names = [name for name in rows.columns if name != "copies"]
-    chunk_starts = F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))")
-    chunks = rows.where("copies > 0").withColumn("_done", chunk_starts)
-    # The count is given outright, as Spark would otherwise merge these few small rows into one task.
-    spread = chunks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *names, "_done")
+    stored, size = materialise_measured(rows.where("copies > 0"), rows="nvl(sum(copies), 0)")
+    chunks = stored.withColumn("_done", F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))"))
+    # Spark would size the tasks by the few folded rows, not by what they unfold to.
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(1 + size["rows"] // (COPIES_PER_CHUNK * CHUNKS_PER_TASK), most_tasks)
+    spread = chunks.repartition(tasks, *names, "_done")
     repeats = F.expr(f"explode(sequence(1, least(copies - _done, {COPIES_PER_CHUNK})))")
     return spread.withColumn("_copy", repeats).select(*names)

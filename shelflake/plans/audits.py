@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,7 +173,7 @@ def repeated_trimming(distinct: DataFrame) -> DataFrame:
 def warehouse_fit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the nulls that a warehouse load would fill, and the totals that would overflow."""
 
-    def check(table_name: str, field: T.StructField):
+    def check(table_name: str, field: T.StructField) -> Column:
         name = f"`{field.name}`"
         number = "double(NULL)" if field.dataType == STRING else f"double({name})"
         overflows = f"{name} NOT BETWEEN 0 AND {UINT32_MAX}" if field.dataType == BIGINT else "false"

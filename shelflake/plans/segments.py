@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake import schemas
+from shelflake.concurrency import together
 from shelflake.functions.columns import evaluate_once, named
 from shelflake.functions.exact import tally, tally_value
 from shelflake.functions.geometry import distances_to, nearest
@@ -131,20 +132,21 @@ def verdict(silhouette: float | None, words: Sequence[str] = MODEL_VERDICTS) ->
 
 def evaluation_report(segmentations: Sequence[Segmentation]) -> DataFrame:
     """The quality measures and verdict of each published model, and an `overall` row for their mean silhouette."""
-    qualities = {each.recipe.name: each.published_quality() for each in segmentations}
+    spark = segmentations[0].rows.sparkSession
+    qualities = together(spark, *(segmentation.published_quality for segmentation in segmentations))
     rows = []
-    for model, quality in qualities.items():
-        measures = quality.separation
+    for segmentation, quality in zip(segmentations, qualities):
+        model, measures = segmentation.recipe.name, quality.separation
         indexes = (measures.davies_bouldin, measures.calinski_harabasz, measures.inertia)
         rows.append((model, measures.k, measures.points, quality.silhouette, *indexes, *verdict(quality.silhouette)))
-    silhouettes = [quality.silhouette for quality in qualities.values()]
+    silhouettes = [quality.silhouette for quality in qualities]
     overall = None if None in silhouettes else sum(silhouettes) / len(silhouettes)
     rows.append(("overall", None, None, overall, None, None, None, *verdict(overall, OVERALL_VERDICTS)))
     schema = (
         "model string, k int, points bigint, silhouette double, davies_bouldin double, calinski_harabasz double,"
         " inertia double, verdict string, target_met boolean"
     )
-    return small_frame(segmentations[0].rows.sparkSession, rows, schema)
+    return small_frame(spark, rows, schema)
 
 
 def warm_start_trace(rows: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

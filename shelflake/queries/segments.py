@@ -89,7 +89,7 @@ def product_restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each product segment and supplier tier, and how far each feature sets it apart."""
     products, suppliers = _both_segmentations(spark, data_dir)
-    return products.centroids().union(suppliers.centroids())
+    return DataFrame.union(*together(spark, products.centroids, suppliers.centroids))
 
 
 def cluster_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:

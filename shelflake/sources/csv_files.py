@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,6 @@ def read_csv(
     return rows.withColumns({field.name: parse_flag(field.name) for field in schema if field.dataType == BOOLEAN})
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     """A reader that stops at a file whose header differs, where Spark would mix up its columns."""
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)

@@ -24,7 +24,9 @@ _FILE = {
     "arrived_at": "_metadata.file_modification_time",
 }
 _BLOCK = ["file_path", "block"]
-_RECORD = ["file_path", "record_no", "arrived_at"]
+_RECORD = ["file_path", "record"]
+# A record longer than this is taken for a quote that was never closed, and each of its lines for a record.
+LONGEST_RECORD_BYTES = 8 * 2**20
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,22 +43,45 @@ def read_records(spark: SparkSession, path: str, file_format: str = "csv") -> Da
 
 
 def read_file_records(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
-    """The records of the CSV files under a path. Files that arrived before `since` are not opened."""
+    """The records of the CSV files under a path, each with the number of its first line as `record_no`.
+
+    Files that arrived before `since` are not opened.
+    """
     folders.require(spark, path, "CSV files")
     lines = materialise(_read_lines(spark, path, since))
     ends_record = F.expr("NOT if(starts_inside, open_if_inside, open_if_outside)")
     numbered = Lookup(_block_starts(lines), _BLOCK).join(lines).withColumns(
         {
-            "record_no": F.expr("1 + records_before + if(starts_inside, ended_if_inside, ended_if_outside)"),
+            "record_no": F.expr("lines_before + line"),
+            "record": F.expr("records_before + if(starts_inside, ended_if_inside, ended_if_outside)"),
             "is_whole": ends_record & F.expr("NOT if(starts_inside, continues_if_inside, continues_if_outside)"),
             # A carriage return belongs to the line end, unless the line ends inside a quoted cell.
-            "record_text": F.when(ends_record, F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value")),
+            "record_text": F.when(ends_record, _without_line_end("value")).otherwise(F.col("value")),
         }
     )
-    # Only the few records that span several lines need a shuffle to be put together.
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "record_text")))["record_text"]
-    joined = numbered.where("NOT is_whole").groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("record_text"))
-    return numbered.where("is_whole").select(*joined.columns).union(joined)
+    whole = numbered.where("is_whole").select(*schemas.CSV_RECORDS.names)
+    return whole.union(_put_together(numbered.where("NOT is_whole")))
+
+
+def _without_line_end(line: str) -> Column:
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+
+
+def _put_together(lines: DataFrame) -> DataFrame:
+    """The records that span several lines, which alone need a shuffle to be made whole."""
+    sizes = lines.groupBy(*_RECORD).agg(*named(size="sum(octet_length(value) + 1)"))
+    unclosed = Lookup(sizes.where(F.col("size") > LONGEST_RECORD_BYTES), _RECORD)
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
+    joined = (
+        unclosed.join(lines, "anti")
+        .groupBy(*_RECORD, "arrived_at")
+        .agg(*named(record_no="min(record_no)", record_text=F.array_join(in_order, "\n")))
+        .select(*schemas.CSV_RECORDS.names)
+    )
+    if unclosed.is_empty:
+        return joined
+    left_apart = unclosed.join(lines, "semi").withColumn("record_text", _without_line_end("value"))
+    return joined.union(left_apart.select(*joined.columns))
 
 
 def _read_lines(spark: SparkSession, path: str, since: datetime | None) -> DataFrame:
@@ -64,21 +89,23 @@ def _read_lines(spark: SparkSession, path: str, since: datetime | None) -> DataF
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     if since is not None:
         text = text.where(F.expr(_FILE["arrived_at"]) >= since)
+    has_quote = F.col("value").contains('"')
     lines = text.select(
         "value",
         *named(
             **_FILE,
             block="_metadata.file_block_start",
-            line="monotonically_increasing_id()",
-            open_if_outside=ends_in_open_cell(without_byte_order_mark("value")),
-            open_if_inside=ends_in_open_cell(F.concat(F.lit('"'), "value")),
+            position="monotonically_increasing_id()",
+            open_if_outside=has_quote & ends_in_open_cell(without_byte_order_mark("value")),
+            open_if_inside=~has_quote | ends_in_open_cell(F.concat(F.lit('"'), "value")),
         ),
     )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return _chain(lines, in_block).select(
         "*",
         *named(
+            line=F.row_number().over(in_block),
             continues_if_outside=F.lag("open_if_outside", 1, False).over(in_block),
             continues_if_inside=F.lag("open_if_inside", 1, True).over(in_block),
             ended_if_outside=F.count_if(~F.col("open_if_outside")).over(earlier),
@@ -88,9 +115,10 @@ def _read_lines(spark: SparkSession, path: str, since: datetime | None) -> DataF
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted cell, and how many records ended before it."""
+    """Per block: whether it starts inside a quoted cell, and how many lines and records ended before it."""
     states = ("open_if_outside", "open_if_inside", "ended_if_outside", "ended_if_inside")
-    blocks = lines.groupBy(*_BLOCK).agg(*(F.max_by(name, "line").alias(name) for name in states))
+    at_end = {name: F.max_by(name, "line") for name in states}
+    blocks = lines.groupBy(*_BLOCK).agg(*named(lines="count(*)", **at_end))
     blocks = blocks.select(
         "*",
         *named(
@@ -100,8 +128,13 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("file_path").orderBy("block")
     blocks = _chain(blocks, in_file).withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
+
+    def before(count: Column) -> Column:
+        return F.sum(count).over(in_file) - count
+
     records = F.expr("if(starts_inside, records_if_inside, records_if_outside)")
-    return blocks.select(*_BLOCK, "starts_inside", (F.sum(records).over(in_file) - records).alias("records_before"))
+    counts = named(lines_before=before(F.col("lines")), records_before=before(records))
+    return blocks.select(*_BLOCK, "starts_inside", *counts)
 
 
 def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:

@@ -44,3 +44,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which appears all at once on every file system."""
     file_system, location = hadoop_path(spark, path)
     file_system.create(location).close()
+
+
+def make(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full address."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
+from shelflake.sources import folders
 from shelflake.sources.scratch import measured
 
 # The column types that dashboards expect of the warehouse, and the greatest value of a UInt32.
@@ -55,11 +56,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
+        # The catalog would take a relative path to be inside its own warehouse folder.
+        self.location = location and folders.make(spark, location)
         storage = "LOCATION :location" if location else ""
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) {storage}",
-            {"database": database, "location": location},
+            {"database": database, "location": self.location},
         )
 
     def read(self, table: WarehouseTable) -> DataFrame:
@@ -69,10 +71,11 @@ class Warehouse:
     def load(self, table: WarehouseTable, rows: DataFrame) -> int:
         """Replace the table's content, creating it if absent; check and return its row count."""
         name = f"{self.database}.{table.name}"
-        storage = "USING parquet LOCATION :location" if self.location else ""
+        location = self.location and folders.make(self.spark, f"{self.location}/{table.name}")
+        storage = "USING parquet LOCATION :location" if location else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) {storage}",
-            {"name": name, "location": f"{self.location}/{table.name}"},
+            {"name": name, "location": location},
         )
         # An insert goes by position, and would silently mix up the columns of a table declared otherwise.
         if [column.lower() for column in self.read(table).columns] != table.schema.names:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.columns import named
 from shelflake.functions.utc import more_hours_apart, utc_day, utc_hour
@@ -10,6 +11,7 @@ from shelflake.operators.joins import Lookup
 from shelflake.operators.keyed_table import KeyedTable
 from shelflake.plans import alerts, inventory
 from shelflake.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, schema_of
+from shelflake.session import setting
 from shelflake.sources.batches import BatchLog, Snapshot
 from shelflake.sources.scratch import materialise
 from shelflake.streaming.base import StreamJob
@@ -84,6 +86,7 @@ class QualityMonitorStream(StreamJob):
     """
 
     LATE_AFTER_HOURS = 24
+    STATE_STORES = 2
     SCHEMA = schema_of(
         hour_start=TIMESTAMP,
         updates=BIGINT,
@@ -119,3 +122,8 @@ class QualityMonitorStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._audit.read()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream commits one state store per batch for each shuffle partition that it was started with.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.STATE_STORES):
+            return super().start(stream, every)

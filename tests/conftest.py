@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shelflake.session import build_session
+from shelflake.session import build_session, setting
 from shelflake.sources.tables import LANDED_TABLES
 from tests import awkward
 from tests.rows import write_tables
@@ -39,15 +40,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Changes a setting of the session for one test."""
-    before = {}
-
-    def change(setting: str, value: object) -> None:
-        before.setdefault(setting, spark.conf.get(setting))
-        spark.conf.set(setting, value)
-
-    yield change
-    for setting, value in before.items():
-        spark.conf.set(setting, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture(scope="session")

@@ -9,19 +9,21 @@ import pytest
 
 from shelflake import schemas
 from shelflake.jobs import bronze, gold, medallion, silver
+from shelflake.jobs.dashboard import publish_dashboard
 from shelflake.jobs.medallion import MedallionRun
 from shelflake.plans import inventory, transactions
 from shelflake.plans.kpi_tables import SCORE
 from shelflake.plans.segmentation import SegmentModel
 from shelflake.plans.segments import OVERALL_VERDICTS, PRODUCTS
 from shelflake.queries import bronze as bronze_queries
+from shelflake.queries import dashboard_sql
 from shelflake.queries import silver as silver_queries
 from shelflake.sources.folders import MissingInputError
 from shelflake.sources.run_log import read_run_log
 from shelflake.sources.tables import MissingColumnsError, read_table, table_path, write_parquet
 from shelflake.sources.warehouse import Warehouse
 from tests import awkward
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import RUN_TIME, csv_file, csv_records, sale, stock, write_csv_file, write_file, write_tables
 
 
@@ -56,6 +58,7 @@ def stored_silver(spark, small_dir, tmp_path_factory) -> str:
         silver.clean_transactions,
         gold.publish_basic,
         gold.publish_full,
+        publish_dashboard,
     ],
 )
 def test_a_missing_input_is_a_clear_error_that_is_also_logged(spark, tmp_path, job):
@@ -165,30 +168,46 @@ def test_the_basic_gold_job_stamps_its_files_and_lists_the_best_supplier_first(s
     assert int(findings(spark, tmp_path)["unparsed.last_order_date"]) > 0
 
 
-def test_the_full_gold_job_keeps_its_files_if_the_load_fails_and_a_rerun_doubles_nothing(
-    spark, stored_silver, tmp_path, monkeypatch
-):
-    publish = partial(gold.publish_full, spark, stored_silver, str(tmp_path), RUN_TIME, "published_twice")
-    load = Warehouse.load
+@pytest.fixture(scope="module")
+def half_loaded_gold(spark, stored_silver, tmp_path_factory) -> Path:
+    """The output of a full gold job that could load only five of its six warehouse tables."""
+    output, load = tmp_path_factory.mktemp("gold"), Warehouse.load
 
     def load_all_but_one(warehouse, table, rows):
         return failing() if table is gold.CATEGORY_KPI else load(warehouse, table, rows)
 
-    with monkeypatch.context() as broken, pytest.raises(OSError):
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
         broken.setattr(Warehouse, "load", load_all_but_one)
-        publish()
-    exported = {folder.name: len(exported_rows(folder)) for folder in tmp_path.glob("gold_*")}
-    assert len(exported) == 6 and findings(spark, tmp_path)["status"] == "failed"
+        gold.publish_full(spark, stored_silver, str(output), RUN_TIME)
+    return output
 
-    totals = publish().collect()
-    logged = findings(spark, tmp_path)
+
+def test_a_failed_load_costs_no_files_and_a_rerun_doubles_nothing(spark, stored_silver, half_loaded_gold):
+    output = half_loaded_gold
+    exported = {folder.name: len(exported_rows(folder)) for folder in output.glob("gold_*")}
+    assert len(exported) == 6 and findings(spark, output)["status"] == "failed"
+
+    totals = gold.publish_full(spark, stored_silver, str(output), RUN_TIME).collect()
+    logged = findings(spark, output)
     assert {row.table_name: row.row_count for row in totals} == exported
     assert {row.products for row in totals} == {int(logged["rows_left"])}
-    assert sum(SegmentModel.load(spark, gold.model_path(str(tmp_path), PRODUCTS)).members) == totals[0].products
+    assert sum(SegmentModel.load(spark, gold.model_path(str(output), PRODUCTS)).members) == totals[0].products
     assert {"duplicates_removed", "outliers.unit_price.removed", "supplier.k=5.silhouette"} <= set(logged)
     assert logged["quality.overall.verdict"] in OVERALL_VERDICTS
 
 
+def test_measures_of_the_published_tables_equal_those_of_the_raw_rows(spark, small_dir, half_loaded_gold, tmp_path):
+    written = publish_dashboard(spark, str(half_loaded_gold), str(tmp_path), RUN_TIME)
+    assert all(written.values()) and (written["target_gaps"], written["tier_summary"]) == (4, 3)
+    statements = {
+        "low_stock_alert": dashboard_sql.KPI_LOW_STOCK_ALERT,
+        "high_risk_share": dashboard_sql.KPI_HIGH_RISK_SHARE,
+        "slicer_totals": dashboard_sql.DASHBOARD_SLICER_TOTALS,
+    }
+    for name, statement in statements.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(statement, small_dir))
+
+
 def test_a_medallion_run_resumes_at_the_layer_that_failed(spark, tmp_path, monkeypatch):
     rows = [stock(product_id=f"P-{number}", stock_quantity=number) for number in (4, 4, 5, 6, 7, 900)]
     source = write_csv_file(tmp_path / "stock.csv", *csv_records(schemas.INVENTORY_HEADER, rows))

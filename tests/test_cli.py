@@ -30,7 +30,9 @@ def test_every_query_is_listed_with_its_purpose(run):
 
 def test_a_query_is_shown_or_stored(run, small_dir, tmp_path):
     assert "sole_missing_rows" in run("query", "inventory_missing_counts", small_dir)
-    assert "15 rows written" in run("query", "inventory_missing_counts", small_dir, "--output", tmp_path / "counts")
+    (tmp_path / "unrelated").touch()
+    assert "15 rows written" in run("query", "inventory_missing_counts", small_dir, "--output", tmp_path)
+    assert {path.name for path in tmp_path.iterdir()} == {"inventory_missing_counts", "unrelated"}
 
 
 def test_a_missing_input_gets_one_line_and_a_failing_status(run, tmp_path):

@@ -19,7 +19,7 @@ SIZES = Recipe("parcel", features=("x", "y"), ranked_by="x", labels=("small", "m
 
 
 def blobs(sizes: tuple[int, ...], spread: float = 1.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Round clouds from left to right, and the number of each point's cloud."""
+    """Clouds of points from left to right, and the number of each point's cloud."""
     cloud = np.repeat(np.arange(len(sizes)), sizes)
     centres = np.column_stack([10.0 * cloud, 10.0 * (cloud % 2)])
     return centres + np.random.default_rng(seed).normal(0, spread, centres.shape), cloud

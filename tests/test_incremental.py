@@ -170,7 +170,14 @@ def test_restated_sales_count_a_copy_once_and_leave_other_months_alone(spark, aw
 
     late_sale = sale(transaction_time="2025-12-24 12:00:00")
     assert daily.merge(frame(spark, [late_sale], schemas.STORE_TRANSACTIONS)) == ["2025-12"]
-    assert [folder.name for folder in tmp_path.glob("daily/batch=2/month=*")] == ["month=2025-12"]
+    assert [folder.name for folder in tmp_path.glob("published-*/batch=2/month=*")] == ["month=2025-12"]
+
+    published_anew = RestatedSales(spark, str(tmp_path), at(days=365))
+    published_anew.refresh()
+    assert_same_rows(
+        published_anew.read().selectExpr("sale_date", "product_category", "published_transactions AS transactions"),
+        daily.read().select("sale_date", "product_category", "transactions"),
+    )
 
 
 @pytest.mark.parametrize(
@@ -201,6 +208,14 @@ def test_category_kpis_catch_up_with_a_merge_that_they_missed(spark, awkward_dir
     assert_same_rows(job.read(), run_sql(incremental_sql.STREAM_CATEGORY_KPI, awkward_dir))
 
 
+def test_the_monitor_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tmp_path, deliver, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    job = QualityMonitorStream(spark, str(tmp_path / "output"))
+    assert job.catch_up(deliver("inventory_updates", [change(1, 0)])).count() == 1
+    assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == job.STATE_STORES
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_late_changes_move_split_and_withdraw_alerts(spark, tmp_path, deliver):
     def alerts_after(*days_and_stock: tuple[int, int]) -> dict:
         changes = [change(day, day * 24 * 60, stock_quantity=units) for day, units in days_and_stock]

@@ -1,6 +1,7 @@
 """Reading and writing: CSV files, batches, logs, scratch tables and the warehouse. The odd texts are made up."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -23,7 +24,7 @@ from shelflake.sources.tables import MissingColumnsError, read_table
 from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTable
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
-from tests.rows import RUN_TIME, at, frame, sale, write_tables
+from tests.rows import RUN_TIME, at, frame, sale, write_csv_file, write_tables
 
 ITEMS = schema_of(name=STRING, units=BIGINT, price=DOUBLE, low=BOOLEAN)
 IDS = schema_of(id=BIGINT)
@@ -84,14 +85,23 @@ def test_records_are_whole_wherever_a_file_is_cut_into_blocks(spark, configure,
         with path.open("w", newline="", encoding=encoding) as file:
             csv.writer(file, lineterminator=line_end).writerows([header, *rows])
             file.write('12" pizza,no line end,')
-        for number, cells in enumerate([*rows, ['12" pizza', "no line end", ""]], 2):
-            expected[str(path), number] = (header, cells)
+        line = 3
+        for cells in [*rows, ['12" pizza', "no line end", ""]]:
+            expected[str(path), line] = (header, cells)
+            line += 1 + "".join(cells).count("\n")
 
     records = CsvFiles(read_records(spark, str(tmp_path))).data_records().collect()
     assert len(records) == len(expected)
     assert {(urlparse(row.file_path).path, row.record_no): (row.column_names, row.cells) for row in records} == expected
 
 
+def test_a_quote_that_never_closes_does_not_swallow_the_rest_of_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelflake.sources.csv_records.LONGEST_RECORD_BYTES", 100)
+    texts = ["id,note", '1,"two\r\nlines"', '2,"never closed', *(f"{number},plain" for number in range(3, 40))]
+    records = read_records(spark, write_csv_file(tmp_path / "notes.csv", *texts)).orderBy("record_no")
+    assert [row.record_text for row in records.collect()] == texts
+
+
 def test_a_batch_that_stops_halfway_stays_unseen_and_is_written_anew(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), IDS)
     assert ids_in(log.read()) == []
@@ -169,13 +179,14 @@ def test_the_warehouse_adapts_values_orders_rows_and_replaces_them(spark, tmp_pa
     table = WarehouseTable("items", schema_of(ITEMS, sold_on=DATE), order_by=("name",))
     rows = [{"name": "b", "units": 2, "price": 0.5, "low": True, "sold_on": date(2026, 3, 1)}, {"name": "nan"}, {}]
     items = frame(spark, rows, table.columns).select(F.lit(RUN_TIME).alias("gold_processed_at"), "*")
-    warehouse = Warehouse(spark, "adapted_items", str(tmp_path))
+    warehouse = Warehouse(spark, "adapted_items", os.path.relpath(tmp_path / "the warehouse"))
     assert (warehouse.load(table, items.union(items)), warehouse.load(table, items)) == (6, 3)
     assert warehouse.read(table).orderBy("_metadata.file_name", "_metadata.row_index").collect() == [
         ("", 0, 0.0, 0, "", RUN_TIME),
         ("b", 2, 0.5, 1, "2026-03-01", RUN_TIME),
         ("nan", 0, 0.0, 0, "", RUN_TIME),
     ]
+    assert any(tmp_path.glob("the warehouse/items/*.parquet"))
     with pytest.raises(LoadCheckError, match="other columns"):
         warehouse.load(WarehouseTable("items", ITEMS, order_by=("name",)), items)
     assert warehouse.read(table).count() == 3

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelflake.functions.columns import none_of
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group
 from shelflake.schemas import BOOLEAN, schema_of
@@ -56,7 +57,7 @@ class KeyedTable:
         """
         contenders = rows.select(*self.columns, F.lit(True).alias("is_row"))
         version = self.version()
-        held = self._rows(*self._batches(version)).select(self.key, *order).where(F.isnotnull(order[0]))
+        held = self._rows(*self._batches(version)).select(self.key, *order).where(none_of(map(F.isnull, order)))
         if version:
             held = Lookup(rows.select(self.key).distinct(), [self.key]).prefilter(held)
         contenders = contenders.unionByName(held.withColumn("is_row", F.lit(False)), allowMissingColumns=True)

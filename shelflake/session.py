@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and temporary changes to its settings."""
 
 import threading
 from collections.abc import Iterator, Mapping

@@ -45,16 +45,22 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, what: str
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Overwrite a Parquet dataset and return the number of rows written."""
     rows, written = measured(rows, rows="count(*)")
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    _overwrite(rows, path, partition_by)
     return written.get["rows"]
 
 
 def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet dataset and return its rows as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    _overwrite(rows, path, partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace all partitions, even in a session that is set to replace only those that get new rows."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Stop if an input lacks columns, which a declared schema would silently read as nulls."""
     known = {name.lower() for name in present}

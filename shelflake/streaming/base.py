@@ -11,6 +11,8 @@ from shelflake.sources.scratch import scratch_scope
 
 # A backlog is worked off in batches of about this size, so that a stop loses no more work than that.
 BYTES_PER_BATCH = 256 * 2**30
+# Left to its default, Spark silently skips a file whose time is over a week before that of the newest one.
+OLDEST_FILE = "36500d"
 
 
 def read_landing(
@@ -21,7 +23,8 @@ def read_landing(
     if folders.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=OLDEST_FILE)
+    return reader.schema(schema).parquet(path)
 
 
 class StreamJob(ABC):

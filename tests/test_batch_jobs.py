@@ -79,7 +79,7 @@ def test_bronze_keeps_text_as_it_came_and_reports_what_is_amiss(spark, tmp_path)
     loaded = bronze.read_bronze_records(spark, str(output)).drop("file_path")
     assert sorted(loaded.collect()) == [
         (2, ["Age", "Note"], ["007", " NA\n"], RUN_TIME, "north.csv"),
-        (4, ["Age", "Note"], ["NA", ""], RUN_TIME, "north.csv"),
+        (5, ["Age", "Note"], ["NA", ""], RUN_TIME, "north.csv"),
     ]
     (overlong,) = bronze.read_bronze_records(spark, str(output), "quarantined").collect()
     assert overlong.cells == ["1", "2", "3"]

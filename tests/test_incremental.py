@@ -195,6 +195,14 @@ def test_a_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, surviv
     assert_same_rows(job.read().drop("bronze_loaded_at"), run_sql(statement, awkward_dir))
 
 
+def test_a_file_that_lands_with_an_old_time_is_not_skipped(spark, tmp_path, deliver):
+    job = BronzeStream(spark, str(tmp_path / "output"))
+    job.catch_up(deliver("store_transactions", [sale()]))
+    stream = deliver("store_transactions", [sale()])
+    os.utime(tmp_path / "landing" / "1.parquet", (at(days=-900).timestamp(),) * 2)
+    assert job.catch_up(stream).count() == 2
+
+
 def test_the_silver_stream_finds_copies_across_batches_and_sets_bad_rows_aside(spark, awkward_dir, tmp_path, survive):
     job = survive(lambda: SilverStream(spark, str(tmp_path / "output")), "store_transactions", "quarantine")
     assert_same_rows(job.read(), run_sql(silver_sql.SILVER_TRANSACTIONS, awkward_dir))

@@ -20,7 +20,7 @@ from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.folders import MissingInputError
 from shelflake.sources.run_log import RunLog, read_run_log
-from shelflake.sources.tables import MissingColumnsError, read_table
+from shelflake.sources.tables import MissingColumnsError, publish_parquet, read_table
 from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTable
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
@@ -49,6 +49,13 @@ def test_a_missing_table_is_named_in_the_error(spark, tmp_path):
         read_table(spark, str(tmp_path), "inventory_raw")
 
 
+def test_an_overwrite_leaves_no_old_partition_behind(spark, tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for rows in (3, 1):
+        stored = publish_parquet(spark.range(rows).selectExpr("id", "id AS part"), str(tmp_path), ["part"])
+    assert ids_in(stored) == [0]
+
+
 def test_csv_round_trip_keeps_every_text_and_number(spark, tmp_path):
     names = [*TEXTS, '"', '""', '\\"', "NA", "null", "\r", "\t padded ", "a\x00b", "long " * 20_000, None]
     rows = [{"name": name, "units": 2**62 + n, "price": 0.1 * n, "low": n % 2 == 0} for n, name in enumerate(names)]

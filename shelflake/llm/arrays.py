@@ -106,9 +106,15 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as numbers that compare like the bytes."""
+    return np.ndarray(max(len(data) - 7, 0), ">u8", data, strides=(1,)).astype(np.uint64)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of `width` values, built by doubling. The caller drops runs that span two sequences."""
-    hashes, covered = values.astype(np.uint64), 1
+    are_bytes = values.itemsize == 1 and width >= 8
+    hashes, covered = (eight_bytes(values), 8) if are_bytes else (values.astype(np.uint64), 1)
     while covered < width:
         step = min(covered, width - covered)
         hashes = scrambled(hashes[:-step] + np.uint64(covered)) + hashes[step:]

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.llm import decontamination, language, quality, secret_scan, simhash
+from shelflake.llm import (
+    decontamination,
+    language,
+    language_model,
+    line_dedup,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    tokenizer,
+)
 from shelflake.llm.documents import id_remainder
 from shelflake.sources import folders
 from shelflake.sources.scratch import materialise
@@ -29,6 +40,43 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, with a digest of the words left."""
+    kept_words = F.trim(F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    cleaned = substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings seen before, with a digest of the bytes left."""
+    return suffix_dedup.remove_repeated_bytes(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that were seen before, and where those were."""
+    cleaned = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_runs", "clean_text")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = tokenizer.encode(read(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a trigram model of the nine tenths not `held_out`."""
+    scores = language_model.score(read(spark, data_dir, "documents"), training=~id_remainder(10).eqNullSafe(0))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.selectExpr("doc_id", "NOT training AS held_out", *counts, "unigram_score AS base_score", "score")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of those that have a known shape."""
     by_rule = F.filter("secrets", lambda secret: secret["kind"].isin(*secret_scan.RULES))

@@ -33,7 +33,7 @@ class SuffixArray:
         self.size = found["size"]
         ranks, tied = _final_ranks(starts, self.size)
         self.suffixes = materialise(starts.withColumnRenamed("rank", "initial").join(ranks, "place"))
-        earliest = F.min(F.struct(*OCCURRENCE, "place", "initial")).alias("earliest")
+        earliest = F.min(F.struct(*OCCURRENCE, "place", "length", "initial")).alias("earliest")
         distinct = self.suffixes.groupBy("rank").agg(earliest, F.count("*").alias("copies"))
         self.entries = _with_common_prefixes(materialise(distinct.select("rank", "copies", "earliest.*")), tied)
 
@@ -93,12 +93,14 @@ def _refinements(tied: DataFrame, size: int) -> DataFrame:
 
 def _with_common_prefixes(entries: DataFrame, tied: dict[int, DataFrame]) -> DataFrame:
     """Add `lcp` bit by bit, the highest first: two suffixes agree for a reach if they were tied at it."""
-    before = entries.selectExpr("rank + copies AS rank", "initial", "place AS other")
-    pairs = entries.join(before, ["rank", "initial"]).selectExpr("rank", "place", "other", "0 AS lcp")
+    before = entries.selectExpr("rank + copies AS rank", "initial", "place AS other", "length AS other_length")
+    pairs = entries.join(before, ["rank", "initial"])
+    pairs = pairs.selectExpr("rank", "least(length, other_length) AS most", "place", "other", "0 AS lcp")
     for reach in sorted(tied, reverse=True):
         pairs = pairs.join(tied[reach].toDF("place", "own_rank"), "place", "left")
         pairs = pairs.join(tied[reach].toDF("other", "other_rank"), "other", "left")
-        step = f"if(own_rank = other_rank, {reach}, 0)"
-        pairs = pairs.selectExpr("rank", *(f"{name} + {step} AS {name}" for name in ("place", "other", "lcp")))
-        pairs = materialise(pairs)
+        # Past the end of a stretch, the next places belong to another.
+        step = f"if(own_rank = other_rank AND lcp + {reach} <= most, {reach}, 0)"
+        advanced = (f"{name} + {step} AS {name}" for name in ("place", "other", "lcp"))
+        pairs = materialise(pairs.selectExpr("rank", "most", *advanced))
     return entries.join(pairs.select("rank", "lcp"), "rank", "left").select("rank", *OCCURRENCE, "lcp").fillna(0, "lcp")

@@ -49,7 +49,7 @@ class LanguageModel:
         for features, row_offsets in _ngram_matrices(letters, offsets):
             scores += [sums(weights.take(features), row_offsets, np.float64) for weights in self.log_probabilities]
         posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        has_letter = np.diff(offsets) > 1
+        has_letter = np.diff(offsets) > 0
         best = np.array(self.languages, object)[scores.argmax(axis=0)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
@@ -122,7 +122,7 @@ def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarr
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in blocks(sizes_of(texts), BLOCK_BYTES):
                 letters, offsets = _letters(texts[rows])
-                counts[language][_DOCUMENTS] += np.count_nonzero(np.diff(offsets) > 1)
+                counts[language][_DOCUMENTS] += np.count_nonzero(np.diff(offsets))
                 for features, _ in _ngram_matrices(letters, offsets):
                     counts[language] += np.bincount(features, minlength=_FEATURES + 1)
             _require_few(counts)
@@ -130,11 +130,11 @@ def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarr
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words in lower case, with one space around each; a lone space if it has no letter."""
+    """Each text's words in lower case, with one space around each; nothing if it has no letter."""
     points, offsets = code_points([f" {text.lower()} " for text in strings(texts)])
     is_letter = np.char.isalpha(points.view("U1"))
     kept = is_letter | np.roll(is_letter, 1)
-    kept[offsets[:-1]] = True
+    kept[offsets[:-1]] = sums(is_letter, offsets, bool)
     return np.where(is_letter, points, ord(" "))[kept].astype(np.uint64), offsets_of(sums(kept, offsets))
 
 

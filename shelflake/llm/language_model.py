@@ -60,9 +60,10 @@ def mixture_weights(corpus: CountedCorpus) -> np.ndarray:
     for orders in range(len(names)):
         # A bucket without held-out tokens borrows from its nearest neighbours with the same orders.
         buckets = range(orders * _BANDS, (orders + 1) * _BANDS)
-        known = [bucket for bucket in buckets if bucket in fitted]
-        for n in range(orders + 1):
-            weights[n, buckets] = np.interp(buckets, known, [fitted[k][n] for k in known]) if known else 1 / (orders + 1)
+        even = {buckets[0]: [1 / (orders + 1)] * (orders + 1)}
+        known = {bucket: fitted[bucket] for bucket in buckets if bucket in fitted} or even
+        for n, learned in enumerate(zip(*known.values())):
+            weights[n, buckets] = np.interp(buckets, list(known), learned)
     return weights
 
 

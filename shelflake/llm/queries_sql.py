@@ -8,7 +8,8 @@ _NORMALISED_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x
 def _word_rows(words: str, table: str, key: str, width: int) -> str:
     """Each `word` of each text with its `place`, and the list of up to `width` words that start there as `ahead`."""
     return f"""
-SELECT *, list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS ahead
+SELECT *,
+    list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS ahead
 FROM (
     SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM (SELECT *, {words} AS words FROM {table}))"""

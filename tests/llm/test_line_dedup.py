@@ -56,6 +56,7 @@ def test_maximal_runs_are_found_across_many_slices_of_the_array(spark, monkeypat
 
 def test_a_short_line_goes_only_with_a_run_and_an_emptied_document_goes_whole(spark):
     notice, long = "All rights reserved.", "\n".join(f"entry {number}" for number in range(100_000))
-    texts = [f"a\n{notice}\nOK", "OK\nb", f"c\n\n {notice}\r\n\nOK\n\nd", f"{notice}\n", f"{long}\n{notice}", None, "\n"]
+    texts = [f"a\n{notice}\nOK", "OK\nb", f"c\n\n {notice}\r\n\nOK\n\nd", f"{notice}\n"]
+    texts += [f"{long}\n{notice}", None, "\n"]
     cleaned = line_dedup.without_repeated_lines(documents(spark, texts))
     assert dict(cleaned.collect()) == {0: texts[0], 1: texts[1], 2: "c\n\n\nd", 4: long, 5: None, 6: "\n"}

@@ -29,8 +29,8 @@ ROWS = [
     {},
 ]
 # Names that the operators use on the way or for their results, and some that are awkward to quote.
-CLASHES = """id digest count rank position length shard bucket marks matches root first leader features good tokens block
-    SCORE n_words n_removed n_tokens clean_text fingerprint kept secrets training a.b `quoted`""".split()
+CLASHES = """id digest count rank position length shard bucket marks matches root first leader features good tokens
+    block SCORE n_words n_removed n_tokens clean_text fingerprint kept secrets training a.b `quoted`""".split()
 
 
 def judge_quality(docs):
@@ -38,6 +38,10 @@ def judge_quality(docs):
     return quality.with_verdict(statistics, quality.train(statistics, docs.selectExpr("doc_id", "1 AS quality")))
 
 
+def encode_and_decode(docs):
+    return tokenizer.decode(tokenizer.encode(docs))
+
+
 def decontaminate(docs):
     items = frame(docs.sparkSession, [{"item_id": "q", "text": "also tied"}], "item_id string, text string")
     return decontamination.decontaminate(docs, items)
@@ -50,7 +54,7 @@ CASES = {
     "passages": (lambda docs: substring_dedup.remove_repeated_passages(docs, 5), "n_removed", [0, 0, 6, 6, 6, 0, 0, 0]),
     "bytes": (lambda docs: suffix_dedup.remove_repeated_bytes(docs, 20), "n_removed", [0, 0, 29, 29, 29, 0, 0, 0]),
     "lines": (line_dedup.remove_repeated_lines, "n_removed", [0, 0, 1, 1, 1, 0, 0, 0]),
-    "pieces": (lambda docs: tokenizer.decode(tokenizer.encode(docs)), "decoded_text", [r.get("text", "") for r in ROWS]),
+    "pieces": (encode_and_decode, "decoded_text", [row.get("text", "") for row in ROWS]),
     "secrets": (secret_scan.scan, "redacted_text", [row.get("text") for row in ROWS]),
     "benchmark": (decontaminate, "n_hit", [0, 0, 0, 2, 0, 0, 0, 0]),
     "quality": (judge_quality, "kept", [False] * 8),
@@ -59,7 +63,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = frame(spark, [row | {"row": n} for n, row in enumerate(ROWS)], "row int, doc_id long, text string, lang string")
+    numbered = [row | {"row": number} for number, row in enumerate(ROWS)]
+    rows = frame(spark, numbered, "row int, doc_id long, text string, lang string")
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHES), F.lit(None).alias("nothing"))
 
 

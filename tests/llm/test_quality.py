@@ -22,7 +22,8 @@ JUNK = {
 def test_statistics_are_as_defined(spark):
     random = Random(1)
     sources = [words(random, 30, "ru"), random.choices(["#a", "<b>", "x|y", "\n", "\n", "\r\n", "é"], k=30)]
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a\n \na\n \na ", prose(random, 100_000), *patchwork(random, 200, sources, " ")]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a\n \na\n \na ", prose(random, 100_000)]
+    texts += patchwork(random, 200, sources, " ")
     for row, text in zip(in_order(quality.with_statistics(documents(spark, texts))), texts, strict=True):
         expected = brute_force.rule_statistics(text)
         assert row.items() >= expected.items()
@@ -32,7 +33,8 @@ def test_statistics_are_as_defined(spark):
 def test_held_out_junk_goes_even_of_a_kind_that_no_label_shows(spark):
     random = Random(2)
     kinds = [random.choice([*JUNK, *[None] * 12]) for _ in range(1_500)]
-    texts = [JUNK.get(kind, str)(prose(random, random.randint(25, 300), random.choice(list(SYLLABLES)))) for kind in kinds]
+    sound = (prose(random, random.randint(25, 300), random.choice(list(SYLLABLES))) for _ in kinds)
+    texts = [JUNK.get(kind, str)(text) for kind, text in zip(kinds, sound)]
     labels = [{"doc_id": n, "quality": int(not kind)} for n, kind in enumerate(kinds[:700]) if kind != "figures"]
     statistics = quality.with_statistics(documents(spark, texts))
     model = quality.train(statistics, frame(spark, [*labels, *labels[:5], {"doc_id": 900}, {"quality": 0}], LABELS))

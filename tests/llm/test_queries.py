@@ -16,7 +16,7 @@ from shelflake.sources.tables import table_path
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, prose
-from tests.rows import write_file
+from tests.rows import frame, write_file
 
 # The usual columns, and three more with names that the operators use too.
 DOCUMENTS = schema_of(
@@ -97,8 +97,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path: Path):
         "near copy": [clean[2].upper()],
         "leak": [f"{prose(random, 30)} {question}"],
     }
-    rows = [{"text": text, "source": source} for source, own in texts.items() for text in own]
-    rows = [row | {"doc_id": n, "lang": ("en", "fr")[n % 2] if n < 4 else None, "score": "mine"} for n, row in enumerate(rows)]
+    rows = [{"text": text, "source": source, "score": "mine"} for source, own in texts.items() for text in own]
+    rows = [row | {"doc_id": n, "lang": ("en", "fr")[n % 2] if n < 4 else None} for n, row in enumerate(rows)]
     no_id = {"text": prose(random, 50_000).replace("\n", " "), "score": "mine"}
     write_file(tmp_path / "documents.parquet", [*rows, rows[3], no_id], DOCUMENTS)
     write_file(tmp_path / "benchmark.parquet", [{"item_id": 1, "text": question}], BENCHMARK)
@@ -115,5 +115,5 @@ def test_the_pipeline_takes_empty_tables_and_a_corpus_without_languages(spark, t
     write_file(tmp_path / "benchmark.parquet", [], BENCHMARK)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
-    unlabelled = spark.read.parquet(write_file(tmp_path / "other.parquet", [{"text": "é"}, {"text": "1"}, {}], DOCUMENTS))
+    unlabelled = frame(spark, [{"text": "é"}, {"text": "1"}, {}], DOCUMENTS)
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()] == ["é"]

@@ -24,7 +24,8 @@ HARMLESS = [
 
 def test_known_shapes_are_found_as_their_patterns_say(spark):
     random = Random(1)
-    parts = ["password", "API_Key", "toKen", "ſecret", "AKIA", "=", " : ", '"', "'", " ", "\n", "é😀", "0a1b2c3d", "XY12ZW34"]
+    parts = ["password", "API_Key", "toKen", "ſecret", "AKIA", "=", " : ", '"', "'", " ", "\n", "é😀"]
+    parts += ["0a1b2c3d", "XY12ZW34"]
     texts = [*ODD_TEXTS, *("".join(random.choices([*parts, parts[-2] * 2], k=25)) for _ in range(1_500))]
     texts.append("filler text " * 200_000 + "passwd=hunter22")
     expected = list(map(brute_force.known_secrets, texts))
@@ -62,7 +63,8 @@ def test_overlapping_findings_are_masked_once(spark):
 
 def test_each_test_of_the_battery_sees_its_own_kind_of_order():
     counting, alternating = list(range(16)) * 2, [0, 1] * 16
-    assert randomness.symbol_uniformity("0123456789abcdef" * 2, 16) > 0.5 > 1e-6 > randomness.symbol_uniformity("01" * 16, 16)
+    assert randomness.symbol_uniformity("0123456789abcdef" * 2, 16) > 0.5
+    assert randomness.symbol_uniformity("01" * 16, 16) < 1e-6
     assert randomness.serial_correlation(counting, 16) < 1e-3
     assert max(randomness.runs(alternating), randomness.runs(sorted(alternating))) < 1e-6
     assert randomness.chi_squared_tail(15.507, 8) == pytest.approx(0.05, abs=1e-3)

@@ -51,7 +51,8 @@ def test_no_link_is_lost_in_buckets_far_above_the_limit(spark):
     assert len(dense) > simhash.BUCKET_LIMIT
 
     edges = simhash.links(frame(spark, [{"fingerprint": value} for value in values], "fingerprint long"), 2)
-    assert dict(connected_components(edges).collect()) == {node: root for node, root in expected.items() if node != root}
+    roots = dict(connected_components(edges).collect())
+    assert {value: roots.get(value, value) for value in values} == expected
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):

@@ -50,7 +50,8 @@ def test_passages_of_fifty_words_go_from_all_but_their_first_document(spark):
     random = Random(1)
     passage, long = words(random, 50), words(random, 80_000)
     edges = [" ".join(passage * 2), " ".join(passage[1:]), "\t\n".join(passage), " ".join(passage).upper()]
-    very_long = [" ".join(long), " ".join(long[30_000:36_000]), "la " * 9_000, "la " * 70, "to be " * 9_000, "be to " * 40]
+    very_long = [" ".join(long), " ".join(long[30_000:36_000])]
+    very_long += ["la " * 9_000, "la " * 70, "to be " * 9_000, "be to " * 40]
     stitched = patchwork(random, 150, [words(random, 200) for _ in range(6)], " ")
     assert_as_brute_force(spark, [*ODD_TEXTS, *edges, *very_long, *stitched, *[stitched[0]] * 80], 50)
 

@@ -9,11 +9,10 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +21,16 @@ from shelflake.functions.geometry import distance_to
 from shelflake.operators import kernels
 from shelflake.operators.joins import Lookup
 from shelflake.operators.scaling import Points
-from shelflake.sources.scratch import materialise
+from shelflake.sources.scratch import materialise_measured
 
 # The silhouette starts with so many probes, and takes more until its standard error is this small.
 FIRST_PROBES = 2_048
 STANDARD_ERROR = 0.004
-# So many group centres are sent to the tasks at a time when groups are compared with each other.
-RIVALS_PER_BLOCK = 20_000
+# Probes are measured against cells this many deviations wide, or as much finer as keeps their error this small.
+CELL_WIDTH = 0.5
+CELL_ERROR = 0.008
+# Groups are compared with each other in blocks of about so many.
+RIVALS_PER_BLOCK = 2_000
 
 _SUMS_PER_TASK = 4_000_000
 # Standardised distances below this are rounding noise.
@@ -50,11 +52,15 @@ class Separation:
 
 @dataclass(frozen=True)
 class Silhouette:
-    """The estimated mean silhouette of a labelling with `k` groups. It is None unless 1 < k < points."""
+    """The estimated mean silhouette of a labelling with `k` groups. It is None unless 1 < k < points.
+
+    `standard_error` comes from the choice of probes, and `cell_error` is the most that the cells can add.
+    """
 
     k: int = 0
     value: float | None = None
     standard_error: float = 0.0
+    cell_error: float = 0.0
 
 
 def _labelled(points: Points, labellings: Labellings) -> DataFrame:
@@ -76,7 +82,7 @@ def separation(points: Points, labellings: Labellings) -> dict[Hashable, Separat
         .agg(*named(spread="sum(weight * distance) / sum(weight)", within="sum(weight * distance * distance)"))
     )
     totals = (
-        _with_worst_overlap(materialise(centres.join(scatter)))
+        _with_worst_overlap(centres.join(scatter), len(points.axes))
         .groupBy("labelling")
         .agg(
             *named(
@@ -102,40 +108,58 @@ def separation(points: Points, labellings: Labellings) -> dict[Hashable, Separat
     return measures
 
 
-def _with_worst_overlap(groups: DataFrame) -> DataFrame:
-    """Add each group's greatest (own spread + rival's spread) / distance over its labelling's other groups."""
-
-    def against(block: Sequence) -> DataFrame:
-        labellings, centres, spreads = map(np.array, zip(*block))
+def _with_worst_overlap(groups: DataFrame, dimensions: int) -> DataFrame:
+    """Add each group's greatest `overlap` with another of its labelling. Each task compares a block with a block."""
+    groups, found = materialise_measured(groups, groups="count(*)")
+    blocks = max(math.ceil(found["groups"] / RIVALS_PER_BLOCK), 1)
+    own_block, every_block = f"int(pmod(xxhash64(label), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
+    own = groups.selectExpr("*", "false AS is_rival", f"{own_block} AS own", f"{every_block} AS rivals")
+    rivals = groups.selectExpr("*", "true AS is_rival", f"{every_block} AS own", f"{own_block} AS rivals")
+    columns = groups.columns
 
-        def overlap_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                worst = []
-                for group in batch.to_pylist():
-                    gaps = np.linalg.norm(centres - group["centre"], axis=1)
-                    rivals = (labellings == group["labelling"]) & (gaps > _NEGLIGIBLE)
-                    worst.append(((group["spread"] + spreads[rivals]) / gaps[rivals]).max(initial=0))
-                yield batch.append_column("overlap", pa.array(worst, pa.float64()))
+    def centres_and_spreads(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return block["centre"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), block["spread"].to_numpy()
 
-        return groups.mapInArrow(overlap_task, f"{groups.schema.toDDL()}, overlap double")
+    def compare(both: pa.Table) -> pa.Table:
+        block, others = both.filter(pc.invert(both["is_rival"])), both.filter(both["is_rival"])
+        worst = kernels.worst_overlaps(*centres_and_spreads(block), *centres_and_spreads(others), _NEGLIGIBLE)
+        return block.select(columns).append_column("overlap", pa.array(worst))
 
-    rivals = groups.select("labelling", "centre", "spread").toLocalIterator()
-    compared = [against(block) for block in batched(rivals, RIVALS_PER_BLOCK)]
-    if len(compared) <= 1:
-        return compared[0] if compared else groups.withColumn("overlap", F.lit(0.0))
-    return reduce(DataFrame.union, compared).groupBy(*groups.columns).agg(F.max("overlap").alias("overlap"))
+    pairs = own.union(rivals).groupBy("labelling", "own", "rivals")
+    compared = pairs.applyInArrow(compare, f"{groups.schema.toDDL()}, overlap double")
+    return compared.groupBy(*columns).agg(F.max("overlap").alias("overlap"))
 
 
 def silhouettes(points: Points, labellings: Labellings) -> dict[Hashable, Silhouette]:
     """The mean silhouette of each labelling.
 
-    Comparing all pairs is impossible at scale, but the silhouette of a single point takes one pass.
-    So a few thousand probe points get their exact value against every point, and the mean over the
-    probes estimates the mean over all. The estimate is exact when there are no more rows than probes.
-    As silhouettes lie between -1 and 1, no data needs many more than 1 / STANDARD_ERROR ** 2 probes.
+    Comparing all pairs is impossible at scale. All rows are therefore folded into small cells per label,
+    whose number depends on the space they fill and not on how many they are, and a few thousand probe
+    points are measured against the cells. As silhouettes lie between -1 and 1, no data needs many more than
+    1 / STANDARD_ERROR ** 2 probes. The estimate is exact when there are no more rows than probes.
     """
+    width = CELL_WIDTH if points.distinct > FIRST_PROBES else 0.0
+    while True:
+        estimates = _probed(points, labellings, width)
+        error = max(estimate.cell_error for estimate in estimates.values())
+        if error <= CELL_ERROR:
+            return estimates
+        width *= min(0.7, math.sqrt(CELL_ERROR / error))
+
+
+def cells(labelled: DataFrame, axes: Sequence[str], width: float) -> DataFrame:
+    """The `weight`, centre and `variance` of the rows with the same `labels` in each cube of a grid."""
+    corner = (F.expr(f"rint({axis} / {width}D)" if width else axis).alias(f"cell_{axis}") for axis in axes)
+    means = {axis: f"sum(weight * {axis}) / sum(weight)" for axis in axes}
+    variance = " + ".join(f"sum(weight * {axis} * {axis}) / sum(weight) - pow({means[axis]}, 2)" for axis in axes)
+    figures = named(weight="sum(weight)", variance=f"if(count(*) > 1, greatest({variance}, 0), 0)", **means)
+    return labelled.groupBy("labels", *corner).agg(*figures).select("labels", "weight", "variance", *axes)
+
+
+def _probed(points: Points, labellings: Labellings, width: float) -> dict[Hashable, Silhouette]:
+    """The estimates from cells of one width, with enough probes unless the cells prove too coarse."""
     names, labelled = list(labellings), _labelled(points, labellings)
-    estimates = dict.fromkeys(names, Silhouette())
+    estimates, folded = dict.fromkeys(names, Silhouette()), cells(labelled, points.axes, width)
     # A point becomes a probe once more than this many are wanted, so a larger sample only adds to a smaller one.
     place_in_line = F.col("draw") * points.rows / F.col("weight")
     taken, wanted = 0, FIRST_PROBES
@@ -144,51 +168,53 @@ def silhouettes(points: Points, labellings: Labellings) -> dict[Hashable, Silhou
         probes = labelled.where((place_in_line >= taken) & (place_in_line < wanted)).toArrow().sort_by("draw")
         if probes.num_rows:
             weights += probes["weight"].to_pylist()
-            for labelling, k, found in _probe_silhouettes(labelled, points.axes, probes).collect():
+            for labelling, k, *found in _probe_silhouettes(folded, points.axes, probes).collect():
                 groups[names[labelling]] = k
-                values[names[labelling]] += found
+                values[names[labelling]] += zip(*found)
         for name, k in groups.items():
             measured = _estimate(values[name], np.array(weights), wanted / points.rows) if 1 < k < points.rows else ()
             estimates[name] = Silhouette(k, *measured)
         error = max(estimate.standard_error for estimate in estimates.values())
-        if error <= STANDARD_ERROR:
+        if error <= STANDARD_ERROR or any(estimate.cell_error > CELL_ERROR for estimate in estimates.values()):
             break
         taken, wanted = wanted, math.ceil(1.25 * wanted * (error / STANDARD_ERROR) ** 2)
     return estimates
 
 
-def _estimate(values: Sequence[float], weights: np.ndarray, chance_per_row: float) -> tuple[float, float]:
-    """The mean of all rows as the probes show it, and its standard error."""
+def _estimate(probed: Sequence[tuple], weights: np.ndarray, chance_per_row: float) -> tuple[float, float, float]:
+    """The mean of all rows as the probes' values and leeways show it, its standard error, and the mean leeway."""
+    values, leeways = np.array(probed).T
     chance = np.minimum(weights * chance_per_row, 1)
     stands_for = weights / chance
     mean = np.average(values, weights=stands_for)
-    variance = ((1 - chance) * (stands_for * (np.array(values) - mean)) ** 2).sum()
-    return float(mean), float(math.sqrt(variance) / stands_for.sum())
+    variance = ((1 - chance) * (stands_for * (values - mean)) ** 2).sum()
+    return float(mean), float(math.sqrt(variance) / stands_for.sum()), float(np.average(leeways, weights=stands_for))
 
 
-def _probe_silhouettes(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
-    """Per labelling: its number of groups `k`, and the exact `silhouettes` of the probes, in their order."""
+def _probe_silhouettes(folded: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
+    """Per labelling: its number of groups, the probes' silhouettes in their order, and how far each may be off."""
     sums = (
-        _distance_sums(labelled, axes, probes)
-        .select("*", F.posexplode("distances").alias("probe", "distance"))
+        _distance_sums(folded, axes, probes)
+        .selectExpr("labelling", "label", "size", "posexplode(arrays_zip(low, high, is_own)) AS (probe, found)")
         .groupBy("labelling", "label", "probe")
-        .agg(*named(size="sum(size)", distance="sum(distance)", is_own="any(is_own[probe])"))
-    )
-    means = sums.groupBy("labelling", "probe").agg(
-        *named(
-            k="count(*)",
-            own="max(try_divide(distance, size - 1)) FILTER (WHERE is_own)",
-            other="min(distance / size) FILTER (WHERE NOT is_own)",
-        )
-    )
-    value = f"nvl(if(greatest(own, other) > {_NEGLIGIBLE}, (other - own) / greatest(own, other), 0), 0)"
-    return means.groupBy("labelling").agg(
-        *named(k="max(k)", silhouettes=f"sort_array(collect_list(struct(probe, {value} AS value))).value")
+        .agg(*named(size="sum(size)", low="sum(found.low)", high="sum(found.high)", is_own="any(found.is_own)"))
     )
+    own = {f"own_{end}": f"max(try_divide({end}, size - 1)) FILTER (WHERE is_own)" for end in ("low", "high")}
+    other = {f"other_{end}": f"min({end} / size) FILTER (WHERE NOT is_own)" for end in ("low", "high")}
+    means = sums.groupBy("labelling", "probe").agg(*named(k="count(*)", **own, **other))
+
+    def silhouette(within: str, between: str) -> str:
+        larger = f"greatest({within}, {between})"
+        return f"nvl(if({larger} > {_NEGLIGIBLE}, ({between} - {within}) / {larger}, 0), 0)"
 
+    least, most = silhouette("own_high", "other_low"), silhouette("own_low", "other_high")
+    found = f"struct(probe, ({most} + {least}) / 2 AS value, ({most} - {least}) / 2 AS leeway)"
+    in_order = means.groupBy("labelling").agg(*named(k="max(k)", found=f"sort_array(collect_list({found}))"))
+    return in_order.select("labelling", "k", "found.value", "found.leeway")
 
-def _distance_sums(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
-    """Per task and group: its rows, their summed distance to each probe, and which probes belong to it."""
+
+def _distance_sums(folded: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
+    """Per task and group: its rows, bounds on their summed distance to each probe, and which probes belong to it."""
     probe_points = kernels.coordinates(probes, axes)
     probe_labels = np.array(probes["labels"].to_pylist(), dtype=object)
 
@@ -198,7 +224,8 @@ def _distance_sums(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -
                 "labelling": [labelling for labelling, _ in sizes],
                 "label": pa.array([label for _, label in sizes], pa.string()),
                 "size": list(sizes.values()),
-                "distances": list(distances.values()),
+                "low": [low for low, _ in distances.values()],
+                "high": [high for _, high in distances.values()],
                 "is_own": [probe_labels[:, labelling] == label for labelling, label in sizes],
             }
         )
@@ -206,10 +233,11 @@ def _distance_sums(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -
     def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, distances = defaultdict(int), defaultdict(float)
         for batch in batches:
-            points, weights = kernels.coordinates(batch, axes), batch["weight"].to_numpy()
+            centres = kernels.coordinates(batch, axes)
+            weights, variances = batch["weight"].to_numpy(), batch["variance"].to_numpy()
             # Rows that agree in every labelling are measured once and credited to all of their groups.
             for _, rows in kernels.rows_by_label(batch["combination"]):
-                summed = kernels.summed_distances(points[rows], weights[rows], probe_points)
+                summed = kernels.summed_distances(centres[rows], variances[rows], weights[rows], probe_points)
                 for group in enumerate(batch["labels"][rows[0]].as_py()):
                     sizes[group] += weights[rows].sum()
                     distances[group] += summed
@@ -219,6 +247,5 @@ def _distance_sums(labelled: DataFrame, axes: Sequence[str], probes: pa.Table) -
         if sizes:
             yield as_batch(sizes, distances)
 
-    return labelled.select(*axes, "weight", "labels", F.to_json("labels").alias("combination")).mapInArrow(
-        sum_task, "labelling long, label string, size long, distances array<double>, is_own array<boolean>"
-    )
+    schema = "labelling long, label string, size long, low array<double>, high array<double>, is_own array<boolean>"
+    return folded.withColumn("combination", F.to_json("labels")).mapInArrow(sum_task, schema)

@@ -26,18 +26,35 @@ def rows_by_label(labels: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     return zip(encoded.dictionary.to_pylist(), positions)
 
 
-def summed_distances(points: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each target, the weighted sum of its Euclidean distances to all points."""
-    point_terms = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
+def summed_distances(
+    centres: np.ndarray, variances: np.ndarray, weights: np.ndarray, targets: np.ndarray
+) -> np.ndarray:
+    """For each target, a lower and an upper bound on its summed Euclidean distance to the rows in some cells.
+
+    The mean distance to a cell's rows is at least that to their centre, and at most the root of its mean square.
+    """
+    cell_terms = np.column_stack([centres, np.einsum("ij,ij->i", centres, centres), np.ones(len(centres))])
     target_terms = np.vstack([-2 * targets.T, np.ones(len(targets)), np.einsum("ij,ij->i", targets, targets)])
     step = max(_CELLS_IN_CACHE // len(targets), 1)
-    sums = np.zeros(len(targets))
-    for first in range(0, len(points), step):
-        squares = point_terms[first : first + step] @ target_terms
-        sums += weights[first : first + step] @ np.sqrt(np.abs(squares, out=squares), out=squares)
+    sums = np.zeros((2, len(targets)))
+    for first in range(0, len(centres), step):
+        cells = slice(first, first + step)
+        squares = np.abs(cell_terms[cells] @ target_terms)
+        sums[0] += weights[cells] @ np.sqrt(squares)
+        squares += variances[cells, None]
+        sums[1] += weights[cells] @ np.sqrt(squares, out=squares)
     return sums
 
 
+def worst_overlaps(
+    centres: np.ndarray, spreads: np.ndarray, rival_centres: np.ndarray, rival_spreads: np.ndarray, negligible: float
+) -> np.ndarray:
+    """Each group's greatest (own spread + rival's spread) / distance. A rival at its very place does not count."""
+    gaps = np.sqrt(sum(np.subtract.outer(own, rival) ** 2 for own, rival in zip(centres.T, rival_centres.T)))
+    gaps[gaps <= negligible] = np.inf
+    return (np.add.outer(spreads, rival_spreads) / gaps).max(axis=1, initial=0)
+
+
 def moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """What each point adds to its cluster: weight, weighted squared length, weighted coordinates."""
     return np.column_stack([np.ones(len(points)), np.einsum("ij,ij->i", points, points), points]) * weights[:, None]

@@ -4,14 +4,14 @@
 centres or fit per group. Ten starts for four values of k would read the data over a thousand
 times. Here every start of every k and group advances in the same pass, and each begins at centres
 found on a small importance sample, so a handful of passes is enough. The sample only suggests where
-to begin: every start is judged on all points, and the best runs to convergence on all points.
+to begin: every start runs to convergence on all points before the best is chosen.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,33 +25,31 @@ from shelflake.operators import kernels
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group
 from shelflake.operators.scaling import Points
-from shelflake.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
-from shelflake.sources.scratch import materialise
-from shelflake.sources.tables import small_frame
+from shelflake.schemas import DOUBLE, INT, STRING, schema_of
+from shelflake.sources.scratch import materialise, materialise_measured
+
+logger = logging.getLogger(__name__)
 
 STARTS = 10
 SEED = 42
 MAX_PASSES = 300
 # A fit has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
-# A start is given up once it would need more than this many passes, at its present pace, to catch up with the best.
-PATIENCE = 10
 # A seeding sample holds, on average, at most three times this many points.
 SAMPLE_POINTS = 4_096
-# So many groups are fitted in the same passes, which bounds the centres sent to each task.
-GROUPS_PER_WAVE = 1_000
+# When fitting per group, about so many points share a row, and with it one copy of their group's centres.
+POINTS_PER_ROW = 1_024
 
 CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
-_SEEDS = schema_of(group=STRING, k=INT, start=INT, centres=CENTRES, inertia=DOUBLE, complete=BOOLEAN)
+_SEEDS = schema_of(group=STRING, k=INT, start=INT, centres=CENTRES)
 
 
 @dataclass(frozen=True)
 class Start:
-    """Where one fit begins. `group` is None if it covers all points."""
+    """Where one fit begins."""
 
     centres: np.ndarray
     number: int = 1
-    group: str | None = None
 
 
 @dataclass(frozen=True)
@@ -90,12 +88,7 @@ class Fit:
     @property
     def has_converged(self) -> bool:
         """Whether another pass would hardly move the centres."""
-        return ((self.means - self.centres) ** 2).sum() <= TOLERANCE
-
-    def can_catch(self, leader: "Fit") -> bool:
-        """Whether this fit is improving fast enough to get below another one's inertia."""
-        pace = self.totals[:, 0] @ ((self.means - self.centres) ** 2).sum(axis=1)
-        return self.inertia - PATIENCE * pace <= leader.inertia
+        return bool(((self.means - self.centres) ** 2).sum() <= TOLERANCE)
 
     def ordered_by(self, axis: int) -> "Fit":
         """The same fit with its clusters numbered by their ascending mean on one axis."""
@@ -121,49 +114,79 @@ def choose_starts(points: Points, ks: Sequence[int], starts: int = STARTS, seed:
 def fit_per_group(
     points: Points, key: str, k: int, order_axis: int, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
-    """The best fit of each group with at least `k` distinct points: its key and its `centres`, ascending on one axis.
+    """The best fit of each group with `k` distinct points: its key, `centres` ascending on one axis, and `converged`.
 
-    A group small enough to be its own seeding sample is finished by the task that seeds it. Only
-    the larger groups need passes over the data, and they take them together.
+    The centres of all groups and starts stay in a table, which each pass joins to the points. A group of any
+    size is thus spread over the tasks, and there may be any number of groups.
     """
     frame = points.frame.withColumnRenamed(key, "group")
     sizes = Lookup(frame.groupBy("group").agg(*named(rows="sum(weight)", points="count(*)")), ["group"])
-    sample = _seeding_sample(sizes.join(frame, "inner"), points.axes, F.col("rows"), F.col("points"))
-    seeds = materialise(_seed(sample, points.axes, [k], starts, seed))
-
-    fitted = [first_per_group(seeds.where("complete"), ["group"], ["inertia", "start"]).select("group", "centres")]
-    unfinished = seeds.where("NOT complete").groupBy("group").agg(F.collect_list(F.struct("start", "centres")))
-    for wave in batched(unfinished.toLocalIterator(), GROUPS_PER_WAVE):
-        begun = [Start(np.array(centres), number, group) for group, rows in wave for number, centres in rows]
-        members = frame.where(F.col("group").isin([group for group, _ in wave]))
-        best = [(fit.start.group, fit.means.tolist()) for fit in best_fits(members, points.axes, begun)]
-        fitted.append(materialise(small_frame(frame.sparkSession, best, fitted[0].schema)))
+    sized = sizes.join(frame, "inner")
+    chunks = materialise(
+        sized.groupBy("group", F.floor(F.col("draw") * F.col("points") / POINTS_PER_ROW).alias("chunk")).agg(
+            F.flatten(F.collect_list(F.array("weight", *points.axes))).alias("points")
+        )
+    )
+    running = _seed(_seeding_sample(sized, points.axes, F.col("rows"), F.col("points")), points.axes, [k], starts, seed)
+    ended = []
+    for number in range(1, MAX_PASSES + 1):
+        fits, found = materialise_measured(_group_pass(chunks, points.axes, running), moving="count_if(NOT converged)")
+        ended.append(fits if number == MAX_PASSES else fits.where("converged"))
+        if not found["moving"]:
+            break
+        running = fits.where("NOT converged")
+    else:
+        logger.warning("%d k-means starts have not converged after %d passes.", found["moving"], MAX_PASSES)
 
+    best = first_per_group(reduce(DataFrame.union, ended), ["group"], ["has_empty_cluster", "inertia", "start"])
     ascending = f"array_sort(centres, (a, b) -> int(signum(a[{order_axis}] - b[{order_axis}])))"
-    return reduce(DataFrame.union, fitted).selectExpr(f"group AS `{key}`", f"{ascending} AS centres")
+    return best.selectExpr(f"group AS `{key}`", f"{ascending} AS centres", "converged")
 
 
-def best_fits(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
-    """The best fit for each group and k, converged. Hopeless starts are dropped rather than waited for."""
+def _group_pass(chunks: DataFrame, axes: Sequence[str], running: DataFrame) -> DataFrame:
+    """One of Lloyd's passes for the `centres` of each `group` and `start`: where they move to, and how they fit."""
+    moments = ["members", "squares", *axes]
+    cluster = schema_of(group=STRING, start=INT, cluster=INT, centre=CENTRES.elementType)
+    schema = schema_of(cluster, **dict.fromkeys(moments, DOUBLE))
+    arrow_schema = to_arrow_schema(schema)
 
-    def leaders(fits: Sequence[Fit]) -> dict[tuple, Fit]:
-        rivals = defaultdict(list)
-        for fit in fits:
-            rivals[fit.start.group, fit.k].append(fit)
-        return {contest: best_of(fits) for contest, fits in rivals.items()}
+    def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clusters = []
+            for group, rows in kernels.rows_by_label(batch["group"]):
+                values = batch["points"].take(rows).flatten().to_numpy().reshape(-1, 1 + len(axes))
+                members = values[:, 1:], kernels.moments(values[:, 1:], values[:, 0])
+                for start, centres in map(dict.values, batch["runs"][rows[0]].as_py()):
+                    totals = kernels.cluster_moments(*members, np.array(centres))
+                    clusters += [(group, start, i, centre, *totals[i]) for i, centre in enumerate(centres)]
+            yield pa.record_batch(list(zip(*clusters)), schema=arrow_schema)
+
+    runs = Lookup(running.groupBy("group").agg(F.collect_list(F.struct("start", "centres")).alias("runs")), ["group"])
+    partial = runs.join(chunks, "inner").mapInArrow(sum_task, schema)
+    mean = f"array({', '.join(f'sum({axis}) / sum(members)' for axis in axes)})"
+    scatter = f"sum(squares) - ({' + '.join(f'pow(sum({axis}), 2)' for axis in axes)}) / greatest(sum(members), 1)"
+    clusters = partial.groupBy(*cluster.names).agg(
+        *named(is_empty="sum(members) = 0", mean=f"if(sum(members) = 0, centre, {mean})", scatter=scatter)
+    )
+    move = " + ".join(f"pow(mean[{axis}] - centre[{axis}], 2)" for axis in range(len(axes)))
+    return clusters.groupBy("group", "start").agg(
+        *named(
+            centres="sort_array(collect_list(struct(cluster, mean))).mean",
+            inertia="sum(scatter)",
+            has_empty_cluster="any(is_empty)",
+            converged=f"sum({move}) <= {TOLERANCE}",
+        )
+    )
 
-    fits = _assign(frame, axes, [(start, start.centres) for start in starts])
-    for _ in range(MAX_PASSES - 1):
-        best = leaders(fits)
-        fits = [fit for fit in fits if fit.can_catch(best[fit.start.group, fit.k])]
-        if all(fit.has_converged for fit in fits):
-            break
-        fits = _advance(frame, axes, fits)
-    return list(leaders(fits).values())
+
+def best_fits(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
+    """The best fit for each k, once all starts have run to their end."""
+    *_, fits = lloyd_passes(frame, axes, starts)
+    return [best_of(fit for fit in fits if fit.k == k) for k in sorted({fit.k for fit in fits})]
 
 
 def lloyd_passes(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> Iterator[list[Fit]]:
-    """Lloyd's algorithm: the fits of all starts after each pass, until every one has converged."""
+    """Lloyd's algorithm: the fits of all starts after each pass, until all have converged or `MAX_PASSES` is up."""
     fits = _assign(frame, axes, [(start, start.centres) for start in starts])
     yield fits
     for _ in range(MAX_PASSES - 1):
@@ -171,6 +194,8 @@ def lloyd_passes(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start])
             return
         fits = _advance(frame, axes, fits)
         yield fits
+    if moving := sum(not fit.has_converged for fit in fits):
+        logger.warning("%d k-means starts have not converged after %d passes.", moving, MAX_PASSES)
 
 
 def _advance(frame: DataFrame, axes: Sequence[str], fits: Sequence[Fit]) -> list[Fit]:
@@ -181,41 +206,29 @@ def _advance(frame: DataFrame, axes: Sequence[str], fits: Sequence[Fit]) -> list
 
 def _assign(frame: DataFrame, axes: Sequence[str], runs: Sequence[tuple[Start, np.ndarray]]) -> list[Fit]:
     """Assign all points to the centres of each run, in one pass over them."""
-    runs_of = defaultdict(dict)
-    for run, (start, centres) in enumerate(runs):
-        runs_of[start.group][run] = centres
-    totals = _sum_clusters(frame, axes, dict(runs_of)) if runs else {}
-    return [Fit(start, centres, totals[run]) for run, (start, centres) in enumerate(runs)]
+    totals = _sum_clusters(frame, axes, [centres for _, centres in runs]) if runs else []
+    return [Fit(start, centres, own) for (start, centres), own in zip(runs, totals)]
 
 
-def _sum_clusters(
-    frame: DataFrame, axes: Sequence[str], runs_of: dict[str | None, dict[int, np.ndarray]]
-) -> dict[int, np.ndarray]:
+def _sum_clusters(frame: DataFrame, axes: Sequence[str], runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One pass: each task sums its points per run and cluster, and a shuffle adds the tasks up."""
     moments = ["members", "squares", *axes]
-    is_grouped = None not in runs_of
+    ends = np.cumsum([len(centres) for centres in runs])
 
     def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
+        sums = np.zeros((ends[-1], len(moments)))
         for batch in batches:
             points = kernels.coordinates(batch, axes)
             point_moments = kernels.moments(points, batch["weight"].to_numpy())
-            for group, rows in kernels.rows_by_label(batch["group"]) if is_grouped else [(None, slice(None))]:
-                members = points[rows], point_moments[rows]
-                for run, centres in runs_of.get(group, {}).items():
-                    sums[run] += kernels.cluster_moments(*members, centres)
-        if sums:
-            keys = np.array([(run, cluster) for run, totals in sums.items() for cluster in range(len(totals))])
-            yield pa.record_batch([*keys.T, *np.vstack(list(sums.values())).T], ["run", "cluster", *moments])
-
-    schema = ", ".join(["run long", "cluster long", *(f"{name} double" for name in moments)])
-    needed = frame.select("weight", *axes, *(["group"] if is_grouped else []))
-    summed = needed.mapInArrow(sum_task, schema).groupBy("run", "cluster").sum(*moments)
+            sums += np.vstack([kernels.cluster_moments(points, point_moments, centres) for centres in runs])
+        yield pa.record_batch([np.arange(len(sums)), *sums.T], ["cluster", *moments])
 
-    totals = {run: np.zeros((len(centres), len(moments))) for runs in runs_of.values() for run, centres in runs.items()}
-    for run, cluster, *values in summed.collect():
-        totals[run][cluster] = values
-    return totals
+    schema = ", ".join(["cluster long", *(f"{name} double" for name in moments)])
+    summed = frame.select("weight", *axes).mapInArrow(sum_task, schema).groupBy("cluster").sum(*moments)
+    totals = np.zeros((ends[-1], len(moments)))
+    for cluster, *values in summed.collect():
+        totals[cluster] = values
+    return np.split(totals, ends[:-1])
 
 
 def _seeding_sample(frame: DataFrame, axes: Sequence[str], rows: Column, distinct: Column) -> DataFrame:
@@ -229,7 +242,7 @@ def _seeding_sample(frame: DataFrame, axes: Sequence[str], rows: Column, distinc
     return (
         frame.withColumn("chance", F.least(share * SAMPLE_POINTS, F.lit(1.0)))
         .where("draw < chance")
-        .withColumns({"weight": F.expr("weight / chance"), "complete": distinct <= SAMPLE_POINTS})
+        .withColumn("weight", F.expr("weight / chance"))
     )
 
 
@@ -239,15 +252,13 @@ def _seed(sample: DataFrame, axes: Sequence[str], ks: Sequence[int], starts: int
     def seed_task(table: pa.Table) -> pa.Table:
         table = table.sort_by("draw")
         points, weights = kernels.coordinates(table, axes), table["weight"].to_numpy()
-        shared = table.select(["group", "k", "complete"]).slice(0, 1).to_pylist()[0]
+        shared = table.select(["group", "k"]).slice(0, 1).to_pylist()[0]
         seeds = []
         for start in range(1, starts + 1) if len(np.unique(points, axis=0)) >= shared["k"] else ():
             centres = kernels.spread_centres(points, weights, shared["k"], np.random.default_rng([seed, start]))
             centres = kernels.settle(points, weights, centres, TOLERANCE / 100, MAX_PASSES)
-            totals = kernels.cluster_moments(points, kernels.moments(points, weights), centres)
-            inertia = kernels.scatter_of(totals).sum()
-            seeds.append({**shared, "start": start, "centres": centres.tolist(), "inertia": inertia})
+            seeds.append({**shared, "start": start, "centres": centres.tolist()})
         return pa.Table.from_pylist(seeds, to_arrow_schema(_SEEDS))
 
-    tasks = sample.select("group", "complete", "draw", "weight", *axes, F.explode(F.lit(list(ks))).alias("k"))
+    tasks = sample.select("group", "draw", "weight", *axes, F.explode(F.lit(list(ks))).alias("k"))
     return tasks.groupBy("group", "k").applyInArrow(seed_task, _SEEDS)

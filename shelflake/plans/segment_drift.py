@@ -1,7 +1,5 @@
 """Whether a segmentation still fits the stock as it changes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +34,27 @@ def migration(model: SegmentModel, before: DataFrame, after: DataFrame) -> DataF
     return moves.withColumn("share_pct", 100 * F.col("products") / from_same)
 
 
-def feature_drift(fitted_on: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: how far its mean has moved, in deviations, and the population stability index of its values."""
-    scaling = Scaling.fit(fitted_on, features)
-    both = fitted_on.selectExpr(*features, "false AS is_current").union(current.selectExpr(*features, "true"))
+def feature_drift(earlier: DataFrame, current: DataFrame, scaling: Scaling) -> DataFrame:
+    """Per feature: how far its mean has moved, and the population stability index of its values.
+
+    Both are measured in the deviations of a model's `scaling`. All rows of both sides count, outliers too:
+    they are the ones that show a drift first.
+    """
+    features = scaling.features
+    both = earlier.selectExpr(*features, "false AS is_current").union(current.selectExpr(*features, "true"))
     standardised = scaling.apply(both).select("is_current", *scaling.axes).toDF("is_current", *features)
     bin_no = F.expr(f"least(greatest(floor(z / {BIN_WIDTH}D + 0.5D), -{OUTERMOST_BIN}), {OUTERMOST_BIN})")
     bins = (
         standardised.unpivot("is_current", list(features), "feature", "z")
         .groupBy("feature", bin_no)
-        .agg(*named(old="count_if(NOT is_current)", new="count_if(is_current)", shift="sum(if(is_current, z, 0))"))
+        .agg(
+            *named(
+                old="count_if(NOT is_current)",
+                new="count_if(is_current)",
+                old_sum="sum(if(is_current, 0, z))",
+                new_sum="sum(if(is_current, z, 0))",
+            )
+        )
     )
     # Half a row more in every bin keeps the logarithm finite where one side has none.
     old, new = (
@@ -56,7 +65,7 @@ def feature_drift(fitted_on: DataFrame, current: DataFrame, features: Sequence[s
         *named(
             fitted_rows="sum(old)",
             current_rows="sum(new)",
-            mean_shift="try_divide(sum(shift), sum(new))",
+            mean_shift="try_divide(sum(new_sum), sum(new)) - try_divide(sum(old_sum), sum(old))",
             stability_index="if(sum(old) > 0 AND sum(new) > 0, sum(term), NULL)",
         )
     )

@@ -1,6 +1,5 @@
 """The segmentation recipe: standardise, cluster, and name the clusters by rank. Also the saved model."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,8 +18,6 @@ from shelflake.operators.scaling import Points, Scaling
 from shelflake.schemas import BIGINT, DOUBLE, STRINGS, schema_of
 from shelflake.sources.tables import read_parquet, small_frame
 
-logger = logging.getLogger(__name__)
-
 # The numbers of clusters that a search compares, and the silhouette that a segmentation should reach.
 SEARCHED_KS = (2, 3, 4, 5)
 SILHOUETTE_TARGET = 0.25
@@ -59,7 +56,7 @@ class Quality:
     """The four quality measures of one clustering."""
 
     separation: cluster_quality.Separation
-    silhouette: float | None
+    silhouette: cluster_quality.Silhouette
 
 
 def has_features(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -145,9 +142,14 @@ class Segmentation:
         """The rows with their segments."""
         return self.model.assign(self.rows)
 
+    @cached_property
+    def row_count(self) -> int:
+        """The number of rows, usable or not."""
+        return self.rows.count()
+
     def rows_dropped(self) -> int:
         """The number of rows left out for lack of a feature."""
-        return self.rows.count() - self.points.rows
+        return self.row_count - self.points.rows
 
     def _labellings(self, fits: Iterable[kmeans.Fit]) -> dict[int, Column]:
         return {fit.k: nearest(distances_to_fixed(self.points.axes, fit.centres)) for fit in fits}
@@ -163,37 +165,27 @@ class Segmentation:
             lambda: cluster_quality.separation(self.points, labellings),
             lambda: cluster_quality.silhouettes(self.points, labellings),
         )
-        return {k: Quality(separations[k], silhouettes[k].value) for k in self.fits}
+        return {k: Quality(separations[k], silhouettes[k]) for k in self.fits}
 
     def published_quality(self) -> Quality:
         """The quality of the published model."""
         return self.quality[self.published.k]
 
-    def log_fit(self) -> None:
-        """Log the rows that were left out, and the silhouette against its target."""
-        silhouette = cluster_quality.silhouettes(self.points, self._labellings([self.published]))[self.k].value
-        reached = silhouette is not None and silhouette >= SILHOUETTE_TARGET
-        logger.info("%s segments: %d rows left out for lack of a feature", self.recipe.name, self.rows_dropped())
-        logger.log(
-            logging.INFO if reached else logging.WARNING,
-            "%s segments: silhouette %s, target %s %s",
-            self.recipe.name,
-            silhouette,
-            SILHOUETTE_TARGET,
-            "met" if reached else "not met",
-        )
+    def silhouette(self) -> cluster_quality.Silhouette:
+        """The silhouette of the published model alone, which is cheaper than its whole quality."""
+        return cluster_quality.silhouettes(self.points, self._labellings([self.published]))[self.k]
 
     def k_search(self) -> DataFrame:
         """One row per k tried that is below the number of distinct points; `is_best` marks the greatest silhouette."""
         searched = {k: quality for k, quality in self.quality.items() if k < self.points.distinct}
-        best_k = max(searched, key=lambda k: (searched[k].silhouette, -k), default=None)
+        best_k = max(searched, key=lambda k: (searched[k].silhouette.value, -k), default=None)
         rows = [
             (
                 k,
                 self.points.rows,
                 self.fits[k].centres.tolist(),
                 quality.separation.inertia,
-                quality.silhouette,
+                quality.silhouette.value,
                 quality.separation.davies_bouldin,
                 quality.separation.calinski_harabasz,
                 k == best_k,

@@ -77,16 +77,15 @@ def standardised_products(rows: DataFrame) -> DataFrame:
     return scaling.apply(rows).select("product_id", *scaling.axes).toDF("product_id", *PRODUCT_AXES)
 
 
-def product_clusters(products: Segmentation) -> DataFrame:
-    """Each product with its features and its segment."""
-    columns = [F.col(field.name).cast(field.dataType) for field in schemas.PRODUCT_CLUSTERS]
-    return products.assigned().select(*columns)
+def product_clusters(assigned: DataFrame) -> DataFrame:
+    """Each assigned product with its features and its segment."""
+    return assigned.select(*(F.col(field.name).cast(field.dataType) for field in schemas.PRODUCT_CLUSTERS))
 
 
-def product_cluster_summary(products: Segmentation) -> DataFrame:
-    """Size, mean features, low stock and status of each product segment."""
+def product_cluster_summary(assigned: DataFrame) -> DataFrame:
+    """Size, mean features, low stock and status of each segment of the assigned products."""
     published_names = {f"{status}_products": f"{status}_count" for status in ("active", "backordered", "discontinued")}
-    totals = kpi_tables.totals(products.assigned(), ["cluster_label"]).withColumnsRenamed(published_names)
+    totals = kpi_tables.totals(assigned, ["cluster_label"]).withColumnsRenamed(published_names)
     return kpi_tables.measures(totals, schemas.PRODUCT_CLUSTER_SUMMARY.names)
 
 
@@ -138,8 +137,9 @@ def evaluation_report(segmentations: Sequence[Segmentation]) -> DataFrame:
     for segmentation, quality in zip(segmentations, qualities):
         model, measures = segmentation.recipe.name, quality.separation
         indexes = (measures.davies_bouldin, measures.calinski_harabasz, measures.inertia)
-        rows.append((model, measures.k, measures.points, quality.silhouette, *indexes, *verdict(quality.silhouette)))
-    silhouettes = [quality.silhouette for quality in qualities]
+        silhouette = quality.silhouette.value
+        rows.append((model, measures.k, measures.points, silhouette, *indexes, *verdict(silhouette)))
+    silhouettes = [quality.silhouette.value for quality in qualities]
     overall = None if None in silhouettes else sum(silhouettes) / len(silhouettes)
     rows.append(("overall", None, None, overall, None, None, None, *verdict(overall, OVERALL_VERDICTS)))
     schema = (

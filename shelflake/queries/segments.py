@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.concurrency import together
-from shelflake.jobs.scoring import segment_files
+from shelflake.jobs.scoring import report_fit, segment_files
 from shelflake.operators import cluster_quality
-from shelflake.operators.outliers import within
 from shelflake.operators.scaling import Points, Scaling
 from shelflake.plans import kpi_tables, segment_drift, segments
 from shelflake.plans.segmentation import SEARCHED_KS, Segmentation
@@ -40,17 +39,18 @@ def product_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.standardised_products(inputs.clean_rows(spark, data_dir, ["product_id", *PRODUCTS.features]))
 
 
-def gold_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_product_clusters(spark: SparkSession, data_dir: str, log_to: str | None = None) -> DataFrame:
     """Each product as Low, High or Premium Stock, by its stock, price, sales, turnover and value."""
     published = [name for name in PRODUCT_CLUSTERS.names if name in GOLD_ROWS.names]
     products = inputs.product_segmentation(spark, data_dir, published)
-    products.log_fit()
-    return segments.product_clusters(products)
+    report_fit(products, log_to or scratch_folder(spark), inputs.RUN_TIME)
+    return segments.product_clusters(products.assigned())
 
 
 def gold_product_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean features, low stock and status of each product segment."""
-    return segments.product_cluster_summary(inputs.product_segmentation(spark, data_dir, kpi_tables.INPUT_COLUMNS))
+    products = inputs.product_segmentation(spark, data_dir, kpi_tables.INPUT_COLUMNS)
+    return segments.product_cluster_summary(products.assigned())
 
 
 def product_segment_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def product_segment_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_notes(gold_product_cluster_summary(spark, data_dir))
 
 
-def gold_supplier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_supplier_clusters(spark: SparkSession, data_dir: str, log_to: str | None = None) -> DataFrame:
     """Each supplier as Top, Average or At-Risk, by its whole performance profile."""
     suppliers = inputs.supplier_segmentation(inputs.kpi_rows(spark, data_dir))
-    suppliers.log_fit()
+    report_fit(suppliers, log_to or scratch_folder(spark), inputs.RUN_TIME)
     return segments.supplier_clusters(suppliers)
 
 
@@ -137,10 +137,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the changed products still resemble those that the segments were fitted on, feature by feature."""
+    """Whether the changed products still resemble the stock list behind the segments, feature by feature."""
     cleaning = inputs.cleaning(spark, data_dir, PRODUCTS.features)
-    changed = inputs.latest_updates(spark, data_dir).where(within(cleaning.fences))
-    return segment_drift.feature_drift(cleaning.rows, changed, PRODUCTS.features)
+    scaling = Scaling.fit(cleaning.rows, PRODUCTS.features)
+    return segment_drift.feature_drift(cleaning.distinct, inputs.latest_updates(spark, data_dir), scaling)
 
 
 def category_product_segments(spark: SparkSession, data_dir: str) -> DataFrame:

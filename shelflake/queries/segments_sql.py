@@ -1,6 +1,6 @@
 """What the segmentation queries return, as far as nothing in them is learned."""
 
-from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, OUTLIER_COLUMNS, outlier_steps
+from shelflake.queries.gold_sql import GOLD_CLEAN_ROWS, outlier_steps
 from shelflake.queries.incremental_sql import LATEST_UPDATES
 
 
@@ -43,31 +43,28 @@ FROM (SELECT unnest(['category', 'status', 'inventory_risk', 'turnover_category'
 GROUP BY grouped_by"""
 
 _FEATURES = "stock_quantity, unit_price, sales_volume, inventory_turnover_rate, inventory_value"
-_WITHIN_BOUNDS = " AND ".join(
-    f"""{column} BETWEEN (SELECT max(lower_bound) - 1e-9 FROM judged_{number})
-        AND (SELECT max(upper_bound) + 1e-9 FROM judged_{number})"""
-    for number, column in enumerate(OUTLIER_COLUMNS, 1)
-)
 
 FEATURE_DRIFT_REPORT = f"""
 WITH {outlier_steps()},
 numbers AS (
     FROM (SELECT COLUMNS(*)::DOUBLE FROM (
-        SELECT 0 AS side, {_FEATURES} FROM left_4
-        UNION ALL SELECT 1, {_FEATURES} FROM ({LATEST_UPDATES}) WHERE {_WITHIN_BOUNDS}))
+        SELECT 0 AS side, {_FEATURES} FROM left_0
+        UNION ALL SELECT 1, {_FEATURES} FROM ({LATEST_UPDATES})
+        UNION ALL SELECT 2, {_FEATURES} FROM left_4))
     UNPIVOT (number FOR feature IN ({_FEATURES}))),
 scales AS (
-    SELECT feature, avg(number) AS mean, stddev_pop(number) AS deviation FROM numbers WHERE side = 0 GROUP BY ALL),
+    SELECT feature, avg(number) AS mean, stddev_pop(number) AS deviation FROM numbers WHERE side = 2 GROUP BY ALL),
 bins AS (
-    SELECT feature, count(*) FILTER (side = 0) AS earlier, count(*) FILTER (side = 1) AS later, sum(z * side) AS shift
+    SELECT feature, count(*) FILTER (side = 0) AS earlier, count(*) FILTER (side = 1) AS later,
+        sum(z) FILTER (side = 0) AS earlier_sum, sum(z) FILTER (side = 1) AS later_sum
     FROM (SELECT *, coalesce((number - mean) / nullif(deviation, 0), 0) AS z FROM numbers JOIN scales USING (feature))
-    GROUP BY feature, least(greatest(floor(2 * z + 0.5), -6), 6)),
+    WHERE side < 2 GROUP BY feature, least(greatest(floor(2 * z + 0.5), -6), 6)),
 shares AS (
     SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY feature) AS p,
         (later + 0.5) / sum(later + 0.5) OVER (PARTITION BY feature) AS q
     FROM bins)
 SELECT feature, sum(earlier)::BIGINT AS fitted_rows, sum(later)::BIGINT AS current_rows,
-    sum(shift) / nullif(current_rows, 0) AS mean_shift,
+    sum(later_sum) / current_rows - sum(earlier_sum) / fitted_rows AS mean_shift,
     CASE WHEN current_rows > 0 THEN sum((q - p) * ln(q / p)) END AS stability_index,
     CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'watch'
         WHEN stability_index >= 0.25 THEN 'refit' END AS drift

@@ -58,6 +58,7 @@ class _Step:
     centres: np.ndarray
     weights: np.ndarray
     products: np.ndarray
+    far_products: np.ndarray
 
 
 class AdaptiveSegmentStream(StreamJob):
@@ -66,19 +67,22 @@ class AdaptiveSegmentStream(StreamJob):
     Each step moves a centre towards the mean of the changed products nearest to it, while older
     evidence loses half its weight every `half_life_days`. A batch that spans more than `step_days`,
     as after an outage, is worked off in several steps. Three rules keep the labels meaningful: a
-    product counts once per step however often it changed, products far from every centre move
-    nothing, and a move is cut short before it would change the centres' order by inventory value.
+    product counts once per step however often it changed, one that is more than `STRONGEST_PULL`
+    deviations from its centre pulls as if it were just that far (Huber's weights), and a move is cut
+    short before it would change the centres' order by inventory value.
 
     The stored table is the trace: one row per step and label, with the centre in original units and
-    its `drift` from the saved model in standard deviations. Step 0 is the saved model.
+    its `drift` from the saved model in standard deviations. `far_products` counts those of the step's
+    `products` whose pull was bounded. Step 0 is the saved model.
     """
 
-    FARTHEST = 4.0
+    STRONGEST_PULL = 4.0
     SCHEMA = schema_of(
         step_no=INT,
         through_day=DATE,
         cluster_label=STRING,
         products=BIGINT,
+        far_products=BIGINT,
         weight=DOUBLE,
         **dict.fromkeys(PRODUCTS.features, DOUBLE),
         drift=DOUBLE,
@@ -94,7 +98,7 @@ class AdaptiveSegmentStream(StreamJob):
         self._trace = BatchLog(spark, f"{output}/trace", schema_of(self.SCHEMA, centre=T.ArrayType(DOUBLE)))
         if not self._trace.batches():
             members = np.array(self.saved.members)
-            self._store([_Step(0, None, self.saved.centres, members.astype(float), members)], 0)
+            self._store([_Step(0, None, self.saved.centres, members.astype(float), members, 0 * members)], 0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         updates = inventory.valid_updates(stream)
@@ -121,23 +125,29 @@ class AdaptiveSegmentStream(StreamJob):
 
     def _advance(self, last: _Step, changes: DataFrame) -> _Step:
         scaling = self.saved.scaling
-        near = replace(self.saved, centres=last.centres).assign(changes).where(F.col("distance") <= self.FARTHEST)
-        clusters = scaling.apply(near).groupBy("cluster_id").agg(F.count("*"), F.max("day"), *map(F.avg, scaling.axes))
+        assigned = scaling.apply(replace(self.saved, centres=last.centres).assign(changes))
+        pull = self.STRONGEST_PULL / F.greatest("distance", F.lit(self.STRONGEST_PULL))
+        pulled_to = (F.sum(pull * F.col(axis)) for axis in scaling.axes)
+        totals = [F.count("*"), F.count_if(pull < 1), F.max("day"), F.sum(pull), *pulled_to]
 
-        products, means, day = np.zeros(len(last.centres), int), last.centres.copy(), last.day
-        for cluster, count, last_day, *mean in clusters.collect():
-            products[cluster], means[cluster], day = count, mean, max(last_day, day or last_day)
+        products, far_products = np.zeros((2, len(last.centres)), int)
+        force, day = np.zeros(last.centres.shape), last.day
+        for cluster, count, far, last_day, pulls, *sums in assigned.groupBy("cluster_id").agg(*totals).collect():
+            products[cluster], far_products[cluster], day = count, far, max(last_day, day or last_day)
+            force[cluster] = sums - pulls * last.centres[cluster]
 
         elapsed = (day - last.day).days if last.day else 0
         weights = last.weights * 0.5 ** (elapsed / self.half_life_days) + products
-        move = (means - last.centres) * (products / np.maximum(weights, 1))[:, None]
-        return _Step(last.number + 1, day, last.centres + move * _safe_fraction(last.centres, move), weights, products)
+        move = force / np.maximum(weights, 1)[:, None]
+        centres = last.centres + move * _safe_fraction(last.centres, move)
+        return _Step(last.number + 1, day, centres, weights, products, far_products)
 
     def _last_step(self) -> _Step:
         rows = self._trace.read(self._trace.batches()[-1:]).collect()
         last = max(rows, key=lambda row: row.step_no)
         by_label = {row.cluster_label: row for row in rows if row.step_no == last.step_no}
-        columns = ([by_label[label][name] for label in self.saved.labels] for name in ("centre", "weight", "products"))
+        names = ("centre", "weight", "products", "far_products")
+        columns = ([by_label[label][name] for label in self.saved.labels] for name in names)
         return _Step(last.step_no, last.through_day, *map(np.array, columns))
 
     def _store(self, steps: list[_Step], batch: int) -> None:
@@ -147,6 +157,7 @@ class AdaptiveSegmentStream(StreamJob):
                 step.day,
                 label,
                 int(step.products[cluster]),
+                int(step.far_products[cluster]),
                 float(step.weights[cluster]),
                 *self.saved.scaling.in_original_units(step.centres[cluster]).tolist(),
                 float(np.linalg.norm(step.centres[cluster] - self.saved.centres[cluster])),

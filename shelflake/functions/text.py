@@ -10,7 +10,9 @@ FINGERPRINT = schema_of(high=BIGINT, low=BIGINT)
 # The inside of a quoted cell. Possessive repeats keep matching linear and stack-free on long cells.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',("{_QUOTED_TEXT}"(?=,|\z)|[^,]*+)'
-_ENDS_IN_OPEN_CELL = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_SOUND_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"^{_SOUND_CELL}(?:,{_SOUND_CELL})*+\z"
+_ENDS_IN_OPEN_CELL = rf'^(?:{_SOUND_CELL},)*+"{_QUOTED_TEXT}\z'
 # ASCII words, capitalised and one space apart.
 _TIDY_WORD = r"[A-Z0-9\p{Punct}][a-z0-9\p{Punct}]*+"
 _TIDY_NAME = rf"^{_TIDY_WORD}(?: {_TIDY_WORD})*+\z"
@@ -67,6 +69,11 @@ def csv_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_cells, unquote)).otherwise(F.split(record, ",", -1))
 
 
+def is_sound_record(text: Column) -> Column:
+    """Whether each cell that begins with a quote also ends with the next undoubled one."""
+    return ~text.contains('"') | text.rlike(_SOUND_RECORD)
+
+
 def ends_in_open_cell(text: Column) -> Column:
-    """Whether the start of a CSV record stops inside a quoted cell, so that the next line continues it."""
+    """Whether the sound start of a CSV record stops inside a quoted cell, so that the next line continues it."""
     return text.rlike(_ENDS_IN_OPEN_CELL)

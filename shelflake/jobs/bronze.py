@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.operators.profiling import column_drift
-from shelflake.plans.bronze import CsvFiles, as_bronze_text, cell_profile, lineage, with_transaction_ids
+from shelflake.plans.bronze import IS_LOADED, CsvFiles, as_bronze_text, cell_profile, lineage, with_transaction_ids
 from shelflake.plans.inventory_files import inventory_from_records
-from shelflake.schemas import BIGINT, INT, STRING, STRINGS, schema_of
+from shelflake.schemas import BIGINT, INT, STRING, STRINGS, TIMESTAMP, schema_of
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.csv_records import read_records
@@ -19,6 +20,8 @@ from shelflake.sources.run_log import RunLog
 from shelflake.sources.scratch import measured, scratch_scope
 from shelflake.sources.tables import publish_parquet, read_parquet
 
+# The subfolders of a landing folder, each with the header that its files should have.
+FEEDS = {"transactions": schemas.TRANSACTION_HEADER, "inventory": schemas.INVENTORY_HEADER}
 FILE_LOG = schema_of(
     file_path=STRING,
     columns_read=INT,
@@ -31,6 +34,8 @@ FILE_LOG = schema_of(
     column_names=STRINGS,
     missing_names=STRINGS,
     extra_names=STRINGS,
+    rows_broken=BIGINT,
+    arrived_at=TIMESTAMP,
     run_time=STRING,
 )
 BRONZE_EXPORTS = schema_of(schemas.TILL_EXPORT, bronze_loaded_at=STRING, bronze_source_file=STRING)
@@ -51,13 +56,13 @@ def ingest_files(
 ) -> int:
     """Store the CSV files under `source`, whatever their headers, and return the number of rows loaded.
 
-    Rows go to `records/state=loaded`, and those with more cells than their header to
+    Rows go to `records/state=loaded`, and overlong and broken ones, with their raw text, to
     `records/state=quarantined`. `file_log` gets each file's counts and its missing and extra column
     names, also if storing the rows fails. With `source_format="parquet"` the source is a table of records.
     """
     with RunLog(spark, output, "bronze_files", run_time) as log, scratch_scope(spark):
         files = CsvFiles(read_records(spark, source, source_format))
-        state = F.expr("if(overlong, 'quarantined', 'loaded') AS state")
+        state = F.expr(f"if({IS_LOADED}, 'loaded', 'quarantined') AS state")
         rows = files.data_records().select("*", *lineage("file_path", F.lit(run_time)), state)
         try:
             rows = publish_parquet(rows, f"{output}/records", partition_by=["state"])
@@ -67,8 +72,23 @@ def ingest_files(
         return rows_loaded
 
 
+def ingest_landing(spark: SparkSession, landing: str, output: str, run_time: str) -> dict[str, int]:
+    """`ingest_files` for each of the `FEEDS`, from and to subfolders of its name; return the rows loaded.
+
+    A feed that is missing or fails is an error, but does not keep the others from loading.
+    """
+    with RunLog(spark, output, "bronze_landing", run_time) as log:
+        loads = (
+            partial(ingest_files, spark, f"{landing}/{feed}", f"{output}/{feed}", run_time, header)
+            for feed, header in FEEDS.items()
+        )
+        rows_loaded = dict(zip(FEEDS, together(spark, *loads)))
+        log.counts("rows_loaded", rows_loaded)
+        return rows_loaded
+
+
 def _store_file_log(audit: DataFrame, log: RunLog) -> int:
-    totals = {name: f"nvl(sum({name}), 0)" for name in ("rows_loaded", "empty_cells", "rows_set_aside")}
+    totals = {name: f"nvl(sum({name}), 0)" for name in ("rows_loaded", "empty_cells", "rows_set_aside", "rows_broken")}
     audit, summary = measured(
         audit.withColumn("run_time", F.lit(log.run_time)),
         files="count(*)",
@@ -85,8 +105,9 @@ def _store_file_log(audit: DataFrame, log: RunLog) -> int:
 
 
 def read_bronze_records(spark: SparkSession, output: str, state: str = "loaded") -> DataFrame:
-    """The rows that `ingest_files` has `loaded` or `quarantined`."""
-    stored = read_parquet(spark, f"{output}/records", schema_of(schemas.BRONZE_RECORDS, state=STRING), "bronze records")
+    """The rows that `ingest_files` has `loaded`, or those `quarantined` with their `outcome` and `record_text`."""
+    columns = schemas.BRONZE_RECORDS if state == "loaded" else schemas.QUARANTINED_RECORDS
+    stored = read_parquet(spark, f"{output}/records", schema_of(columns, state=STRING), "bronze records")
     return stored.where(F.col("state") == state).drop("state")
 
 

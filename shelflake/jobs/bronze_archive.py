@@ -5,13 +5,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.text import file_name
 from shelflake.operators.joins import Lookup
-from shelflake.operators.ordering import first_per_group
-from shelflake.plans.bronze import CsvFiles, lineage
-from shelflake.schemas import BRONZE_RECORDS, STRING, TIMESTAMP, schema_of
+from shelflake.plans.bronze import IS_LOADED, CsvFiles, current_versions, lineage
+from shelflake.schemas import BRONZE_RECORDS, QUARANTINED_RECORDS, STRING, STRINGS, TIMESTAMP, schema_of
 from shelflake.sources.batches import BatchLog
 from shelflake.sources.csv_records import list_files, read_file_records
+from shelflake.sources.run_log import RunLog
+from shelflake.sources.scratch import scratch_scope
+
+# What tells one version of a file from another: its path, and the number of the load that brought it.
+FILE_VERSION = ["file_path", "batch"]
 
 
 class BronzeArchive:
@@ -23,13 +26,23 @@ class BronzeArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._rows = BatchLog(spark, f"{path}/records", BRONZE_RECORDS)
-        self._ledger = BatchLog(spark, f"{path}/files", schema_of(file_path=STRING, arrived_at=TIMESTAMP))
+        self.path = path
+        self._rows = BatchLog(spark, f"{path}/records", QUARANTINED_RECORDS)
+        files = schema_of(file_path=STRING, arrived_at=TIMESTAMP, column_names=STRINGS)
+        self._ledger = BatchLog(spark, f"{path}/files", files)
+
+    def last_load(self) -> int:
+        """The number of the last complete load; -1 before the first."""
+        return self._ledger.next_batch() - 1
 
     def loaded_files(self) -> DataFrame:
         """Every file version loaded so far, with the load's number in `batch`."""
         return self._ledger.read()
 
+    def current_files(self, after_load: int) -> DataFrame:
+        """The versions among `loaded_files` that counted after one load."""
+        return current_versions(self.loaded_files().where(F.col("batch") <= after_load))
+
     def _unseen(self, delivered: DataFrame) -> DataFrame:
         """The files that are new, or have arrived anew at a known path."""
         known = self.loaded_files().groupBy("file_path").agg(F.max("arrived_at").alias("known_arrival"))
@@ -38,27 +51,41 @@ class BronzeArchive:
 
     def load_folder(self, path: str, run_time: str) -> int:
         """`load` for a folder of CSV files. Those older than the oldest unseen one are not even opened."""
-        (oldest,) = self._unseen(list_files(self.spark, path)).agg(F.min(F.unix_seconds("arrived_at"))).first()
-        if oldest is None:
-            return 0
-        return self.load(read_file_records(self.spark, path, datetime.fromtimestamp(oldest, timezone.utc)), run_time)
+        with RunLog(self.spark, self.path, "bronze_new_files", run_time) as log, scratch_scope(self.spark):
+            (oldest,) = self._unseen(list_files(self.spark, path)).agg(F.min(F.unix_seconds("arrived_at"))).first()
+            if oldest is None:
+                return 0
+            return self._load(read_file_records(self.spark, path, datetime.fromtimestamp(oldest, timezone.utc)), log)
 
     def load(self, records: DataFrame, run_time: str) -> int:
-        """Load the unseen files of a table of records, and return the number of rows added."""
+        """Load the unseen files of a table of records, log what became of their rows, and return how many loaded."""
+        with RunLog(self.spark, self.path, "bronze_new_files", run_time) as log, scratch_scope(self.spark):
+            return self._load(records, log)
+
+    def _load(self, records: DataFrame, log: RunLog) -> int:
         delivered = records.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
         pending = Lookup(self._unseen(delivered), ["file_path"])
         if pending.is_empty:
             return 0
 
-        load_no = self._ledger.next_batch()
-        rows = CsvFiles(pending.join(records, "semi")).data_records().where("NOT overlong")
-        added = self._rows.write(rows.select("*", *lineage("file_path", F.lit(run_time))), load_no)
-        self._ledger.write(pending.rows, load_no)
-        return added
+        load_no, files = self._ledger.next_batch(), CsvFiles(pending.join(records, "semi"))
+        read = self._rows.write(files.data_records().select("*", *lineage("file_path", F.lit(log.run_time))), load_no)
+        loaded = self._rows.read([load_no]).where(IS_LOADED).count()
+        log.info("files", self._ledger.write(files.headers.rows, load_no))
+        log.counts("rows", {"read": read, "loaded": loaded})
+        (log.warning if loaded < read else log.info)("rows.set_aside", read - loaded)
+        return loaded
+
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """The loaded rows of some file versions, with their `batch`. Other loads are not read."""
+        wanted = Lookup(files.select(*FILE_VERSION), FILE_VERSION)
+        (loads,) = wanted.rows.agg(F.collect_set("batch")).first()
+        return wanted.join(self._rows.read(loads).where(IS_LOADED), "semi").select(*BRONZE_RECORDS.names, "batch")
 
     def read(self) -> DataFrame:
         """The rows of the latest file of each name; of two that arrived together, the greater path wins."""
-        versions = self.loaded_files().withColumn("name", file_name("file_path"))
-        latest = first_per_group(versions, ["name"], [F.desc("arrived_at"), F.desc("file_path")])
-        current = Lookup(latest.select("file_path", "batch"), ["file_path", "batch"])
-        return current.join(self._rows.read(self._ledger.batches()), "semi").select(*BRONZE_RECORDS.names)
+        return self.rows_of(self.current_files(self.last_load())).drop("batch")
+
+    def quarantined(self) -> DataFrame:
+        """The overlong and broken records of every file version, with their `outcome` and `record_text`."""
+        return self._rows.read(self._ledger.batches()).where(f"NOT {IS_LOADED}")

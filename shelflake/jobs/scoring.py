@@ -1,32 +1,60 @@
-"""Applying a saved product segmentation to newly delivered inventory files."""
+"""Reporting how well a segmentation fits, and applying a saved one to newly delivered inventory files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.operators.cluster_quality import Silhouette
 from shelflake.plans import inventory
-from shelflake.plans.bronze import CsvFiles
+from shelflake.plans.bronze import IS_LOADED, CsvFiles
 from shelflake.plans.inventory_files import inventory_from_records
-from shelflake.plans.segmentation import SegmentModel
+from shelflake.plans.segmentation import SILHOUETTE_TARGET, Segmentation, SegmentModel
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import measured, scratch_scope
+from shelflake.sources.scratch import materialise_measured, scratch_scope
 from shelflake.sources.tables import read_parquet, write_parquet
 
 
+def log_fit(log: RunLog, segmentation: Segmentation, silhouette: Silhouette) -> None:
+    """Log the rows that a fit left out, whether it converged, and its silhouette against the target."""
+    model = segmentation.recipe.name
+    log.counts(
+        model,
+        {
+            "rows_without_features": segmentation.rows_dropped(),
+            "silhouette": silhouette.value,
+            "silhouette_standard_error": silhouette.standard_error,
+            "silhouette_cell_error": silhouette.cell_error,
+            "silhouette_target": SILHOUETTE_TARGET,
+        },
+    )
+    target_met = silhouette.value is not None and silhouette.value >= SILHOUETTE_TARGET
+    for subject, holds in {"target_met": target_met, "converged": segmentation.published.has_converged}.items():
+        (log.info if holds else log.warning)(f"{model}.{subject}", holds)
+
+
+def report_fit(segmentation: Segmentation, output: str, run_time: str) -> None:
+    """Store the findings of `log_fit` in the run log of an output folder."""
+    with RunLog(segmentation.rows.sparkSession, output, "segment_fit", run_time) as log:
+        log_fit(log, segmentation, segmentation.silhouette())
+
+
 def segment_files(
     spark: SparkSession, source: str, model_path: str, output: str, run_time: str, source_format: str = "csv"
 ) -> DataFrame:
     """Overwrite `segments` with the segment of every record that has all five features; return them as stored.
 
     Nothing is refitted or cleaned, so a record's segment does not depend on what else was delivered.
+    Overlong and broken records go to `quarantine`.
     """
     with RunLog(spark, output, "segment_files", run_time) as log, scratch_scope(spark):
         model = SegmentModel.load(spark, model_path)
         files = CsvFiles(read_records(spark, source, source_format))
-        raw = inventory_from_records(files.data_records().where("NOT overlong"), files.headers.rows)
+        records, counts = materialise_measured(files.data_records(), read="count(*)")
+        set_aside = write_parquet(records.where(f"NOT {IS_LOADED}").drop("empty_cells"), f"{output}/quarantine")
+        raw = inventory_from_records(records.where(IS_LOADED), files.headers.rows)
         identity = ["file_path", "record_no", "product_id"]
         products = inventory.as_silver(inventory.with_price(raw)).select(*identity, *model.scaling.features)
-        products, read = measured(products, rows="count(*)")
         segments = model.assign(products).select(*identity, "inventory_value", "cluster_label", "distance")
         stored = write_parquet(segments, f"{output}/segments")
-        log.counts("rows", {"read": read.get["rows"], "without_features": read.get["rows"] - stored, "stored": stored})
+        lacking = counts["read"] - set_aside - stored
+        log.counts("rows", counts | {"set_aside": set_aside, "without_features": lacking, "stored": stored})
         return read_parquet(spark, f"{output}/segments", segments.schema)

@@ -7,18 +7,26 @@ from pyspark.sql import types as T
 from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.functions.missing import is_missing
-from shelflake.jobs.bronze import read_bronze_records, read_file_log
+from shelflake.jobs.bronze import read_bronze_records, read_file_log, run_folder
 from shelflake.operators.copies import count_copies
+from shelflake.operators.joins import Lookup
 from shelflake.operators.profiling import numeric_summary
 from shelflake.plans import inventory, transactions
+from shelflake.plans.bronze import current_versions
 from shelflake.plans.inventory_files import typed_cells
-from shelflake.plans.transaction_files import sales_from_records
+from shelflake.plans.transaction_files import FILE_SALES, file_accounts, judged_records
+from shelflake.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, read_text_csv, write_csv
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import measured
+from shelflake.sources.scratch import materialise, measured, scratch_scope
 from shelflake.sources.tables import publish_parquet, read_parquet, require_columns, write_parquet
 
+_RECORD_FATES = ("replaced", "overlong", "duplicate", *transactions.REJECTIONS, transactions.KEPT)
+_FILE_COUNTS = ("records_read", *(f"{fate}_rows" for fate in _RECORD_FATES), "generated_ids")
+FILE_ACCOUNTS = schema_of(
+    file_path=STRING, is_current=BOOLEAN, **dict.fromkeys(_FILE_COUNTS, BIGINT), run_time=STRING, error=STRING
+)
 _EITHER_SPELLING = {"category": "catagory"}
 
 
@@ -151,6 +159,32 @@ def unify_transactions(
 
 
 def clean_transaction_files(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:
-    """Overwrite `sales` with the clean sales of one bronze run over transaction files; return them as stored."""
-    sales = sales_from_records(read_bronze_records(spark, bronze), read_file_log(spark, bronze, run_time))
-    return publish_parquet(sales, f"{output}/sales")
+    """Overwrite `sales` with the clean sales of one bronze run over transaction files; return them as stored.
+
+    Of files with the same name only the last counts. Bad sales go to `rejected_sales`, and `file_log` accounts
+    for every record of every file. If the sales cannot be stored it is written all the same, with the error.
+    """
+    with RunLog(spark, output, "silver_sales_files", run_time) as log, scratch_scope(spark):
+        files = read_file_log(spark, bronze, run_time)
+        current = Lookup(current_versions(files), ["file_path"])
+        judged = materialise(judged_records(current.join(read_bronze_records(spark, bronze), "semi"), current.rows))
+        try:
+            write_parquet(transactions.rejected_sales(judged).drop("sale_key"), f"{output}/rejected_sales")
+            sales = publish_parquet(transactions.kept_sales(judged).select(*FILE_SALES.names), f"{output}/sales")
+        except Exception as error:
+            _store_file_accounts(file_accounts(files, judged), log, f"{type(error).__name__}: {error}")
+            raise
+        _store_file_accounts(file_accounts(files, judged), log)
+        return sales
+
+
+def _store_file_accounts(accounts: DataFrame, log: RunLog, error: str | None = None) -> None:
+    stamped = accounts.withColumns({"run_time": F.lit(log.run_time), "error": F.lit(error).cast("string")})
+    stamped, totals = measured(stamped, **{name: f"nvl(sum({name}), 0)" for name in _FILE_COUNTS})
+    stamped.write.parquet(run_folder(f"{log.output}/file_log", log.run_time), mode="overwrite")
+    log.counts("all_files", totals.get)
+
+
+def read_file_accounts(spark: SparkSession, output: str, run_time: str) -> DataFrame:
+    """What one run of `clean_transaction_files` did with the records of each file."""
+    return read_parquet(spark, run_folder(f"{output}/file_log", run_time), FILE_ACCOUNTS, "file log")

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from shelflake import schemas
 from shelflake.functions.columns import evaluate_once, first_that_applies, named
 from shelflake.functions.missing import is_missing_word
-from shelflake.functions.text import csv_cells, file_name, stable_uuid, without_byte_order_mark
+from shelflake.functions.text import csv_cells, file_name, is_sound_record, stable_uuid, without_byte_order_mark
 from shelflake.operators.joins import Lookup
+from shelflake.operators.ordering import first_per_group
 from shelflake.operators.profiling import cell_counts, is_null
 
+# A record is loaded unless it has more cells than its header, or a quoted cell that does not close properly.
+LOADED, OVERLONG, BROKEN = "loaded", "overlong", "broken"
+IS_LOADED = f"outcome = '{LOADED}'"
+
 
 class CsvFiles:
     """CSV files, given as a table of numbered records, each file with a header of its own.
@@ -25,25 +30,31 @@ class CsvFiles:
         self.headers = self._find_headers()
 
     def _find_headers(self) -> Lookup:
-        """One row per file: `header_no` and `column_names`, which is empty if the file has no header."""
+        """One row per file: `arrived_at`, `header_no`, and `column_names`, which is empty if there is no header."""
         record_no = F.expr("if(record_text != '', record_no, NULL)")
+        header = without_byte_order_mark(F.min_by("record_text", record_no))
         first = self.records.groupBy("file_path").agg(
-            *named(header_no=F.min(record_no), header=without_byte_order_mark(F.min_by("record_text", record_no)))
+            *named(arrived_at="max(arrived_at)", header_no=F.min(record_no), header=header)
         )
         names = F.coalesce(csv_cells(F.col("header")), F.array().cast(schemas.STRINGS))
-        return Lookup(first.select("file_path", "header_no", names.alias("column_names")), ["file_path"])
+        return Lookup(first.withColumn("column_names", names).drop("header"), ["file_path"])
 
     def data_records(self) -> DataFrame:
-        """The records below the headers as `cells`, padded to the header's length; longer ones are `overlong`."""
+        """The records below the headers with their `outcome`, and their `cells` padded to the header's length.
+
+        A broken record has no cells. Only the records that cannot be loaded keep their raw `record_text`.
+        """
         records = self.records.where("record_text != ''").select("file_path", "record_no", "record_text")
         below_header = self.headers.join(records, "inner", skewed_like=self.records).where("record_no > header_no")
-        return evaluate_once(below_header, cells=csv_cells(F.col("record_text"))).selectExpr(
+        text, fits = F.col("record_text"), "cells IS NOT NULL AND size(cells) <= size(column_names)"
+        return evaluate_once(below_header, cells=F.when(is_sound_record(text), csv_cells(text))).selectExpr(
             "file_path",
             "record_no",
             "column_names",
             "concat(cells, array_repeat('', size(column_names) - size(cells))) AS cells",
-            "size(cells) > size(column_names) AS overlong",
-            "size(column_names) - size(array_remove(cells, '')) AS empty_cells",
+            f"CASE WHEN {fits} THEN '{LOADED}' WHEN cells IS NULL THEN '{BROKEN}' ELSE '{OVERLONG}' END AS outcome",
+            f"if({fits}, NULL, record_text) AS record_text",
+            f"if({fits}, size(column_names) - size(array_remove(cells, '')), 0) AS empty_cells",
         )
 
     def header_drift(self, expected: Sequence[str]) -> DataFrame:
@@ -67,9 +78,10 @@ class CsvFiles:
         """Per file: how many of its `data_records` can be loaded, how its header drifts, and a `log_level`."""
         counts = data_records.groupBy("file_path").agg(
             *named(
-                rows_loaded="count_if(NOT overlong)",
-                rows_set_aside="count_if(overlong)",
-                empty_cells="sum(if(overlong, 0, empty_cells))",
+                rows_loaded=f"count_if({IS_LOADED})",
+                rows_set_aside=f"count_if(NOT {IS_LOADED})",
+                rows_broken=f"count_if(outcome = '{BROKEN}')",
+                empty_cells="sum(empty_cells)",
             )
         )
         expected_names = F.lit(list(expected))
@@ -96,9 +108,17 @@ class CsvFiles:
             "column_names",
             "missing_names",
             "extra_names",
+            "rows_broken",
+            "arrived_at",
         )
 
 
+def current_versions(files: DataFrame) -> DataFrame:
+    """Of the files with one name, the one that arrived last; of two that arrived together, the greater path."""
+    latest_first = [F.desc("arrived_at"), F.desc("file_path")]
+    return first_per_group(files.withColumn("_name", file_name("file_path")), ["_name"], latest_first).drop("_name")
+
+
 def lineage(path: str, loaded_at: Column) -> list[Column]:
     """The only columns that bronze adds: when a row was loaded, and the name of the file that brought it."""
     return named(bronze_loaded_at=loaded_at, bronze_source_file=file_name(path))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.columns import evaluate_once, first_that_applies, named
 from shelflake.functions.missing import is_missing, null_if_missing
 from shelflake.functions.parsing import is_decimal, parse_decimal, parse_flag, parse_whole
-from shelflake.plans.bronze import CsvFiles, with_named_cells
+from shelflake.plans.bronze import IS_LOADED, CsvFiles, with_named_cells
 from shelflake.schemas import BIGINT, DOUBLE, INVENTORY_RAW
 
 _NUMBER_PARSERS = {BIGINT: parse_whole, DOUBLE: parse_decimal}
@@ -36,7 +36,7 @@ def inventory_from_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 def inferred_types(files: CsvFiles) -> DataFrame:
     """The type that each column of each file would be read as, with the cell counts that decide it."""
-    cells = files.data_records().where("NOT overlong").select("file_path", F.posexplode("cells").alias("index", "cell"))
+    cells = files.data_records().where(IS_LOADED).select("file_path", F.posexplode("cells").alias("index", "cell"))
     counts = cells.groupBy("file_path", "index").agg(
         *named(
             cells="count(*)",

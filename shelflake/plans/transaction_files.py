@@ -3,23 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.functions.columns import named
 from shelflake.functions.parsing import parse_moment
-from shelflake.functions.text import stable_uuid
-from shelflake.operators.copies import without_copies
+from shelflake.functions.text import fingerprint, stable_uuid
+from shelflake.operators.copies import fold_copies
 from shelflake.plans import transactions
-from shelflake.plans.bronze import with_named_cells
-from shelflake.schemas import TILL_EXPORT
+from shelflake.plans.bronze import current_versions, with_named_cells
+from shelflake.schemas import BIGINT, BOOLEAN, SILVER_TRANSACTIONS, STRING, TILL_EXPORT, schema_of
+
+FILE_SALES = schema_of(
+    layout=STRING,
+    **{field.name: field.dataType for field in SILVER_TRANSACTIONS},
+    customer_id=STRING,
+    gender=STRING,
+    id_generated=BOOLEAN,
+    file_path=STRING,
+    record_no=BIGINT,
+)
 
 _CELLS = (*TILL_EXPORT.names, "customer_id", "gender")
 _WEB_NAMES = {till: web for web, till in transactions.TILL_NAMES.items()}
 
 
-def sales_from_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Bronze records as the rows of `transactions.unified_sales`, with `id_generated`.
+def judged_records(records: DataFrame, headers: DataFrame, per_file: bool = False) -> DataFrame:
+    """The distinct bronze records, `judged`, with a `sale_key` and the `file_path` and `record_no` of the first copy.
 
     Cells are found under either layout's header name, in any case and order, and a file with a
     `transaction_date` has the web layout. Sales from a file without an id column get an id derived
-    from their cells, so that a sale keeps its id whichever file brings it.
+    from their cells, so that a sale keeps its id whichever file brings it. The first copy is the one with
+    the least path and then number; `per_file` keeps one in each file.
     """
     spellings = {name: [name, _WEB_NAMES.get(name, name)] for name in (*_CELLS, "transaction_date")}
     about_file = {
@@ -27,10 +39,38 @@ def sales_from_records(records: DataFrame, headers: DataFrame) -> DataFrame:
         "id_generated": F.isnull("transaction_id"),
     }
     text = with_named_cells(records, headers, spellings).withColumns(about_file)
-    distinct = without_copies(transactions.with_nulls(text, _CELLS, keep=list(about_file)))
+    cells = transactions.with_nulls(text, _CELLS, keep=[*about_file, "file_path", "record_no"])
+    alike = [*_CELLS, *about_file]
+    first = "min(struct(file_path, record_no))"
+    distinct = fold_copies(cells, [*alike, "file_path"] if per_file else alike, first=first).select(*alike, "first.*")
     sale_id = F.when(F.col("id_generated"), stable_uuid(*_CELLS)).otherwise(F.col("transaction_id"))
     judged = transactions.judged(distinct, read_time=_parse_by_layout).withColumn("transaction_id", sale_id)
-    return transactions.kept_sales(judged).select("layout", *_CELLS, "id_generated")
+    return judged.withColumn("sale_key", fingerprint("layout", *_CELLS))
+
+
+def file_accounts(files: DataFrame, judged: DataFrame) -> DataFrame:
+    """Where each record of each file in a bronze file log went, given the `judged_records` of the current ones.
+
+    The seven counts after `records_read` add up to it. A record with broken quoting counts as unreadable.
+    """
+    outcomes = [*transactions.REJECTIONS, transactions.KEPT]
+    counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in outcomes}
+    generated = f"count_if(id_generated AND outcome = '{transactions.KEPT}')"
+    first_copies = judged.groupBy("file_path").agg(*named(first_copies="count(*)", generated_ids=generated, **counts))
+    current = current_versions(files).selectExpr("file_path", "true AS is_current")
+    joined = files.join(current, "file_path", "left").join(first_copies, "file_path", "left").fillna(0).fillna(False)
+    return joined.withColumn("unreadable", F.expr("unreadable + if(is_current, rows_broken, 0)")).select(
+        "file_path",
+        "is_current",
+        *named(
+            records_read="rows_loaded + rows_set_aside",
+            replaced_rows="if(is_current, 0, rows_loaded + rows_set_aside)",
+            overlong_rows="if(is_current, rows_set_aside - rows_broken, 0)",
+            duplicate_rows="if(is_current, rows_loaded - first_copies, 0)",
+            **{f"{outcome}_rows": outcome for outcome in outcomes},
+        ),
+        "generated_ids",
+    )
 
 
 def _parse_by_layout(time: Column) -> Column:

@@ -10,7 +10,7 @@ from shelflake.functions.missing import null_if_missing
 from shelflake.functions.parsing import parse_date, parse_decimal, parse_flag, parse_moment, parse_whole
 from shelflake.functions.text import normalise_name, stable_uuid
 from shelflake.functions.utc import utc_midnight
-from shelflake.operators.copies import count_copies, without_copies
+from shelflake.operators.copies import count_copies, fold_copies, without_copies
 from shelflake.schemas import CUSTOMER_PURCHASES, TILL_EXPORT
 
 KEPT = "kept"
@@ -19,8 +19,8 @@ REJECTIONS = ("unreadable", "negative", "inconsistent")
 ROWS_PER_OUTCOME = {"duplicate": "nvl(sum(copies - 1), 0)"} | {
     outcome: f"count_if(outcome = '{outcome}')" for outcome in (*REJECTIONS, KEPT)
 }
-# A total may be a cent off. The margin keeps floating-point noise from rejecting exactly one cent.
-TOTAL_TOLERANCE = 0.01 + 1e-9
+# A total may be a cent off. The margin, a share of the amounts, keeps floating-point noise from rejecting just that.
+TOTAL_TOLERANCE, NOISE_MARGIN = 0.01, 1e-15
 # The till's name for each web shop column that is named otherwise.
 TILL_NAMES = {
     "age": "customer_age",
@@ -64,11 +64,12 @@ def judged(rows: DataFrame, read_time: Callable[[Column], Column] = parse_moment
     )
     required = (name for name in _JUDGED_COLUMNS if name != "discount")
     expected_total = "read_quantity * read_unit_price * (1 - nvl(read_discount, 0))"
+    noise = NOISE_MARGIN * F.expr("greatest(abs(read_total_amount), abs(read_quantity * read_unit_price), 1)")
     outcome = first_that_applies(
         {
             "unreadable": F.expr(" OR ".join(f"read_{name} IS NULL" for name in required)),
             "negative": F.expr("read_quantity < 0 OR read_unit_price < 0"),
-            "inconsistent": F.expr(f"abs(read_total_amount - {expected_total})") > TOTAL_TOLERANCE,
+            "inconsistent": F.expr(f"abs(read_total_amount - {expected_total})") > TOTAL_TOLERANCE + noise,
         },
         otherwise=KEPT,
     )
@@ -107,6 +108,12 @@ def till_sales(exports: DataFrame) -> DataFrame:
     return kept_sales(judged_exports(exports)).drop("copies")
 
 
+def numbered_sales(lines: DataFrame) -> DataFrame:
+    """`till_sales` for exports that come one by one, each sale with the least `line_id` among its copies."""
+    distinct = fold_copies(with_nulls(lines, keep=["line_id"]), TILL_EXPORT.names, line_id="min(line_id)")
+    return kept_sales(judged(distinct))
+
+
 def web_sales(purchases: DataFrame) -> DataFrame:
     """Web shop purchases under the till's names and rules."""
     distinct = without_copies(with_nulls(purchases, CUSTOMER_PURCHASES.names)).withColumnsRenamed(TILL_NAMES)

@@ -22,7 +22,7 @@ def bronze_file_ingest(spark: SparkSession, data_dir: str, run_time: str = RUN_T
 def bronze_run_log(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """What the bronze load read, stored and set aside in each transaction file."""
     file_log = bronze.read_file_log(spark, inputs.bronze_transaction_files(spark, data_dir, run_time), run_time)
-    return file_log.drop("column_names", "missing_names", "extra_names", "run_time")
+    return file_log.drop("column_names", "missing_names", "extra_names", "rows_broken", "arrived_at", "run_time")
 
 
 def bronze_transactions_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:

@@ -66,11 +66,18 @@ SELECT file_path, len(column_names)::INT AS columns_read, coalesce(kept, 0) AS r
     CASE WHEN columns_read = 0 OR set_aside > 0 THEN 'error' WHEN missing > 0 THEN 'warning' ELSE 'ok' END AS log_level
 FROM headers JOIN drift USING (file_path) LEFT JOIN counts USING (file_path)"""
 
+
+def _one_file_per_name(order: str) -> str:
+    return f"""
+SELECT file_path FROM transaction_csv_records GROUP BY file_path
+QUALIFY row_number() OVER (PARTITION BY string_split(file_path, '/')[-1] ORDER BY {order}) = 1"""
+
+
+EARLIEST_FILES = _one_file_per_name("max(arrived_at), file_path")
+LATEST_FILES = _one_file_per_name("max(arrived_at) DESC, file_path DESC")
+
 BRONZE_INCREMENTAL_LOAD = f"""
-WITH winners AS (
-    SELECT file_path FROM transaction_csv_records GROUP BY file_path
-    QUALIFY row_number() OVER (
-        PARTITION BY string_split(file_path, '/')[-1] ORDER BY max(arrived_at) DESC, file_path DESC) = 1)
+WITH winners AS ({LATEST_FILES})
 SELECT bronze_source_file, record_no, file_path, cells FROM ({BRONZE_FILE_INGEST}) JOIN winners USING (file_path)"""
 
 BRONZE_TRANSACTIONS_LOAD = f"""

@@ -57,11 +57,18 @@ def transactions_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_transactions_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales of the transaction files, whatever their layout, by way of the stored bronze layer."""
+    """The clean sales in the latest version of each transaction file, whatever its layout, by way of bronze."""
     bronze = inputs.bronze_transaction_files(spark, data_dir)
     return silver.clean_transaction_files(spark, bronze, RUN_TIME, scratch_folder(spark))
 
 
+def silver_transactions_run_log(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Per transaction file, as the load to silver logs it: the records kept, and why the others were not."""
+    output = scratch_folder(spark)
+    silver.clean_transaction_files(spark, inputs.bronze_transaction_files(spark, data_dir, run_time), run_time, output)
+    return silver.read_file_accounts(spark, output, run_time).drop("error")
+
+
 def transaction_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each till sale that silver rejects, as text, with the reason and its number of copies."""
     return silver.quarantine_transactions(spark, table_path(data_dir, "store_transactions"), scratch_folder(spark))

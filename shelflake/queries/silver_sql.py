@@ -1,5 +1,6 @@
 """What the silver queries return."""
 
+from shelflake.queries.bronze_sql import BRONZE_FILE_INGEST, BRONZE_RUN_LOG, LATEST_FILES
 from shelflake.queries.shared_sql import (
     INVENTORY_COLUMNS,
     MISSING_CELLS,
@@ -7,6 +8,7 @@ from shelflake.queries.shared_sql import (
     day,
     decimal,
     moment,
+    names,
     normalised,
     per_column,
     present,
@@ -62,8 +64,8 @@ SILVER_NUMERIC_SUMMARY = per_column(
 )
 
 
-def _judged_sales(rows: str, time: str) -> str:
-    """The distinct rows, typed and as `exported`, with their `copies`, first arrival and `outcome`."""
+def _judged_sales(rows: str, time: str, first: str = "arrived_at") -> str:
+    """The distinct rows, typed and as `exported`, with their `copies`, `outcome` and least value of `first`."""
     amounts = ("unit_price", "discount", "total_amount")
     price, discount, total = (decimal(f"raw.{name}", "DECIMAL(18, 6)") for name in amounts)
     return f"""
@@ -82,7 +84,7 @@ FROM (
         raw AS exported,
         abs({total} - {price}::DECIMAL(38, 6) * {whole("raw.quantity")} * (1 - coalesce({discount}, 0))) AS gap
     FROM (
-        SELECT {present("COLUMNS(* EXCLUDE (arrived_at))")}, count(*) AS copies, min(arrived_at) AS arrived_at
+        SELECT {present(f"COLUMNS(* EXCLUDE ({first}))")}, count(*) AS copies, min({first}) AS {first}
         FROM ({rows}) GROUP BY ALL) AS raw)"""
 
 
@@ -105,6 +107,48 @@ UNION ALL BY NAME
 SELECT 'web' AS layout, * EXCLUDE (copies, arrived_at, exported, outcome)
 FROM ({_JUDGED_WEB_SALES}) WHERE outcome = 'kept'"""
 
+JUDGED_RECENT_SALES = _judged_sales(
+    f"SELECT {TILL_COLUMNS}, line_id FROM recent_transactions", moment("transaction_time"), "line_id"
+)
+
+_WEB_HEADERS = {
+    "customer_age": "age",
+    "unit_price": "price_per_unit",
+    "total_amount": "total_purchase_amount",
+    "transaction_time": "transaction_date",
+    "discount": "discount_applied",
+}
+
+
+def judged_file_sales(files: str) -> str:
+    """The distinct sales in some transaction files, each with the `origin` of its first copy."""
+    cells = ", ".join(
+        f"cells[least(list_position(headers, '{name}'), list_position(headers, '{_WEB_HEADERS.get(name, name)}'))]"
+        f" AS {name}"
+        for name in [*names(TILL_COLUMNS), "customer_id", "gender"]
+    )
+    rows = f"""
+SELECT {cells}, if('transaction_date' IN headers, 'web', 'till') AS layout,
+    if('transaction_id' IN headers, 'own', 'generated') AS id_kind, struct_pack(file_path, record_no) AS origin
+FROM (
+    SELECT *, [lower(name) FOR name IN column_names] AS headers
+    FROM ({BRONZE_FILE_INGEST}) JOIN ({files}) USING (file_path))"""
+    time = f"if(layout = 'web', {day('transaction_time')}::TIMESTAMP, {moment('transaction_time')})"
+    return _judged_sales(rows, time, "origin")
+
+
+SILVER_TRANSACTIONS_RUN_LOG = f"""
+WITH files AS (SELECT *, file_path IN ({LATEST_FILES}) AS is_current FROM ({BRONZE_RUN_LOG}))
+SELECT file_path, is_current, rows_loaded + rows_set_aside AS records_read,
+    if(is_current, 0, records_read) AS replaced_rows, if(is_current, rows_set_aside, 0) AS overlong_rows,
+    if(is_current, rows_loaded - count(outcome), 0) AS duplicate_rows,
+    count(*) FILTER (outcome = 'unreadable') AS unreadable_rows,
+    count(*) FILTER (outcome = 'negative') AS negative_rows,
+    count(*) FILTER (outcome = 'inconsistent') AS inconsistent_rows, count(*) FILTER (outcome = 'kept') AS kept_rows,
+    count(*) FILTER (outcome = 'kept' AND id_kind = 'generated') AS generated_ids, '2026-05-01 00:00:00' AS run_time
+FROM files LEFT JOIN ({judged_file_sales(LATEST_FILES)}) ON file_path = origin.file_path
+GROUP BY file_path, is_current, rows_loaded, rows_set_aside"""
+
 TRANSACTION_REJECTED_ROWS = f"""
 SELECT exported.* EXCLUDE (copies, arrived_at), outcome, copies FROM ({JUDGED_TILL_SALES}) WHERE outcome <> 'kept'"""
 

@@ -71,6 +71,7 @@ TILL_EXPORT = text_schema(
     "transaction_time",
 )
 STORE_TRANSACTIONS = schema_of(TILL_EXPORT, source_path=STRING, arrived_at=TIMESTAMP)
+RECENT_TRANSACTIONS = schema_of(TILL_EXPORT, line_id=BIGINT, arrived_at=TIMESTAMP)
 CUSTOMER_PURCHASES = text_schema(*(name.lower() for name in TRANSACTION_HEADER))
 
 # The source misspells the category column. Silver keeps that spelling and gold corrects it.
@@ -103,6 +104,7 @@ BRONZE_RECORDS = schema_of(
     bronze_loaded_at=STRING,
     bronze_source_file=STRING,
 )
+QUARANTINED_RECORDS = schema_of(BRONZE_RECORDS, outcome=STRING, record_text=STRING)
 
 # Silver.
 

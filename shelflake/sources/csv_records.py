@@ -3,30 +3,46 @@
 Spark's CSV reader needs one header for all files, and reads a file with quoted line breaks in a
 single task. Here files are read as lines, in blocks, so one huge delivery is still shared among
 all executors. The only thing a block cannot know is whether it begins inside a quoted cell. Each
-block therefore works out both cases, and a window over the blocks of a file settles which is true.
+block therefore works out both cases as it is read, and a window over one summary row per block settles
+which is true. Only the lines of records that span several are shuffled.
+
+Syntax alone decides where a record ends, never its size. If a quoted cell does not close properly, the
+first line of its record stands alone as a broken record, and reading resumes at the next line.
 """
 
+import sys
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.functions.columns import named
-from shelflake.functions.text import ends_in_open_cell, without_byte_order_mark
+from shelflake.functions.text import ends_in_open_cell, is_sound_record, without_byte_order_mark
 from shelflake.operators.joins import Lookup
 from shelflake.sources import folders
 from shelflake.sources.scratch import materialise
 from shelflake.sources.tables import read_parquet
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FILE = {
     "file_path": "url_decode(replace(_metadata.file_path, '+', '%2B'))",
     "arrived_at": "_metadata.file_modification_time",
 }
 _BLOCK = ["file_path", "block"]
-_RECORD = ["file_path", "record"]
-# A record longer than this is taken for a quote that was never closed, and each of its lines for a record.
-LONGEST_RECORD_BYTES = 8 * 2**20
+_RECORD = ["file_path", "first_line"]
+# What a line does to a record that is open when it begins.
+_CONTINUES, _COMPLETES, _BREAKS = range(3)
+# In place of the line at which a record was opened: there is no such record, or an earlier block opened it.
+_NONE, _EARLIER = -1, 0
+# The most that one value can hold in Spark.
+_VALUE_BYTES = 2**31 - 16
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -49,18 +65,18 @@ def read_file_records(spark: SparkSession, path: str, since: datetime | None = N
     """
     folders.require(spark, path, "CSV files")
     lines = materialise(_read_lines(spark, path, since))
-    ends_record = F.expr("NOT if(starts_inside, open_if_inside, open_if_outside)")
+    opener = F.expr("if(starts_inside, opener_if_inside, opener_if_outside)")
+    opened_here = F.col("lines_before") + opener
     numbered = Lookup(_block_starts(lines), _BLOCK).join(lines).withColumns(
         {
             "record_no": F.expr("lines_before + line"),
-            "record": F.expr("records_before + if(starts_inside, ended_if_inside, ended_if_outside)"),
-            "is_whole": ends_record & F.expr("NOT if(starts_inside, continues_if_inside, continues_if_outside)"),
-            # A carriage return belongs to the line end, unless the line ends inside a quoted cell.
-            "record_text": F.when(ends_record, _without_line_end("value")).otherwise(F.col("value")),
+            "record_text": _without_line_end("value"),
+            "first_line": F.when(opener == _EARLIER, F.col("opened_at")).when(opener != _NONE, opened_here),
+            "stays_open": F.expr("if(starts_inside, open_if_inside, open_if_outside)"),
         }
     )
-    whole = numbered.where("is_whole").select(*schemas.CSV_RECORDS.names)
-    return whole.union(_put_together(numbered.where("NOT is_whole")))
+    whole = numbered.where("first_line IS NULL").select(*schemas.CSV_RECORDS.names)
+    return whole.union(_put_together(numbered.where("first_line IS NOT NULL")))
 
 
 def _without_line_end(line: str) -> Column:
@@ -68,90 +84,90 @@ def _without_line_end(line: str) -> Column:
 
 
 def _put_together(lines: DataFrame) -> DataFrame:
-    """The records that span several lines, which alone need a shuffle to be made whole."""
-    sizes = lines.groupBy(*_RECORD).agg(*named(size="sum(octet_length(value) + 1)"))
-    unclosed = Lookup(sizes.where(F.col("size") > LONGEST_RECORD_BYTES), _RECORD)
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
+    """The records that span several lines. The lines after a quote that never closes are not gathered."""
+    too_long = F.format_string("The record of %s at line %d is larger than any value can be.", *_RECORD)
+    is_complete = F.when(F.every("stays_open"), False).when(F.sum(F.octet_length("value") + 1) <= _VALUE_BYTES, True)
+    fates = lines.groupBy(*_RECORD).agg(is_complete.otherwise(F.raise_error(too_long)).alias("is_complete"))
+    unclosed = Lookup(fates.where("NOT is_complete"), _RECORD)
+
+    # A carriage return belongs to the line end, unless the line ends inside a quoted cell.
+    text = F.expr("if(stays_open, value, record_text) AS text")
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", text)))["text"]
     joined = (
         unclosed.join(lines, "anti")
         .groupBy(*_RECORD, "arrived_at")
         .agg(*named(record_no="min(record_no)", record_text=F.array_join(in_order, "\n")))
         .select(*schemas.CSV_RECORDS.names)
     )
-    if unclosed.is_empty:
-        return joined
-    left_apart = unclosed.join(lines, "semi").withColumn("record_text", _without_line_end("value"))
-    return joined.union(left_apart.select(*joined.columns))
+    return joined if unclosed.is_empty else joined.union(unclosed.join(lines, "semi").select(*joined.columns))
 
 
 def _read_lines(spark: SparkSession, path: str, since: datetime | None) -> DataFrame:
-    """Lines with, for either start of their block: whether they begin or end in a cell, and records ended so far."""
+    """Lines with their number in the block and, for either start of the block, what `_follow_records` finds."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     if since is not None:
         text = text.where(F.expr(_FILE["arrived_at"]) >= since)
-    has_quote = F.col("value").contains('"')
-    lines = text.select(
-        "value",
-        *named(
-            **_FILE,
-            block="_metadata.file_block_start",
-            position="monotonically_increasing_id()",
-            open_if_outside=has_quote & ends_in_open_cell(without_byte_order_mark("value")),
-            open_if_inside=~has_quote | ends_in_open_cell(F.concat(F.lit('"'), "value")),
-        ),
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    return _chain(lines, in_block).select(
-        "*",
-        *named(
-            line=F.row_number().over(in_block),
-            continues_if_outside=F.lag("open_if_outside", 1, False).over(in_block),
-            continues_if_inside=F.lag("open_if_inside", 1, True).over(in_block),
-            ended_if_outside=F.count_if(~F.col("open_if_outside")).over(earlier),
-            ended_if_inside=F.count_if(~F.col("open_if_inside")).over(earlier),
-        ),
+    lines = text.select("value", *named(**_FILE, block="_metadata.file_block_start"))
+    has_quote, as_continuation = F.col("value").contains('"'), F.concat(F.lit('"'), _without_line_end("value"))
+    opens = has_quote & ends_in_open_cell(without_byte_order_mark("value"))
+    effect = (
+        F.when(~has_quote | ends_in_open_cell(as_continuation), _CONTINUES)
+        .when(is_sound_record(as_continuation), _COMPLETES)
+        .otherwise(_BREAKS)
     )
+    found = "line long, opener_if_outside long, open_if_outside boolean, opener_if_inside long, open_if_inside boolean"
+    followed = F.arrow_udf(_follow_blocks, found).asNondeterministic()(F.xxhash64(*_BLOCK), opens, effect)
+    return lines.withColumn("followed", followed).select(*lines.columns, "followed.*")
+
+
+def _follow_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """A task sees the lines of each of its blocks in order, which no window could use without a shuffle."""
+    block = None
+    for batch in batches:
+        blocks, opens, effects = (column.to_numpy(zero_copy_only=False) for column in batch)
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]):
+            if blocks[first] != block:
+                block, numbers, pending = blocks[first], [0], {"outside": _NONE, "inside": _EARLIER}
+            numbers = numbers[-1] + 1 + np.arange(end - first)
+            found = {"line": numbers}
+            for start in pending:
+                openers, is_open = _follow_records(pending[start], numbers, opens[first:end], effects[first:end])
+                found |= {f"opener_if_{start}": openers, f"open_if_{start}": is_open}
+                pending[start] = openers[-1] if is_open[-1] else _NONE
+            yield pa.record_batch(found).to_struct_array()
+
+
+def _follow_records(
+    pending: int, numbers: np.ndarray, opens: np.ndarray, effects: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each line: the line that opened the multi-line record it may belong to, and whether that stays open."""
+    matters, states = opens | (effects != _CONTINUES), [pending]
+    for number, line_opens, effect in zip(*(column[matters].tolist() for column in (numbers, opens, effects))):
+        if pending == _NONE or effect == _BREAKS:
+            pending = number if line_opens else _NONE
+        elif effect == _COMPLETES:
+            pending = _NONE
+        states.append(pending)
+    before, after = np.take(states, [np.cumsum(matters) - matters, np.cumsum(matters)])
+    return np.where((before != _NONE) & (effects == _COMPLETES), before, after), after != _NONE
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted cell, and how many lines and records ended before it."""
-    states = ("open_if_outside", "open_if_inside", "ended_if_outside", "ended_if_inside")
-    at_end = {name: F.max_by(name, "line") for name in states}
-    blocks = lines.groupBy(*_BLOCK).agg(*named(lines="count(*)", **at_end))
-    blocks = blocks.select(
-        "*",
-        *named(
-            records_if_outside="ended_if_outside + int(NOT open_if_outside)",
-            records_if_inside="ended_if_inside + int(NOT open_if_inside)",
-        ),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = _chain(blocks, in_file).withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
-
-    def before(count: Column) -> Column:
-        return F.sum(count).over(in_file) - count
+    """Per block: the lines before it, whether it starts inside a record, and the line at which that was opened.
 
-    records = F.expr("if(starts_inside, records_if_inside, records_if_outside)")
-    counts = named(lines_before=before(F.col("lines")), records_before=before(records))
-    return blocks.select(*_BLOCK, "starts_inside", *counts)
-
-
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Restate each piece's two end states as seen from the start of the first piece of its window.
-
-    A piece of text leaves the quoting state as it is, flips it, or forces it. So the state after a
-    piece is the last forced one, or else the starting one, flipped once for every flip since.
+    A block leaves the quoting state as it is, flips it, or forces it. So the state after a block is the
+    last forced one, flipped once for every flip since.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    states = ("open_if_outside", "open_if_inside", "opener_if_outside", "opener_if_inside")
+    blocks = lines.groupBy(*_BLOCK).agg(*named(lines="count(*)", **{name: F.max_by(name, "line") for name in states}))
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     forced = F.expr("if(open_if_outside = open_if_inside, int(open_if_outside) + flips, NULL)")
-
-    def is_open(start: int) -> Column:
-        return F.expr(f"(nvl(forced, {start}) + flips) % 2 = 1")
-
+    opened_here = F.expr(f"lines_before + nullif(if(starts_inside, opener_if_inside, opener_if_outside), {_EARLIER})")
     return (
-        pieces.withColumn("flips", F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(so_far))
-        .withColumn("forced", F.last(forced, ignorenulls=True).over(so_far))
-        .withColumns({"open_if_outside": is_open(0), "open_if_inside": is_open(1)})
-        .drop("flips", "forced")
+        blocks.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier)))
+        .withColumn("flips", F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(in_file))
+        .withColumn("forced", F.last(forced, ignorenulls=True).over(in_file))
+        .withColumn("starts_inside", F.lag(F.expr("(nvl(forced, 0) + flips) % 2 = 1"), 1, False).over(in_file))
+        .select(*_BLOCK, "lines_before", "starts_inside", F.last(opened_here, True).over(earlier).alias("opened_at"))
     )

@@ -14,6 +14,7 @@ from shelflake.sources.scratch import measured
 # Landed timestamps carry no zone and mean UTC. Declaring them as TIMESTAMP reads them as such.
 LANDED_TABLES = {
     "store_transactions": schemas.STORE_TRANSACTIONS,
+    "recent_transactions": schemas.RECENT_TRANSACTIONS,
     "customer_purchases": schemas.CUSTOMER_PURCHASES,
     "inventory_raw": schemas.INVENTORY_RAW,
     "inventory_updates": schemas.INVENTORY_UPDATES,

@@ -5,16 +5,19 @@ a tie (2.665) would round up in one run and down in the next. Whole numbers are
 them exactly up to 2**53, and the quotient of two is a tie only if it truly is one. A *tally*
 therefore sums a column as whole `cents` and the whole `billionths` left over. That is several times
 faster than decimals, cannot overflow, and lets rows be taken back out of a total. Absurdly large
-values are summed apart, as `excess`, so that they do not wipe out the cents of all others.
+values are summed apart, as `excess`, so that they do not wipe out the cents of all others. So is
+whatever a value has beyond nine decimals: nothing is lost, and only such values can bring in noise.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.schemas import DOUBLE, schema_of
 
 TALLY = schema_of(cents=DOUBLE, billionths=DOUBLE, excess=DOUBLE)
 _EXACT_BELOW = 1e11
+# A double differs from the decimal that it stands for by less than this share.
+_NOISE = 1e-15
 
 
 def _summed(*parts: str) -> Column:
@@ -26,11 +29,12 @@ def tally(value: str, times: str = "1") -> Column:
     """Aggregate: the sum of a column, each row multiplied by the whole SQL expression `times`."""
     cents = f"rint({value} * 100D)"
     billionths = f"rint(({value} - {cents} / 100) * 1e9)"
+    rest = f"({value} - {cents} / 100 - {billionths} / 1e9)"
     is_usual = f"greatest(abs({value}), abs({value} * ({times}))) < {_EXACT_BELOW:e}"
     return _summed(
         f"if({is_usual}, {cents} * ({times}), 0)",
         f"if({is_usual}, {billionths} * ({times}), 0)",
-        f"if({is_usual}, 0, {value} * ({times}))",
+        f"if({is_usual}, if(abs({rest}) > {_NOISE:e} * abs({value}), {rest}, 0), {value}) * ({times})",
     )
 
 
@@ -39,6 +43,11 @@ def sum_tallies(name: str) -> Column:
     return _summed(*(f"{name}.{part}" for part in TALLY.names))
 
 
+def running_tally(name: str, window: WindowSpec) -> Column:
+    """The sum of a column of tallies over a window, itself a tally."""
+    return F.struct(*(F.sum(f"{name}.{part}").over(window).alias(part) for part in TALLY.names))
+
+
 def _in_cents(name: str) -> str:
     return f"({name}.cents + {name}.billionths / 1e7 + {name}.excess * 100)"
 
@@ -48,6 +57,11 @@ def tally_value(name: str) -> Column:
     return F.expr(f"{_in_cents(name)} / 100")
 
 
+def tally_mean(name: str, count: str) -> Column:
+    """A column of tallies divided by a whole SQL expression, unrounded; null if that is zero."""
+    return F.expr(f"try_divide({_in_cents(name)}, 100D * {count})")
+
+
 def rounded_share(name: str, denominator: str) -> Column:
     """A column of tallies divided by a whole SQL expression, rounded half to even to the cent."""
     return _half_even(_in_cents(name), denominator, places=2)

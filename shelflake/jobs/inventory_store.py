@@ -14,6 +14,7 @@ from shelflake.plans.inventory import CHANGE_ORDER
 from shelflake.plans.kpi_tables import SCORE
 from shelflake.schemas import BIGINT, CURRENT_INVENTORY, DOUBLE, INVENTORY_UPDATES, STRING, schema_of
 from shelflake.sources.batches import BatchLog, Snapshot
+from shelflake.sources.scratch import materialise_measured
 
 
 class InventoryStore:
@@ -31,13 +32,20 @@ class InventoryStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of raw changes, and set the invalid ones aside, once each."""
-        invalid = inventory.judged_updates(updates).where("reason IS NOT NULL")
         together(
             self.spark,
             lambda: self.table.upsert(inventory.valid_updates(updates), CHANGE_ORDER),
-            lambda: self._quarantine.append(invalid.join(self._quarantine.read(), "update_id", "anti")),
+            lambda: self._set_aside(inventory.judged_updates(updates).where("reason IS NOT NULL")),
         )
 
+    def _set_aside(self, invalid: DataFrame) -> None:
+        """Changes are numbered on arrival, so the range of a batch's numbers skips most of the quarantine's files."""
+        if self._quarantine.batches():
+            invalid, ids = materialise_measured(invalid, least="min(update_id)", greatest="max(update_id)")
+            known = self._quarantine.read().where(F.col("update_id").between(ids["least"], ids["greatest"]))
+            invalid = invalid.join(known, "update_id", "anti")
+        self._quarantine.append(invalid)
+
     def read(self) -> DataFrame:
         """The current rows; `update_id` and `changed_at` are null in those that never changed."""
         return self.table.read()

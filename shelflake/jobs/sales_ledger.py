@@ -15,7 +15,8 @@ from shelflake.operators.copies import fold_copies
 from shelflake.operators.joins import Lookup
 from shelflake.plans import transactions
 from shelflake.schemas import BIGINT, DATE, DOUBLE, SILVER_TRANSACTIONS, STRING, TILL_EXPORT, TIMESTAMP, schema_of
-from shelflake.sources.batches import MonthlyLog
+from shelflake.sources.batches import PartitionedLog
+from shelflake.sources.scratch import materialise_measured
 
 LATE_AFTER_HOURS = 168
 
@@ -24,8 +25,8 @@ class SalesLedger:
     """Every sale once, with the earliest time at which any copy of it arrived.
 
     Copies may come any time apart, so no watermark could ever let go of streaming state. But they
-    share their transaction time: the ledger is partitioned by month of sale, and a delivery is
-    compared only with the fingerprints stored for the months it touches.
+    share their transaction time: the ledger is partitioned by month of sale and sorted by day, and only
+    the sales of days that it already has are compared, with the fingerprints stored for just those days.
 
     A copy that turns out to have arrived before the stored one adds a correcting entry, which names
     the `known_arrival` it supersedes. `columns` may narrow the silver columns that are stored.
@@ -34,25 +35,31 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(SILVER_TRANSACTIONS.names)):
         self.columns = columns
         sales = schema_of(**{name: SILVER_TRANSACTIONS[name].dataType for name in columns})
-        entries = schema_of(sales, sale_key=FINGERPRINT, arrived_at=TIMESTAMP, known_arrival=TIMESTAMP, month=STRING)
-        self.log = MonthlyLog(spark, path, entries)
+        entries = schema_of(sales, sale_key=FINGERPRINT, arrived_at=TIMESTAMP, known_arrival=TIMESTAMP, sale_date=DATE)
+        self.log = PartitionedLog(spark, path, schema_of(entries, month=STRING), "month")
 
     def merge(self, exports: DataFrame) -> int:
         """Add what is new in a batch of till exports, and return the number of entries that takes."""
         cells = transactions.with_nulls(exports, keep=["arrived_at"])
         distinct = fold_copies(cells, TILL_EXPORT.names, arrived_at="min(arrived_at)")
         judged = transactions.judged(distinct.withColumn("sale_key", fingerprint(*TILL_EXPORT.names)))
-        month = utc_month("transaction_time").alias("month")
-        sales = transactions.kept_sales(judged).select(*self.columns, "sale_key", "arrived_at", month)
-        if not self.log.batches():
-            return self.log.append(sales.withColumn("known_arrival", F.lit(None).cast(TIMESTAMP)))
-
-        offered = Lookup(sales, ["sale_key"])
-        months = [row.month for row in offered.rows.select("month").distinct().collect()]
-        candidates = offered.prefilter(self.log.read_months(months))
+        when = named(sale_date=utc_day("transaction_time"), month=utc_month("transaction_time"))
+        sales = transactions.kept_sales(judged).select(*self.columns, "sale_key", "arrived_at", *when)
+        entries = sales.withColumn("known_arrival", F.lit(None).cast(TIMESTAMP))
+        if self.log.batches():
+            entries = self._news_among(entries)
+        return self.log.append(entries.sortWithinPartitions("month", "sale_date"))
+
+    def _news_among(self, entries: DataFrame) -> DataFrame:
+        """The entries for sales that the ledger lacks, or has with a later arrival."""
+        offered, touched = materialise_measured(entries, months="collect_set(month)", days="collect_set(sale_date)")
+        stored = self.log.read_parts(list(touched["months"])).where(F.col("sale_date").isin(list(touched["days"])))
+        on_stored_day = F.col("sale_date").isin(stored.agg(F.collect_set("sale_date")).first()[0])
+        doubtful = offered.where(on_stored_day).drop("known_arrival")
+        candidates = Lookup(doubtful.select("sale_key"), ["sale_key"]).prefilter(stored)
         known = candidates.groupBy("sale_key").agg(F.min("arrived_at").alias("known_arrival"))
-        compared = offered.rows.join(known, "sale_key", "left")
-        return self.log.append(compared.where("known_arrival IS NULL OR arrived_at < known_arrival"))
+        news = doubtful.join(known, "sale_key", "left").where("known_arrival IS NULL OR arrived_at < known_arrival")
+        return offered.where(~on_stored_day).unionByName(news)
 
     def read(self) -> DataFrame:
         """The silver transactions."""
@@ -84,7 +91,7 @@ class DailySales(ABC):
     def __init__(self, spark: SparkSession, path: str, table: str = "daily"):
         self.ledger = SalesLedger(spark, f"{path}/ledger", [self.KEY, *self.MEASURED, "transaction_time"])
         stored = schema_of(self.TOTALS, sale_date=DATE, **{self.KEY: STRING}, month=STRING)
-        self._table = MonthlyLog(spark, f"{path}/{table}", stored)
+        self._table = PartitionedLog(spark, f"{path}/{table}", stored, "month")
 
     @abstractmethod
     def contributions(self) -> dict[str, Column]:
@@ -101,8 +108,8 @@ class DailySales(ABC):
         months = sorted(month for month, batch in self.ledger.log.last_batches().items() if batch in pending)
         if months:
             keys = ["month", "sale_date", self.KEY]
-            entries = self.ledger.log.read(pending).withColumn("sale_date", utc_day("transaction_time"))
-            stored = self._table.read_latest().where(F.col("month").isin(months)).drop("batch")
+            entries = self.ledger.log.read(pending)
+            stored = self._table.read_latest(months).drop("batch")
             parts = stored.unionByName(entries.select(*keys, *named(**self.contributions())))
             totals = parts.groupBy(*keys).agg(*named(**{name: F.sum(name) for name in self.TOTALS.names}))
             self._table.write(totals, pending[-1])

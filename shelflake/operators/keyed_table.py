@@ -1,36 +1,59 @@
-"""Upserts on plain Parquet: rows are replaced by key, without rewriting the rows of other keys."""
+"""Upserts on plain Parquet: rows are replaced by key, without reading or rewriting the rows of most other keys."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflake.functions.columns import none_of
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group
-from shelflake.schemas import BOOLEAN, schema_of
-from shelflake.sources.batches import BatchLog
+from shelflake.schemas import BOOLEAN, STRING, schema_of
+from shelflake.sources import folders
+from shelflake.sources.batches import BatchLog, PartitionedLog
 
 COMPACT_AFTER = 50
+FEWEST_BUCKETS = 32
 
 
 class KeyedTable:
-    """A full copy of a table and the batches of changes since. A key's rows are those of its last batch.
+    """A full copy of a table, in buckets by key, and the changes since. A key's rows are those of its last batch.
 
-    A change costs a write of the changed rows only, and appears all at once. After `compact_after`
-    changes a new full copy is written, so reading never takes more than that many small batches.
-    Version 0 is the initial table, and each change adds one.
+    A change reads only the buckets that it touches, writes only the changed rows, and appears all at once.
+    After `compact_after` changes their buckets are written anew, so reading never takes more than that many
+    small batches. Version 0 is the initial table, and each change adds one. `bucket_by` may name a column
+    that the key determines, if rows are looked up by that.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: str, compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: str,
+        compact_after: int = COMPACT_AFTER,
+        bucket_by: str | None = None,
     ):
+        self.spark = spark
+        self.path = path
         self.key = key
         self.columns = schema.names
         self.compact_after = compact_after
-        self._copies = BatchLog(spark, f"{path}/full", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema_of(schema, is_row=BOOLEAN))
+        self.bucket_by = bucket_by or key
+        self._copies = PartitionedLog(spark, f"{path}/full", schema_of(schema, bucket=STRING), "bucket")
+        self._changes = BatchLog(spark, f"{path}/changes", schema_of(schema, bucket=STRING, is_row=BOOLEAN))
+
+    @cached_property
+    def _bucket(self) -> Column:
+        """A row's bucket. A new table gets one per shuffle partition of the session, and keeps that number."""
+        marker = f"{self.path}/_BUCKETS_"
+        if not folders.exists(self.spark, f"{marker}*"):
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            folders.touch(self.spark, f"{marker}{max(partitions, FEWEST_BUCKETS)}")
+        (stored,) = folders.matching(self.spark, f"{marker}*")
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(int(stored.rpartition("_")[2]))).cast("string")
 
     def version(self) -> int:
         """The number of changes made so far."""
@@ -39,14 +62,19 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows, in which keys may repeat. Does nothing if the table already exists."""
         if not self._copies.batches():
-            self._copies.write(rows, 0)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest. The full copy is not shuffled while changes are few."""
-        copy, changes = self._batches(self.version() if version is None else version)
-        rows = self._rows(copy, changes)
-        if changes:
-            rows = self._last_batches(changes).join(rows).where("last_batch IS NULL OR batch = last_batch")
+            self._write_copy(rows, 0, [])
+
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets in which rows like these lie."""
+        return rows.agg(F.collect_set(self._bucket)).first()[0]
+
+    def read(self, version: int | None = None, buckets: Sequence[str] | None = None) -> DataFrame:
+        """Some or all buckets as of a version, by default the latest. They are not shuffled while changes are few."""
+        version = self.version() if version is None else version
+        rows = self._all_rows(version, buckets)
+        if self._pending(version):
+            last_batches = self._last_batches(self._read_changes(self._pending(version), buckets))
+            rows = last_batches.join(rows).where("last_batch IS NULL OR batch = last_batch")
         return rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -56,43 +84,52 @@ class KeyedTable:
         replayed or outdated row changes nothing: neither the order nor the cuts of the batches matter.
         """
         contenders = rows.select(*self.columns, F.lit(True).alias("is_row"))
-        version = self.version()
-        held = self._rows(*self._batches(version)).select(self.key, *order).where(none_of(map(F.isnull, order)))
-        if version:
-            held = Lookup(rows.select(self.key).distinct(), [self.key]).prefilter(held)
+        keys = Lookup(rows.select(*{self.key, self.bucket_by}).distinct(), [self.key])
+        held = self._all_rows(self.version(), self.buckets_of(keys.rows)).select(self.key, *order)
+        held = keys.prefilter(held.where(none_of(map(F.isnull, order))))
         contenders = contenders.unionByName(held.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
         winners = first_per_group(contenders, [self.key], [*map(F.desc, order), "is_row"])
         self._commit(winners.where("is_row"))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the `keys` these rows, any number each, in place of their earlier ones."""
-        cleared = keys.select(self.key, F.lit(False).alias("is_row"))
+        cleared = keys.select(*{self.key, self.bucket_by}, F.lit(False).alias("is_row"))
         self._commit(rows.withColumn("is_row", F.lit(True)).unionByName(cleared, allowMissingColumns=True))
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The rows that came (`sign` 1) and went (-1) between two versions. Before version 0 there are none."""
         if after < 0:
             return self.read(through).withColumn("sign", F.lit(1))
-        batches = range(after + 1, through + 1)
-        touched = self._last_batches(batches)
-        came = touched.join(self._rows([], batches), "inner").where("batch = last_batch").select(*self.columns)
-        went = touched.join(self.read(after), "semi")
+        changes = self._changes.read(range(after + 1, through + 1))
+        touched = self._last_batches(changes)
+        came = touched.join(changes, "inner").where("is_row AND batch = last_batch").select(*self.columns)
+        went = touched.join(self.read(after, self.buckets_of(changes)), "semi")
         return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
 
-    def _batches(self, version: int) -> tuple[list[int], range]:
-        """The last full copy up to a version, if there is one, and the changes between the two."""
-        copy = [batch for batch in self._copies.batches() if batch <= version][-1:]
-        return copy, range(max(copy, default=0) + 1, version + 1)
+    def _pending(self, version: int) -> range:
+        """The changes up to a version that the full copy as of that version does not hold."""
+        return range(max((batch for batch in self._copies.batches() if batch <= version), default=0) + 1, version + 1)
+
+    def _read_changes(self, batches: range, buckets: Sequence[str] | None) -> DataFrame:
+        changes = self._changes.read(batches)
+        return changes if buckets is None else changes.where(F.col("bucket").isin(buckets))
+
+    def _all_rows(self, version: int, buckets: Sequence[str] | None) -> DataFrame:
+        """The rows of the full copy and of the pending changes, superseded ones included."""
+        changed = self._read_changes(self._pending(version), buckets).where("is_row").drop("is_row")
+        return self._copies.read_latest(buckets, through=version).unionByName(changed)
 
-    def _rows(self, copy: Sequence[int], changes: Sequence[int]) -> DataFrame:
-        return self._copies.read(copy).unionByName(self._changes.read(changes).where("is_row").drop("is_row"))
+    def _last_batches(self, changes: DataFrame) -> Lookup:
+        return Lookup(changes.groupBy(self.key).agg(F.max("batch").alias("last_batch")), [self.key])
 
-    def _last_batches(self, changes: Sequence[int]) -> Lookup:
-        last = self._changes.read(changes).groupBy(self.key).agg(F.max("batch").alias("last_batch"))
-        return Lookup(last, [self.key])
+    def _write_copy(self, rows: DataFrame, version: int, replaced: Sequence[str]) -> None:
+        """Rebalancing gives each bucket few files, yet shares the bucket of a very frequent key among many tasks."""
+        self._copies.replace(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), version, replaced)
 
     def _commit(self, change: DataFrame) -> None:
-        self._changes.write(change, self.version() + 1, keep_empty=False)
+        by_bucket = change.withColumn("bucket", self._bucket).sortWithinPartitions("bucket")
+        self._changes.write(by_bucket, self.version() + 1, keep_empty=False)
         version = self.version()
-        if len(self._batches(version)[1]) >= self.compact_after:
-            self._copies.write(self.read(version), version)
+        if len(self._pending(version)) >= self.compact_after:
+            touched = self.buckets_of(self._changes.read(self._pending(version)))
+            self._write_copy(self.read(version, touched), version, touched)

@@ -66,3 +66,19 @@ def with_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     )
     within_slice = cut.withColumn(name, F.lead(column).over(Window.partitionBy(*part).orderBy(*order)))
     return within_slice.join(next_heads, part, "left").select(*rows.columns, F.coalesce(name, "_head").alias(name))
+
+
+def filled_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Replace each null in a column by the last value before it in its group. `order` has no ties."""
+    part = [*keys, "slice"]
+    cut = sliced(rows, [*keys, *order])
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        cut.groupBy(*part)
+        .agg(F.max_by(column, F.when(F.isnotnull(column), F.struct(*order))).alias("_carried"))
+        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier_slices))
+        .where("_carried IS NOT NULL")
+    )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = cut.withColumn(column, F.last(column, ignorenulls=True).over(so_far)).join(carried, part, "left")
+    return filled.withColumn(column, F.coalesce(column, "_carried")).select(*rows.columns)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelflake.functions.columns import first_that_applies, named
+from shelflake.functions.exact import tally, tally_mean
 from shelflake.operators.joins import Lookup
 from shelflake.plans.gold_rows import HIGH_RISK, TURNOVER_CLASSES, UNBINNED
 from shelflake.plans.segments import TOP_TIER
@@ -25,17 +26,29 @@ CRITICAL_TURNOVER = "Kritis"
 SLICERS = ("category", "month", "inventory_risk", "turnover_category")
 
 
+def low_stock_band(share: Column) -> Column:
+    """The traffic light for a percentage of products low on stock."""
+    return first_that_applies({"red": share > LOW_STOCK_ALARM, "amber": share >= LOW_STOCK_TARGET}, otherwise="green")
+
+
 def low_stock_alert(rows: DataFrame) -> DataFrame:
     """The share of products low on stock, per category and (null category) overall, with band and target."""
     counts = rows.rollup("category").agg(*named(products="count(*)", low_stock_products="count_if(low_stock)"))
     share = F.expr("100D * low_stock_products / products")
-    band = first_that_applies({"red": share > LOW_STOCK_ALARM, "amber": share >= LOW_STOCK_TARGET}, otherwise="green")
+    band = low_stock_band(share)
     return counts.select("*", *named(low_stock_alert=share, band=band, target_met=share < LOW_STOCK_TARGET))
 
 
+def _with_mean_turnover(groups: GroupedData, **aggregates: str) -> DataFrame:
+    """Some aggregates and `avg_turnover`. Its sum has no noise, so a mean that is on a threshold reaches it."""
+    turnover = named(rate_sum=tally("inventory_turnover_rate"), rates="count(inventory_turnover_rate)")
+    summed = groups.agg(*named(**aggregates), *turnover)
+    return summed.withColumn("avg_turnover", tally_mean("rate_sum", "rates")).drop("rate_sum", "rates")
+
+
 def turnover_status(rows: DataFrame) -> DataFrame:
     """Mean turnover and its health, per category and (null category) overall."""
-    means = rows.rollup("category").agg(*named(products="count(*)", avg_turnover="avg(inventory_turnover_rate)"))
+    means = _with_mean_turnover(rows.rollup("category"), products="count(*)")
     reached = {status: F.col("avg_turnover") >= least for status, least in TURNOVER_STATUSES.items()}
     return means.withColumn("turnover_status", first_that_applies(reached, otherwise=CRITICAL_TURNOVER))
 
@@ -86,17 +99,17 @@ def target_gaps(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     def percent(condition: str) -> str:
         return f"try_divide(100D * count_if({condition}), count(*))"
 
-    def scorecard(source: DataFrame, *lines: str) -> DataFrame:
-        return source.agg(F.expr(f"array({', '.join(lines)}) AS lines")).select(F.inline("lines"))
+    def scorecard(figures: DataFrame, *lines: str) -> DataFrame:
+        return figures.selectExpr(f"inline(array({', '.join(lines)}))")
 
     products = scorecard(
-        rows,
-        line("Low Stock Ratio", percent("low_stock"), LOW_STOCK_TARGET, "%", "<"),
-        line("Active Product %", percent("status = 'Active'"), ACTIVE_TARGET, "%", ">"),
-        line("Avg Turnover Rate", "avg(inventory_turnover_rate)", TURNOVER_TARGET, "x", ">="),
+        _with_mean_turnover(rows.groupBy(), low_pct=percent("low_stock"), active_pct=percent("status = 'Active'")),
+        line("Low Stock Ratio", "low_pct", LOW_STOCK_TARGET, "%", "<"),
+        line("Active Product %", "active_pct", ACTIVE_TARGET, "%", ">"),
+        line("Avg Turnover Rate", "avg_turnover", TURNOVER_TARGET, "x", ">="),
     )
-    top_tier = line("Supplier Top Tier", percent(f"supplier_tier = '{TOP_TIER}'"), TOP_SUPPLIER_TARGET, "%", ">")
-    return products.union(scorecard(tiers, top_tier))
+    suppliers = tiers.agg(*named(top_pct=percent(f"supplier_tier = '{TOP_TIER}'")))
+    return products.union(scorecard(suppliers, line("Supplier Top Tier", "top_pct", TOP_SUPPLIER_TARGET, "%", ">")))
 
 
 def inventory_trend(rows: DataFrame) -> DataFrame:

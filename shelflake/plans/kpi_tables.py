@@ -62,9 +62,14 @@ SCORE_TOTALS = ("total_products", "total_sales_volume", "turnover_sum", "known_t
 
 
 def totals(
-    rows: DataFrame, keys: Sequence[str], names: Sequence[str] = ALL_TOTALS, sign: str = "1", **further: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str] = ALL_TOTALS,
+    sign: str = "1",
+    nullable_keys: Sequence[str] = (),
+    **further: Column | str,
 ) -> DataFrame:
-    """The additive totals of each group, each row counted `sign` times. Rows with a null key are in no group."""
+    """The additive totals of each group, each row counted `sign` times. Rows with a null in `keys` are in no group."""
 
     def total(name: str) -> Column | str:
         if name in _TALLIES:
@@ -73,7 +78,7 @@ def totals(
         return f"nvl(sum({_WHOLE_TOTALS[name]} * {sign}), 0)"
 
     keyed = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    return keyed.groupBy(*keys).agg(*named(**{name: total(name) for name in names}, **further))
+    return keyed.groupBy(*keys, *nullable_keys).agg(*named(**{name: total(name) for name in names}, **further))
 
 
 def totals_schema(key: str, names: Sequence[str]) -> T.StructType:
@@ -81,9 +86,13 @@ def totals_schema(key: str, names: Sequence[str]) -> T.StructType:
     return schema_of(**{key: STRING}, **{name: TALLY if name in _TALLIES else BIGINT for name in names})
 
 
+def _sums(names: Sequence[str]) -> dict[str, Column]:
+    return {name: sum_tallies(name) if name in _TALLIES else F.sum(name) for name in names}
+
+
 def add_totals(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two tables of totals as one. Groups that are left without products disappear."""
-    sums = {name: sum_tallies(name) if name in _TALLIES else F.sum(name) for name in first.drop(*keys).columns}
+    sums = _sums(first.drop(*keys).columns)
     return first.unionByName(second).groupBy(*keys).agg(*named(**sums)).where("total_products > 0")
 
 
@@ -120,6 +129,16 @@ def inventory_status(rows: DataFrame) -> DataFrame:
     return measures(group_totals, schemas.INVENTORY_STATUS.names)
 
 
+def category_and_status_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`category_kpi` and `inventory_status` from one pass: the categories are rolled up from the stored statuses."""
+    statuses = materialise(totals(rows, ["category"], nullable_keys=["status"], last_order_month=_last_order_month()))
+    categories = statuses.groupBy("category").agg(*named(**_sums(ALL_TOTALS), last_order_month="max(last_order_month)"))
+    return (
+        materialise(measures(categories, schemas.CATEGORY_KPI.names)),
+        measures(statuses.where("status IS NOT NULL"), schemas.INVENTORY_STATUS.names),
+    )
+
+
 def supplier_performance(rows: DataFrame) -> DataFrame:
     """The figures and the reliability score of each supplier."""
     further = {"categories_supplied": F.count_distinct("category"), "last_order_month": _last_order_month()}

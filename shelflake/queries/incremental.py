@@ -3,13 +3,18 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelflake.functions.text import file_name
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
 from shelflake.jobs.sales_ledger import RestatedSales
-from shelflake.plans import inventory
+from shelflake.jobs.sales_medallion import SalesMedallion, beside_earlier
+from shelflake.operators.joins import Lookup
+from shelflake.operators.ordering import first_per_group
+from shelflake.plans import inventory, stock_history, transactions
 from shelflake.queries import inputs
 from shelflake.sources.scratch import scratch_folder
-from shelflake.sources.tables import LANDED_TABLES, read_table, table_path
+from shelflake.sources.tables import LANDED_TABLES, publish_parquet, read_table, table_path
 from shelflake.streaming.base import read_landing
 from shelflake.streaming.inventory import CategoryKpiStream, LowStockAlertStream, QualityMonitorStream
 from shelflake.streaming.segments import AdaptiveSegmentStream, SegmentAssignmentStream
@@ -47,6 +52,31 @@ def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.history(inventory.silver_rows(raw), updates, skewed_like=raw)
 
 
+def sales_with_stock_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recent sale with its product's stock and supplier as they were at the moment of the sale."""
+    sales = transactions.numbered_sales(read_table(spark, data_dir, "recent_transactions"))
+    changes = inventory.valid_updates(read_table(spark, data_dir, "inventory_updates"))
+    return stock_history.sales_with_stock(sales, inputs.valid_rows(spark, data_dir), changes)
+
+
+def daily_inventory_kpi(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each category's closing stock, value and dashboard measures for every day, as stored in `output`."""
+    daily = stock_history.daily_kpis(inventory_history(spark, data_dir))
+    return publish_parquet(daily, f"{output or scratch_folder(spark)}/daily_inventory_kpi")
+
+
+def sales_medallion_refresh(spark: SparkSession, data_dir: str, run_time: str = inputs.RUN_TIME) -> DataFrame:
+    """Daily sales once all transaction files are in, beside those before any file was sent again."""
+    records = read_table(spark, data_dir, "transaction_csv_records")
+    files = records.groupBy("file_path", file_name("file_path").alias("name")).agg(F.max("arrived_at").alias("arrival"))
+    originals = Lookup(first_per_group(files, ["name"], ["arrival", "file_path"]), ["file_path"])
+    layers = SalesMedallion(spark, scratch_folder(spark))
+    layers.refresh(originals.join(records, "semi"), run_time)
+    first = layers.read_daily()
+    layers.refresh(records, run_time)
+    return beside_earlier(layers.read_daily(), first)
+
+
 def supplier_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored supplier KPIs and scores, refreshed after each merge, beside the scores before the changes."""
     store = _new_store(spark, data_dir)

@@ -1,12 +1,14 @@
 """What the merged and streamed tables hold once all input has been processed."""
 
-from shelflake.queries.bronze_sql import BRONZE_TEXT
+from shelflake.queries.bronze_sql import BRONZE_TEXT, EARLIEST_FILES, LATEST_FILES
 from shelflake.queries.gold_sql import measures, scored
 from shelflake.queries.shared_sql import MISSING_CELLS
 from shelflake.queries.silver_sql import (
+    JUDGED_RECENT_SALES,
     JUDGED_TILL_SALES,
     SILVER_INVENTORY,
     SILVER_TRANSACTIONS,
+    judged_file_sales,
     judged_inventory,
     valid_inventory,
 )
@@ -30,6 +32,40 @@ SELECT *, (
     WHERE later.product_id = state.product_id AND (later.valid_from > state.valid_from) IS NOT FALSE) AS valid_to
 FROM (FROM ({SILVER_INVENTORY}) UNION ALL BY NAME FROM changes) AS state"""
 
+SALES_WITH_STOCK_AT_SALE_TIME = f"""
+SELECT line_id, transaction_id, store_id, sale.product_id, transaction_time, quantity, total_amount,
+    update_id, valid_from, supplier_name, stock_quantity, reorder_level, low_stock
+FROM ({JUDGED_RECENT_SALES}) AS sale LEFT JOIN ({INVENTORY_HISTORY}) AS state
+    ON sale.product_id = state.product_id AND transaction_time >= coalesce(valid_from, '-infinity')
+        AND transaction_time < coalesce(valid_to, 'infinity')
+WHERE outcome = 'kept'
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY stock_quantity, supplier_name, reorder_level DESC) = 1"""
+
+DAILY_INVENTORY_KPI = f"""
+WITH states AS ({INVENTORY_HISTORY}),
+days AS (
+    SELECT unnest(generate_series(min(valid_from)::DATE, max(valid_from)::DATE, INTERVAL 1 DAY))::DATE AS snapshot_date
+    FROM states)
+SELECT snapshot_date, catagory AS category, count(*) AS total_products, sum(stock_quantity)::BIGINT AS total_stock,
+    sum(inventory_value) AS total_inventory_value, count(*) FILTER (low_stock) AS low_stock_count,
+    100 * low_stock_count / total_products AS low_stock_pct,
+    100 * count(*) FILTER (status = 'Active') / total_products AS active_pct,
+    avg(inventory_turnover_rate) AS avg_turnover_rate,
+    CASE WHEN low_stock_pct > 40 THEN 'red' WHEN low_stock_pct >= 20 THEN 'amber' ELSE 'green' END AS band
+FROM days JOIN states
+    ON (valid_from < snapshot_date + 1) IS NOT FALSE AND (valid_to >= snapshot_date + 1) IS NOT FALSE
+GROUP BY snapshot_date, catagory"""
+
+SALES_MEDALLION_REFRESH = f"""
+SELECT transaction_time::DATE AS sale_date, layout, product_category, count(*) FILTER (at_end) AS transactions,
+    coalesce(sum(quantity) FILTER (at_end), 0)::BIGINT AS units,
+    coalesce(sum(total_amount) FILTER (at_end), 0) AS revenue, count(*) FILTER (NOT at_end) AS first_transactions,
+    coalesce(sum(total_amount) FILTER (NOT at_end), 0) AS first_revenue
+FROM (
+    SELECT *, false AS at_end FROM ({judged_file_sales(EARLIEST_FILES)})
+    UNION ALL SELECT *, true FROM ({judged_file_sales(LATEST_FILES)}))
+WHERE outcome = 'kept' GROUP BY ALL"""
+
 
 def _suppliers(silver: str) -> str:
     return scored(measures(f"SELECT *, catagory AS category, NULL AS month FROM ({silver})", "supplier_name"))

@@ -5,6 +5,7 @@ seeing the earlier state, and the next attempt writes the same folder again. Eac
 writer at a time.
 """
 
+import math
 import re
 from collections.abc import Container, Iterable, Sequence
 
@@ -62,32 +63,47 @@ class BatchLog:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
 
-class MonthlyLog(BatchLog):
-    """A `BatchLog` whose batches are split by the column `month`, so that other months are never touched."""
+class PartitionedLog(BatchLog):
+    """A `BatchLog` whose batches are split by a column, such as a month, so that other parts are never touched.
 
-    _partition_by = ("month",)
+    A part is named by the column's value as text.
+    """
 
-    def last_batches(self) -> dict[str, int]:
-        """Each month with the last complete batch that has rows of it."""
-        return dict(self._parts())
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+        self._partition_by = (column,)
 
-    def read_months(self, months: Container[str]) -> DataFrame:
-        """The rows of some months in all batches. The files of other months are not even listed."""
-        return self._read_parts((month, batch) for month, batch in self._parts() if month in months)
+    def last_batches(self, through: float = math.inf) -> dict[str, int]:
+        """Each part with the last complete batch, up to a given one, that has it."""
+        return {part: batch for part, batch in self._parts() if batch <= through}
 
-    def read_latest(self) -> DataFrame:
-        """The rows of each month in its last batch, for a table in which a batch replaces its months."""
-        return self._read_parts(self.last_batches().items())
+    def replace(self, rows: DataFrame, batch: int, parts: Iterable[str]) -> int:
+        """Write a batch that stands for all of these parts from now on, also for those of which it has no rows."""
+        written = write_parquet(rows.select(*self.schema.names), self._folder(batch), self._partition_by)
+        for part in parts:
+            folders.make(self.spark, self._part_folder(part, batch))
+        folders.touch(self.spark, f"{self._folder(batch)}/{_COMMITTED}")
+        return written
+
+    def read_parts(self, parts: Container[str]) -> DataFrame:
+        """The rows of some parts in all batches. The files of other parts are not even listed."""
+        return self._read([self._part_folder(part, batch) for part, batch in self._parts() if part in parts])
+
+    def read_latest(self, parts: Container[str] | None = None, through: float = math.inf) -> DataFrame:
+        """The rows of some or all parts in their `last_batches`, for a table in which a batch replaces its parts."""
+        latest = self.last_batches(through).items()
+        return self._read([self._part_folder(part, batch) for part, batch in latest if parts is None or part in parts])
 
     def _parts(self) -> list[tuple[str, int]]:
-        """The months of the complete batches, in ascending order, read off the folder names."""
+        """The parts of the complete batches, in ascending order, read off the folder names."""
         complete = set(self.batches())
-        paths = folders.matching(self.spark, f"{self.path}/batch=*/month=*")
-        names = (re.search(r"batch=(\d+)/month=([^/]+)$", path) for path in paths)
+        paths = folders.matching(self.spark, f"{self.path}/batch=*/{self.column}=*")
+        names = (re.search(rf"batch=(\d+)/{self.column}=([^/]+)$", path) for path in paths)
         return sorted((name[2], int(name[1])) for name in names if int(name[1]) in complete)
 
-    def _read_parts(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        return self._read([f"{self._folder(batch)}/month={month}" for month, batch in parts])
+    def _part_folder(self, part: str, batch: int) -> str:
+        return f"{self._folder(batch)}/{self.column}={part}"
 
 
 class Snapshot:

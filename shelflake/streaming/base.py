@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.sources import folders
+from shelflake.sources.run_log import RunLog, current_run_time
 from shelflake.sources.scratch import scratch_scope
 
 # A backlog is worked off in batches of about this size, so that a stop loses no more work than that.
@@ -51,6 +52,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored table as it is now."""
 
+    def run_log(self) -> RunLog:
+        """A stored log for the work of one batch."""
+        return RunLog(self.spark, self.output, type(self).__name__, current_run_time())
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as `"1 minute"` it keeps running; else it ends once caught up."""
 

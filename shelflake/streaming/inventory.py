@@ -50,7 +50,7 @@ class LowStockAlertStream(StreamJob):
         super().__init__(spark, output)
         # Parquet scans skip old files by a date column, which they cannot do by Spark's default timestamps.
         self._history = BatchLog(spark, f"{output}/history", schema_of(alerts.STOCK_HISTORY, day=DATE))
-        self._alerts = KeyedTable(spark, f"{output}/alerts", alerts.ALERTS, "update_id")
+        self._alerts = KeyedTable(spark, f"{output}/alerts", alerts.ALERTS, "update_id", bucket_by="product_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return inventory.valid_updates(stream).select(*alerts.STOCK_HISTORY.names, utc_day("changed_at").alias("day"))
@@ -70,7 +70,8 @@ class LowStockAlertStream(StreamJob):
             return
         (first_day,) = changes.agg(F.min("day")).first()
         recent = touched.join(self._history.read().where(F.col("day") >= first_day), "inner")
-        unsettled = materialise(touched.join(self.read(), "inner").where("cleared_at IS NULL OR cleared_at >= since"))
+        nearby = self._alerts.read(buckets=self._alerts.buckets_of(touched.rows))
+        unsettled = materialise(touched.join(nearby, "inner").where("cleared_at IS NULL OR cleared_at >= since"))
         open_before = unsettled.where("raised_at < since").withColumnRenamed("raised_at", "changed_at")
         history = recent.where("changed_at >= since").unionByName(open_before, allowMissingColumns=True)
         self._alerts.replace(unsettled, alerts.low_stock_alerts(history))

@@ -1,7 +1,5 @@
 """Streaming jobs over the till exports."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from shelflake.sources.batches import BatchLog
 from shelflake.sources.run_log import current_run_time
 from shelflake.streaming.base import StreamJob
 
-logger = logging.getLogger(__name__)
-
 
 class BronzeStream(StreamJob):
     """Appends every arriving row to bronze exactly once, as text, with its lineage."""
@@ -34,8 +30,8 @@ class BronzeStream(StreamJob):
             *lineage("source_path", F.lit(current_run_time())),
             utc_day("arrived_at").alias("arrival_date"),
         )
-        written = self._table.write(rows, batch_id)
-        logger.info("Bronze batch %d: %d rows", batch_id, written)
+        with self.run_log() as log:
+            log.info(f"batch.{batch_id}.rows", self._table.write(rows, batch_id))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
@@ -55,8 +51,9 @@ class SilverStream(StreamJob):
                 rows = transactions.with_nulls(batch, keep=["source_path", "arrived_at"])
                 self._quarantine.write(transactions.rejected_sales(transactions.judged(rows)), batch_id)
 
-        entries, _ = together(self.spark, lambda: self._ledger.merge(batch), set_aside)
-        logger.info("Silver batch %d: %d new entries", batch_id, entries)
+        with self.run_log() as log:
+            entries, _ = together(self.spark, lambda: self._ledger.merge(batch), set_aside)
+            log.info(f"batch.{batch_id}.new_entries", entries)
 
     def read(self) -> DataFrame:
         return self._ledger.read()
@@ -78,8 +75,8 @@ class StoreSalesStream(StreamJob):
         self._daily = StoreSales(spark, output)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._daily.merge(batch)
-        logger.info("Store sales batch %d: rewrote months %s", batch_id, months)
+        with self.run_log() as log:
+            log.info(f"batch.{batch_id}.months_rewritten", self._daily.merge(batch))
 
     def read(self) -> DataFrame:
         return self._daily.read()

@@ -15,6 +15,7 @@ from shelflake.jobs.dashboard import publish_dashboard
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
 from shelflake.jobs.medallion import LAYERS, MedallionRun
 from shelflake.jobs.sales_ledger import RestatedSales
+from shelflake.jobs.sales_medallion import SalesMedallion
 from shelflake.plans.segmentation import TooFewPointsError
 from shelflake.queries.catalog import all_queries
 from shelflake.session import build_session
@@ -27,7 +28,6 @@ from shelflake.streaming.inventory import CategoryKpiStream, LowStockAlertStream
 from shelflake.streaming.segments import AdaptiveSegmentStream, SegmentAssignmentStream
 from shelflake.streaming.transactions import BronzeStream, SilverStream, StoreSalesStream
 
-_HEADERS = {"transactions": schemas.TRANSACTION_HEADER, "inventory": schemas.INVENTORY_HEADER}
 _TILL_STREAMS = {"bronze": BronzeStream, "silver": SilverStream, "store-sales": StoreSalesStream}
 _CHANGE_STREAMS = {"low-stock-alerts": LowStockAlertStream, "quality-monitor": QualityMonitorStream}
 # Faults of the input, which get one line of explanation rather than a stack trace.
@@ -38,7 +38,12 @@ Command = Callable[[SparkSession, Namespace], None]
 
 def bronze_files(spark: SparkSession, args: Namespace) -> None:
     """Store CSV files as text, whatever their headers."""
-    bronze.ingest_files(spark, args.source, args.output, args.run_time, _HEADERS[args.expect], args.format)
+    bronze.ingest_files(spark, args.source, args.output, args.run_time, bronze.FEEDS[args.expect], args.format)
+
+
+def bronze_landing(spark: SparkSession, args: Namespace) -> None:
+    """Store the CSV files in a landing folder's transactions and inventory subfolders as text."""
+    bronze.ingest_landing(spark, args.source, args.output, args.run_time)
 
 
 def bronze_new_files(spark: SparkSession, args: Namespace) -> None:
@@ -80,6 +85,11 @@ def sales_from_files(spark: SparkSession, args: Namespace) -> None:
     silver.clean_transaction_files(spark, stored, args.run_time, args.output)
 
 
+def refresh_sales(spark: SparkSession, args: Namespace) -> None:
+    """Take new and re-sent transaction files through bronze and silver into the daily sales."""
+    SalesMedallion(spark, args.output).refresh_from_folder(args.source, args.run_time)
+
+
 def gold_basic(spark: SparkSession, args: Namespace) -> None:
     """Publish the three KPI tables of all silver rows."""
     gold.publish_basic(spark, args.source, args.output, args.run_time, args.format)
@@ -87,7 +97,14 @@ def gold_basic(spark: SparkSession, args: Namespace) -> None:
 
 def gold_full(spark: SparkSession, args: Namespace) -> None:
     """Publish the KPI and segment tables of the cleaned silver rows, and load the warehouse."""
-    gold.publish_full(spark, args.source, args.output, args.run_time, args.database, args.format).show(truncate=False)
+    totals = gold.publish_full(spark, args.source, args.output, args.run_time, args.database, args.format, args.guarded)
+    totals.show(truncate=False)
+
+
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Offer the exported tables of gold-full to a warehouse, which refuses those that do not fit its columns."""
+    report = gold.load_warehouse(spark, args.source, args.output, args.run_time, args.database)
+    report.select("table_name", "rows_offered", "table_loaded", "rows_stored").distinct().show(truncate=False)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -190,7 +207,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up)")
         return command
 
-    batch(bronze_files, "csv").add_argument("--expect", choices=_HEADERS, default="transactions", help="which header")
+    batch(bronze_files, "csv").add_argument("--expect", choices=bronze.FEEDS, default="transactions", help="the header")
+    batch(bronze_landing)
     batch(bronze_new_files)
     batch(bronze_exports)
 
@@ -201,9 +219,13 @@ def _parser() -> ArgumentParser:
         cleaning.add_argument("--keep-rejected", action="store_true", help="also store the dropped rows, with reasons")
     job(unify_sales, "parquet").add_argument("--web", required=True, help="the web shop's purchases")
     batch(sales_from_files, "csv")
+    batch(refresh_sales)
 
     batch(gold_basic, "parquet")
-    batch(gold_full, "parquet").add_argument("--database", default=gold.DEFAULT_DATABASE, help="[catalog.]database")
+    full = batch(gold_full, "parquet")
+    full.add_argument("--guarded", action="store_true", help="refuse tables with values outside their column's range")
+    for loading in (full, batch(load_warehouse)):
+        loading.add_argument("--database", default=gold.DEFAULT_DATABASE, help="[catalog.]database")
     batch(dashboard)
     batch(medallion, "csv").add_argument("--layer", choices=LAYERS, help="run only this layer")
     batch(segment_files, "csv").add_argument("--model", required=True, help="a product model saved by gold-full")

@@ -1,14 +1,16 @@
 """The gold jobs: publish the KPI and segment tables as CSV folders and warehouse tables."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.concurrency import together
 from shelflake.functions.columns import named
+from shelflake.jobs.scoring import log_fit
 from shelflake.jobs.silver import read_silver
 from shelflake.operators.outliers import rows_removed
 from shelflake.operators.profiling import count_cells, is_null
@@ -18,8 +20,9 @@ from shelflake.plans.procurement import by_reliability
 from shelflake.plans.segmentation import SEARCHED_KS, Recipe, Segmentation
 from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.run_log import RunLog
-from shelflake.sources.scratch import materialise, scratch_scope
-from shelflake.sources.warehouse import Warehouse, WarehouseTable
+from shelflake.sources.scratch import materialise, materialise_measured, measured, scratch_scope
+from shelflake.sources.tables import small_frame
+from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTable, column_findings
 
 DEFAULT_DATABASE = "retail_dw"
 
@@ -31,11 +34,16 @@ CLUSTER_SUMMARY = WarehouseTable("gold_product_cluster_summary", schemas.PRODUCT
 SUPPLIER_CLUSTERS = WarehouseTable("gold_supplier_clusters", schemas.SUPPLIER_CLUSTERS, ("supplier_name",))
 CLEAN_ROWS = WarehouseTable("gold_clean_rows", schemas.GOLD_ROWS, ("product_id",))
 
+LOAD_REPORT = (
+    "table_name string, column_name string, warehouse_type string, rows_offered bigint, filled_cells bigint,"
+    " out_of_range bigint, table_loaded boolean, rows_stored bigint"
+)
 KPI_PLANS = {
     CATEGORY_KPI: kpi_tables.category_kpi,
     INVENTORY_STATUS: kpi_tables.inventory_status,
     SUPPLIER_PERFORMANCE: kpi_tables.supplier_performance,
 }
+GOLD_TABLES = (*KPI_PLANS, PRODUCT_CLUSTERS, CLUSTER_SUMMARY, SUPPLIER_CLUSTERS)
 
 
 def stamped(rows: DataFrame, run_time: str) -> DataFrame:
@@ -62,7 +70,7 @@ def publish_basic(
 
         def publish(table: WarehouseTable) -> tuple[str, DataFrame]:
             content = stamped(KPI_PLANS[table](rows).drop("last_order_month"), run_time)
-            _export(table, content, log)
+            log.info(f"exported.{table.name}", write_csv(_in_export_order(table, content), f"{output}/{table.name}"))
             return table.name, read_csv(spark, f"{output}/{table.name}", content.schema)
 
         _, *published = together(spark, log_dates, *(partial(publish, table) for table in KPI_PLANS))
@@ -76,41 +84,52 @@ def publish_full(
     run_time: str,
     database: str = DEFAULT_DATABASE,
     source_format: str = "parquet",
+    guarded: bool = False,
 ) -> DataFrame:
     """Clean silver, build the six gold tables, export them, and load them into the warehouse.
 
     The files come first, so a warehouse that is down costs no results. The run log gets the cleaning
-    audit, the search over k and the quality of both segmentations. Returns the control totals of the
-    loaded tables. They are stored under `warehouse`, unless `database` also names a catalog.
+    audit, the search over k, the quality of both segmentations, and the values outside their column's range;
+    if `guarded`, these make the warehouse refuse a table, as in `load_warehouse`. Returns the control totals
+    of the tables. They are stored under `warehouse`, unless `database` also names a catalog.
     """
     with RunLog(spark, output, "gold_full", run_time) as log, scratch_scope(spark):
-        silver = read_silver(spark, source, source_format)
-        cleaning = Cleaning.of(silver)
-        rows = cleaning.rows
-        performance = kpi_tables.supplier_performance(rows)
-        products, suppliers, categories, statuses, _ = together(
-            spark,
-            lambda: _segment(rows, segments.PRODUCTS, output),
-            lambda: _segment(performance, segments.SUPPLIERS, output),
-            lambda: materialise(kpi_tables.category_kpi(rows)),
-            lambda: materialise(kpi_tables.inventory_status(rows)),
-            lambda: _log_cleaning(silver, cleaning, log),
-        )
-        contents = {
-            CATEGORY_KPI: categories,
-            INVENTORY_STATUS: statuses,
-            SUPPLIER_PERFORMANCE: performance,
-            PRODUCT_CLUSTERS: segments.product_clusters(products),
-            CLUSTER_SUMMARY: materialise(segments.product_cluster_summary(products)),
-            SUPPLIER_CLUSTERS: segments.supplier_clusters(suppliers),
-        }
-        tables = {table: stamped(content, run_time) for table, content in contents.items()}
-        totals, _ = together(
-            spark,
-            lambda: _export_and_load(tables, database, log),
-            lambda: _log_segmentations([products, suppliers], log),
-        )
-        return totals
+        tables, segmentations = _build(read_silver(spark, source, source_format), log)
+
+        def export_and_load() -> DataFrame:
+            findings = _export(tables, log)
+            warehouse = _warehouse(database, log)
+            offer = partial(_offer, warehouse, log, guarded=guarded)
+            together(spark, *(partial(offer, table, tables[table], findings[table]) for table in tables))
+            return reduce(DataFrame.union, (_control_totals(table, warehouse.read(table)) for table in tables))
+
+        return together(spark, export_and_load, lambda: _log_segmentations(segmentations, log))[0]
+
+
+def export_full(spark: SparkSession, source: str, output: str, run_time: str, source_format: str = "parquet") -> None:
+    """Only the six CSV folders and two models of `publish_full`, to be loaded later by `load_warehouse`."""
+    with RunLog(spark, output, "gold_export", run_time) as log, scratch_scope(spark):
+        _export(_build(read_silver(spark, source, source_format), log)[0], log)
+
+
+def load_warehouse(
+    spark: SparkSession, source: str, output: str, run_time: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Offer the six exported gold tables under `source` to the warehouse; return the findings per column.
+
+    A table with a value outside its column's range is refused whole and keeps what it held, for nothing is
+    ever clipped or dropped. The other tables are loaded all the same. The run log gets all findings.
+    """
+    with RunLog(spark, output, "warehouse_load", run_time) as log:
+        tables = {table: stamped(read_export(spark, source, table), run_time) for table in GOLD_TABLES}
+        warehouse = _warehouse(database, log)
+
+        def check_and_offer(table: WarehouseTable) -> list[tuple]:
+            (findings,) = tables[table].agg(column_findings(table)).first()
+            return _offer(warehouse, log, table, tables[table], findings, guarded=True)
+
+        reports = together(spark, *(partial(check_and_offer, table) for table in tables))
+        return small_frame(spark, [row for report in reports for row in report], LOAD_REPORT)
 
 
 def read_export(spark: SparkSession, output: str, table: WarehouseTable) -> DataFrame:
@@ -118,6 +137,30 @@ def read_export(spark: SparkSession, output: str, table: WarehouseTable) -> Data
     return read_csv(spark, f"{output}/{table.name}", table.columns, f"table {table.name}")
 
 
+def _build(silver: DataFrame, log: RunLog) -> tuple[dict[WarehouseTable, DataFrame], list[Segmentation]]:
+    """The stamped gold tables and the two segmentations. Silver is read once, and products are assigned once."""
+    cleaning, audit = Cleaning.audited(silver)
+    rows = cleaning.rows
+
+    def segment_products() -> tuple[Segmentation, DataFrame, DataFrame]:
+        products = _segment(rows, segments.PRODUCTS, log.output)
+        gaps = {f"missing_when_clean.{name}": f"count_if({name} IS NULL)" for name in rows.columns}
+        assigned, missing = materialise_measured(products.assigned(), **gaps)
+        _log_cleaning(cleaning, audit | missing, products.row_count, log)
+        return products, segments.product_clusters(assigned), materialise(segments.product_cluster_summary(assigned))
+
+    def tier_suppliers() -> tuple[Segmentation, DataFrame]:
+        suppliers = _segment(kpi_tables.supplier_performance(rows), segments.SUPPLIERS, log.output)
+        return suppliers, materialise(segments.supplier_clusters(suppliers))
+
+    (products, clusters, summary), (suppliers, tiers), (categories, statuses) = together(
+        log.spark, segment_products, tier_suppliers, lambda: kpi_tables.category_and_status_tables(rows)
+    )
+    contents = (categories, statuses, suppliers.rows, clusters, summary, tiers)
+    tables = {table: stamped(content, log.run_time) for table, content in zip(GOLD_TABLES, contents, strict=True)}
+    return tables, [products, suppliers]
+
+
 def _segment(rows: DataFrame, recipe: Recipe, output: str) -> Segmentation:
     segmentation = Segmentation(rows, recipe, also_try=SEARCHED_KS)
     segmentation.model.save(rows.sparkSession, model_path(output, recipe))
@@ -130,7 +173,7 @@ def _log_segmentations(segmentations: Sequence[Segmentation], log: RunLog) -> No
         log.counts(f"quality.{figures.pop('model')}", figures)
     for segmentation in segmentations:
         model = segmentation.recipe.name
-        log.info(f"{model}.rows_without_features", segmentation.rows_dropped())
+        log_fit(log, segmentation, segmentation.published_quality().silhouette)
         for trial in segmentation.k_search().drop("points", "centres").collect():
             figures = trial.asDict()
             log.counts(f"{model}.k={figures.pop('k')}", figures)
@@ -138,36 +181,58 @@ def _log_segmentations(segmentations: Sequence[Segmentation], log: RunLog) -> No
             log.info(f"{model}.centroid.{centroid.label}.{centroid.feature}", centroid.centroid)
 
 
-def _log_cleaning(silver: DataFrame, cleaning: Cleaning, log: RunLog) -> None:
-    rows_read, missing_in_silver = count_cells(silver, is_null)
-    _, missing_after_cast = count_cells(silver.select(*named(**gold_rows.casts())), is_null)
-    rows_left, missing_when_clean = count_cells(cleaning.rows, is_null)
-
-    log.info("rows_read", rows_read)
-    log.counts("missing_in_silver", missing_in_silver)
-    log.counts("failed_casts", {name: n - missing_in_silver.get(name, 0) for name, n in missing_after_cast.items()})
-    log.info("duplicates_removed", rows_read - cleaning.fences[0].rows_in)
+def _log_cleaning(cleaning: Cleaning, audit: Mapping[str, int], rows_left: int, log: RunLog) -> None:
+    for subject, count in audit.items():
+        if count:
+            log.info(subject, count)
+    log.info("duplicates_removed", audit["rows_read"] - cleaning.fences[0].rows_in)
     for fence, removed in zip(cleaning.fences, rows_removed(cleaning.fences, rows_left)):
         log.counts(f"outliers.{fence.column}", {"valid_range": fence.bounds, "removed": removed})
     log.info("rows_left", rows_left)
-    log.counts("missing_when_clean", missing_when_clean)
 
 
-def _export(table: WarehouseTable, content: DataFrame, log: RunLog) -> None:
-    """Write a table's CSV folder: suppliers from the most reliable down, summaries by key, products as they come."""
+def _in_export_order(table: WarehouseTable, content: DataFrame) -> DataFrame:
+    """Suppliers from the most reliable down, summaries by key, products as they come."""
     if kpi_tables.SCORE in content.columns:
-        content = content.orderBy(*by_reliability())
-    elif table != PRODUCT_CLUSTERS:
-        content = content.orderBy(*table.order_by)
-    log.info(f"exported.{table.name}", write_csv(content, f"{log.output}/{table.name}"))
-
-
-def _export_and_load(tables: Mapping[WarehouseTable, DataFrame], database: str, log: RunLog) -> DataFrame:
-    together(log.spark, *(partial(_export, table, content, log) for table, content in tables.items()))
-    warehouse = Warehouse(log.spark, database, location=None if "." in database else f"{log.output}/warehouse")
-    loaded = together(log.spark, *(partial(warehouse.load, table, content) for table, content in tables.items()))
-    log.counts("loaded", {table.name: rows for table, rows in zip(tables, loaded)})
-    return reduce(DataFrame.union, (_control_totals(table, warehouse.read(table)) for table in tables))
+        return content.orderBy(*by_reliability())
+    return content if table == PRODUCT_CLUSTERS else content.orderBy(*table.order_by)
+
+
+def _export(tables: Mapping[WarehouseTable, DataFrame], log: RunLog) -> dict[WarehouseTable, list[Row]]:
+    """Write each table's CSV folder, and return the `column_findings` gathered on the way."""
+
+    def export(table: WarehouseTable) -> list[Row]:
+        content, seen = measured(_in_export_order(table, tables[table]), findings=F.to_json(column_findings(table)))
+        log.info(f"exported.{table.name}", write_csv(content, f"{log.output}/{table.name}"))
+        return [Row(**finding) for finding in json.loads(seen.get["findings"])]
+
+    return dict(zip(tables, together(log.spark, *(partial(export, table) for table in tables))))
+
+
+def _warehouse(database: str, log: RunLog) -> Warehouse:
+    return Warehouse(log.spark, database, location=None if "." in database else f"{log.output}/warehouse")
+
+
+def _offer(
+    warehouse: Warehouse, log: RunLog, table: WarehouseTable, content: DataFrame, findings: Sequence[Row], guarded: bool
+) -> list[tuple]:
+    """Log a table's `column_findings`, load or refuse it, and return its rows of the `LOAD_REPORT`."""
+    for finding in findings:
+        subject = f"warehouse.{table.name}.{finding.column_name}"
+        log.info(f"{subject}.filled_cells", finding.filled_cells)
+        (log.warning if finding.out_of_range else log.info)(f"{subject}.out_of_range", finding.out_of_range)
+    accepted = not (guarded and any(finding.out_of_range for finding in findings))
+    offered = findings[0].rows_offered
+    if accepted:
+        stored = warehouse.load(table, content)
+        if stored != offered:
+            raise LoadCheckError(f"{table.name} holds {stored} rows after an offer of {offered}.")
+        log.info(f"loaded.{table.name}", stored)
+    else:
+        warehouse.create(table)
+        stored = warehouse.read(table).count()
+        log.warning(f"refused.{table.name}", offered)
+    return [(table.name, *finding, accepted, stored) for finding in findings]
 
 
 def _control_totals(table: WarehouseTable, stored: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from shelflake.plans.segmentation import has_features
 from shelflake.plans.segments import PRODUCTS
 from shelflake.schemas import BIGINT, INVENTORY_RAW, STRING
 from shelflake.sources.tables import small_frame
-from shelflake.sources.warehouse import UINT32_MAX, WAREHOUSE_TYPES
+from shelflake.sources.warehouse import WAREHOUSE_TYPES, out_of_range
 
 
 def missing_counts(raw: DataFrame) -> DataFrame:
@@ -176,7 +176,6 @@ def warehouse_fit(tables: Mapping[str, DataFrame]) -> DataFrame:
     def check(table_name: str, field: T.StructField) -> Column:
         name = f"`{field.name}`"
         number = "double(NULL)" if field.dataType == STRING else f"double({name})"
-        overflows = f"{name} NOT BETWEEN 0 AND {UINT32_MAX}" if field.dataType == BIGINT else "false"
         return F.struct(
             *named(
                 table_name=F.lit(table_name),
@@ -185,7 +184,7 @@ def warehouse_fit(tables: Mapping[str, DataFrame]) -> DataFrame:
                 null_values=f"count_if({name} IS NULL)",
                 min_value=f"min({number})",
                 max_value=f"max({number})",
-                out_of_range=f"count_if({overflows})",
+                out_of_range=out_of_range(field),
             )
         )
 

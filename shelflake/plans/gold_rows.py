@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shelflake.functions.columns import first_that_applies
 from shelflake.functions.parsing import parse_date, parse_percent
 from shelflake.functions.utc import month_of
-from shelflake.operators.copies import count_copies
+from shelflake.operators.copies import count_copies, fold_copies
 from shelflake.operators.outliers import Fence, QuantileMethod, fit_fences, within
 from shelflake.operators.quantiles import exact_quantiles
-from shelflake.sources.scratch import materialise
+from shelflake.sources.scratch import materialise, materialise_measured
 
 DATE_COLUMNS = ("date_received", "last_order_date", "expiration_date")
 # Outliers are removed in this order.
@@ -74,6 +74,24 @@ class Cleaning:
         distinct = stored_distinct_rows(silver, keep)
         return cls(distinct, fit_fences(distinct, OUTLIER_COLUMNS, quantiles))
 
+    @classmethod
+    def audited(cls, silver: DataFrame) -> tuple["Cleaning", dict[str, int]]:
+        """`of`, and from the same scan: `rows_read`, and `missing_in_silver.` and `failed_casts.` per column."""
+        gaps = F.struct(*(F.isnull(name).alias(name) for name in casts()))
+        typed = with_types(silver.withColumn("gaps", gaps))
+        blanks = {f"blank_{name}": f"count_if(gaps.{name})" for name in casts()}
+        folded = fold_copies(typed, typed.drop("gaps").columns, copies="count(*)", **blanks)
+
+        counts = {"rows_read": "copies"}
+        for name, typed_name in zip(silver.columns, typed.columns):
+            nulls = f"if({typed_name} IS NULL, copies, 0)"
+            counts[f"missing_in_silver.{name}"] = f"blank_{name}" if f"blank_{name}" in blanks else nulls
+            if f"blank_{name}" in blanks:
+                counts[f"failed_casts.{name}"] = f"{nulls} - blank_{name}"
+        sums = {subject: f"nvl(sum({count}), 0)" for subject, count in counts.items()}
+        distinct, audit = materialise_measured(with_dashboard_fields(folded), **sums)
+        return cls(distinct.drop(*blanks), fit_fences(distinct, OUTLIER_COLUMNS)), audit
+
     @property
     def rows(self) -> DataFrame:
         """The clean rows."""

@@ -1,6 +1,8 @@
 """Gold queries: the clean rows, the KPI tables, and their publication."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from shelflake.jobs.medallion import MedallionRun
 from shelflake.plans import gold_rows, kpi_tables
 from shelflake.queries import inputs
 from shelflake.queries.inputs import RUN_TIME
-from shelflake.sources.scratch import scratch_folder
+from shelflake.sources.scratch import materialise, scratch_folder
 from shelflake.sources.tables import table_path, write_parquet
 from shelflake.sources.warehouse import Warehouse
 
@@ -22,9 +24,14 @@ def _stored_silver(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _scratch_database() -> str:
-    """A name of its own, so that a query never touches a real warehouse."""
-    return f"scratch_{uuid.uuid4().hex}"
+@contextmanager
+def _scratch_database(spark: SparkSession) -> Iterator[str]:
+    """A new name, so that a query never touches a real warehouse. The database made under it goes afterwards."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
 
 
 def gold_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +83,26 @@ def gold_basic_publish(spark: SparkSession, data_dir: str, run_time: str = RUN_T
 def gold_full_publish(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """The control totals of the six warehouse tables that the full gold job loads."""
     silver = _stored_silver(spark, data_dir)
-    return gold.publish_full(spark, silver, scratch_folder(spark), run_time, _scratch_database())
+    with _scratch_database(spark) as database:
+        return materialise(gold.publish_full(spark, silver, scratch_folder(spark), run_time, database))
+
+
+def warehouse_guarded_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Per column of the six gold tables: what a load into an empty warehouse fills, and whether it is refused."""
+    output = scratch_folder(spark)
+    gold.export_full(spark, _stored_silver(spark, data_dir), output, run_time)
+    with _scratch_database(spark) as database:
+        return gold.load_warehouse(spark, output, output, run_time, database)
 
 
 def warehouse_table_reload(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """The clean rows as the warehouse holds them after two loads, the second of which replaces the first."""
     rows = gold.stamped(inputs.clean_rows(spark, data_dir), run_time)
-    warehouse = Warehouse(spark, _scratch_database(), scratch_folder(spark))
-    for _ in range(2):
-        warehouse.load(gold.CLEAN_ROWS, rows)
-    return warehouse.read(gold.CLEAN_ROWS)
+    with _scratch_database(spark) as database:
+        warehouse = Warehouse(spark, database, scratch_folder(spark))
+        for _ in range(2):
+            warehouse.load(gold.CLEAN_ROWS, rows)
+        return materialise(warehouse.read(gold.CLEAN_ROWS))
 
 
 def medallion_run_from_files(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelflake.functions.columns import named
 from shelflake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 from shelflake.sources import folders
 from shelflake.sources.scratch import measured
 
-# The column types that dashboards expect of the warehouse, and the greatest value of a UInt32.
+# The column types that dashboards expect of the warehouse, and the greatest values of its unsigned ones.
 WAREHOUSE_TYPES = {BIGINT: "UInt32", INT: "UInt8", DOUBLE: "Float64", STRING: "String"}
-UINT32_MAX = 4_294_967_295
+GREATEST_VALUES = {BIGINT: 4_294_967_295, INT: 255}
 
 _STORED_AS = {BOOLEAN: INT, DATE: STRING}
 
@@ -36,6 +37,29 @@ class WarehouseTable:
         return schema_of(**stored, gold_processed_at=STRING)
 
 
+def out_of_range(field: T.StructField) -> Column:
+    """Aggregate: the number of values that a column of this stored type could not hold."""
+    greatest = GREATEST_VALUES.get(field.dataType)
+    return F.count_if(F.expr(f"bigint(`{field.name}`) NOT BETWEEN 0 AND {greatest}" if greatest else "false"))
+
+
+def column_findings(table: WarehouseTable) -> Column:
+    """Aggregate over rows offered to a table: per column, the nulls to be filled and the values that do not fit."""
+
+    def finding(field: T.StructField) -> Column:
+        return F.struct(
+            *named(
+                column_name=F.lit(field.name),
+                warehouse_type=F.lit(WAREHOUSE_TYPES[field.dataType]),
+                rows_offered="count(*)",
+                filled_cells=f"count_if(`{field.name}` IS NULL)",
+                out_of_range=out_of_range(field),
+            )
+        )
+
+    return F.array(*map(finding, table.schema))
+
+
 def adapt(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Hold rows to the stored order and types, with '' for null text and 0 for null numbers."""
 
@@ -68,8 +92,8 @@ class Warehouse:
         """The table's content."""
         return self.spark.table(f"{self.database}.{table.name}")
 
-    def load(self, table: WarehouseTable, rows: DataFrame) -> int:
-        """Replace the table's content, creating it if absent; check and return its row count."""
+    def create(self, table: WarehouseTable) -> None:
+        """Create the table, empty, if it is absent."""
         name = f"{self.database}.{table.name}"
         location = self.location and folders.make(self.spark, f"{self.location}/{table.name}")
         storage = "USING parquet LOCATION :location" if location else ""
@@ -81,6 +105,10 @@ class Warehouse:
         if [column.lower() for column in self.read(table).columns] != table.schema.names:
             raise LoadCheckError(f"{name} exists with other columns than {', '.join(table.schema.names)}.")
 
+    def load(self, table: WarehouseTable, rows: DataFrame) -> int:
+        """Replace the table's content, creating it if absent; check and return its row count."""
+        self.create(table)
+        name = f"{self.database}.{table.name}"
         # The hash breaks ties, so that the rows of one very frequent key spread over several files.
         ordered = adapt(rows, table.schema).orderBy(*table.order_by, F.xxhash64(*table.schema.names))
         ordered, written = measured(ordered, rows="count(*)")

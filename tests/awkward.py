@@ -64,7 +64,7 @@ _NEVER_MISSING = ("update_id", "arrived_at", "source_path")
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all six landed tables."""
+    """The rows of all landed tables."""
     random = Random(seed)
     return {
         "inventory_raw": _inventory(random),
@@ -73,6 +73,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "customer_purchases": _with_copies(random, [_web_purchase(random) for _ in range(300)]),
         "transaction_csv_records": _transaction_files(random),
         "inventory_csv_records": _inventory_files(random),
+        "recent_transactions": _recent_sales(random),
     }
 
 
@@ -155,6 +156,14 @@ def _till_exports(random: Random) -> list[dict]:
     return [*rows, *(sale(cashier_id=missing) for missing in MISSING)]
 
 
+def _recent_sales(random: Random) -> list[dict]:
+    """Sales on the very minutes at which the stock list changes, and a second to either side."""
+    moments = (at(minutes=random.randrange(100) * 360, seconds=random.choice([-1, 0, 1])) for _ in range(400))
+    sales = [_till_sale(random) | {"transaction_time": f"{moment:%Y-%m-%d %H:%M:%S}"} for moment in moments]
+    rows = _with_copies(random, [_spoil(random, row, SALE_FAULTS) for row in sales])
+    return [row | {"line_id": 2**33 + 7 * number} for number, row in enumerate(rows)]
+
+
 def _web_purchase(random: Random) -> dict:
     sold = _till_sale(random)
     row = {

@@ -4,12 +4,14 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from importlib import import_module
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from shelflake.queries.catalog import Query, all_queries
+from shelflake.sources.run_log import read_run_log
 
 STATEMENTS = {
     query: statement
@@ -18,6 +20,12 @@ STATEMENTS = {
 }
 
 
+def findings(spark: SparkSession, output: Path | str) -> dict[str, str]:
+    """The last finding that a job's run log has on each subject."""
+    entries = read_run_log(spark, str(output)).orderBy("logged_at", "entry_no")
+    return dict(entries.select("subject", "finding").collect())
+
+
 class Results:
     """The results of some queries over one folder of tables, worked out ahead of the tests that ask for them."""
 

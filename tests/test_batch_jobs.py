@@ -1,14 +1,16 @@
 """What the batch jobs store and log, also when they fail or run again. The files and their faults are made up."""
 
 import csv
+import shutil
 import uuid
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.jobs import bronze, gold, medallion, silver
+from shelflake.jobs import bronze, gold, medallion, scoring, silver
 from shelflake.jobs.dashboard import publish_dashboard
 from shelflake.jobs.medallion import MedallionRun
 from shelflake.plans import inventory, transactions
@@ -16,21 +18,17 @@ from shelflake.plans.kpi_tables import SCORE
 from shelflake.plans.segmentation import SegmentModel
 from shelflake.plans.segments import OVERALL_VERDICTS, PRODUCTS
 from shelflake.queries import bronze as bronze_queries
-from shelflake.queries import dashboard_sql
+from shelflake.queries import audits_sql, dashboard_sql
+from shelflake.queries import gold as gold_queries
 from shelflake.queries import silver as silver_queries
+from shelflake.sources.csv_files import write_csv
 from shelflake.sources.folders import MissingInputError
-from shelflake.sources.run_log import read_run_log
 from shelflake.sources.tables import MissingColumnsError, read_table, table_path, write_parquet
 from shelflake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import RUN_TIME, csv_file, csv_records, sale, stock, write_csv_file, write_file, write_tables
-
-
-def findings(spark, output: Path) -> dict[str, str]:
-    """The last finding that a job's run log has on each subject."""
-    entries = read_run_log(spark, str(output)).orderBy("logged_at", "entry_no")
-    return dict(entries.select("subject", "finding").collect())
+from tests.results import findings
+from tests.rows import RUN_TIME, at, csv_file, csv_records, sale, stock, write_csv_file, write_file, write_tables
 
 
 def exported_rows(folder: Path) -> list[dict]:
@@ -58,6 +56,7 @@ def stored_silver(spark, small_dir, tmp_path_factory) -> str:
         silver.clean_transactions,
         gold.publish_basic,
         gold.publish_full,
+        gold.load_warehouse,
         publish_dashboard,
     ],
 )
@@ -89,6 +88,42 @@ def test_bronze_keeps_text_as_it_came_and_reports_what_is_amiss(spark, tmp_path)
     assert findings(spark, output).items() >= {"files": "2", "empty_cells": "1", "rows_set_aside": "1"}.items()
 
 
+def test_a_landing_folder_is_read_by_syntax_and_never_by_size(spark, tmp_path):
+    note = ("n" * 99_999 + "\n") * 90
+    write_csv_file(tmp_path / "in/transactions/long.csv", "id,note", f'1,"{note}"', "2,short")
+    sound = (f"{number},plain" for number in range(999))
+    write_csv_file(tmp_path / "in/inventory/open.csv", "id,note", '0,"never closed', *sound)
+    loaded = bronze.ingest_landing(spark, str(tmp_path / "in"), str(tmp_path), RUN_TIME)
+    assert loaded == {"transactions": 2, "inventory": 999}
+    assert min(bronze.read_bronze_records(spark, str(tmp_path / "transactions")).collect()).cells == ["1", note]
+    (broken,) = bronze.read_bronze_records(spark, str(tmp_path / "inventory"), "quarantined").collect()
+    assert (broken.outcome, broken.cells, broken.record_text) == ("broken", None, '0,"never closed')
+    (logged,) = bronze.read_file_log(spark, str(tmp_path / "inventory"), RUN_TIME).collect()
+    assert (logged.rows_set_aside, logged.rows_broken, logged.log_level) == (1, 1, "error")
+
+
+def test_every_record_of_a_sales_file_is_accounted_for_even_if_the_load_fails(spark, tmp_path, monkeypatch):
+    till, faulty = schemas.TILL_EXPORT.names, [sale(quantity="two"), sale(quantity="-2"), sale(total_amount="9")]
+    sent_again = [*csv_records(till, [sale(), sale(), *faulty]), "," * 13, '"never closed']
+    records = [
+        *csv_file("old/tills.csv", *csv_records(till, [sale(), sale(transaction_id="withdrawn")])),
+        *csv_file("new/tills.csv", *sent_again, arrived_at=at(days=1)),
+    ]
+    source, stored = write_file(tmp_path / "records.parquet", records, schemas.CSV_RECORDS), str(tmp_path / "bronze")
+    bronze.ingest_files(spark, source, stored, RUN_TIME, source_format="parquet")
+    sales = silver.clean_transaction_files(spark, stored, RUN_TIME, str(tmp_path))
+    assert sales.select("transaction_id", "file_path", "record_no").collect() == [("T-1", "new/tills.csv", 2)]
+    assert spark.read.parquet(str(tmp_path / "rejected_sales")).count() == len(faulty)
+
+    monkeypatch.setattr(silver, "publish_parquet", failing)
+    with pytest.raises(OSError):
+        silver.clean_transaction_files(spark, stored, RUN_TIME, str(tmp_path))
+    assert sorted(silver.read_file_accounts(spark, str(tmp_path), RUN_TIME).collect()) == [
+        ("new/tills.csv", True, 7, 0, 1, 1, 2, 1, 1, 1, 0, RUN_TIME, "OSError: the volume is full"),
+        ("old/tills.csv", False, 2, 2, 0, 0, 0, 0, 0, 0, 0, RUN_TIME, "OSError: the volume is full"),
+    ]
+
+
 def test_the_file_log_is_stored_even_if_the_rows_cannot_be(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bronze, "publish_parquet", failing)
     source = write_csv_file(tmp_path / "north.csv", "Age", "34")
@@ -119,7 +154,7 @@ def test_sales_that_come_as_files_are_cleaned_like_those_that_come_as_tables(spa
     data_dir = write_tables(tmp_path, transaction_csv_records=records)
     sales = silver_queries.silver_transactions_from_files(spark, data_dir)
     exports, purchases = (read_table(spark, awkward_dir, name) for name in ("store_transactions", "customer_purchases"))
-    with_own_ids = sales.where("NOT id_generated").drop("id_generated")
+    with_own_ids = sales.where("NOT id_generated").drop("id_generated", "file_path", "record_no")
     assert_same_rows(with_own_ids, transactions.unified_sales(exports, purchases))
     first, second = sales.where("id_generated").collect()
     assert uuid.UUID(first.transaction_id) != uuid.UUID(second.transaction_id)
@@ -194,6 +229,44 @@ def test_a_failed_load_costs_no_files_and_a_rerun_doubles_nothing(spark, stored_
     assert sum(SegmentModel.load(spark, gold.model_path(str(output), PRODUCTS)).members) == totals[0].products
     assert {"duplicates_removed", "outliers.unit_price.removed", "supplier.k=5.silhouette"} <= set(logged)
     assert logged["quality.overall.verdict"] in OVERALL_VERDICTS
+    assert int(logged["rows_read"]) == spark.read.parquet(stored_silver).count()
+    assert int(logged["failed_casts.last_order_date"]) >= int(logged["missing_when_clean.last_order_date"]) > 0
+    assert [logged[subject] for subject in logged if subject.endswith(".out_of_range")] == ["0"] * 84
+
+
+def test_a_table_that_does_not_fit_is_refused_whole_and_keeps_what_it_held(spark, half_loaded_gold, tmp_path):
+    source = str(shutil.copytree(half_loaded_gold, tmp_path / "gold"))
+    first = gold.load_warehouse(spark, source, str(tmp_path), RUN_TIME, "guarded").toPandas()
+    assert len(first) == 84 and first.table_loaded.all() and first.rows_offered.equals(first.rows_stored)
+
+    categories = gold.read_export(spark, str(half_loaded_gold), gold.CATEGORY_KPI)
+    write_csv(categories.limit(2).withColumn("total_stock", F.lit(2**32)), f"{source}/{gold.CATEGORY_KPI.name}")
+    second = gold.load_warehouse(spark, source, str(tmp_path), "later", "guarded")
+    refused = ("gold_category_kpi", "total_stock", "UInt32", 2, 0, 2, False, categories.count())
+    assert second.where("out_of_range > 0").collect() == [refused]
+    stamps = {spark.table(f"guarded.{table.name}").first().gold_processed_at for table in gold.GOLD_TABLES[1:]}
+    assert (spark.table("guarded.gold_category_kpi").first().gold_processed_at, stamps) == (RUN_TIME, {"later"})
+    assert findings(spark, tmp_path)["warehouse.gold_category_kpi.total_stock.out_of_range"] == "2"
+
+
+def test_the_guarded_load_refuses_what_the_schema_check_flags_and_leaves_no_database_behind(spark, awkward_dir):
+    before = spark.catalog.listDatabases()
+    report = gold_queries.warehouse_guarded_load(spark, awkward_dir)
+    misfits = run_sql(f"FROM ({audits_sql.WAREHOUSE_SCHEMA_CHECK}) WHERE out_of_range > 0", awkward_dir)
+    refused = {row.table_name for row in report.collect() if not row.table_loaded}
+    assert refused and refused == set(misfits["table_name"].to_pylist())
+    assert report.where("rows_stored = if(table_loaded, rows_offered, 0)").count() == 84
+    assert spark.catalog.listDatabases() == before
+
+
+def test_scoring_accounts_for_the_records_that_get_no_segment(spark, half_loaded_gold, tmp_path):
+    texts = [*csv_records(schemas.INVENTORY_HEADER, [stock(), stock(unit_price="ask")]), "," * 15]
+    source = write_file(tmp_path / "records.parquet", csv_file("stock.csv", *texts), schemas.CSV_RECORDS)
+    model = gold.model_path(str(half_loaded_gold), PRODUCTS)
+    scoring.segment_files(spark, source, model, str(tmp_path), RUN_TIME, "parquet")
+    counts = {"rows.read": "3", "rows.set_aside": "1", "rows.without_features": "1", "rows.stored": "1"}
+    assert findings(spark, tmp_path).items() >= counts.items()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).first().record_text == "," * 15
 
 
 def test_measures_of_the_published_tables_equal_those_of_the_raw_rows(spark, small_dir, half_loaded_gold, tmp_path):

@@ -7,13 +7,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflake.jobs.scoring import report_fit
 from shelflake.operators import cluster_quality, kmeans
 from shelflake.operators.scaling import GroupScaling, Points, Scaling
 from shelflake.plans import segments
 from shelflake.plans.segmentation import SEARCHED_KS, Recipe, Segmentation, SegmentModel, TooFewPointsError
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.rows import frame
+from tests.results import findings
+from tests.rows import RUN_TIME, frame
 
 SIZES = Recipe("parcel", features=("x", "y"), ranked_by="x", labels=("small", "medium", "large"))
 
@@ -62,6 +64,31 @@ def test_rows_without_a_feature_are_left_out_and_counted(fitted):
     assert (fitted.rows_dropped(), fitted.assigned().count(), fitted.model.members) == (3, 9_500, (6_000, 3_000, 500))
 
 
+def test_the_stored_report_has_the_rows_left_out_and_the_silhouette_against_its_target(spark, fitted, tmp_path):
+    report_fit(fitted, str(tmp_path), RUN_TIME)
+    logged = findings(spark, tmp_path)
+    values, cloud = blobs((6_000, 3_000, 500))
+    exact = brute_force.silhouette(brute_force.standardised(values), cloud)
+    assert float(logged["parcel.silhouette"]) == pytest.approx(exact, abs=0.02)
+    expected = {"rows_without_features": "3", "silhouette_target": "0.25", "target_met": "True", "converged": "True"}
+    assert {subject: logged[f"parcel.{subject}"] for subject in expected} == expected
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    assert not Segmentation(rows_of(spark, blobs((500,))[0]), SIZES).published.has_converged
+    assert "have not converged" in caplog.text
+
+
+def test_a_start_that_looks_hopeless_at_first_still_runs_to_its_end(spark):
+    rows = rows_of(spark, [(x, 0) for x in range(100)] + [(x, 0) for x in range(200, 230)])
+    points = Points.of(rows, Scaling.fit(rows, SIZES.features))
+    stuck = kmeans.Start(np.outer([-0.5, 1.6, 1.8], [1, 0]), 1)
+    slow = kmeans.Start(np.outer([-1.17, -1.14, -1.11], [1, 0]), 2)
+    (best,) = kmeans.best_fits(points.frame, points.axes, [stuck, slow])
+    assert best.start.number == 2 and best.has_converged
+
+
 def test_the_search_prefers_the_true_number_of_clouds(fitted):
     assert {row.k: row.is_best for row in fitted.k_search().collect()} == {2: False, 3: True, 4: False, 5: False}
 
@@ -98,12 +125,13 @@ def test_a_centre_without_points_stays_where_it_is(spark):
 
 def test_each_group_gets_its_own_best_fit_whatever_its_size(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 300)
-    monkeypatch.setattr(kmeans, "GROUPS_PER_WAVE", 1)
+    monkeypatch.setattr(kmeans, "POINTS_PER_ROW", 100)
     sizes = {"large": (2_000, 900, 100), "also large": (400, 400, 400), "small": (9, 9, 9), "too small": (1, 1)}
     groups = {name: blobs(clouds, spread=2)[0] for name, clouds in sizes.items()}
     rows = rows_of(spark, np.vstack(list(groups.values())), shelf=[name for name in groups for _ in groups[name]])
     points = Points.of(rows, GroupScaling(rows, "shelf", SIZES.features), carry=["shelf"])
-    centres = dict(kmeans.fit_per_group(points, "shelf", 3, order_axis=0).collect())
+    fits = kmeans.fit_per_group(points, "shelf", 3, order_axis=0)
+    centres = dict(fits.where("converged").drop("converged").collect())
 
     assert set(centres) == set(groups) - {"too small"}
     for name, found in centres.items():
@@ -135,6 +163,30 @@ def test_the_silhouette_takes_more_probes_until_it_is_precise_and_sees_a_tiny_gr
     assert silhouette.value == pytest.approx(exact, abs=3 * cluster_quality.STANDARD_ERROR)
 
 
+def test_the_cells_do_not_grow_with_the_rows(spark):
+    def cells_of(rows: int) -> int:
+        points = spark.range(rows).selectExpr("rand(1) * 3 AS x", "rand(99) * 3 AS y", "1 AS weight", "'a' AS labels")
+        return cluster_quality.cells(points, ["x", "y"], cluster_quality.CELL_WIDTH).count()
+
+    assert cells_of(5_000) == cells_of(500_000) == 49
+
+
+def test_cells_are_made_finer_when_a_giant_squeezes_all_groups_into_one(spark):
+    values, labels = blobs((2_000, 1_500, 1), spread=3)
+    values[-1] = 1e5
+    _, silhouette = measure(spark, values, labels)
+    assert silhouette.cell_error <= cluster_quality.CELL_ERROR
+    assert silhouette.value == pytest.approx(brute_force.silhouette(brute_force.standardised(values), labels), abs=0.02)
+
+
+def test_davies_bouldin_takes_tens_of_thousands_of_groups(spark):
+    rows = spark.range(40_000).selectExpr("id DIV 2 AS pair", "10 * pair + 2 * (id % 2) AS x")
+    points = Points.of(rows, Scaling.fit(rows, ["x"]), carry=["pair"])
+    measured = cluster_quality.separation(points, {"pairs": F.col("pair")})["pairs"]
+    # Each pair's points are 1 from its centre, which is 10 from the next.
+    assert (measured.k, measured.davies_bouldin) == (20_000, pytest.approx(0.2))
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"),
     [("aaaa", (None, None, None)), ("abcd", (None, None, None)), ("aabb", (1, 0, 1)), ("abab", (0, 0, -0.5))],

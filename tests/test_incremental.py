@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from shelflake import schemas
 from shelflake.jobs.bronze_archive import BronzeArchive
 from shelflake.jobs.inventory_store import InventoryStore, SupplierScores
-from shelflake.jobs.sales_ledger import RestatedSales
+from shelflake.jobs.sales_ledger import RestatedSales, SalesLedger
+from shelflake.jobs.sales_medallion import SalesMedallion
+from shelflake.operators import joins
 from shelflake.operators.scaling import Scaling
 from shelflake.plans import alerts, inventory
 from shelflake.plans.segmentation import SegmentModel
@@ -28,7 +31,9 @@ from shelflake.streaming.segments import AdaptiveSegmentStream, SegmentAssignmen
 from shelflake.streaming.transactions import BronzeStream, SilverStream, StoreSalesStream
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import RUN_TIME, at, change, frame, sale, stock, write_csv_file, write_file
+from tests.results import findings
+from tests.rows import RUN_TIME, at, change, csv_file, csv_records, frame, sale, stock, write_csv_file, write_file
+from tests.workload import workload
 
 TABLES = awkward.tables()
 
@@ -113,6 +118,44 @@ def test_the_archive_keeps_the_latest_file_of_each_name_in_any_order_of_loads(sp
     assert archive.load(records, RUN_TIME) > 0 == archive.load(records, RUN_TIME)
     expected = run_sql(bronze_sql.BRONZE_INCREMENTAL_LOAD, awkward_dir)
     assert_same_rows(archive.read().select(*expected.column_names), expected)
+    assert archive.quarantined().select("outcome", "record_text").collect() == [("overlong", "," * 13)]
+    assert findings(spark, tmp_path)["rows.set_aside"] == "1"
+
+
+def test_a_replaced_file_takes_its_sales_along_unless_another_has_them(spark, tmp_path):
+    def till_file(path: str, day: int, *sales: dict) -> list[dict]:
+        return csv_file(path, *csv_records(schemas.TILL_EXPORT.names, sales), arrived_at=at(days=day))
+
+    only_one_in_may, added = sale(transaction_time="2025-05-05 10:00:00"), sale(transaction_id="T-2")
+    originals = [*till_file("a/north.csv", 0, sale(), only_one_in_may), *till_file("south.csv", 0, sale())]
+    everything = frame(spark, [*originals, *till_file("b/north.csv", 1, added)], schemas.CSV_RECORDS)
+    layers = SalesMedallion(spark, str(tmp_path))
+    layers.refresh(frame(spark, originals, schemas.CSV_RECORDS), RUN_TIME)
+    with stopped_before_committing("gold"):
+        layers.refresh(everything, RUN_TIME)
+    assert findings(spark, tmp_path).items() >= {"silver.rows_written": "2", "gold.status": "failed"}.items()
+    assert [row.transactions for row in layers.read_daily().collect()] == [1, 1]
+
+    layers.refresh(everything, RUN_TIME)
+    sales = layers.read_sales().select("transaction_id", "file_path")
+    assert sorted(sales.collect()) == [("T-1", "south.csv"), ("T-2", "b/north.csv")]
+    assert layers.read_daily().collect() == [(date(2026, 2, 28), "till", "Dairy", 2, 4, 10.0)]
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_no_untouched_day(spark, tmp_path, monkeypatch, configure):
+    def sales_on(days: range, count: int):
+        times = [f"2026-02-{day:02} 10:00:00" for day in days]
+        rows = [sale(transaction_id=f"T-{n}", transaction_time=time) for time in times for n in range(count)]
+        return frame(spark, rows, schemas.STORE_TRANSACTIONS)
+
+    ledger = SalesLedger(spark, str(tmp_path))
+    assert ledger.merge(sales_on(range(1, 28), 100)) == 2_700
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with workload(spark) as work:
+        assert ledger.merge(sales_on(range(27, 29), 110)) == 120
+    # The 220 delivered rows, one list of stored days, then the 110 delivered and 100 stored rows of the 27th.
+    assert 0 < work.rows_shuffled <= 220 + 1 + 110 + 100
 
 
 def test_a_file_that_is_overwritten_in_place_replaces_its_rows_and_old_files_are_skipped(spark, tmp_path):
@@ -195,12 +238,13 @@ def test_a_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, surviv
     assert_same_rows(job.read().drop("bronze_loaded_at"), run_sql(statement, awkward_dir))
 
 
-def test_a_file_that_lands_with_an_old_time_is_not_skipped(spark, tmp_path, deliver):
+def test_a_file_that_lands_with_an_old_time_is_not_skipped_and_each_batch_is_logged(spark, tmp_path, deliver):
     job = BronzeStream(spark, str(tmp_path / "output"))
     job.catch_up(deliver("store_transactions", [sale()]))
-    stream = deliver("store_transactions", [sale()])
+    stream = deliver("store_transactions", [sale(), sale()])
     os.utime(tmp_path / "landing" / "1.parquet", (at(days=-900).timestamp(),) * 2)
-    assert job.catch_up(stream).count() == 2
+    assert job.catch_up(stream).count() == 3
+    assert findings(spark, job.output).items() >= {"batch.0.rows": "1", "batch.1.rows": "2"}.items()
 
 
 def test_the_silver_stream_finds_copies_across_batches_and_sets_bad_rows_aside(spark, awkward_dir, tmp_path, survive):
@@ -255,7 +299,7 @@ def test_an_older_change_that_comes_later_does_not_change_a_segment(spark, tmp_p
 def test_adaptive_centres_follow_the_changes_and_forget_by_halves(spark, tmp_path, deliver, model_path):
     job = AdaptiveSegmentStream(spark, str(tmp_path / "output"), model_path, half_life_days=14)
     best_seller = [change(number, number, stock_quantity=36) for number in range(50)]
-    job.catch_up(deliver("inventory_updates", [*best_seller, change(50, 0, product_id="P-2", stock_quantity=9_000)]))
+    job.catch_up(deliver("inventory_updates", best_seller))
     stream = deliver("inventory_updates", [change(51, 14 * 24 * 60, stock_quantity=42)])
     job.catch_up(stream)
     forget_last_batch(job.output, 1)
@@ -264,3 +308,12 @@ def test_adaptive_centres_follow_the_changes_and_forget_by_halves(spark, tmp_pat
     # Two products at 30 and one at 36 make 32. A half-life later these weigh 1.5, and one at 42 makes 36.
     np.testing.assert_allclose(trace.stock_quantity[list(PRODUCTS.labels)], [[10, 20, 30], [10, 20, 32], [10, 20, 36]])
     assert job.current_model().centres[2][0] == pytest.approx(1.6)
+
+
+def test_a_product_far_from_every_centre_counts_with_a_bounded_pull(spark, tmp_path, deliver, model_path):
+    job = AdaptiveSegmentStream(spark, str(tmp_path / "output"), model_path)
+    dearer = [change(number, 0, product_id=f"P-{number}", stock_quantity=30, unit_price="$250") for number in range(2)]
+    step = job.catch_up(deliver("inventory_updates", dearer)).where("step_no = 1 AND products > 0").first()
+    # Two products that each pull by four deviations, beside the two that the centre stood for.
+    assert (step.cluster_label, step.products, step.far_products) == ("Premium Stock", 2, 2)
+    assert step.drift == pytest.approx(2) and step.unit_price > 2.5

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflake.operators import copies, joins, ordering, outliers, profiling, quantiles
-from shelflake.operators.keyed_table import KeyedTable
+from shelflake.operators.keyed_table import FEWEST_BUCKETS, KeyedTable
 from shelflake.schemas import BIGINT, STRING, schema_of
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.rows import frame
+from tests.workload import workload
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
 VERSIONS = schema_of(key=STRING, changed=BIGINT)
@@ -178,3 +179,25 @@ def test_replacing_a_key_with_no_rows_deletes_it(spark, tmp_path):
     new_rows = frame(spark, [{"key": "b", "changed": 1}, {"key": "b", "changed": 2}], VERSIONS)
     table.replace(frame(spark, [{"key": "a"}, {"key": "b"}], VERSIONS), new_rows)
     assert sorted(table.read().collect()) == [("b", 1), ("b", 2), ("c", 0)]
+
+
+def test_ten_changes_read_and_rewrite_only_their_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key", compact_after=2)
+    table.create(spark.range(FEWEST_BUCKETS * 1_000).selectExpr("string(id) AS key", "bigint(NULL) AS changed"))
+    changes = frame(spark, [{"key": str(key), "changed": 1} for key in range(10)], VERSIONS)
+    buckets = table.buckets_of(changes)
+    with workload(spark) as work:
+        table.upsert(changes, ["changed"])
+        assert table.changes(after=0, through=1).count() == 20
+    assert 0 < work.rows_read < len(buckets) * 1_100
+
+    table.upsert(changes.withColumn("changed", F.col("changed") + 1), ["changed"])
+    assert {folder.name for folder in tmp_path.glob("full/batch=2/bucket=*")} == {f"bucket={n}" for n in buckets}
+    assert table.read().agg(F.count("*"), F.sum("changed")).first() == (FEWEST_BUCKETS * 1_000, 20)
+
+
+def test_a_value_is_carried_forward_across_many_slices(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(1_000).selectExpr("id < 900 AS key", "id", "if(id IN (50, 700), id, NULL) AS value")
+    filled = dict(ordering.filled_forward(rows, ["key"], ["id"], "value").select("id", "value").collect())
+    assert filled == {n: None if n < 50 or n >= 900 else 50 if n < 700 else 700 for n in range(1_000)}

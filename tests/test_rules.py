@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflake import schemas
+from shelflake.operators.scaling import Scaling
 from shelflake.plans import dashboard, gold_rows, inventory, kpi_tables, procurement, segment_drift, transactions
 from shelflake.plans.kpi_tables import SCORE
-from tests.rows import at, change, frame, sale, stock
+from shelflake.queries.segments import feature_drift_report
+from tests.rows import at, change, frame, sale, stock, write_tables
 
 
 @pytest.fixture
@@ -113,8 +115,52 @@ def test_the_history_has_no_gaps_and_skips_changes_that_never_held(spark):
 def test_only_the_feature_that_has_moved_calls_for_a_refit(spark):
     fitted_on = spark.range(4_000).select(F.randn(1).alias("same"), F.randn(2).alias("moved"))
     current = spark.range(4_000).select(F.randn(30).alias("same"), (F.randn(40) + 1).alias("moved"))
-    report = segment_drift.feature_drift(fitted_on, current, ["same", "moved"])
+    report = segment_drift.feature_drift(fitted_on, current, Scaling.fit(fitted_on, ["same", "moved"]))
     assert sorted(report.select("feature", F.round("mean_shift"), "drift").collect()) == [
         ("moved", 1, "refit"),
         ("same", 0, "stable"),
     ]
+
+
+@pytest.mark.parametrize(("raised", "expected"), [((), "stable"), ((0,), "refit"), ((0, 1), "refit")])
+def test_prices_far_beyond_the_outlier_fences_call_for_a_refit(spark, tmp_path, raised, expected):
+    def product(number: int, factor: int) -> dict:
+        return {"product_id": f"P-{number}", "unit_price": str(factor * (1 + number % 7))}
+
+    listed = [stock(**product(number, 1)) for number in range(140)]
+    changes = [change(number, 0, **product(number, 100 if number % 2 in raised else 1)) for number in range(70)]
+    report = feature_drift_report(spark, write_tables(tmp_path, inventory_raw=listed, inventory_updates=changes))
+    assert report.where("feature = 'unit_price'").select("current_rows", "drift").first() == (70, expected)
+
+
+def test_a_total_may_be_one_cent_off_however_large_it_is(spark):
+    totals = {"20000000.01": "kept", "19999999.99": "kept", "20000000.02": "inconsistent"}
+    rows = [sale(quantity="1", unit_price="20000000.00", total_amount=total) for total in totals]
+    judged = transactions.judged(frame(spark, rows, schemas.TILL_EXPORT))
+    assert dict(judged.select("total_amount", "outcome").collect()) == totals
+
+
+def test_a_total_keeps_what_a_price_has_beyond_nine_decimals(typed):
+    rows = typed([stock(unit_price="0.3333333333333", stock_quantity=3_000_000_000)])
+    assert kpi_tables.category_kpi(rows).first().total_inventory_value == pytest.approx(999_999_999.9999, abs=1e-6)
+
+
+def test_a_mean_turnover_that_is_exactly_on_target_is_healthy(typed):
+    rows = typed([stock(inventory_turnover_rate=rate) for rate in (50.3, 49.9, 49.8) for _ in range(7)]).coalesce(1)
+    assert set(dashboard.turnover_status(rows).select("avg_turnover", "turnover_status").collect()) == {(50, "Sehat")}
+
+
+def test_scores_of_suppliers_that_span_the_whole_range_of_each_measure(spark):
+    # Sales, turnover and percent low on stock, with the score that a procurement team expects for them.
+    expected = {
+        (703, 63.09, 36.36): 77.68,
+        (179, 89.5, 0.0): 66.02,
+        (291, 41.2, 40.0): 45.65,
+        (233, 57.5, 75.0): 36.79,
+        (30, 100.0, 100.0): 30.53,
+        (21, 91.0, 100.0): 27.22,
+        (34, 3.0, 100.0): 0.76,
+    }
+    columns = "total_sales_volume long, avg_turnover_rate double, low_stock_pct double"
+    suppliers = frame(spark, [dict(zip(kpi_tables.SCORE_INPUTS, measures)) for measures in expected], columns)
+    assert {tuple(row[:3]): row[SCORE] for row in kpi_tables.scored(suppliers).collect()} == expected

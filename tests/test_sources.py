@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelflake.plans.bronze import CsvFiles
 from shelflake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, schema_of
 from shelflake.sources import scratch
-from shelflake.sources.batches import BatchLog, MonthlyLog, Snapshot
+from shelflake.sources.batches import BatchLog, PartitionedLog, Snapshot
 from shelflake.sources.csv_files import read_csv, write_csv
 from shelflake.sources.csv_records import read_records
 from shelflake.sources.folders import MissingInputError
@@ -25,6 +26,7 @@ from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTabl
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
 from tests.rows import RUN_TIME, at, frame, sale, write_csv_file, write_tables
+from tests.workload import workload
 
 ITEMS = schema_of(name=STRING, units=BIGINT, price=DOUBLE, low=BOOLEAN)
 IDS = schema_of(id=BIGINT)
@@ -102,13 +104,34 @@ def test_records_are_whole_wherever_a_file_is_cut_into_blocks(spark, configure,
     assert {(urlparse(row.file_path).path, row.record_no): (row.column_names, row.cells) for row in records} == expected
 
 
-def test_a_quote_that_never_closes_does_not_swallow_the_rest_of_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelflake.sources.csv_records.LONGEST_RECORD_BYTES", 100)
+def test_a_quote_that_never_closes_does_not_swallow_the_rest_of_its_file(spark, tmp_path):
     texts = ["id,note", '1,"two\r\nlines"', '2,"never closed', *(f"{number},plain" for number in range(3, 40))]
     records = read_records(spark, write_csv_file(tmp_path / "notes.csv", *texts)).orderBy("record_no")
     assert [row.record_text for row in records.collect()] == texts
 
 
+def records_in(content: str) -> list[str]:
+    """At each place, the sound record that starts there, or else the line."""
+    cell = r'''(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'''
+    return re.findall(rf"({cell}(?:,{cell})*|[^\n]*)\n", content)
+
+
+def test_records_end_where_the_syntax_says_among_any_jumble_of_quotes(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 211)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    content = "".join(Random(3).choices(['"', '"', ',"', '",', ",", "a", "\n", "\n", "b\n" * 9], k=3_000)) + "\n"
+    (tmp_path / "jumble.csv").write_text(content)
+    records = read_records(spark, str(tmp_path)).collect()
+    assert [row.record_text for row in sorted(records)] == records_in(content)
+
+
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    texts = ["id,note", '0,"two\nlines"', *(f'{number},"quoted, as it is"' for number in range(5_000))]
+    with workload(spark) as work:
+        assert len(read_records(spark, write_csv_file(tmp_path / "notes.csv", *texts)).collect()) == len(texts)
+    assert work.rows_read > 5_000 and work.rows_shuffled < 20
+
+
 def test_a_batch_that_stops_halfway_stays_unseen_and_is_written_anew(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), IDS)
     assert ids_in(log.read()) == []
@@ -122,11 +145,13 @@ def test_a_batch_that_stops_halfway_stays_unseen_and_is_written_anew(spark, tmp_
 
 def test_a_later_batch_replaces_only_its_own_months(spark, tmp_path):
     schema = schema_of(IDS, month=STRING)
-    log = MonthlyLog(spark, str(tmp_path), schema)
+    log = PartitionedLog(spark, str(tmp_path), schema, "month")
     log.write(frame(spark, [{"id": 1, "month": "2026-01"}, {"id": 2, "month": "2026-02"}], schema), 9)
     log.append(frame(spark, [{"id": 3, "month": "2026-02"}], schema))
     assert log.last_batches() == {"2026-01": 9, "2026-02": 10}
     assert ids_in(log.read_latest()) == [1, 3]
+    log.replace(frame(spark, [], schema), 11, ["2026-01"])
+    assert (ids_in(log.read_latest()), ids_in(log.read_latest(through=9))) == ([3], [1, 2])
 
 
 def test_a_snapshot_outlives_a_failed_write_and_ignores_replays(spark, tmp_path):

@@ -17,7 +17,8 @@ from shelflake.llm.arrays import gaps, merged_spans
 from shelflake.llm.documents import spare_name, text_bytes, with_fields
 from shelflake.llm.suffix_automaton import SuffixAutomaton
 from shelflake.llm.tasks import per_row, share
-from shelflake.sources.scratch import materialise
+from shelflake.operators.ordering import with_running_totals
+from shelflake.sources.scratch import materialise, materialise_measured
 
 # The automaton of this much benchmark text takes about 200 MB in a Python worker.
 BYTES_PER_AUTOMATON = 2 * 2**20
@@ -111,14 +112,17 @@ def _with_findings(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1.")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), text_bytes().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    parts = math.ceil(size / bytes_per_automaton)
+    placed = with_running_totals(items, ["item_id", "text"], end="length(text) + 1")
+    # A part exceeds the size of an automaton by less than one item.
+    items, found = materialise_measured(
+        placed.selectExpr("item_id", "text", f"end DIV {bytes_per_automaton} AS part"), parts="collect_set(part)"
+    )
 
     docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for part in range(parts):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+    for passes, part in enumerate(sorted(found["parts"]) or [0]):
+        own_items = items.where(F.col("part") == part).drop("part").collect()
         findings = _findings(docs, ItemIndex(own_items, min_words, min_coverage), F.col(name))
-        docs = (materialise(docs) if part else docs).withColumn(name, findings)
+        docs = (materialise(docs) if passes else docs).withColumn(name, findings)
     return docs
 
 

@@ -16,7 +16,7 @@ from shelflake.llm.arrays import owners, scrambled, sums, unpacked, window_hashe
 from shelflake.llm.documents import text_bytes, with_fields
 from shelflake.llm.isolation_forest import IsolationForest
 from shelflake.llm.tasks import per_block, share
-from shelflake.sources.scratch import materialise
+from shelflake.sources.scratch import materialise_measured
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -81,8 +81,11 @@ def train(statistics: DataFrame, labels: DataFrame, sample_rows: int = 25_600) -
     """
     verdicts = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good")).dropna()
     passing = statistics.where("NOT base_failed").select("doc_id", _features().alias("features"))
-    labelled = materialise(passing.join(verdicts, "doc_id"))
-    sample = labelled.where("good").orderBy(F.xxhash64("doc_id"), "features").limit(sample_rows).toArrow()
+    labelled, found = materialise_measured(passing.join(verdicts, "doc_id"), good="count_if(good)")
+    # Drawing about twice the sample first keeps the sort small, however many labels there are.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    drawn = labelled.where(F.col("good") & (draw * found["good"] < 2 * sample_rows))
+    sample = drawn.orderBy(draw, "features").limit(sample_rows).toArrow()
     if sample.num_rows < 2:
         return QualityModel(None, 1.0)
     forest = IsolationForest.grow(_points(sample["features"].combine_chunks()), _SHARE_RESOLUTION)

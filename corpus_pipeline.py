@@ -5,12 +5,15 @@ last return the columns that they were given, extra ones untouched whatever thei
 an empty output. `shelflake.llm` says how null ids, ties and repeated rows are ordered.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import decontamination, language, line_dedup, simhash, tokenizer
 from shelflake.llm.queries import read
-from shelflake.llm.steps import store
+from shelflake.session import build_session
+from shelflake.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +65,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is stored as Parquet in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and return the last one's result.
+
+    Each result is stored as Parquet under its stage's name, in `output` or else in the cluster's shared folder,
+    and read from there by the next stage. A stage's intermediate tables go as soon as it is stored.
+    """
+    docs, output = read(spark, sf_dir, "documents"), output or scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    documents, tokens = run(build_session(), args.data_dir, args.output).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents with {tokens or 0} tokens are in {args.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()

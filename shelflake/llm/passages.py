@@ -187,11 +187,23 @@ def _dealt_anew(passages: DataFrame, windowing: Windowing, anchor_width: int) ->
                     runs, _ = _anchor_runs(units, offsets, width, anchor_width)
                 else:
                     runs = _single_windows(units, offsets, width)
-                yield from _passages(pa.table(batch[rows]), units, offsets, runs, width, schema)
+                for shorter in _passages(pa.table(batch[rows]), units, offsets, runs, width, schema):
+                    yield _earliest_copies(shorter, windowing.precedence)
 
     return passages.mapInArrow(cut, _PASSAGES)
 
 
+def _earliest_copies(passages: pa.RecordBatch, precedence: Sequence[str]) -> pa.RecordBatch:
+    """Step 3 within one batch. A text like `ha ha ha` falls apart into very many copies of a few passages."""
+    contents, kept = passages["units"].dictionary_encode().indices.to_numpy(), np.arange(len(passages))
+    for name in precedence:
+        values = passages[name].to_numpy()[kept]
+        least = np.full(len(passages), values.max())
+        np.minimum.at(least, contents[kept], values)
+        kept = kept[values == least[contents[kept]]]
+    return passages.take(kept)
+
+
 def _anchor_runs(units: np.ndarray, offsets: np.ndarray, width: int, anchor_width: int) -> tuple[_Runs, np.ndarray]:
     """The runs of windows with one anchor, and for each a count that exceeds 1 if it may repeat within itself."""
     choices, total = width - anchor_width + 1, len(units) - width + 1

@@ -6,7 +6,9 @@ bucket is covered again by masks over its remaining bits until it is small: no l
 compares more than `BUCKET_LIMIT` fingerprints with each other.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -20,7 +22,6 @@ from shelflake.llm.components import connected_components, local_roots
 from shelflake.llm.documents import KEY, attach, key_columns, one_row_each, spare_name, text_bytes, with_fields
 from shelflake.llm.tasks import blocks, per_row, sizes_of
 from shelflake.sources.scratch import materialise, materialise_measured
-from shelflake.sources.tables import small_frame
 
 BITS = 64
 SEED = 42
@@ -65,31 +66,23 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Edges that connect, directly or not, exactly the values of `fingerprint` that chains of near ones do."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must be between 0 and {MAX_RADIUS} bits.")
-    spark, bucket = fingerprints.sparkSession, ["mask", "masked"]
-    crowded, masks, small = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("outer")), [0], None
-    while masks:
-        # One row per mask in use, whatever the number of fingerprints.
-        family = {(outer, mask) for outer in masks for mask in covering_masks(outer, radius)}
-        filed = crowded.join(F.broadcast(small_frame(spark, family, "outer long, mask long")), "outer")
-        filed = filed.selectExpr("fingerprint", "mask", "fingerprint & mask AS masked")
-        if masks != [0]:
-            filed = filed.distinct()
-        sizes, found = materialise_measured(
-            filed.groupBy(bucket).count().where("count > 1"),
-            masks=f"collect_set(if(count > {BUCKET_LIMIT}, mask, NULL))",
-        )
+    bucket, small = ["mask", "masked"], []
+    filed = _filed(fingerprints.withColumn("mask", F.lit(0)), [0], radius)
+    while True:
+        crowded_masks = f"collect_set(if(count > {BUCKET_LIMIT}, mask, NULL))"
+        sizes, found = materialise_measured(filed.groupBy(bucket).count().where("count > 1"), masks=crowded_masks)
         shared = materialise(filed.join(sizes, bucket))
-        settled = shared.where(F.col("count") <= BUCKET_LIMIT)
-        small = settled if small is None else small.union(settled)
-        crowded = shared.where(F.col("count") > BUCKET_LIMIT).selectExpr("fingerprint", "mask AS outer")
-        masks = list(found["masks"])
+        small.append(shared.where(F.col("count") <= BUCKET_LIMIT))
+        if not found["masks"]:
+            break
+        filed = _filed(shared.where(F.col("count") > BUCKET_LIMIT), found["masks"], radius).distinct()
 
     def link_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks(sizes_of(batch["members"]), _MEMBERS_AT_ONCE):
                 yield pa.record_batch(list(_spanning_links(batch["members"][rows], radius)), names=["node", "root"])
 
-    buckets = small.groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
+    buckets = reduce(DataFrame.union, small).groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
     return buckets.select("members").mapInArrow(link_members, "node long, root long")
 
 
@@ -130,6 +123,14 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     return prints.join(rooted.join(leaders, "root"), "fingerprint").select(*KEY, "fingerprint", "leader")
 
 
+def _filed(members: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
+    """File each `fingerprint` under all the masks that cover its present `mask`, which is one of `masks`."""
+    families = json.dumps({mask: covering_masks(mask, radius) for mask in masks})
+    family = F.from_json(F.lit(families), "map<string, array<long>>")[F.col("mask").cast("string")]
+    filed = members.select("fingerprint", F.explode(family).alias("mask"))
+    return filed.withColumn("masked", F.expr("fingerprint & mask"))
+
+
 def _spanning_links(buckets: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Fewer edges than members that connect the near members of some buckets."""
     members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()

@@ -38,6 +38,11 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return packed.drop(*packed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def with_column(docs: DataFrame, name: str, result: Column) -> DataFrame:
+    """`with_fields` for a single column."""
+    return with_fields(docs, F.struct(result.alias(name)))
+
+
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     """Add each document's row of `results`, which has at most one per `KEY`, as the struct column `name`."""
     keyed, key = _with_key(docs)

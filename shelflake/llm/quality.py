@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import owners, scrambled, sums, unpacked, window_hashes, window_starts, word_hashes
-from shelflake.llm.documents import text_bytes, with_fields
+from shelflake.llm.documents import text_bytes, with_column, with_fields
 from shelflake.llm.isolation_forest import IsolationForest
 from shelflake.llm.tasks import per_block, share
 from shelflake.sources.scratch import materialise_measured
@@ -69,7 +69,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """
     counted = with_fields(docs, per_block(_count, ", ".join(f"{name} long" for name in STATISTICS), text_bytes()))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return counted.withColumn("base_failed", F.expr(failed))
+    return with_column(counted, "base_failed", F.expr(failed))
 
 
 def train(statistics: DataFrame, labels: DataFrame, sample_rows: int = 25_600) -> QualityModel:
@@ -104,10 +104,10 @@ def with_verdict(statistics: DataFrame, model: QualityModel) -> DataFrame:
     scores are 0. Each row is judged by itself, so ids may be null or repeated.
     """
     if model.forest is None:
-        scored = statistics.withColumn("anomaly_score", F.lit(0.0))
+        scored = with_column(statistics, "anomaly_score", F.lit(0.0))
     else:
         scored = with_fields(statistics, _anomaly(statistics, model.forest, _features()))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
+    return with_column(scored, "kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
 
 
 def _features() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import gaps, run_starts, unpacked, window_starts
 from shelflake.llm.deep_shallow import sort_suffixes
-from shelflake.llm.documents import KEY, attach, spare_name, text_bytes, with_fields
+from shelflake.llm.documents import KEY, attach, spare_name, text_bytes, with_column, with_fields
 from shelflake.llm.passages import Windowing, repeated_spans, window_marks
 from shelflake.llm.tasks import per_row
 
@@ -37,7 +37,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     marked = attach(docs, window_marks(docs, windowing, partial(_first_occurrences, width=min_bytes)), name)
     cut = with_fields(marked, per_row(partial(_cut, width=min_bytes), _RESULT, text_bytes(), F.col(name)["marks"]))
     cut = cut.drop(name).withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes()))
-    return cut.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+    return with_column(cut, "clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
 def _first_occurrences(buckets: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -75,7 +75,7 @@ def silver_transactions(spark: SparkSession, args: Namespace) -> None:
 
 def unify_sales(spark: SparkSession, args: Namespace) -> None:
     """Clean the till exports and the web shop's purchases into one table."""
-    silver.unify_transactions(spark, args.source, args.web, args.output, args.format)
+    silver.unify_transactions(spark, args.source, args.web, args.output, args.run_time, args.format)
 
 
 def sales_from_files(spark: SparkSession, args: Namespace) -> None:
@@ -217,7 +217,7 @@ def _parser() -> ArgumentParser:
     inventory.add_argument("--export-csv", action="store_true", help="also write the result as CSV files")
     for cleaning in (inventory, batch(silver_transactions, "parquet")):
         cleaning.add_argument("--keep-rejected", action="store_true", help="also store the dropped rows, with reasons")
-    job(unify_sales, "parquet").add_argument("--web", required=True, help="the web shop's purchases")
+    batch(unify_sales, "parquet").add_argument("--web", required=True, help="the web shop's purchases")
     batch(sales_from_files, "csv")
     batch(refresh_sales)
 

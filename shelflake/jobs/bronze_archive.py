@@ -78,9 +78,9 @@ class BronzeArchive:
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """The loaded rows of some file versions, with their `batch`. Other loads are not read."""
-        wanted = Lookup(files.select(*FILE_VERSION), FILE_VERSION)
-        (loads,) = wanted.rows.agg(F.collect_set("batch")).first()
-        return wanted.join(self._rows.read(loads).where(IS_LOADED), "semi").select(*BRONZE_RECORDS.names, "batch")
+        wanted = Lookup(files.select(*FILE_VERSION), FILE_VERSION, loads="collect_set(batch)")
+        rows = self._rows.read(wanted.found["loads"]).where(IS_LOADED)
+        return wanted.join(rows, "semi").select(*BRONZE_RECORDS.names, "batch")
 
     def read(self) -> DataFrame:
         """The rows of the latest file of each name; of two that arrived together, the greater path wins."""

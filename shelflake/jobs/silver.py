@@ -12,12 +12,13 @@ from shelflake.operators.copies import count_copies
 from shelflake.operators.joins import Lookup
 from shelflake.operators.profiling import numeric_summary
 from shelflake.plans import inventory, transactions
-from shelflake.plans.bronze import current_versions
-from shelflake.plans.inventory_files import typed_cells
+from shelflake.plans.bronze import IS_LOADED, CsvFiles, current_versions
+from shelflake.plans.inventory_files import inventory_from_records
 from shelflake.plans.transaction_files import FILE_SALES, file_accounts, judged_records
 from shelflake.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from shelflake.sources import folders
 from shelflake.sources.csv_files import read_csv, read_text_csv, write_csv
+from shelflake.sources.csv_records import read_records
 from shelflake.sources.run_log import RunLog
 from shelflake.sources.scratch import materialise, measured, scratch_scope
 from shelflake.sources.tables import publish_parquet, read_parquet, require_columns, write_parquet
@@ -48,11 +49,19 @@ def _read_checked(spark: SparkSession, path: str, schema: T.StructType, file_for
 
 
 def read_raw_inventory(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The raw stock list. In CSV files, a number that cannot be read counts as missing."""
-    if file_format == "csv":
-        text = schemas.text_schema(*schemas.INVENTORY_RAW.names)
-        return typed_cells(_read_checked(spark, path, text, file_format, "raw inventory"))
-    return _read_checked(spark, path, schemas.INVENTORY_RAW, file_format, "raw inventory")
+    """The raw stock list. In CSV files, a number that cannot be read counts as missing.
+
+    A stock list often comes as one huge file, so it is read in blocks. An overlong or broken record is an error.
+    """
+    if file_format != "csv":
+        return _read_checked(spark, path, schemas.INVENTORY_RAW, file_format, "raw inventory")
+    files = CsvFiles(read_records(spark, path))
+    for (header,) in files.headers.rows.select("column_names").distinct().toLocalIterator():
+        names = (_EITHER_SPELLING.get(name.lower(), name) for name in header)
+        require_columns(names, schemas.INVENTORY_RAW.names, "raw inventory")
+    complaint = F.format_string("The record at line %d of %s is %s.", "record_no", "file_path", "outcome")
+    records = files.data_records().where(F.when(F.expr(IS_LOADED), True).otherwise(F.raise_error(complaint)))
+    return inventory_from_records(records, files.headers.rows)
 
 
 def read_silver(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -150,12 +159,17 @@ def quarantine_transactions(spark: SparkSession, source: str, output: str, sourc
 
 
 def unify_transactions(
-    spark: SparkSession, till_source: str, web_source: str, output: str, source_format: str = "parquet"
+    spark: SparkSession, till_source: str, web_source: str, output: str, run_time: str, source_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite `sales` with the clean sales of both layouts, and return them as stored."""
-    exports = _read_checked(spark, till_source, schemas.TILL_EXPORT, source_format, "till exports")
-    purchases = _read_checked(spark, web_source, schemas.CUSTOMER_PURCHASES, source_format, "web shop purchases")
-    return publish_parquet(transactions.unified_sales(exports, purchases), f"{output}/sales")
+    """Overwrite `sales` with the clean sales of both layouts, log what became of all rows, and return the sales."""
+    with RunLog(spark, output, "unify_sales", run_time) as log:
+        exports = _read_checked(spark, till_source, schemas.TILL_EXPORT, source_format, "till exports")
+        purchases = _read_checked(spark, web_source, schemas.CUSTOMER_PURCHASES, source_format, "web shop purchases")
+        judged, found = measured(transactions.judged_layouts(exports, purchases), **transactions.ROWS_PER_OUTCOME)
+        sales = publish_parquet(transactions.kept_sales(judged).drop("copies"), f"{output}/sales")
+        log.info("rows_read", sum(found.get.values()))
+        log.counts("rows", found.get)
+        return sales
 
 
 def clean_transaction_files(spark: SparkSession, bronze: str, run_time: str, output: str) -> DataFrame:

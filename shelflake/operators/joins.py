@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,14 +21,16 @@ class Lookup:
     """A table with one row per key, stored and measured so that joins can choose their method.
 
     If it is small it is broadcast and the other side is not shuffled at all. Otherwise both sides
-    are shuffled, and the rows of each very frequent key are spread over many tasks.
+    are shuffled, and the rows of each very frequent key are spread over many tasks. Any `aggregates`
+    over the table are computed while it is stored, and kept in `found`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column | str):
         self.keys = list(keys)
-        self.rows, size = materialise_measured(rows, bytes=f"nvl(sum({_row_bytes(rows.schema)}), 0)")
-        self.is_empty = size["bytes"] == 0
-        self.is_small = size["bytes"] <= BROADCAST_BYTES
+        size = f"nvl(sum({_row_bytes(rows.schema)}), 0)"
+        self.rows, self.found = materialise_measured(rows, bytes=size, **aggregates)
+        self.is_empty = self.found["bytes"] == 0
+        self.is_small = self.found["bytes"] <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left", skewed_like: DataFrame | None = None) -> DataFrame:
         """Join `rows` to this table: `left`, `inner`, `semi` or `anti`.

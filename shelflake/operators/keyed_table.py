@@ -42,6 +42,7 @@ class KeyedTable:
         self.columns = schema.names
         self.compact_after = compact_after
         self.bucket_by = bucket_by or key
+        self._address = sorted({key, self.bucket_by})
         self._copies = PartitionedLog(spark, f"{path}/full", schema_of(schema, bucket=STRING), "bucket")
         self._changes = BatchLog(spark, f"{path}/changes", schema_of(schema, bucket=STRING, is_row=BOOLEAN))
 
@@ -84,8 +85,9 @@ class KeyedTable:
         replayed or outdated row changes nothing: neither the order nor the cuts of the batches matter.
         """
         contenders = rows.select(*self.columns, F.lit(True).alias("is_row"))
-        keys = Lookup(rows.select(*{self.key, self.bucket_by}).distinct(), [self.key])
-        held = self._all_rows(self.version(), self.buckets_of(keys.rows)).select(self.key, *order)
+        buckets = F.collect_set(self._bucket)
+        keys = Lookup(rows.select(*self._address).distinct(), [self.key], buckets=buckets)
+        held = self._all_rows(self.version(), list(keys.found["buckets"])).select(self.key, *order)
         held = keys.prefilter(held.where(none_of(map(F.isnull, order))))
         contenders = contenders.unionByName(held.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
         winners = first_per_group(contenders, [self.key], [*map(F.desc, order), "is_row"])
@@ -93,7 +95,7 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the `keys` these rows, any number each, in place of their earlier ones."""
-        cleared = keys.select(*{self.key, self.bucket_by}, F.lit(False).alias("is_row"))
+        cleared = keys.select(*self._address, F.lit(False).alias("is_row"))
         self._commit(rows.withColumn("is_row", F.lit(True)).unionByName(cleared, allowMissingColumns=True))
 
     def changes(self, after: int, through: int) -> DataFrame:

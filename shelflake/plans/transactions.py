@@ -10,7 +10,7 @@ from shelflake.functions.missing import null_if_missing
 from shelflake.functions.parsing import parse_date, parse_decimal, parse_flag, parse_moment, parse_whole
 from shelflake.functions.text import normalise_name, stable_uuid
 from shelflake.functions.utc import utc_midnight
-from shelflake.operators.copies import count_copies, fold_copies, without_copies
+from shelflake.operators.copies import count_copies, fold_copies
 from shelflake.schemas import CUSTOMER_PURCHASES, TILL_EXPORT
 
 KEPT = "kept"
@@ -114,16 +114,26 @@ def numbered_sales(lines: DataFrame) -> DataFrame:
     return kept_sales(judged(distinct))
 
 
+def judged_purchases(purchases: DataFrame) -> DataFrame:
+    """`judged_exports` for web shop purchases, under the till's names."""
+    distinct = count_copies(with_nulls(purchases, CUSTOMER_PURCHASES.names)).withColumnsRenamed(TILL_NAMES)
+    return judged(distinct, read_time=parse_web_time)
+
+
 def web_sales(purchases: DataFrame) -> DataFrame:
     """Web shop purchases under the till's names and rules."""
-    distinct = without_copies(with_nulls(purchases, CUSTOMER_PURCHASES.names)).withColumnsRenamed(TILL_NAMES)
-    return kept_sales(judged(distinct, read_time=parse_web_time))
+    return kept_sales(judged_purchases(purchases)).drop("copies")
+
+
+def judged_layouts(exports: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The judged rows of both layouts in one table; the columns that a `layout` lacks are null."""
+    till = judged_exports(exports).select(F.lit("till").alias("layout"), "*")
+    return till.unionByName(judged_purchases(purchases).withColumn("layout", F.lit("web")), allowMissingColumns=True)
 
 
 def unified_sales(exports: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Both layouts in one table; the columns that a `layout` lacks are null."""
-    till = till_sales(exports).select(F.lit("till").alias("layout"), "*")
-    return till.unionByName(web_sales(purchases).withColumn("layout", F.lit("web")), allowMissingColumns=True)
+    """The good rows of `judged_layouts`."""
+    return kept_sales(judged_layouts(exports, purchases)).drop("copies")
 
 
 def outcome_counts(exports: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

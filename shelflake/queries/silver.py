@@ -53,7 +53,7 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales of tills and web shop in one table."""
     till, web = (table_path(data_dir, table) for table in ("store_transactions", "customer_purchases"))
-    return silver.unify_transactions(spark, till, web, scratch_folder(spark))
+    return silver.unify_transactions(spark, till, web, scratch_folder(spark), RUN_TIME)
 
 
 def silver_transactions_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

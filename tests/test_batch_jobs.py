@@ -192,7 +192,20 @@ def test_silver_sets_unreadable_prices_aside_and_in_strict_mode_leaves_the_table
 def test_an_input_of_the_wrong_layout_is_refused(spark, small_dir, tmp_path):
     till = table_path(small_dir, "store_transactions")
     with pytest.raises(MissingColumnsError, match="web shop purchases: customer_id, age"):
-        silver.unify_transactions(spark, till, till, str(tmp_path))
+        silver.unify_transactions(spark, till, till, str(tmp_path), RUN_TIME)
+
+
+def test_unifying_the_layouts_logs_every_row_of_both(spark, awkward_dir, tmp_path):
+    sources = [table_path(awkward_dir, table) for table in ("store_transactions", "customer_purchases")]
+    sales = silver.unify_transactions(spark, *sources, str(tmp_path), RUN_TIME)
+    logged = findings(spark, tmp_path)
+    assert (int(logged["rows_read"]), int(logged["rows.kept"])) == (spark.read.parquet(*sources).count(), sales.count())
+
+
+def test_a_stock_list_with_a_broken_record_is_refused_with_its_line(spark, tmp_path):
+    source = write_csv_file(tmp_path / "stock.csv", *csv_records(schemas.INVENTORY_HEADER, [stock()]), 'P-2,"open')
+    with pytest.raises(Exception, match="line 3 of .*stock.csv is broken"):
+        silver.read_raw_inventory(spark, source, "csv").collect()
 
 
 def test_the_basic_gold_job_stamps_its_files_and_lists_the_best_supplier_first(spark, stored_silver, tmp_path):

@@ -8,7 +8,6 @@ to begin: every start runs to convergence on all points before the best is chose
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce

@@ -19,7 +19,7 @@ from shelflake.plans import gold_rows, inventory
 from shelflake.plans.gold_rows import Cleaning
 from shelflake.plans.segmentation import has_features
 from shelflake.plans.segments import PRODUCTS
-from shelflake.schemas import BIGINT, INVENTORY_RAW, STRING
+from shelflake.schemas import INVENTORY_RAW, STRING
 from shelflake.sources.tables import small_frame
 from shelflake.sources.warehouse import WAREHOUSE_TYPES, out_of_range
 

@@ -88,8 +88,9 @@ def decontaminate(
     (the text without the hit spans) and `contaminated`.
 
     Null and empty texts have no words and are clean; such items match nothing. Items that share an id are
-    listed once, and one without an id hits but is not listed. Each row is judged by itself, so ids may be
-    null or repeated, and columns named like the results are replaced.
+    listed once, and one without an id hits but is not listed. Each row is judged by itself, so ids may be null
+    or repeated, and columns named like the results are replaced. Long texts are scanned whole. An empty frame
+    gives an empty one, and with no items all is clean.
     """
     name = spare_name()
     found = F.col(name)

@@ -87,9 +87,9 @@ def train(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its posterior probability, judging by the whole text alone.
 
-    A null or empty text, one without a letter, and every text under a model that knows no language
-    get `und` and 0. A tie goes to the language that is first in the alphabet. Each row is judged by
-    itself, so ids may be null or repeated, and columns named like the results are replaced.
+    A null or empty text, one without a letter, and every text under a model that knows no language get `und`
+    and 0. A tie goes to the language that is first in the alphabet. Each row is judged by itself, so ids may be
+    null or repeated, and columns named like the results are replaced. An empty frame gives an empty one.
     """
     return with_fields(docs, _prediction(docs, model))
 

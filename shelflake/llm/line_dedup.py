@@ -32,9 +32,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     only from within one. Adds `n_lines`, `n_removed`, `removed_runs` (numbers of the counted lines, end
     exclusive; runs may overlap) and `clean_text`.
 
-    Null and empty texts have no lines and stay as they are. Different texts that tie on their id are ordered
-    by a hash, a null id comes after all others, and repeated rows are one document and get the same result.
-    Columns named like the results are replaced.
+    Null and empty texts have no lines and stay as they are. Different texts that tie on their id are ordered by
+    a hash, a null id comes after all others, and repeated rows are one document and get the same result.
+    Columns named like the results are replaced. Runs may have any length, and an empty frame gives an empty
+    one.
     """
     name = spare_name()
     return with_fields(_with_result(docs, name, min_lines, min_chars), F.col(name)).drop(name)

@@ -64,8 +64,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts in `STATISTICS` and `base_failed`, which says that a text is too short or too repetitive.
 
     Words lie between ASCII white space, and only lines with a word count. `n_repeat_words` lie in a run of
-    eight words that occurs twice in the text, and `n_doubled_words` equal the word before. All counts of a
-    null or empty text are zero, so it fails. Columns named like the results are replaced.
+    eight words that occurs twice in the text, and `n_doubled_words` equal the word before. All counts of a null
+    or empty text are zero, so it fails. Columns named like the results are replaced. Long texts are counted
+    whole, and an empty frame gives an empty one.
     """
     counted = with_fields(docs, per_block(_count, ", ".join(f"{name} long" for name in STATISTICS), text_bytes()))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"

@@ -73,8 +73,8 @@ def scan(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     or `random_` and an encoding. Findings are ordered by start; in a tie the rules come first, in their
     order. A random token that lies within a rule's finding is not reported again.
 
-    Null and empty texts have no findings and stay as they are. Ids play no part, a repeated row gets the
-    same findings each time, and columns named like the results are replaced.
+    Null and empty texts have no findings and stay as they are. Ids play no part, a repeated row gets the same
+    findings each time, and columns named like the results are replaced. An empty frame gives an empty one.
     """
     levels = clearing_levels(docs, false_discovery_rate)
 

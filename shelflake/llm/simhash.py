@@ -92,7 +92,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Words lie between ASCII white space, and A to Z count as lower case. A text of fewer than `shingle_words`
     words is one shingle. Null and empty texts have the fingerprint zero, which links like any other. Repeated
     rows get the same result, a group without any id has a null `component_id`, and columns named like the
-    results are replaced.
+    results are replaced. Every shingle of a long text votes, and an empty frame gives an empty one.
     """
     name = spare_name()
     found = F.col(name)

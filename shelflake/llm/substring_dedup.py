@@ -29,9 +29,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Words lie between ASCII white space and are compared unchanged, by their 64-bit hashes. Adds `n_words`,
     `n_removed`, `removed_spans` (in words, end exclusive) and `clean_text`, which keeps the original spacing.
 
-    Null and empty texts have no words and stay as they are. Rows that tie on their id, repeated rows
-    included, take nothing from each other, nor does a text from itself; a null id comes after all others.
-    Columns named like the results are replaced.
+    Null and empty texts have no words and stay as they are. Rows that tie on their id, repeated rows included,
+    take nothing from each other, nor does a text from itself; a null id comes after all others. Columns named
+    like the results are replaced. Long texts are searched whole, and an empty frame gives an empty one.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")

@@ -26,9 +26,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Adds `n_bytes`, `n_removed`, `removed_spans` (in bytes, end exclusive) and `kept_bytes`. A cut may fall
     inside a character; `clean_text` is `kept_bytes` with a replacement character for each such remnant.
 
-    Null and empty texts have no bytes and give an empty `clean_text`. Different texts that tie on their id
-    are ordered by a hash, a null id comes after all others, and repeated rows are one document and get the
-    same result. Columns named like the results are replaced.
+    Null and empty texts have no bytes and give an empty `clean_text`. Different texts that tie on their id are
+    ordered by a hash, a null id comes after all others, and repeated rows are one document and get the same
+    result. Columns named like the results are replaced. Long texts are searched whole, and an empty frame gives
+    an empty one.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more.")

@@ -56,7 +56,8 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False)
     not where the normaliser loses something, such as the difference between a space and its mark.
 
     Null and empty texts have no tokens. Each row is encoded by itself, so ids may be null or repeated, and
-    columns named like the results are replaced.
+    columns named like the results are replaced. Long texts are never truncated, and an empty frame gives an
+    empty one.
     """
     shared = share(docs.sparkSession, _compiled(_model_file(model_path)))
 

@@ -48,11 +48,12 @@ SEARCH_BYTES = 2**18
 FEW_PASSAGES = 16
 CROWDED_WINDOWS = 512
 
-_HOME_WINDOWS = 32
+# A home is a stretch of text so many windows long, named by so many bits of hash.
+_HOME_WINDOWS, _HOME_BITS = 32, 40
 _HASHED_AT_ONCE = 2**15
 _RUNS = "id long, digest long, start int, windows int"
 _PASSAGES = f"{_RUNS}, bucket long, units binary"
-_ANCHORS = "shard int, anchor long, count int, home int"
+_ANCHORS = "shard int, anchor long, count int, home long"
 
 # Takes whole buckets of passages, ordered by bucket and then as in the corpus. Returns the runs of new windows:
 # the row of the passage, the first window within it, and the number of windows.
@@ -127,7 +128,7 @@ def _passages_with_shared_anchors(docs: DataFrame, windowing: Windowing) -> Data
         units, offsets = windowing.units(shard["text"])
         runs, occurrences = _anchor_runs(units, offsets, width, windowing.anchor_widths[0])
         stretch = (runs.start - offsets[runs.row]) // (_HOME_WINDOWS * width)
-        homes = scrambled((shard["digest"].to_numpy()[runs.row] + stretch).view(np.uint64)) >> np.uint64(33)
+        homes = scrambled((shard["digest"].to_numpy()[runs.row] + stretch).view(np.uint64)) >> 64 - _HOME_BITS
         order = np.argsort(runs.key)
         firsts = run_starts(runs.key[order])
         counts, homes = np.add.reduceat(occurrences[order], firsts), np.minimum.reduceat(homes[order], firsts)

@@ -1,8 +1,9 @@
-"""Every operator on nulls, ties, repeated rows, clashing column names and no rows at all."""
+"""Every operator and pipeline stage on nulls, ties, repeated rows, clashing column names and no rows at all."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import STAGES
 from shelflake.llm import (
     decontamination,
     language,
@@ -15,7 +16,8 @@ from shelflake.llm import (
     suffix_dedup,
     tokenizer,
 )
-from tests.rows import frame
+from shelflake.schemas import text_schema
+from tests.rows import frame, write_file
 
 SHARED = "the same words in every text"
 ROWS = [
@@ -87,3 +89,20 @@ def test_the_language_model_scores_each_odd_row(docs):
     expected += [(-(2**63), False, 1, 1), (8, True, 1, 1), (None, False, 1, 1)]
     assert sorted(map(tuple, scores.collect()), key=repr) == sorted(expected, key=repr)
     assert language_model.score(docs.limit(0), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("language_id", [5, 5, 7, 7, None]),
+        ("line_dedup", [row.get("doc_id") for row in ROWS]),
+        ("simhash_near_dedup", [5, 7, 7, None, -(2**63)]),
+        ("decontamination", [5, 5, 7, None, -(2**63), 8, None]),
+        ("sentencepiece", [row.get("doc_id") for row in ROWS]),
+    ],
+)
+def test_a_stage_keeps_the_odd_rows_that_it_should_with_their_columns(spark, docs, tmp_path, stage, kept_ids):
+    write_file(tmp_path / "benchmark.parquet", [{"text": "also tied"}, {}], text_schema("item_id", "text"))
+    rows = sorted(dict(STAGES)[stage](spark, docs, str(tmp_path)).collect(), key=lambda row: row["row"])
+    assert [row["doc_id"] for row in rows] == kept_ids
+    assert {row[name] for row in rows for name in CLASHES if name != "n_tokens"} == {"mine"}

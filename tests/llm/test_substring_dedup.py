@@ -61,7 +61,8 @@ def test_a_passage_in_every_document_is_dealt_out_until_no_bucket_is_crowded(spa
     random = Random(2)
     footer = words(random, 25)
     texts = [" ".join([*random.choices("abc", k=8), *footer, *words(random, 8)]) for _ in range(300)]
-    assert_as_brute_force(spark, texts, 12)
+    chants = [f"{'to be ' * random.randint(3, 60)}or not {'be to ' * random.randint(3, 60)}" for _ in range(60)]
+    assert_as_brute_force(spark, [f"{texts[0]} {texts[1]} {texts[0]}", *texts, *chants], 12)
 
 
 def test_rows_that_tie_on_their_id_take_nothing_from_each_other(spark):

@@ -49,4 +49,5 @@ def test_strings_of_a_hundred_bytes_stay_only_where_they_first_start(spark):
 def test_a_line_in_every_document_is_dealt_out_until_no_bucket_is_crowded(spark, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED_WINDOWS", 8)
     random = Random(2)
-    assert_as_brute_force(spark, [f"{prose(random, 3)}All rights reserved{prose(random, 3)}" for _ in range(400)], 24)
+    texts = [f"{prose(random, 3)}All rights reserved{prose(random, 3)}" for _ in range(400)]
+    assert_as_brute_force(spark, [*texts, *("ha " * random.randint(5, 90) for _ in range(60))], 24)

@@ -121,7 +121,7 @@ def load_warehouse(
     ever clipped or dropped. The other tables are loaded all the same. The run log gets all findings.
     """
     with RunLog(spark, output, "warehouse_load", run_time) as log:
-        tables = {table: stamped(read_export(spark, source, table), run_time) for table in GOLD_TABLES}
+        tables = {table: read_export(spark, source, table, with_run_time=True) for table in GOLD_TABLES}
         warehouse = _warehouse(database, log)
 
         def check_and_offer(table: WarehouseTable) -> list[tuple]:
@@ -132,9 +132,10 @@ def load_warehouse(
         return small_frame(spark, [row for report in reports for row in report], LOAD_REPORT)
 
 
-def read_export(spark: SparkSession, output: str, table: WarehouseTable) -> DataFrame:
+def read_export(spark: SparkSession, output: str, table: WarehouseTable, with_run_time: bool = False) -> DataFrame:
     """A table from the CSV files of `publish_full`, which unlike the warehouse keep their nulls."""
-    return read_csv(spark, f"{output}/{table.name}", table.columns, f"table {table.name}")
+    columns = schemas.schema_of(table.columns, gold_processed_at=schemas.STRING) if with_run_time else table.columns
+    return read_csv(spark, f"{output}/{table.name}", columns, f"table {table.name}")
 
 
 def _build(silver: DataFrame, log: RunLog) -> tuple[dict[WarehouseTable, DataFrame], list[Segmentation]]:

@@ -252,13 +252,14 @@ def test_a_table_that_does_not_fit_is_refused_whole_and_keeps_what_it_held(spark
     first = gold.load_warehouse(spark, source, str(tmp_path), RUN_TIME, "guarded").toPandas()
     assert len(first) == 84 and first.table_loaded.all() and first.rows_offered.equals(first.rows_stored)
 
-    categories = gold.read_export(spark, str(half_loaded_gold), gold.CATEGORY_KPI)
-    write_csv(categories.limit(2).withColumn("total_stock", F.lit(2**32)), f"{source}/{gold.CATEGORY_KPI.name}")
+    for table, units in ((gold.CATEGORY_KPI, 2**32), (gold.INVENTORY_STATUS, 2**32 - 1)):
+        two_rows = gold.read_export(spark, str(half_loaded_gold), table, with_run_time=True).limit(2)
+        write_csv(two_rows.withColumn("total_stock", F.lit(units)), f"{source}/{table.name}")
     second = gold.load_warehouse(spark, source, str(tmp_path), "later", "guarded")
-    refused = ("gold_category_kpi", "total_stock", "UInt32", 2, 0, 2, False, categories.count())
+    refused = ("gold_category_kpi", "total_stock", "UInt32", 2, 0, 2, False, first.rows_stored[0])
     assert second.where("out_of_range > 0").collect() == [refused]
-    stamps = {spark.table(f"guarded.{table.name}").first().gold_processed_at for table in gold.GOLD_TABLES[1:]}
-    assert (spark.table("guarded.gold_category_kpi").first().gold_processed_at, stamps) == (RUN_TIME, {"later"})
+    statuses = spark.table("guarded.gold_inventory_status").select("total_stock", "gold_processed_at")
+    assert statuses.collect() == [(2**32 - 1, RUN_TIME)] * 2
     assert findings(spark, tmp_path)["warehouse.gold_category_kpi.total_stock.out_of_range"] == "2"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import owners, run_starts, sums
 from shelflake.llm.ngram_counts import Block, CountedCorpus, Totals
+from shelflake.llm.steps import store
 
 UNIGRAM_SMOOTHING = 0.1
 EM_TOLERANCE = 1e-6
@@ -55,7 +56,8 @@ def mixture_weights(corpus: CountedCorpus) -> np.ndarray:
         shares = np.array([own[name].to_numpy() for name in names[: bucket // _BANDS + 1]])
         return pa.table({"bucket": [bucket], "weights": [expectation_maximisation(shares, own["tokens"].to_numpy())]})
 
-    fitted = dict(pools.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect())
+    stored, _ = store(pools.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>"))
+    fitted = dict(stored.collect())
     weights = np.zeros((len(names), len(names) * _BANDS))
     for orders in range(len(names)):
         # A bucket without held-out tokens borrows from its nearest neighbours with the same orders.

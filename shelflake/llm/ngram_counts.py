@@ -22,8 +22,8 @@ from shelflake.llm.steps import group_count, store
 from shelflake.llm.tasks import arrow_schema, blocks, sizes_of
 
 MAX_ORDER = 7
-TEXT_BYTES_PER_BLOCK = 4 * 2**20
-NGRAMS_PER_RANGE = 2**21
+TEXT_BYTES_PER_BLOCK = 2 * 2**20
+NGRAMS_PER_RANGE = 2**20
 # The ranges are served in so many jobs, so that only a part of all n-grams is on disk at a time.
 WAVES = 3
 

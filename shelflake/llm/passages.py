@@ -29,6 +29,7 @@ from shelflake.llm.arrays import (
     gaps,
     merged_spans,
     offsets_of,
+    owners,
     packed,
     ranges,
     run_starts,
@@ -51,7 +52,8 @@ CROWDED_WINDOWS = 512
 # A home is a stretch of text so many windows long, named by so many bits of hash.
 _HOME_WINDOWS, _HOME_BITS = 32, 40
 _HASHED_AT_ONCE = 2**15
-_RUNS = "id long, digest long, start int, windows int"
+# A run stands for the same windows at `start` plus each of its `shifts`, which mostly are just one zero.
+_RUNS = "id long, digest long, start int, windows int, shifts array<int>"
 _PASSAGES = f"{_RUNS}, bucket long, units binary"
 _ANCHORS = "shard int, anchor long, count int, home long"
 
@@ -99,13 +101,14 @@ def window_marks(docs: DataFrame, windowing: Windowing, search: Search) -> DataF
     def new_windows(buckets: pa.Table) -> pa.Table:
         buckets = buckets.sort_by([(name, "ascending") for name in ("bucket", *KEY, "start")])
         rows, first, windows = search(buckets)
-        found = buckets.select([*KEY, "start"]).take(rows)
-        return pa.table([*found.select(KEY).columns, found["start"].to_numpy() + first, windows], schema=schema)
+        doc_id, digest, start, shifts = buckets.select([*KEY, "start", "shifts"]).take(rows).columns
+        return pa.table([doc_id, digest, start.to_numpy() + first, windows, shifts], schema=schema)
 
     parts = group_count(docs.sparkSession, size, SEARCH_BYTES, per_task=2)
     searched = passages.withColumn("part", F.pmod(F.xxhash64("bucket"), F.lit(parts))).groupBy("part")
-    new = searched.applyInArrow(new_windows, _RUNS).withColumn("is_new", F.lit(True))
-    marks = new.union(sent.select(*schema.names, F.lit(False)))
+    new = searched.applyInArrow(new_windows, _RUNS).withColumn("shift", F.explode("shifts"))
+    marks = new.selectExpr(*KEY, "start + shift AS start", "windows", "true AS is_new")
+    marks = marks.union(sent.selectExpr(*KEY, "start", "windows", "false"))
     return marks.groupBy(KEY).agg(F.collect_list(F.struct("start", "windows", "is_new")).alias("marks"))
 
 
@@ -140,7 +143,8 @@ def _passages_with_shared_anchors(docs: DataFrame, windowing: Windowing) -> Data
         runs, _ = _anchor_runs(units, offsets, width, windowing.anchor_widths[0])
         homes = shared["home"].take(pc.index_in(runs.key, shared["anchor"])).fill_null(-1).to_numpy()
         runs = _joined(runs._replace(key=homes).take(homes >= 0))
-        origins = shard.select(KEY).append_column("start", pa.repeat(0, len(shard)))
+        origins = shard.append_column("start", pa.repeat(0, len(shard)))
+        origins = origins.append_column("shifts", pa.repeat([0], len(shard)))
         return pa.Table.from_batches(_passages(origins, units, offsets, runs, width, passage_schema), passage_schema)
 
     size = docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
@@ -202,7 +206,15 @@ def _earliest_copies(passages: pa.RecordBatch, precedence: Sequence[str]) -> pa.
         least = np.full(len(passages), values.max())
         np.minimum.at(least, contents[kept], values)
         kept = kept[values == least[contents[kept]]]
-    return passages.take(kept)
+
+    # Copies that tie within one document become one row.
+    digests = passages["digest"].to_numpy()
+    kept = kept[np.lexsort((digests[kept], contents[kept]))]
+    tied, groups = passages.take(kept), np.append(run_starts(contents[kept], digests[kept]), len(kept))
+    starts, shifts = tied["start"].to_numpy(), tied["shifts"]
+    from_first = np.repeat(starts - starts[groups[owners(groups)]], shifts.value_lengths())
+    merged = pa.ListArray.from_arrays(shifts.offsets.take(groups), shifts.values.to_numpy() + from_first)
+    return tied.take(groups[:-1]).set_column(tied.schema.get_field_index("shifts"), "shifts", merged)
 
 
 def _anchor_runs(units: np.ndarray, offsets: np.ndarray, width: int, anchor_width: int) -> tuple[_Runs, np.ndarray]:
@@ -256,5 +268,6 @@ def _passages(
         lengths = own.windows + width - 1
         doc_id, digest, start = (origins[name].to_numpy()[own.row] for name in (*KEY, "start"))
         text = packed(units[ranges(own.start, lengths)], offsets_of(lengths))
-        columns = [doc_id, digest, start + own.start - offsets[own.row], own.windows, own.key, text]
+        shifts = origins["shifts"].take(own.row).combine_chunks()
+        columns = [doc_id, digest, start + own.start - offsets[own.row], own.windows, shifts, own.key, text]
         yield pa.record_batch(columns, schema=schema)

@@ -62,8 +62,13 @@ def moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def cluster_moments(points: np.ndarray, point_moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, the summed moments of the points nearest to it. Ties go to the first centre."""
-    scores = points @ (-2 * centres.T) + np.einsum("ij,ij->i", centres, centres)
-    return (scores.argmin(axis=1) == np.arange(len(centres))[:, None]) @ point_moments
+    scores = -2 * centres @ points.T
+    scores += np.einsum("ij,ij->i", centres, centres)[:, None]
+    is_nearest, is_free = scores == scores.min(axis=0), np.ones(len(points), bool)
+    for members in is_nearest:
+        members &= is_free
+        is_free ^= members
+    return is_nearest @ point_moments
 
 
 def means_of(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:

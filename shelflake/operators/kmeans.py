@@ -8,9 +8,10 @@ to begin: every start runs to convergence on all points before the best is chose
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ SAMPLE_POINTS = 4_096
 # When fitting per group, about so many points share a row, and with it one copy of their group's centres.
 POINTS_PER_ROW = 1_024
 
+# Inertias that differ by less than this share are equal but for rounding.
+_ROUNDING = 1e-9
+
 CENTRES = T.ArrayType(T.ArrayType(DOUBLE))
 _SEEDS = schema_of(group=STRING, k=INT, start=INT, centres=CENTRES)
 
@@ -180,27 +184,57 @@ def _group_pass(chunks: DataFrame, axes: Sequence[str], running: DataFrame) -> D
 
 def best_fits(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
     """The best fit for each k, once all starts have run to their end."""
-    *_, fits = lloyd_passes(frame, axes, starts)
+    *_, fits = lloyd_passes(frame, axes, starts, strides)
     return [best_of(fit for fit in fits if fit.k == k) for k in sorted({fit.k for fit in fits})]
 
 
-def lloyd_passes(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> Iterator[list[Fit]]:
-    """Lloyd's algorithm: the fits of all starts after each pass, until all have converged or `MAX_PASSES` is up."""
-    fits = _assign(frame, axes, [(start, start.centres) for start in starts])
+def plain_step(fit: Fit, before: Fit) -> list[np.ndarray]:
+    """Lloyd's step: each centre moves to its cluster's mean."""
+    return [fit.means]
+
+
+def strides(fit: Fit, before: Fit) -> list[np.ndarray]:
+    """Lloyd's step, twice that step, and two strides onward in the direction taken since the pass before.
+
+    Where clusters overlap, plain steps creep the same way for dozens of passes. Trying more centres in a pass
+    costs only arithmetic, whereas another pass reads all points again.
+    """
+    onward = fit.means - before.means
+    return [fit.means, 2 * fit.means - fit.centres, fit.means + onward, fit.means + 3 * onward]
+
+
+def lloyd_passes(
+    frame: DataFrame,
+    axes: Sequence[str],
+    starts: Sequence[Start],
+    steps: Callable[[Fit, Fit], list[np.ndarray]] = plain_step,
+) -> Iterator[list[Fit]]:
+    """Lloyd's algorithm: the fits of all starts after each pass, until all have converged or `MAX_PASSES` is up.
+
+    `steps` proposes where a fit's centres might go next. One pass tries them all, and the best is taken.
+    """
+    earlier = fits = _assign(frame, axes, [(start, start.centres) for start in starts])
     yield fits
     for _ in range(MAX_PASSES - 1):
         if all(fit.has_converged for fit in fits):
             return
-        fits = _advance(frame, axes, fits)
+        proposed = [[] if fit.has_converged else steps(fit, before) for fit, before in zip(fits, earlier)]
+        earlier, fits = fits, _advance(frame, axes, list(zip(fits, proposed)))
         yield fits
     if moving := sum(not fit.has_converged for fit in fits):
         logger.warning("%d k-means starts have not converged after %d passes.", moving, MAX_PASSES)
 
 
-def _advance(frame: DataFrame, axes: Sequence[str], fits: Sequence[Fit]) -> list[Fit]:
-    """Move the centres of the fits that have not converged to their means, and assign the points anew."""
-    moved = iter(_assign(frame, axes, [(fit.start, fit.means) for fit in fits if not fit.has_converged]))
-    return [fit if fit.has_converged else next(moved) for fit in fits]
+def _advance(frame: DataFrame, axes: Sequence[str], proposals: Sequence[tuple[Fit, list[np.ndarray]]]) -> list[Fit]:
+    """Move each fit to the best of the centres proposed for it, if there are any."""
+    tried = iter(_assign(frame, axes, [(fit.start, centres) for fit, steps in proposals for centres in steps]))
+    return [reduce(_better_step, islice(tried, len(steps))) if steps else fit for fit, steps in proposals]
+
+
+def _better_step(shorter: Fit, longer: Fit) -> Fit:
+    """The longer step only if there is still a way to go, and it lowers the inertia without emptying a cluster."""
+    pays = longer.members.all() and longer.inertia < shorter.inertia * (1 - _ROUNDING)
+    return longer if pays and not shorter.has_converged else shorter
 
 
 def _assign(frame: DataFrame, axes: Sequence[str], runs: Sequence[tuple[Start, np.ndarray]]) -> list[Fit]:

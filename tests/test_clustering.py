@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflake.jobs.scoring import report_fit
-from shelflake.operators import cluster_quality, kmeans
+from shelflake.operators import cluster_quality, kernels, kmeans
 from shelflake.operators.scaling import GroupScaling, Points, Scaling
 from shelflake.plans import segments
 from shelflake.plans.segmentation import SEARCHED_KS, Recipe, Segmentation, SegmentModel, TooFewPointsError
@@ -89,6 +89,24 @@ def test_a_start_that_looks_hopeless_at_first_still_runs_to_its_end(spark):
     assert best.start.number == 2 and best.has_converged
 
 
+def test_strides_save_passes_and_never_raise_the_inertia(spark):
+    rows = rows_of(spark, [(x, 0) for x in range(2_000)])
+    points = Points.of(rows, Scaling.fit(rows, SIZES.features))
+    huddled = [kmeans.Start(np.outer(np.linspace(-1.7, -1.6, 5), [1, 0]))]
+    plain = [fit for (fit,) in kmeans.lloyd_passes(points.frame, points.axes, huddled)]
+    quick = [fit for (fit,) in kmeans.lloyd_passes(points.frame, points.axes, huddled, kmeans.strides)]
+    inertias = [fit.inertia for fit in quick]
+    assert inertias == sorted(inertias, reverse=True)
+    assert quick[-1].has_converged and len(quick) <= len(plain) / 2
+    assert inertias[-1] == pytest.approx(plain[-1].inertia, rel=0.01)
+
+
+def test_a_point_midway_between_centres_counts_once_for_the_first():
+    points = np.array([[0.0], [1.0], [2.0]])
+    totals = kernels.cluster_moments(points, kernels.moments(points, np.ones(3)), np.array([[2.0], [0.0], [0.0]]))
+    assert totals[:, 0].tolist() == [2, 1, 0]
+
+
 def test_the_search_prefers_the_true_number_of_clouds(fitted):
     assert {row.k: row.is_best for row in fitted.k_search().collect()} == {2: False, 3: True, 4: False, 5: False}
 

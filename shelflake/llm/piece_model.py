@@ -30,10 +30,11 @@ class PieceModel:
     is_bpe: bool
     adds_dummy_prefix: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """A unigram or BPE model with byte fallback, whose normaliser touches nothing but spaces."""
+        """A unigram or BPE model, with or without byte fallback and rules for rewriting characters."""
         fields = list(_fields(content))
         trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
@@ -43,8 +44,8 @@ class PieceModel:
         kinds = tuple(piece.get(_KIND, NORMAL) for piece in pieces)
         unsupported = {
             "a kind other than unigram or BPE": trainer.get(_MODEL_KIND, UNIGRAM) not in (UNIGRAM, BPE),
-            "no byte fallback": kinds.count(BYTE) != 256,
-            "a character map": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
+            "pieces for only some bytes": kinds.count(BYTE) not in (0, 256),
+            "a character map for decoding": denormaliser.get(_CHARACTER_MAP),
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
             "unmarked or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
         }
@@ -57,6 +58,7 @@ class PieceModel:
             is_bpe=trainer.get(_MODEL_KIND) == BPE,
             adds_dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, 1)),
             squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, 1)),
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
         )
 
     def ids_of(self, kind: int) -> dict[str, int]:

@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers over the tropical semiring.
 
-    text ∘ normaliser ∘ lexicon of pieces ∘ merge order ∘ byte fallback
+    text ∘ character map ∘ normaliser ∘ lexicon of pieces ∘ merge order ∘ byte fallback
 
 The shortest path through the cascade is the encoding. For a unigram model the pieces' scores say it all. A BPE
 model does not choose the best-scoring pieces but those that its greedy merges leave. A sequence is that one
@@ -8,16 +8,20 @@ exactly if each two neighbours would stay apart on their own (Berglund et al., 2
 acceptor checks with the last piece as its state. All machines run on many inputs in step.
 """
 
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 
 from shelflake.llm.arrays import GOLDEN, offsets_of, packed, ranges, run_starts, sums, unpacked
+from shelflake.llm.character_map import EPSILON, CharacterMap
 from shelflake.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _TABLE_BITS = 20
 # Input symbols of the lexicon: the end of a segment, and any character that no piece has.
 _BOUNDARY, _FOREIGN = 0, 1
+# An array step per character pays while more than so many segments share it, and is harmless up to this depth.
+_FEW_SEGMENTS, _SHALLOW_DEPTH = 8, 256
 
 
 class Normaliser:
@@ -27,26 +31,31 @@ class Normaliser:
 
     def __init__(self, model: PieceModel):
         start, word, gap, prefix = self._START, self._WORD, self._GAP, int(model.adds_dummy_prefix)
-        # Per state, the arcs for other characters and for a space: next state, marks put out, then characters.
-        arcs = [[(word, prefix, 1), (word, prefix, 1)], [(word, 0, 1), (word, 0, 1)]]
+        # Per state, the arcs for a character, a space and `EPSILON`: next state, marks put out, then characters.
+        arcs = [[(word, prefix, 1), (word, prefix, 1), (word, prefix, 0)], [(word, 0, 1), (word, 0, 1), (word, 0, 0)]]
         if model.squeezes_spaces:
-            arcs = [[(word, prefix, 1), (start, 0, 0)], [(word, 0, 1), (gap, 0, 0)], [(word, 1, 1), (gap, 0, 0)]]
+            arcs = [
+                [(word, prefix, 1), (start, 0, 0), (start, 0, 0)],
+                [(word, 0, 1), (gap, 0, 0), (word, 0, 0)],
+                [(word, 1, 1), (gap, 0, 0), (gap, 0, 0)],
+            ]
         self.next_state, self.marks, self.copies = np.array(arcs, np.uint8).reshape(-1, 3).T.copy()
 
     def apply(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output for each text. States are first guessed, then corrected onward until they all agree."""
         is_space = points == ord(" ")
-        states = np.append(np.uint8(self._START), self.next_state.take(2 * self._WORD + is_space.view(np.uint8)))
+        symbols = is_space + 2 * (points == EPSILON).view(np.uint8)
+        states = np.append(np.uint8(self._START), self.next_state.take(3 * self._WORD + symbols))
         states[offsets] = self._START
         is_first = states == self._START
         changed = np.flatnonzero(states[:-1] != self._WORD)
         while len(changed):
-            following = self.next_state[2 * states[changed] + is_space[changed]]
+            following = self.next_state[3 * states[changed] + symbols[changed]]
             wrong = (states[changed + 1] != following) & ~is_first[changed + 1]
             changed = changed[wrong] + 1
             states[changed] = following[wrong]
 
-        arcs = 2 * states[:-1] + is_space
+        arcs = 3 * states[:-1] + symbols
         marks, copies = self.marks.take(arcs).view(bool), self.copies.take(arcs).view(bool)
         marked, dropped = np.flatnonzero(marks), np.flatnonzero(~copies)
         copied = np.where(is_space, ord(SPACE_MARK), points)[copies]
@@ -167,6 +176,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.unknown = model.kinds.index(UNKNOWN)
+        self.character_map = CharacterMap(model.character_map) if model.character_map else None
         self.normaliser = Normaliser(model)
         self.merge_order = MergeOrder(model) if model.is_bpe else None
         ids = self.merge_order.reachable if model.is_bpe else model.ids_of(NORMAL)
@@ -175,7 +185,7 @@ class Encoder:
         # Falling back to bytes takes one character and costs more than any piece.
         self.lengths[self.unknown], self.weights[self.unknown] = 1, self.weights.max() + 10
         byte_ids = model.ids_of(BYTE)
-        self.byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self.byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(len(byte_ids))], np.int32)
         neighbours = np.array([(ord(left), ord(right)) for piece in ids for left, right in pairwise(piece)], np.int64)
         self.may_join = np.zeros(2**_TABLE_BITS, bool)
         self.may_join[_pair_slots(*neighbours.reshape(-1, 2).T)] = True
@@ -186,6 +196,8 @@ class Encoder:
         Every path passes between two characters that no piece has side by side. The texts are cut at such
         places, and only the distinct segments are searched.
         """
+        if self.character_map:
+            points, offsets = self.character_map.apply(points, offsets)
         points, offsets = self.normaliser.apply(points, offsets)
         is_cut = np.ones(len(points) + 1, bool)
         is_cut[1:-1] = ~self.may_join[_pair_slots(points[:-1], points[1:])]
@@ -195,7 +207,8 @@ class Encoder:
         ids, id_offsets = self._shortest_paths(*unpacked(segments.dictionary, np.uint32))
         which = segments.indices.to_numpy()
         counts = np.diff(id_offsets)[which]
-        return ids[ranges(id_offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        encoded = ids[ranges(id_offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return encoded if len(self.byte_ids) else self._with_unknown_runs_merged(*encoded)
 
     def _shortest_paths(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Relax the lattice's arcs in the order of their ends, and walk back from the last node of each segment.
@@ -208,6 +221,8 @@ class Encoder:
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
         starts, ends, pieces = self.lexicon.compose(symbols)
         order = np.argsort(depths[ends], kind="stable")
+        shared_depth = np.sort(np.diff(offsets))[:-_FEW_SEGMENTS].max(initial=_SHALLOW_DEPTH)
+        order, deep = np.split(order, [np.count_nonzero(depths[ends] <= shared_depth)])
 
         distances, arriving = np.where(depths == 0, 0, np.inf), np.full(len(symbols), self.unknown)
         for arcs in np.split(order, run_starts(depths[ends][order])[1:]):
@@ -218,6 +233,7 @@ class Encoder:
             np.minimum.at(distances, end, through)
             best = through == distances[end]
             arriving[end[best]] = piece[best]
+        self._relax_singly(starts[deep], ends[deep], pieces[deep], distances.data, arriving.data)
 
         on_path, node = np.zeros(len(symbols), bool), nodes[1:] - 1
         while len(node):
@@ -228,11 +244,35 @@ class Encoder:
         ids, counts = self._with_bytes(arriving[path], np.insert(points, offsets[:-1], 0)[path])
         return ids, offsets_of(sums(counts, np.searchsorted(path, nodes)))
 
+    def _relax_singly(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, distances: memoryview, arriving: memoryview
+    ) -> None:
+        """The same relaxation arc by arc, for the far ends of the few longest segments."""
+        weights = self.weights.data
+
+        @lru_cache(maxsize=2**16)
+        def allows(left: int, right: int) -> bool:
+            return not self.merge_order or self.merge_order.allows(np.array([left]), np.array([right])).item()
+
+        for start, end, piece in zip(starts.data, ends.data, pieces.data):
+            through = distances[start] + weights[piece]
+            if through <= distances[end] and allows(arriving[start], piece):
+                distances[end], arriving[end] = through, piece
+
+    def _with_unknown_runs_merged(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Without byte fallback, one id stands for a whole run of unknown characters."""
+        is_known = np.append(ids != self.unknown, True)
+        kept = is_known | np.roll(is_known, 1)
+        kept[offsets] = True
+        return ids[kept[:-1]], offsets_of(kept)[offsets]
+
     def _with_bytes(self, pieces: np.ndarray, last_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spell each unknown character out in UTF-8. Also returns how many ids each piece has become."""
+        """Spell unknown characters out in UTF-8 if the model can. Also returns how many ids each piece has become."""
+        counts = np.ones(len(pieces), np.int64)
+        if not len(self.byte_ids):
+            return pieces.astype(np.int32), counts
         is_unknown = pieces == self.unknown
         foreign = last_points[is_unknown]
-        counts = np.ones(len(pieces), np.int64)
         counts[is_unknown] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
         ids = np.repeat(pieces, counts).astype(np.int32)
         ids[ids == self.unknown] = self.byte_ids[list(foreign.tobytes().decode("utf-32-le").encode())]

@@ -7,7 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shelflake.llm import tokenizer
 from shelflake.llm.arrays import code_points
@@ -22,19 +22,38 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], tokenizer.DEFAULT_MODEL)))
 
 
-def model_file(scores: dict[str, float], kind: int, prefix: bool, squeeze: bool, character_map: bytes = b"") -> bytes:
-    """A model with made-up pieces and byte fallback, written field by field."""
+def field(number: int, content: bytes) -> bytes:
+    """A Protocol Buffers field, whose length is written seven bits at a time."""
+    *lower, highest = [len(content) >> shift & 127 for shift in range(0, len(content).bit_length() or 1, 7)]
+    return bytes([8 * number + 2, *(128 + bits for bits in lower), highest]) + content
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([8 * number + 2, len(content)]) + content
+
+def model_file(
+    scores: dict[str, float], kind: int, prefix: bool, squeeze: bool, rules: str = "", byte_fallback: bool = True
+) -> bytes:
+    """A model with made-up pieces, written field by field. `rules` names one of the library's character maps."""
 
     def piece(text: str, score: float, piece_kind: int) -> bytes:
         return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, piece_kind))
 
-    pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
+    pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback))]
     pieces += [piece(text, score, NORMAL) for text, score in scores.items()]
-    trainer = field(2, bytes([0x18, kind, 0x98, 0x02, 1]))
-    return b"".join([*pieces, trainer, field(3, field(2, character_map) + bytes([0x18, prefix, 0x20, squeeze]))])
+    trainer = field(2, bytes([0x18, kind, 0x98, 0x02, byte_fallback]))
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto() if rules else b""
+    return b"".join([*pieces, trainer, character_map, field(3, bytes([0x18, prefix, 0x20, squeeze, 0x28, 1]))])
+
+
+def assert_encoded_as_in_the_library(content: bytes, texts: list[str]) -> None:
+    model, library = PieceModel.parse(content), SentencePieceProcessor(model_proto=content)
+    ids, offsets = Encoder(model).encode(*code_points(texts))
+    found, expected = [own.tolist() for own in np.split(ids, offsets[1:-1])], library.encode(texts)
+    # Unigram paths with the same pieces in another order tie.
+    assert found == expected if model.is_bpe else list(map(sorted, found)) == list(map(sorted, expected))
+
+
+def random_scores(random: Random) -> dict[str, float]:
+    pieces = [*"ab▁", *("".join(random.choices("ab▁", k=random.randint(2, 5))) for _ in range(120))]
+    return {piece: -random.randrange(1, 2**16) / 2**12 for piece in pieces}
 
 
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, library):
@@ -73,17 +92,46 @@ def test_any_ids_decode_as_in_the_library(spark, library):
 @pytest.mark.parametrize(("prefix", "squeeze"), [(True, True), (False, True), (False, False)])
 def test_other_models_and_normalisers_encode_as_in_the_library(kind, prefix, squeeze):
     random = Random(3)
-    pieces = [*"ab▁", *("".join(random.choices("ab▁", k=random.randint(2, 5))) for _ in range(120))]
-    content = model_file({piece: -random.randrange(1, 2**16) / 2**12 for piece in pieces}, kind, prefix, squeeze)
+    content = model_file(random_scores(random), kind, prefix, squeeze)
     texts = ["", "   ", *("".join(random.choices("aabb  é", k=random.randrange(25))) for _ in range(500))]
+    assert_encoded_as_in_the_library(content, [*texts, "".join(random.choices("ab", k=600))])
 
-    model, library = PieceModel.parse(content), SentencePieceProcessor(model_proto=content)
-    ids, offsets = Encoder(model).encode(*code_points(texts))
-    found, expected = [own.tolist() for own in np.split(ids, offsets[1:-1])], library.encode(texts)
-    # Unigram paths with the same pieces in another order tie.
-    assert found == expected if kind == BPE else list(map(sorted, found)) == list(map(sorted, expected))
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf", "nfkc"])
+@pytest.mark.parametrize(("prefix", "squeeze"), [(True, True), (True, False), (False, True)])
+def test_character_maps_rewrite_as_in_the_library(rules, prefix, squeeze):
+    random = Random(4)
+    content = model_file(random_scores(random), BPE, prefix, squeeze, rules)
+    # Characters that are folded, expanded, deleted, turned into spaces, or composed with their neighbours.
+    awkward = "abA  ａﬁ½㍿¨😀\x00\x01\t\n\u00a0\u200b\u0301\u0302\u0323\u1100\u1161\u11a8ｶﾞ"
+    texts = ["a", "\u0301", *("".join(random.choices(awkward, k=random.randrange(12))) for _ in range(3_000))]
+    texts += ["".join(map(chr, range(first, first + 64))) for first in range(0, 0xD800, 64)]
+    for block in (texts, [""], ["\x01"]):
+        assert_encoded_as_in_the_library(content, block)
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(kind):
+    random = Random(5)
+    content = model_file(random_scores(random), kind, False, True, byte_fallback=False)
+    texts = ["é", "", "éñ", *("".join(random.choices("ab éñ", k=random.randrange(15))) for _ in range(500))]
+    assert_encoded_as_in_the_library(content, texts)
+
+
+def test_a_rewritten_text_decodes_to_its_normal_form(spark, tmp_path):
+    path = tmp_path / "folding.model"
+    path.write_bytes(model_file(random_scores(Random(6)), UNIGRAM, True, True, "nmt_nfkc_cf", byte_fallback=False))
+    encoded = tokenizer.encode(documents(spark, ["ab ba", " Ａb\tBA ", "a??b", None]), str(path), verify=True)
+    found = [(row["decoded_text"], row["round_trip"]) for row in in_order(tokenizer.decode(encoded, str(path)))]
+    assert found == [("ab ba", True), ("ab ba", False), ("a ⁇ b", False), ("", True)]
+
+
+def test_very_long_runs_without_a_break_are_encoded_whole(library):
+    random = Random(7)
+    texts = ["a" * 200_001, " " * 50_000, "=-" * 20_000, "".join(random.choices("act", k=100_000)), prose(random, 50)]
+    assert_encoded_as_in_the_library(library.serialized_model_proto(), texts)
 
 
-def test_a_model_with_a_character_map_is_refused_rather_than_misread():
+def test_a_model_with_a_character_map_for_decoding_is_refused_rather_than_misread():
     with pytest.raises(UnsupportedModelError, match="character map"):
-        PieceModel.parse(model_file({"a": -1}, BPE, True, True, character_map=b"rules"))
+        PieceModel.parse(model_file({"a": -1}, BPE, True, True) + field(5, field(2, b"rules")))

@@ -17,6 +17,8 @@ from shelflake.operators.ordering import with_running_totals
 from shelflake.sources.scratch import materialise, materialise_measured
 
 OCCURRENCE = [*KEY, "position"]
+# Each round of measuring common prefixes finds so many bits of their lengths.
+_DIGIT_BITS = 3
 
 
 class SuffixArray:
@@ -84,23 +86,31 @@ def _refinements(tied: DataFrame, size: int) -> DataFrame:
     """
     band = ["rank", "band"]
     pairs = tied.groupBy("rank", "next_rank").count().withColumn("band", F.expr(f"next_rank DIV {math.isqrt(size)}"))
-    so_far = F.sum("count").over(Window.partitionBy(band).orderBy("next_rank"))
-    bands = pairs.groupBy(band).agg(F.sum("count").alias("total"))
+    counted = pairs.withColumn("so_far", F.sum("count").over(Window.partitionBy(band).orderBy("next_rank")))
+    # Taken from the running counts, the totals need no shuffle of their own.
+    bands = counted.groupBy(band).agg(F.max("so_far").alias("total"))
     before = F.sum("total").over(Window.partitionBy("rank").orderBy("band")) - F.col("total")
-    placed = pairs.withColumn("so_far", so_far).join(bands.select(*band, before.alias("before")), band)
+    placed = counted.join(bands.select(*band, before.alias("before")), band)
     return placed.selectExpr("rank", "next_rank", "count", "before + so_far - count AS smaller")
 
 
 def _with_common_prefixes(entries: DataFrame, tied: dict[int, DataFrame]) -> DataFrame:
-    """Add `lcp` bit by bit, the highest first: two suffixes agree for a reach if they were tied at it."""
+    """Add `lcp` digit by digit, the highest first."""
     before = entries.selectExpr("rank + copies AS rank", "initial", "place AS other", "length AS other_length")
     pairs = entries.join(before, ["rank", "initial"])
     pairs = pairs.selectExpr("rank", "least(length, other_length) AS most", "place", "other", "0 AS lcp")
-    for reach in sorted(tied, reverse=True):
-        pairs = pairs.join(tied[reach].toDF("place", "own_rank"), "place", "left")
-        pairs = pairs.join(tied[reach].toDF("other", "other_rank"), "other", "left")
-        # Past the end of a stretch, the next places belong to another.
-        step = f"if(own_rank = other_rank AND lcp + {reach} <= most, {reach}, 0)"
-        advanced = (f"{name} + {step} AS {name}" for name in ("place", "other", "lcp"))
-        pairs = materialise(pairs.selectExpr("rank", "most", *advanced))
+    for reach in reversed(sorted(tied)[::_DIGIT_BITS]):
+        pairs = materialise(_extended(pairs, tied[reach], reach))
     return entries.join(pairs.select("rank", "lcp"), "rank", "left").select("rank", *OCCURRENCE, "lcp").fillna(0, "lcp")
+
+
+def _extended(pairs: DataFrame, ranks: DataFrame, reach: int) -> DataFrame:
+    """Lengthen each `lcp` by the steps of `reach` symbols up to the first at which the suffixes are not tied."""
+    # Past the end of a stretch, the next places belong to another.
+    room = f"int(least((most - lcp) DIV {reach}, {2**_DIGIT_BITS - 1})) AS room"
+    steps = pairs.selectExpr("*", room).selectExpr("*", "explode(sequence(0, greatest(room - 1, 0))) AS step")
+    for side in ("place", "other"):
+        ahead = steps.withColumn("ahead", F.expr(f"{side} + lcp + step * {reach}"))
+        steps = ahead.join(ranks.toDF("ahead", f"rank_of_{side}"), "ahead", "left")
+    digit = F.min(F.expr("if(rank_of_place = rank_of_other, room, step)")).alias("digit")
+    return steps.groupBy(pairs.columns).agg(digit).withColumn("lcp", F.expr(f"lcp + digit * {reach}")).drop("digit")

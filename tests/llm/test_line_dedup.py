@@ -54,6 +54,16 @@ def test_maximal_runs_are_found_across_many_slices_of_the_array(spark, monkeypat
         assert (row["n_lines"], row["n_removed"]) == (len(all_lines), len(all_lines) - len(kept))
 
 
+def test_long_runs_are_measured_to_the_very_line_at_which_they_part(spark):
+    lines, lengths = [f"line {number} of a long list" for number in range(80)], [7, 8, 9, 63, 64, 65, 73]
+    # Each copy goes on with other repeated lines, so that only comparing the suffixes can find its end.
+    texts = ["\n".join(lines), *("\n".join(lines[:length] + lines[::-1]) for length in lengths)]
+    found = in_order(line_dedup.remove_repeated_lines(documents(spark, texts)))
+    runs = [pairs(row["removed_runs"]) for row in found]
+    assert runs == brute_force.repeated_line_runs(texts, min_lines=1, min_chars=20)
+    assert [own[0] for own in runs[1:]] == [(0, length) for length in lengths]
+
+
 def test_a_short_line_goes_only_with_a_run_and_an_emptied_document_goes_whole(spark):
     notice, long = "All rights reserved.", "\n".join(f"entry {number}" for number in range(100_000))
     texts = [f"a\n{notice}\nOK", "OK\nb", f"c\n\n {notice}\r\n\nOK\n\nd", f"{notice}\n"]

@@ -63,6 +63,16 @@ def gaps(spans: Iterable[tuple[int, int]], length: int) -> list[tuple[int, int]]
     return [(start, end) for start, end in zip(edges[::2], edges[1::2]) if start < end]
 
 
+def leftmost_matches(lengths: np.ndarray) -> np.ndarray:
+    """Given the length of the match at each place, or zero, the starts of those that no chosen one overlaps."""
+    starts, chosen, reached = np.flatnonzero(lengths), [], 0
+    for start, length in zip(starts.tolist(), lengths[starts].tolist()):
+        if start >= reached:
+            chosen.append(start)
+            reached = start + length
+    return np.array(chosen, np.int64)
+
+
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary column that holds arrays of `dtype`."""
     column = column.cast(pa.large_binary())

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shelflake.llm.arrays import offsets_of, ranges
+from shelflake.llm.arrays import leftmost_matches, offsets_of, ranges
 
 # What a rule puts out in place of no output at all. It lies beyond Unicode, so no text holds it.
 EPSILON = 0x110000
@@ -27,17 +27,21 @@ class CharacterMap:
         self.replacements = np.frombuffer(stored[4 + size :].replace(b"\0", _EPSILON_BYTE), np.uint8)
         self.replacement_ends = np.flatnonzero(self.replacements == ord(_EPSILON_BYTE))
 
-    def apply(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code points and offsets of the rewritten texts."""
+    def apply(self, points: np.ndarray, offsets: np.ndarray, verbatim: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code points and offsets of the rewritten texts.
+
+        Where `verbatim` is not zero, so many characters are copied from there and no rule is tried.
+        """
         data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
         places = np.append(_character_starts(data), len(data))
         lengths, rules = self._longest_matches(data, places[:-1], np.repeat(places[offsets[1:]], np.diff(offsets)))
-        ends = np.searchsorted(places, places[:-1] + lengths)
-        applied = _leftmost(np.flatnonzero(lengths), ends)
+        characters = np.searchsorted(places, places[:-1] + lengths) - np.arange(len(points))
+        matched = leftmost_matches(np.where(verbatim, verbatim, characters))
+        applied = matched[verbatim[matched] == 0]
 
         # What each character puts out, as a range of the texts followed by the replacements.
         sources, sizes = places[:-1].copy(), np.diff(places)
-        sizes[ranges(applied, ends[applied] - applied)] = 0
+        sizes[ranges(applied, characters[applied])] = 0
         rules = rules[applied]
         sources[applied] = len(data) + rules
         sizes[applied] = np.maximum(self.replacement_ends[np.searchsorted(self.replacement_ends, rules)] - rules, 1)
@@ -66,13 +70,3 @@ class CharacterMap:
 
 def _character_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(data & 0xC0 != 0x80)
-
-
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The starts of the matches that no match chosen before them overlaps."""
-    chosen, reached = [], 0
-    for start, end in zip(starts.tolist(), ends[starts].tolist()):
-        if start >= reached:
-            chosen.append(start)
-            reached = end
-    return np.array(chosen, np.int64)

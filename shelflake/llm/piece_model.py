@@ -34,25 +34,27 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """A unigram or BPE model, with or without byte fallback and rules for rewriting characters."""
+        """A unigram or BPE model, with or without byte fallback, user-defined pieces and rewriting rules."""
         fields = list(_fields(content))
         trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
             for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
+        texts = tuple(piece[_TEXT].decode() for piece in pieces)
         kinds = tuple(piece.get(_KIND, NORMAL) for piece in pieces)
         unsupported = {
             "a kind other than unigram or BPE": trainer.get(_MODEL_KIND, UNIGRAM) not in (UNIGRAM, BPE),
             "pieces for only some bytes": kinds.count(BYTE) not in (0, 256),
             "a character map for decoding": denormaliser.get(_CHARACTER_MAP),
-            "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+            "unused pieces": UNUSED in kinds,
+            "an unmarked space in a piece": any(" " in text for text in texts),
             "unmarked or trailing spaces": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise UnsupportedModelError(f"Cannot compile a SentencePiece model with {' and '.join(reasons)}.")
         return cls(
-            tuple(piece[_TEXT].decode() for piece in pieces),
+            texts,
             tuple(struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces),
             kinds,
             is_bpe=trainer.get(_MODEL_KIND) == BPE,

@@ -1,7 +1,8 @@
 """Turning texts into SentencePiece ids and back.
 
 The model is compiled once into the transducers of `transducer` and broadcast. Texts are encoded in blocks
-where they lie, with no shuffle, and the ids are those that the SentencePiece library gives.
+where they lie, with no shuffle, and the ids are those that the SentencePiece library gives. Only where two
+paths of a unigram model score exactly alike may the library take the other one.
 """
 
 import os

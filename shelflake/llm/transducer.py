@@ -13,15 +13,17 @@ from itertools import pairwise
 
 import numpy as np
 
-from shelflake.llm.arrays import GOLDEN, offsets_of, packed, ranges, run_starts, sums, unpacked
+from shelflake.llm.arrays import GOLDEN, leftmost_matches, offsets_of, packed, ranges, run_starts, sums, unpacked
 from shelflake.llm.character_map import EPSILON, CharacterMap
-from shelflake.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from shelflake.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
 _TABLE_BITS = 20
 # Input symbols of the lexicon: the end of a segment, and any character that no piece has.
 _BOUNDARY, _FOREIGN = 0, 1
 # An array step per character pays while more than so many segments share it, and is harmless up to this depth.
 _FEW_SEGMENTS, _SHALLOW_DEPTH = 8, 256
+# What a unigram model scores for each byte of a user-defined piece after the first.
+_USER_BONUS = 0.1
 
 
 class Normaliser:
@@ -95,6 +97,10 @@ class Lexicon:
         self.sources[self.bases[source] + symbol], self.targets[self.bases[source] + symbol] = source, target
         self.outputs = np.array([outputs.get(state, -1) for state in range(len(moves))], np.int32)
 
+    def input_symbols(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The symbols of some texts, each followed by a boundary."""
+        return np.insert(self.symbols.take(points, mode="clip"), offsets[1:], _BOUNDARY)
+
     def compose(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lattice of inputs that each end with a boundary: start, end and piece of every arc, shortest first."""
         starts = np.flatnonzero(symbols != _BOUNDARY)
@@ -110,6 +116,26 @@ class Lexicon:
             starts, states, length = starts[alive], self.targets[slots[alive]], length + 1
 
 
+class UserPieces:
+    """The pieces that a model's maker has named, such as `<mask>`. No rule rewrites one, and BPE takes it whole."""
+
+    def __init__(self, model: PieceModel):
+        self.ids = model.ids_of(USER_DEFINED)
+        self.lexicon = Lexicon(self.ids, unknown=-1) if self.ids else None
+
+    def longest(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The length and the id of the longest such piece that starts at each place; zeros where none does."""
+        if not self.lexicon:
+            return np.zeros((2, len(points)), np.int32)
+        symbols = self.lexicon.input_symbols(points, offsets)
+        starts, ends, pieces = self.lexicon.compose(symbols)
+        found = np.zeros((2, len(symbols)), np.int32)
+        np.maximum.at(found[0], starts, ends - starts)
+        is_longest = found[0, starts] == ends - starts
+        found[1, starts[is_longest]] = pieces[is_longest]
+        return found[:, symbols != _BOUNDARY]
+
+
 class MergeOrder:
     """The acceptor that lets one piece follow another only if BPE would not merge across their boundary.
 
@@ -179,9 +205,12 @@ class Encoder:
         self.character_map = CharacterMap(model.character_map) if model.character_map else None
         self.normaliser = Normaliser(model)
         self.merge_order = MergeOrder(model) if model.is_bpe else None
-        ids = self.merge_order.reachable if model.is_bpe else model.ids_of(NORMAL)
+        self.user_pieces = UserPieces(model)
+        ids = self.merge_order.reachable if model.is_bpe else model.ids_of(NORMAL) | self.user_pieces.ids
         self.lexicon = Lexicon(ids, self.unknown)
         self.lengths, self.weights = np.array(list(map(len, model.pieces))), -np.array(model.scores)
+        for piece, number in self.user_pieces.ids.items():
+            self.weights[number] = -_USER_BONUS * (len(piece.encode()) - 1)
         # Falling back to bytes takes one character and costs more than any piece.
         self.lengths[self.unknown], self.weights[self.unknown] = 1, self.weights.max() + 10
         byte_ids = model.ids_of(BYTE)
@@ -197,25 +226,40 @@ class Encoder:
         places, and only the distinct segments are searched.
         """
         if self.character_map:
-            points, offsets = self.character_map.apply(points, offsets)
+            verbatim, _ = self.user_pieces.longest(points, offsets)
+            points, offsets = self.character_map.apply(points, offsets, verbatim)
         points, offsets = self.normaliser.apply(points, offsets)
         is_cut = np.ones(len(points) + 1, bool)
         is_cut[1:-1] = ~self.may_join[_pair_slots(points[:-1], points[1:])]
-        is_cut[offsets] = True
+        starts, lengths, whole_ids = self._whole_pieces(points, offsets)
+        is_cut[ranges(starts, lengths)] = False
+        is_cut[np.concatenate([offsets, starts, starts + lengths])] = True
         cuts = np.flatnonzero(is_cut)
         segments = packed(points, cuts).dictionary_encode()
         ids, id_offsets = self._shortest_paths(*unpacked(segments.dictionary, np.uint32))
-        which = segments.indices.to_numpy()
+
+        # A segment that is a whole piece has just that one arc for its path.
+        which = segments.indices.to_numpy().copy()
+        which[np.searchsorted(cuts, starts)] = len(segments.dictionary) + np.arange(len(starts))
+        ids, id_offsets = np.append(ids, whole_ids), np.append(id_offsets, len(ids) + 1 + np.arange(len(starts)))
         counts = np.diff(id_offsets)[which]
         encoded = ids[ranges(id_offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
         return encoded if len(self.byte_ids) else self._with_unknown_runs_merged(*encoded)
 
+    def _whole_pieces(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, length and id of the user-defined pieces that BPE takes. In a unigram model they compete."""
+        if not (self.merge_order and self.user_pieces.ids):
+            return tuple(np.zeros((3, 0), np.int32))
+        lengths, pieces = self.user_pieces.longest(points, offsets)
+        starts = leftmost_matches(lengths)
+        return starts, lengths[starts], pieces[starts]
+
     def _shortest_paths(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Relax the lattice's arcs in the order of their ends, and walk back from the last node of each segment.
 
         One path per node is enough: the merge order accepts exactly one sequence for every prefix.
         """
-        symbols = np.insert(self.lexicon.symbols.take(points, mode="clip"), offsets[1:], _BOUNDARY)
+        symbols = self.lexicon.input_symbols(points, offsets)
         nodes = offsets + np.arange(len(offsets))
         depths = ranges(np.zeros(len(nodes) - 1, np.int64), np.diff(nodes))
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))

@@ -11,7 +11,17 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shelflake.llm import tokenizer
 from shelflake.llm.arrays import code_points
-from shelflake.llm.piece_model import BPE, BYTE, NORMAL, UNIGRAM, UNKNOWN, PieceModel, UnsupportedModelError
+from shelflake.llm.piece_model import (
+    BPE,
+    BYTE,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    PieceModel,
+    UnsupportedModelError,
+)
 from shelflake.llm.transducer import Encoder
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, in_order, prose
 from tests.rows import frame
@@ -28,14 +38,14 @@ def field(number: int, content: bytes) -> bytes:
     return bytes([8 * number + 2, *(128 + bits for bits in lower), highest]) + content
 
 
+def piece(text: str, score: float, kind: int) -> bytes:
+    return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+
 def model_file(
     scores: dict[str, float], kind: int, prefix: bool, squeeze: bool, rules: str = "", byte_fallback: bool = True
 ) -> bytes:
     """A model with made-up pieces, written field by field. `rules` names one of the library's character maps."""
-
-    def piece(text: str, score: float, piece_kind: int) -> bytes:
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, piece_kind))
-
     pieces = [piece("<unk>", 0, UNKNOWN), *(piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback))]
     pieces += [piece(text, score, NORMAL) for text, score in scores.items()]
     trainer = field(2, bytes([0x18, kind, 0x98, 0x02, byte_fallback]))
@@ -118,6 +128,30 @@ def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(kind):
     assert_encoded_as_in_the_library(content, texts)
 
 
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+@pytest.mark.parametrize("rules", ["", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("squeeze", "byte_fallback"), [(True, False), (False, True)])
+def test_user_defined_pieces_are_encoded_as_in_the_library(kind, rules, squeeze, byte_fallback):
+    random = Random(8)
+    # They overlap each other, ordinary pieces, and what the rules would rewrite. Rivals of one length would tie.
+    named = ["<A>", "<A>b", "><", "ba", "▁▁", "\n", "\n\n", "ﬁ", "\u0301b"]
+    scores = {text: score for text, score in random_scores(random).items() if text not in named}
+    content = model_file(scores, kind, True, squeeze, rules, byte_fallback)
+    content += b"".join(piece(text, 0, USER_DEFINED) for text in named)
+    parts = [*"aabb  <A>\nﬁé\u0301", "<A>"]
+    texts = ["<A", ">", *("".join(random.choices(parts, k=random.randrange(20))) for _ in range(2_000))]
+    for block in (texts, [""], ["<A>"]):
+        assert_encoded_as_in_the_library(content, block)
+
+
+def test_a_user_defined_piece_is_one_id_and_comes_back_unfolded(spark, tmp_path):
+    path = tmp_path / "masking.model"
+    content = model_file({"a": -1}, BPE, False, True, "nmt_nfkc_cf", byte_fallback=False)
+    path.write_bytes(content + piece("<MASK>", 0, USER_DEFINED))
+    (row,) = tokenizer.encode(documents(spark, ["a<MASK>a"]), str(path), verify=True).collect()
+    assert (row.token_ids, row.round_trip) == ([1, 2, 1], True)
+
+
 def test_a_rewritten_text_decodes_to_its_normal_form(spark, tmp_path):
     path = tmp_path / "folding.model"
     path.write_bytes(model_file(random_scores(Random(6)), UNIGRAM, True, True, "nmt_nfkc_cf", byte_fallback=False))
@@ -135,3 +169,9 @@ def test_very_long_runs_without_a_break_are_encoded_whole(library):
 def test_a_model_with_a_character_map_for_decoding_is_refused_rather_than_misread():
     with pytest.raises(UnsupportedModelError, match="character map"):
         PieceModel.parse(model_file({"a": -1}, BPE, True, True) + field(5, field(2, b"rules")))
+
+
+@pytest.mark.parametrize(("text", "kind", "reason"), [("b", UNUSED, "unused"), ("a  b", USER_DEFINED, "space")])
+def test_a_model_with_a_piece_that_is_not_compiled_is_refused(text, kind, reason):
+    with pytest.raises(UnsupportedModelError, match=reason):
+        PieceModel.parse(model_file({"a": -1}, BPE, True, True) + piece(text, 0, kind))

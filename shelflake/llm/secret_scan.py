@@ -1,9 +1,9 @@
 """Finding credentials: those of a known shape by pattern, and all others by looking random.
 
-Every long token is put through a battery of randomness tests. Tokens whose randomness is rejected are
-cleared as words, names or paths, and the rest are reported. What counts as rejected is settled over the
-whole corpus by the Benjamini-Hochberg procedure, separately per band of lengths because the tests gain
-power with length. That takes two scans, and only a small histogram is shuffled.
+Every long token, and every long part of one, is put through a battery of randomness tests. Tokens whose
+randomness is rejected are cleared as words, names or paths, and the rest are reported. What counts as rejected
+is settled over the whole corpus by the Benjamini-Hochberg procedure, separately per band of lengths because
+the tests gain power with length. That takes two scans, and only a small histogram is shuffled.
 """
 
 import math
@@ -40,6 +40,8 @@ MASK = "[SECRET]"
 
 # Shorter tokens give the tests too little to go on.
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# A key may be only a part of a token: a step of a path, what follows a prefix, or a run of letters and digits.
+_PARTS = [re.compile(f"[A-Za-z0-9{signs}]{{20,}}") for signs in ("_-", "+/", "")]
 # P-values are counted in levels, each a twentieth of a power of ten below the one before.
 _LEVELS_PER_DECADE = 20
 _LAST_LEVEL = 20 * _LEVELS_PER_DECADE
@@ -111,10 +113,12 @@ def _without_echoes(findings: list[tuple[str, int, int]]) -> Iterator[tuple[str,
 def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, tuple[str, int, int], int, int]]:
     """Row, possible finding, band of lengths and level of p-value of each token in some encoding."""
     for row, match in _matches(texts, _TOKEN):
-        if encoding := infer_encoding(match[0]):
-            p_value = max(battery(match[0], ALPHABETS[encoding]), 1e-300)
-            level = min(int(-math.log10(p_value) * _LEVELS_PER_DECADE), _LAST_LEVEL)
-            yield row, (f"random_{encoding}", *match.span()), int(2 * math.log2(len(match[0]))), level
+        parts = (part.span() for pattern in _PARTS for part in pattern.finditer(match.string, *match.span()))
+        for start, end in sorted({match.span(), *parts}, key=lambda span: (span[0], -span[1])):
+            if encoding := infer_encoding(token := match.string[start:end]):
+                p_value = max(battery(token, ALPHABETS[encoding]), 1e-300)
+                level = min(int(-math.log10(p_value) * _LEVELS_PER_DECADE), _LAST_LEVEL)
+                yield row, (f"random_{encoding}", start, end), int(2 * math.log2(len(token))), level
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

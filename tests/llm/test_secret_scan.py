@@ -44,6 +44,19 @@ def test_random_keys_of_any_encoding_are_found_and_names_are_not(spark):
     assert redacted[len(keys) :] == texts[len(keys) :]
 
 
+@pytest.mark.parametrize(
+    "place",
+    ["https://example.org/services/incoming/notifications/{}", "app/api_keys/{}/usage", "production_service_key_{}"],
+)
+def test_a_key_is_found_inside_a_path_or_after_a_long_prefix(spark, place):
+    random = Random(4)
+    keys = ["".join(random.choices(ALPHABETS["base62"], k=24)) for _ in range(200)]
+    names = [place.format(name) for name in HARMLESS * 20]
+    found = in_order(secret_scan.scan(documents(spark, [*map(place.format, keys), *names])))
+    assert sum(key not in row["redacted_text"] for key, row in zip(keys, found)) >= 0.97 * len(keys)
+    assert [row["redacted_text"] for row in found[len(keys) :]] == names
+
+
 def test_a_doubtful_token_is_cleared_among_words_of_its_length_but_not_among_keys(spark):
     doubtful, random = "thequickbrownfox2024jumps", Random(3)
     keys = ["".join(random.choices(ALPHABETS["base62"], k=len(doubtful))) for _ in range(300)]

@@ -1,20 +1,22 @@
 """Finding and removing passages of benchmark items, so that a model is not trained on its own tests.
 
 The items are normalised to lower-case words and indexed in a generalised suffix automaton, which is
-broadcast. Each document's words stream through it once, and the corpus is never shuffled. Benchmarks too
-large for one automaton are cut into parts, and the corpus passes each part in turn.
+broadcast. Each document's words stream through it once, without a shuffle. Benchmarks too large for one
+automaton are cut into parts, which the corpus passes in turn. Only the hits are stored on the way, and they
+are joined to their documents for the last pass.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import gaps, merged_spans
-from shelflake.llm.documents import spare_name, text_bytes, with_fields
+from shelflake.llm.documents import KEY, attach, key_columns, spare_name, text_bytes, with_fields
 from shelflake.llm.suffix_automaton import SuffixAutomaton
 from shelflake.llm.tasks import per_row, share
 from shelflake.operators.ordering import with_running_totals
@@ -119,12 +121,24 @@ def _with_findings(
         placed.selectExpr("item_id", "text", f"end DIV {bytes_per_automaton} AS part"), parts="collect_set(part)"
     )
 
-    docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for passes, part in enumerate(sorted(found["parts"]) or [0]):
+    def findings(part: int, earlier: Column) -> Column:
         own_items = items.where(F.col("part") == part).drop("part").collect()
-        findings = _findings(docs, ItemIndex(own_items, min_words, min_coverage), F.col(name))
-        docs = (materialise(docs) if passes else docs).withColumn(name, findings)
-    return docs
+        return _findings(docs, ItemIndex(own_items, min_words, min_coverage), earlier)
+
+    *first_parts, last_part = sorted(found["parts"]) or [0]
+    nothing = F.lit(None).cast(f"struct<{_FINDINGS}>")
+    if not first_parts:
+        return docs.withColumn(name, findings(last_part, nothing))
+    hits = _stored_hits(docs, (findings(part, nothing) for part in first_parts))
+    return attach(docs, hits, name).withColumn(name, findings(last_part, F.col(name)))
+
+
+def _stored_hits(docs: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """Per `KEY` of a document that any scan hits, all its `hit_spans` and `item_ids`. Each scan is a job of its own."""
+    lists = ["hit_spans", "item_ids"]
+    scanned = (docs.select(*key_columns(), scan.alias("found")).select(*KEY, "found.*") for scan in scans)
+    hits = reduce(DataFrame.union, (materialise(rows.where("n_hit > 0").select(*KEY, *lists)) for rows in scanned))
+    return materialise(hits.groupBy(KEY).agg(*(F.flatten(F.collect_set(name)).alias(name) for name in lists)))
 
 
 def _findings(docs: DataFrame, index: ItemIndex, earlier: Column) -> Column:

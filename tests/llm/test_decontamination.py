@@ -37,3 +37,12 @@ def test_a_match_goes_if_it_covers_enough_of_an_item(spark):
     assert cleaned == ["Voilà: ? Yes.", "what is the time"]
     assert drop_contaminated(docs, items, min_coverage=0.6).collect() == [(1, "what is the time")]
     assert drop_contaminated(docs, items).count() == drop_contaminated(docs, benchmark(spark, [])).count() == 2
+
+
+def test_hits_of_several_automata_find_their_rows_among_ties_repeats_and_nulls(spark):
+    items = benchmark(spark, [(1, "red moon"), (2, "blue sun"), (3, "green star")])
+    quoted = {"red moon and green star": ["1", "3"], "a blue sun": ["2"], "none": [], None: []}
+    rows = [{"doc_id": doc_id, "text": text} for doc_id in (1, 1, None) for text in quoted]
+    found = decontaminate(frame(spark, rows, "doc_id long, text string"), items, bytes_per_automaton=8).collect()
+    assert len(found) == len(rows)
+    assert all((row.item_ids, row.n_hit) == (quoted[row.text], 2 * len(quoted[row.text])) for row in found)

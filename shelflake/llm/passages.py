@@ -52,6 +52,8 @@ CROWDED_WINDOWS = 512
 # A home is a stretch of text so many windows long, named by so many bits of hash.
 _HOME_WINDOWS, _HOME_BITS = 32, 40
 _HASHED_AT_ONCE = 2**15
+# What a row takes in a shard besides its text.
+_ROW_BYTES = 24
 # A run stands for the same windows at `start` plus each of its `shifts`, which mostly are just one zero.
 _RUNS = "id long, digest long, start int, windows int, shifts array<int>"
 _PASSAGES = f"{_RUNS}, bucket long, units binary"
@@ -147,9 +149,9 @@ def _passages_with_shared_anchors(docs: DataFrame, windowing: Windowing) -> Data
         origins = origins.append_column("shifts", pa.repeat([0], len(shard)))
         return pa.Table.from_batches(_passages(origins, units, offsets, runs, width, passage_schema), passage_schema)
 
-    size = docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
+    texts, size = _texts_for_shards(docs)
     shard = F.pmod("digest", F.lit(group_count(docs.sparkSession, size, SHARD_BYTES, per_task=4))).cast("int")
-    shards = docs.select(*key_columns(), text_bytes().alias("text")).withColumn("shard", shard).groupBy("shard")
+    shards = texts.withColumn("shard", shard).groupBy("shard")
     anchor = Window.partitionBy("anchor")
     shared = (
         shards.applyInArrow(count_anchors, _ANCHORS)
@@ -160,6 +162,24 @@ def _passages_with_shared_anchors(docs: DataFrame, windowing: Windowing) -> Data
     return shards.cogroup(shared.groupBy("shard")).applyInArrow(cut_passages, _PASSAGES)
 
 
+def _texts_for_shards(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's `KEY` and `text`, and the bytes of them all.
+
+    The copies of a row share a shard. Where they would take much of it, one stands for all.
+    """
+    texts = docs.select(*key_columns(), text_bytes().alias("text"))
+    sizes = texts.groupBy(*KEY, (F.length("text") + _ROW_BYTES).alias("bytes")).count()
+    sizes, found = store(
+        sizes.withColumn("heavy", F.expr(f"(count - 1) * bytes > {SHARD_BYTES // 4}")),
+        heavy="count_if(heavy)",
+        bytes="nvl(sum(if(heavy, 1, count) * bytes), 0)",
+    )
+    if found["heavy"]:
+        heavy, _ = store(sizes.where("heavy").select(KEY))
+        texts = texts.join(heavy, KEY, "anti").union(texts.join(heavy, KEY, "semi").distinct())
+    return texts, found["bytes"]
+
+
 def _in_small_buckets(passages: DataFrame, windowing: Windowing) -> tuple[DataFrame, int]:
     """Steps 3 and 4: passages that hold the earliest copy of every window, and a bound on their bytes."""
     copies = Window.partitionBy("bucket", "units").orderBy(*windowing.precedence)

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake.llm import passages, suffix_dedup
 from shelflake.llm.deep_shallow import sort_suffixes
@@ -51,3 +52,12 @@ def test_a_line_in_every_document_is_dealt_out_until_no_bucket_is_crowded(spark,
     random = Random(2)
     texts = [f"{prose(random, 3)}All rights reserved{prose(random, 3)}" for _ in range(400)]
     assert_as_brute_force(spark, [*texts, *("ha " * random.randint(5, 90) for _ in range(60))], 24)
+
+
+def test_a_row_delivered_very_many_times_is_searched_once(spark):
+    text = prose(Random(3), 60)
+    docs = documents(spark, [text[:120], text, text[-110:]])
+    flooded = docs.union(spark.range(20_000).select(F.lit(1), F.lit(text)))
+    assert passages._texts_for_shards(flooded)[0].count() == 3
+    found = suffix_dedup.remove_repeated_bytes(flooded).groupBy("doc_id", "n_removed").count()
+    assert sorted(found.collect()) == [(0, 0, 1), (1, 120, 20_001), (2, 110, 1)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.columns import named
 from shelflake.functions.geometry import distance_to
-from shelflake.operators import kernels
+from shelflake.operators import kernels, kmeans
 from shelflake.operators.joins import Lookup
 from shelflake.operators.scaling import Points
 from shelflake.sources.scratch import materialise_measured
@@ -27,7 +27,7 @@ from shelflake.sources.scratch import materialise_measured
 FIRST_PROBES = 2_048
 STANDARD_ERROR = 0.004
 # Probes are measured against cells this many deviations wide, or as much finer as keeps their error this small.
-CELL_WIDTH = 0.5
+CELL_WIDTH = 0.35
 CELL_ERROR = 0.008
 # Groups are compared with each other in blocks of about so many.
 RIVALS_PER_BLOCK = 2_000
@@ -99,15 +99,29 @@ def separation(points: Points, labellings: Labellings) -> dict[Hashable, Separat
 
     names = list(labellings)
     measures = dict.fromkeys(names, Separation())
-    for labelling, k, within, between, overlap in totals.collect():
-        indexes = ()
-        if 1 < k < points.rows:
-            is_tight = within <= points.rows * _NEGLIGIBLE**2
-            indexes = (1.0 if is_tight else (between / (k - 1)) / (within / (points.rows - k)), overlap)
-        measures[names[labelling]] = Separation(points.rows, k, within, *indexes)
+    for labelling, *figures in totals.collect():
+        measures[names[labelling]] = _separation(points.rows, *figures)
     return measures
 
 
+def separation_of_fits(points: Points, fits: Sequence[kmeans.Fit]) -> list[Separation]:
+    """`separation` for k-means fits. They already know their centres and inertia, so one pass is enough."""
+    measures = []
+    for fit, spreads in zip(fits, kmeans.spreads(points.frame, points.axes, fits)):
+        sizes, means, spreads = (figures[fit.members > 0] for figures in (fit.members, fit.means, spreads))
+        between = sizes @ ((means - np.average(means, axis=0, weights=sizes)) ** 2).sum(axis=1)
+        overlap = kernels.worst_overlaps(means, spreads, means, spreads, _NEGLIGIBLE).mean()
+        measures.append(_separation(points.rows, len(sizes), fit.inertia, float(between), float(overlap)))
+    return measures
+
+
+def _separation(rows: int, k: int, within: float, between: float, overlap: float) -> Separation:
+    if not 1 < k < rows:
+        return Separation(rows, k, within)
+    is_tight = within <= rows * _NEGLIGIBLE**2
+    return Separation(rows, k, within, 1.0 if is_tight else (between / (k - 1)) / (within / (rows - k)), overlap)
+
+
 def _with_worst_overlap(groups: DataFrame, dimensions: int) -> DataFrame:
     """Add each group's greatest `overlap` with another of its labelling. Each task compares a block with a block."""
     groups, found = materialise_measured(groups, groups="count(*)")
@@ -168,9 +182,10 @@ def _probed(points: Points, labellings: Labellings, width: float) -> dict[Hashab
         probes = labelled.where((place_in_line >= taken) & (place_in_line < wanted)).toArrow().sort_by("draw")
         if probes.num_rows:
             weights += probes["weight"].to_pylist()
-            for labelling, k, *found in _probe_silhouettes(folded, points.axes, probes).collect():
+            probed = _probe_silhouettes(folded, points.axes, probes).toArrow().sort_by("probe")
+            for labelling, _, k, *found in zip(*probed.to_pydict().values()):
                 groups[names[labelling]] = k
-                values[names[labelling]] += zip(*found)
+                values[names[labelling]].append(found)
         for name, k in groups.items():
             measured = _estimate(values[name], np.array(weights), wanted / points.rows) if 1 < k < points.rows else ()
             estimates[name] = Silhouette(k, *measured)
@@ -181,7 +196,7 @@ def _probed(points: Points, labellings: Labellings, width: float) -> dict[Hashab
     return estimates
 
 
-def _estimate(probed: Sequence[tuple], weights: np.ndarray, chance_per_row: float) -> tuple[float, float, float]:
+def _estimate(probed: Sequence[list], weights: np.ndarray, chance_per_row: float) -> tuple[float, float, float]:
     """The mean of all rows as the probes' values and leeways show it, its standard error, and the mean leeway."""
     values, leeways = np.array(probed).T
     chance = np.minimum(weights * chance_per_row, 1)
@@ -192,10 +207,12 @@ def _estimate(probed: Sequence[tuple], weights: np.ndarray, chance_per_row: floa
 
 
 def _probe_silhouettes(folded: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
-    """Per labelling: its number of groups, the probes' silhouettes in their order, and how far each may be off."""
+    """Per labelling and probe: the number of groups, the probe's silhouette, and how far that may be off."""
+    # The tasks have summed their own cells already, so one shuffle serves both aggregations.
     sums = (
         _distance_sums(folded, axes, probes)
         .selectExpr("labelling", "label", "size", "posexplode(arrays_zip(low, high, is_own)) AS (probe, found)")
+        .repartition("labelling", "probe")
         .groupBy("labelling", "label", "probe")
         .agg(*named(size="sum(size)", low="sum(found.low)", high="sum(found.high)", is_own="any(found.is_own)"))
     )
@@ -208,9 +225,8 @@ def _probe_silhouettes(folded: DataFrame, axes: Sequence[str], probes: pa.Table)
         return f"nvl(if({larger} > {_NEGLIGIBLE}, ({between} - {within}) / {larger}, 0), 0)"
 
     least, most = silhouette("own_high", "other_low"), silhouette("own_low", "other_high")
-    found = f"struct(probe, ({most} + {least}) / 2 AS value, ({most} - {least}) / 2 AS leeway)"
-    in_order = means.groupBy("labelling").agg(*named(k="max(k)", found=f"sort_array(collect_list({found}))"))
-    return in_order.select("labelling", "k", "found.value", "found.leeway")
+    found = named(value=f"({most} + {least}) / 2", leeway=f"({most} - {least}) / 2")
+    return means.select("labelling", "probe", "k", *found)
 
 
 def _distance_sums(folded: DataFrame, axes: Sequence[str], probes: pa.Table) -> DataFrame:
@@ -248,4 +264,6 @@ def _distance_sums(folded: DataFrame, axes: Sequence[str], probes: pa.Table) ->
             yield as_batch(sizes, distances)
 
     schema = "labelling long, label string, size long, low array<double>, high array<double>, is_own array<boolean>"
-    return folded.withColumn("combination", F.to_json("labels")).mapInArrow(sum_task, schema)
+    # Spark would size the tasks by the few bytes of the cells, not by the distances that each one costs.
+    spread = folded.repartition(folded.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("combination", F.to_json("labels")).mapInArrow(sum_task, schema)

@@ -71,6 +71,12 @@ def cluster_moments(points: np.ndarray, point_moments: np.ndarray, centres: np.n
     return is_nearest @ point_moments
 
 
+def cluster_distances(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Per centre, in one column, the summed distance of the points nearest to it from its own of the `means`."""
+    distances = np.linalg.norm(points[:, None] - means, axis=2) * weights[:, None]
+    return cluster_moments(points, distances, centres).diagonal()[:, None]
+
+
 def means_of(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each cluster's mean from its summed moments. A centre without points stays where it is."""
     members = totals[:, :1]

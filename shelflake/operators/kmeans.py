@@ -182,10 +182,27 @@ def _group_pass(chunks: DataFrame, axes: Sequence[str], running: DataFrame) -> D
     )
 
 
-def best_fits(frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]) -> list[Fit]:
-    """The best fit for each k, once all starts have run to their end."""
-    *_, fits = lloyd_passes(frame, axes, starts, strides)
-    return [best_of(fit for fit in fits if fit.k == k) for k in sorted({fit.k for fit in fits})]
+class Search:
+    """Starts for several values of k, which advance together, but only for as long as the k asked for needs."""
+
+    def __init__(self, frame: DataFrame, axes: Sequence[str], starts: Sequence[Start]):
+        self.ks = sorted({len(start.centres) for start in starts})
+        self._passes = lloyd_passes(frame, axes, starts, strides)
+        self._fits: list[Fit] = []
+
+    def best(self, k: int) -> Fit:
+        """The best fit for one of `ks`, once all its starts have run to their end."""
+        self._fits = self._fits or next(self._passes)
+        while any(fit.k == k and not fit.has_converged for fit in self._fits) and (later := next(self._passes, None)):
+            self._fits = later
+        return best_of(fit for fit in self._fits if fit.k == k)
+
+
+def spreads(frame: DataFrame, axes: Sequence[str], fits: Sequence[Fit]) -> list[np.ndarray]:
+    """For each fit, the mean distance of each cluster's rows to its mean. All fits share one pass."""
+    runs = [(fit.centres, fit.means) for fit in fits]
+    sums = _sum_clusters(frame, axes, lambda *batch: [kernels.cluster_distances(*batch, *run) for run in runs])
+    return [own[:, 0] / np.maximum(fit.members, 1) for fit, own in zip(fits, sums)]
 
 
 def plain_step(fit: Fit, before: Fit) -> list[np.ndarray]:
@@ -239,29 +256,35 @@ def _better_step(shorter: Fit, longer: Fit) -> Fit:
 
 def _assign(frame: DataFrame, axes: Sequence[str], runs: Sequence[tuple[Start, np.ndarray]]) -> list[Fit]:
     """Assign all points to the centres of each run, in one pass over them."""
-    totals = _sum_clusters(frame, axes, [centres for _, centres in runs]) if runs else []
+    all_centres = [centres for _, centres in runs]
+
+    def moments(points: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        point_moments = kernels.moments(points, weights)
+        return [kernels.cluster_moments(points, point_moments, centres) for centres in all_centres]
+
+    totals = _sum_clusters(frame, axes, moments) if runs else []
     return [Fit(start, centres, own) for (start, centres), own in zip(runs, totals)]
 
 
-def _sum_clusters(frame: DataFrame, axes: Sequence[str], runs: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """One pass: each task sums its points per run and cluster, and a shuffle adds the tasks up."""
-    moments = ["members", "squares", *axes]
-    ends = np.cumsum([len(centres) for centres in runs])
+def _sum_clusters(
+    frame: DataFrame, axes: Sequence[str], figures: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+) -> list[np.ndarray]:
+    """One pass that adds up what `figures` makes of some points and weights: per run, a row for each cluster."""
+    zeros = figures(np.zeros((0, len(axes))), np.zeros(0))
+    names = [f"figure_{number}" for number in range(zeros[0].shape[1])]
 
     def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ends[-1], len(moments)))
+        sums = np.vstack(zeros)
         for batch in batches:
-            points = kernels.coordinates(batch, axes)
-            point_moments = kernels.moments(points, batch["weight"].to_numpy())
-            sums += np.vstack([kernels.cluster_moments(points, point_moments, centres) for centres in runs])
-        yield pa.record_batch([np.arange(len(sums)), *sums.T], ["cluster", *moments])
-
-    schema = ", ".join(["cluster long", *(f"{name} double" for name in moments)])
-    summed = frame.select("weight", *axes).mapInArrow(sum_task, schema).groupBy("cluster").sum(*moments)
-    totals = np.zeros((ends[-1], len(moments)))
+            sums += np.vstack(figures(kernels.coordinates(batch, axes), batch["weight"].to_numpy()))
+        yield pa.record_batch([np.arange(len(sums)), *sums.T], ["cluster", *names])
+
+    schema = ", ".join(["cluster long", *(f"{name} double" for name in names)])
+    summed = frame.select("weight", *axes).mapInArrow(sum_task, schema).groupBy("cluster").sum(*names)
+    totals = np.vstack(zeros)
     for cluster, *values in summed.collect():
         totals[cluster] = values
-    return np.split(totals, ends[:-1])
+    return np.split(totals, np.cumsum([len(run) for run in zeros[:-1]], dtype=int))
 
 
 def _seeding_sample(frame: DataFrame, axes: Sequence[str], rows: Column, distinct: Column) -> DataFrame:

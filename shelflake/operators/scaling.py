@@ -40,8 +40,14 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
         """Measure all features in one pass."""
-        means, deviations = rows.agg(*_statistics(features)).first()
-        return cls(tuple(features), tuple(mean or 0.0 for mean in means), tuple(each or 0.0 for each in deviations))
+        return cls.fit_and_count(rows, features)[0]
+
+    @classmethod
+    def fit_and_count(cls, rows: DataFrame, features: Sequence[str]) -> tuple["Scaling", int]:
+        """`fit`, and from the same pass the number of rows. Nulls are counted but not measured."""
+        *statistics, count = rows.agg(*_statistics(features), F.count("*")).first()
+        means, deviations = (tuple(value or 0.0 for value in values) for values in statistics)
+        return cls(tuple(features), means, deviations), count
 
     @property
     def axes(self) -> list[str]:

@@ -101,36 +101,40 @@ class Segmentation:
     """A recipe fitted to rows, which are read several times and should be stored.
 
     `also_try` names further numbers of clusters to fit in the same passes. The published model
-    always has one cluster per label, and is the same with or without them.
+    always has one cluster per label, is the same with or without them, and does not wait for them.
     """
 
     def __init__(self, rows: DataFrame, recipe: Recipe, also_try: Sequence[int] = ()):
         self.rows = rows
         self.recipe = recipe
         self.k = len(recipe.labels)
-        usable = rows.where(has_features(rows, recipe.features))
-        self.scaling = Scaling.fit(usable, recipe.features)
-        self.points = Points.of(usable, self.scaling)
+        usable = has_features(rows, recipe.features)
+        features = rows.select(*(F.when(usable, rows[name]).alias(name) for name in recipe.features))
+        self.scaling, self.row_count = Scaling.fit_and_count(features, recipe.features)
+        self.points = Points.of(rows.where(usable), self.scaling)
         self.starts = kmeans.choose_starts(self.points, sorted({self.k, *also_try}))
+        self._search = kmeans.Search(self.points.frame, self.points.axes, self.starts)
+
+    def _best_fit(self, k: int) -> kmeans.Fit:
+        return self._search.best(k).ordered_by(self.recipe.rank_axis)
 
     @cached_property
     def fits(self) -> dict[int, kmeans.Fit]:
         """The best fit for each number of clusters that the points allow."""
-        best = kmeans.best_fits(self.points.frame, self.points.axes, self.starts)
-        return {fit.k: fit.ordered_by(self.recipe.rank_axis) for fit in best}
+        return {k: self._best_fit(k) for k in self._search.ks}
 
     def _require_enough_points(self) -> None:
-        if not any(len(start.centres) == self.k for start in self.starts):
+        if self.k not in self._search.ks:
             raise TooFewPointsError(
                 f"{self.k} {self.recipe.name} segments need at least {self.k} distinct points,"
                 f" not {self.points.distinct}."
             )
 
-    @property
+    @cached_property
     def published(self) -> kmeans.Fit:
         """The fit with one cluster per label."""
         self._require_enough_points()
-        return self.fits[self.k]
+        return self._best_fit(self.k)
 
     @cached_property
     def model(self) -> SegmentModel:
@@ -142,11 +146,6 @@ class Segmentation:
         """The rows with their segments."""
         return self.model.assign(self.rows)
 
-    @cached_property
-    def row_count(self) -> int:
-        """The number of rows, usable or not."""
-        return self.rows.count()
-
     def rows_dropped(self) -> int:
         """The number of rows left out for lack of a feature."""
         return self.row_count - self.points.rows
@@ -159,13 +158,13 @@ class Segmentation:
         """The quality of the best fit for each number of clusters that was fitted."""
         if not self.fits:
             return {}
-        labellings = self._labellings(self.fits.values())
+        fits = list(self.fits.values())
         separations, silhouettes = together(
             self.rows.sparkSession,
-            lambda: cluster_quality.separation(self.points, labellings),
-            lambda: cluster_quality.silhouettes(self.points, labellings),
+            lambda: cluster_quality.separation_of_fits(self.points, fits),
+            lambda: cluster_quality.silhouettes(self.points, self._labellings(fits)),
         )
-        return {k: Quality(separations[k], silhouettes[k]) for k in self.fits}
+        return {fit.k: Quality(separation, silhouettes[fit.k]) for fit, separation in zip(fits, separations)}
 
     def published_quality(self) -> Quality:
         """The quality of the published model."""

@@ -1,12 +1,15 @@
 """K-means and the cluster quality measures on points whose structure is known, against brute force."""
 
 import math
+from dataclasses import astuple
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflake.functions.geometry import distances_to_fixed, nearest
 from shelflake.jobs.scoring import report_fit
 from shelflake.operators import cluster_quality, kernels, kmeans
 from shelflake.operators.scaling import GroupScaling, Points, Scaling
@@ -85,10 +88,27 @@ def test_a_start_that_looks_hopeless_at_first_still_runs_to_its_end(spark):
     points = Points.of(rows, Scaling.fit(rows, SIZES.features))
     stuck = kmeans.Start(np.outer([-0.5, 1.6, 1.8], [1, 0]), 1)
     slow = kmeans.Start(np.outer([-1.17, -1.14, -1.11], [1, 0]), 2)
-    (best,) = kmeans.best_fits(points.frame, points.axes, [stuck, slow])
+    best = kmeans.Search(points.frame, points.axes, [stuck, slow]).best(3)
     assert best.start.number == 2 and best.has_converged
 
 
+def test_a_fit_does_not_wait_for_a_slower_k_which_then_goes_on_from_there(spark):
+    rows = rows_of(spark, [(x, 0) for x in range(200)])
+    points = Points.of(rows, Scaling.fit(rows, SIZES.features))
+    halves, huddled = (kmeans.Start(np.outer(places, [1, 0])) for places in ([-1, 1], [-1.7, -1.65, -1.6]))
+    alone = list(kmeans.lloyd_passes(points.frame, points.axes, [huddled], kmeans.strides))
+    with patch.object(kmeans, "_assign", wraps=kmeans._assign) as passes:
+        search = kmeans.Search(points.frame, points.axes, [halves, huddled])
+        assert search.best(2).has_converged and passes.call_count == 2
+        assert search.best(3).has_converged and passes.call_count == len(alone) > 2
+
+
+def test_fits_have_the_separation_of_the_labels_that_they_give(fitted):
+    labellings = {k: nearest(distances_to_fixed(fitted.points.axes, fit.centres)) for k, fit in fitted.fits.items()}
+    for k, expected in cluster_quality.separation(fitted.points, labellings).items():
+        assert astuple(fitted.quality[k].separation) == pytest.approx(astuple(expected), rel=1e-9)
+
+
 def test_strides_save_passes_and_never_raise_the_inertia(spark):
     rows = rows_of(spark, [(x, 0) for x in range(2_000)])
     points = Points.of(rows, Scaling.fit(rows, SIZES.features))
@@ -184,7 +204,7 @@ def test_the_silhouette_takes_more_probes_until_it_is_precise_and_sees_a_tiny_gr
 def test_the_cells_do_not_grow_with_the_rows(spark):
     def cells_of(rows: int) -> int:
         points = spark.range(rows).selectExpr("rand(1) * 3 AS x", "rand(99) * 3 AS y", "1 AS weight", "'a' AS labels")
-        return cluster_quality.cells(points, ["x", "y"], cluster_quality.CELL_WIDTH).count()
+        return cluster_quality.cells(points, ["x", "y"], width=0.5).count()
 
     assert cells_of(5_000) == cells_of(500_000) == 49
 

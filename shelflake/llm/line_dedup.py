@@ -2,7 +2,7 @@
 
 Each line becomes a 128-bit id, and the documents' id sequences get a suffix array. Suffixes with a common
 prefix form an interval of it. In every interval the earliest suffix holds the original, which tells each
-other suffix the longest run that it repeats. A short line like `}` therefore goes only as part of a run.
+other suffix the longest run that it repeats. By default every such run goes, however short it is.
 """
 
 from functools import partial
@@ -24,7 +24,7 @@ _ENTRIES = "rank long, id long, digest long, position int, lcp int, length int"
 _RESULT = "n_lines long, n_removed long, removed_runs array<struct<start: long, end: long>>, clean_text string"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete each maximal run of lines that also starts earlier, if it has `min_lines` lines and `min_chars`.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at line feeds
@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     return with_fields(_with_result(docs, name, min_lines, min_chars), F.col(name)).drop(name)
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """The same columns with the `clean_text` of `remove_repeated_lines` as `text`. Rows that lose every line go."""
     name = spare_name()
     result = F.col(name)

@@ -5,7 +5,8 @@ from itertools import takewhile
 from os.path import commonprefix
 from random import Random
 
-from shelflake.llm import line_dedup
+import corpus_pipeline
+from shelflake.llm import line_dedup, queries
 from shelflake.llm.prefix_doubling import SuffixArray
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, pairs, patchwork
@@ -64,9 +65,18 @@ def test_long_runs_are_measured_to_the_very_line_at_which_they_part(spark):
     assert [own[0] for own in runs[1:]] == [(0, length) for length in lengths]
 
 
-def test_a_short_line_goes_only_with_a_run_and_an_emptied_document_goes_whole(spark):
+def test_a_short_line_goes_alone_or_with_a_run_and_an_emptied_document_goes_whole(spark):
     notice, long = "All rights reserved.", "\n".join(f"entry {number}" for number in range(100_000))
     texts = [f"a\n{notice}\nOK", "OK\nb", f"c\n\n {notice}\r\n\nOK\n\nd", f"{notice}\n"]
     texts += [f"{long}\n{notice}", None, "\n"]
     cleaned = line_dedup.without_repeated_lines(documents(spark, texts))
-    assert dict(cleaned.collect()) == {0: texts[0], 1: texts[1], 2: "c\n\n\nd", 4: long, 5: None, 6: "\n"}
+    assert dict(cleaned.collect()) == {0: texts[0], 1: "b", 2: "c\n\n\nd", 4: long, 5: None, 6: "\n"}
+
+
+def test_the_report_and_the_stage_delete_every_later_copy_of_a_short_line(spark, tmp_path):
+    texts = [f"top {n}\nAdvertisement\nmiddle {n}\n*\nbottom {n}" for n in range(4)]
+    expected = [texts[0], *(f"top {n}\nmiddle {n}\nbottom {n}" for n in range(1, 4))]
+    docs = documents(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row["clean_text"] for row in in_order(queries.repeated_lines(spark, str(tmp_path)))] == expected
+    assert [row["text"] for row in in_order(corpus_pipeline.drop_repeated_lines(spark, docs, ""))] == expected

@@ -39,9 +39,11 @@ RULES = {
 MASK = "[SECRET]"
 
 # Shorter tokens give the tests too little to go on.
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
 # A key may be only a part of a token: a step of a path, what follows a prefix, or a run of letters and digits.
-_PARTS = [re.compile(f"[A-Za-z0-9{signs}]{{20,}}") for signs in ("_-", "+/", "")]
+_PARTS = [re.compile(f"[A-Za-z0-9{signs}]{{16,}}") for signs in ("_-", "+/", "")]
+# Words and names abound below this length. In a band of their own they do not sway the verdict on longer tokens.
+_SHORT_BELOW = 20
 # P-values are counted in levels, each a twentieth of a power of ten below the one before.
 _LEVELS_PER_DECADE = 20
 _LAST_LEVEL = 20 * _LEVELS_PER_DECADE
@@ -118,7 +120,8 @@ def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, tuple[str, int, int],
             if encoding := infer_encoding(token := match.string[start:end]):
                 p_value = max(battery(token, ALPHABETS[encoding]), 1e-300)
                 level = min(int(-math.log10(p_value) * _LEVELS_PER_DECADE), _LAST_LEVEL)
-                yield row, (f"random_{encoding}", start, end), int(2 * math.log2(len(token))), level
+                band = 0 if len(token) < _SHORT_BELOW else int(2 * math.log2(len(token)))
+                yield row, (f"random_{encoding}", start, end), band, level
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

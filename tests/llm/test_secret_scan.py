@@ -69,6 +69,24 @@ def test_a_doubtful_token_is_cleared_among_words_of_its_length_but_not_among_key
     assert (kinds_among(words), kinds_among(keys + longer_words)) == ([], ["random_base36"])
 
 
+@pytest.mark.parametrize("place", ["é {} end", "production_service_key_{}"])
+def test_keys_of_16_to_19_characters_are_masked_and_words_of_that_length_are_not(spark, place):
+    random = Random(5)
+    # The keys are made up for the test.
+    keys = ["".join(random.choices(ALPHABETS["base64"], k=size)) for size in (16, 17, 18, 19) * 50]
+    words = [place.format(word) for word in ("responsibilities", "misunderstandings", "telecommunications") * 60]
+    found = in_order(secret_scan.scan(documents(spark, [*map(place.format, keys), *words])))
+    assert sum(key not in row["redacted_text"] for key, row in zip(keys, found)) >= 0.97 * len(keys)
+    assert [row["redacted_text"] for row in found[len(keys) :]] == words
+
+
+def test_short_tokens_do_not_move_the_level_at_which_longer_ones_are_cleared(spark):
+    longer = ["internationalisation", "getUserAccountName2024"]
+    alone = secret_scan.clearing_levels(documents(spark, longer), 0.01)
+    mixed = secret_scan.clearing_levels(documents(spark, longer + ["responsibilities"] * 300), 0.01)
+    assert alone.items() < mixed.items()
+
+
 def test_overlapping_findings_are_masked_once(spark):
     (row,) = secret_scan.scan(documents(spark, ["a token=9f86d081884c7d659a2feaa0c55ad015 b"])).collect()
     assert (row.secrets, row.redacted_text) == ([("assign", 2, 40), ("hex", 8, 40)], "a [SECRET] b")

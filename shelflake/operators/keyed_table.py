@@ -1,7 +1,8 @@
-"""Upserts on plain Parquet: rows are replaced by key, without reading or rewriting the rows of most other keys."""
+"""Upserts on plain Parquet: rows are replaced by key, without reading or rewriting the buckets of other keys."""
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,128 +11,125 @@ from pyspark.sql import types as T
 from shelflake.functions.columns import none_of
 from shelflake.operators.joins import Lookup
 from shelflake.operators.ordering import first_per_group
-from shelflake.schemas import BOOLEAN, STRING, schema_of
+from shelflake.schemas import INT, schema_of
 from shelflake.sources import folders
-from shelflake.sources.batches import BatchLog, PartitionedLog
+from shelflake.sources.scratch import materialise
+from shelflake.sources.tables import small_frame, write_parquet
 
-COMPACT_AFTER = 50
 FEWEST_BUCKETS = 32
 
 
 class KeyedTable:
-    """A full copy of a table, in buckets by key, and the changes since. A key's rows are those of its last batch.
+    """A table in buckets by key. A change is joined to the buckets that it touches, and those are written anew.
 
-    A change reads only the buckets that it touches, writes only the changed rows, and appears all at once.
-    After `compact_after` changes their buckets are written anew, so reading never takes more than that many
-    small batches. Version 0 is the initial table, and each change adds one. `bucket_by` may name a column
-    that the key determines, if rows are looked up by that.
+    Version 0 is the initial table, and each change adds one, which appears all at once by its marker. A written
+    bucket is split by `sign` into the rows that came (1), stayed (0) and went (-1), so that `changes` need not
+    read the rest. A new table gets one bucket per shuffle partition of the session, and keeps that number.
+    `bucket_by` may name a column that the key determines, if rows are looked up by that.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        key: str,
-        compact_after: int = COMPACT_AFTER,
-        bucket_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, bucket_by: str | None = None):
+        if folders.exists(spark, f"{path}/_BUCKETS_*"):
+            raise ValueError(f"The table at {path} has an older layout. Build it again in a new folder.")
         self.spark = spark
         self.path = path
         self.key = key
         self.columns = schema.names
-        self.compact_after = compact_after
         self.bucket_by = bucket_by or key
         self._address = sorted({key, self.bucket_by})
-        self._copies = PartitionedLog(spark, f"{path}/full", schema_of(schema, bucket=STRING), "bucket")
-        self._changes = BatchLog(spark, f"{path}/changes", schema_of(schema, bucket=STRING, is_row=BOOLEAN))
-
-    @cached_property
-    def _bucket(self) -> Column:
-        """A row's bucket. A new table gets one per shuffle partition of the session, and keeps that number."""
-        marker = f"{self.path}/_BUCKETS_"
-        if not folders.exists(self.spark, f"{marker}*"):
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            folders.touch(self.spark, f"{marker}{max(partitions, FEWEST_BUCKETS)}")
-        (stored,) = folders.matching(self.spark, f"{marker}*")
-        return F.pmod(F.xxhash64(self.bucket_by), F.lit(int(stored.rpartition("_")[2]))).cast("string")
+        self._schema = schema_of(schema, sign=INT)
+        self._new_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), FEWEST_BUCKETS)
 
     def version(self) -> int:
-        """The number of changes made so far."""
-        return max(self._changes.batches(), default=0)
+        """The number of changes made so far. Versions have no gaps, so bisection finds it without a listing."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._is_committed(version))
 
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows, in which keys may repeat. Does nothing if the table already exists."""
-        if not self._copies.batches():
-            self._write_copy(rows, 0, [])
+        if not self._is_committed(self.version()):
+            self._commit(self._signed(rows, 1), 0)
 
     def buckets_of(self, rows: DataFrame) -> list[str]:
         """The buckets in which rows like these lie."""
-        return rows.agg(F.collect_set(self._bucket)).first()[0]
+        return rows.agg(F.collect_set(self._bucket())).first()[0]
 
     def read(self, version: int | None = None, buckets: Sequence[str] | None = None) -> DataFrame:
-        """Some or all buckets as of a version, by default the latest. They are not shuffled while changes are few."""
-        version = self.version() if version is None else version
-        rows = self._all_rows(version, buckets)
-        if self._pending(version):
-            last_batches = self._last_batches(self._read_changes(self._pending(version), buckets))
-            rows = last_batches.join(rows).where("last_batch IS NULL OR batch = last_batch")
-        return rows.select(*self.columns)
+        """Some or all buckets as of a version, by default the latest. This is a plain scan."""
+        index = self._index(self.version() if version is None else version)
+        wanted = index if buckets is None else set(buckets)
+        paths = [f"{self._folder(index[bucket])}/bucket={bucket}" for bucket in wanted if index[bucket] is not None]
+        return self._scan(paths).where("sign >= 0").select(*self.columns)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Let each key's latest row, by the columns `order`, replace its stored rows if it is later than they.
 
-        Stored rows with nulls in `order` are older than any other, so they need not even be read. A
+        Stored rows with nulls in `order` are older than any other, so they need not even be compared. A
         replayed or outdated row changes nothing: neither the order nor the cuts of the batches matter.
         """
         contenders = rows.select(*self.columns, F.lit(True).alias("is_row"))
-        buckets = F.collect_set(self._bucket)
-        keys = Lookup(rows.select(*self._address).distinct(), [self.key], buckets=buckets)
-        held = self._all_rows(self.version(), list(keys.found["buckets"])).select(self.key, *order)
+        keys = Lookup(rows.select(*self._address).distinct(), [self.key], buckets=F.collect_set(self._bucket()))
+        held = self.read(buckets=list(keys.found["buckets"])).select(self.key, *order)
         held = keys.prefilter(held.where(none_of(map(F.isnull, order))))
         contenders = contenders.unionByName(held.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-        winners = first_per_group(contenders, [self.key], [*map(F.desc, order), "is_row"])
-        self._commit(winners.where("is_row"))
+        winners = materialise(first_per_group(contenders, [self.key], [*map(F.desc, order), "is_row"]).where("is_row"))
+        self._merge(winners, winners)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the `keys` these rows, any number each, in place of their earlier ones."""
-        cleared = keys.select(*self._address, F.lit(False).alias("is_row"))
-        self._commit(rows.withColumn("is_row", F.lit(True)).unionByName(cleared, allowMissingColumns=True))
+        rows = materialise(rows.select(*self.columns))
+        self._merge(keys.select(*self._address).union(rows.select(*self._address)), rows)
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The rows that came (`sign` 1) and went (-1) between two versions. Before version 0 there are none."""
         if after < 0:
-            return self.read(through).withColumn("sign", F.lit(1))
-        changes = self._changes.read(range(after + 1, through + 1))
-        touched = self._last_batches(changes)
-        came = touched.join(changes, "inner").where("is_row AND batch = last_batch").select(*self.columns)
-        went = touched.join(self.read(after, self.buckets_of(changes)), "semi")
-        return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)))
-
-    def _pending(self, version: int) -> range:
-        """The changes up to a version that the full copy as of that version does not hold."""
-        return range(max((batch for batch in self._copies.batches() if batch <= version), default=0) + 1, version + 1)
-
-    def _read_changes(self, batches: range, buckets: Sequence[str] | None) -> DataFrame:
-        changes = self._changes.read(batches)
-        return changes if buckets is None else changes.where(F.col("bucket").isin(buckets))
-
-    def _all_rows(self, version: int, buckets: Sequence[str] | None) -> DataFrame:
-        """The rows of the full copy and of the pending changes, superseded ones included."""
-        changed = self._read_changes(self._pending(version), buckets).where("is_row").drop("is_row")
-        return self._copies.read_latest(buckets, through=version).unionByName(changed)
-
-    def _last_batches(self, changes: DataFrame) -> Lookup:
-        return Lookup(changes.groupBy(self.key).agg(F.max("batch").alias("last_batch")), [self.key])
-
-    def _write_copy(self, rows: DataFrame, version: int, replaced: Sequence[str]) -> None:
+            return self._signed(self.read(through), 1)
+        moves = self._scan([self._folder(version) for version in range(after + 1, through + 1)])
+        came, went = (moves.where(F.col("sign") == sign).select(*self.columns) for sign in (1, -1))
+        if through - after > 1:
+            came, went = came.exceptAll(went), went.exceptAll(came)
+        return self._signed(came, 1).union(self._signed(went, -1))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(len(self._index(self.version())))).cast("string")
+
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*self.columns, F.lit(sign).alias("sign"))
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/full/batch={version}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/changes/_VERSION_{version}"
+
+    def _is_committed(self, version: int) -> bool:
+        return folders.exists(self.spark, self._marker(version))
+
+    def _index(self, version: int) -> dict[str, int | None]:
+        """Each bucket with the version that last wrote it, if any did."""
+        if version <= 0 and not self._is_committed(version):
+            return dict.fromkeys(map(str, range(self._new_buckets)))
+        return json.loads(folders.read_text(self.spark, f"{self._folder(version)}/_INDEX"))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).option("basePath", f"{self.path}/full").parquet(*paths)
+
+    def _merge(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Write the next version, in which `rows` take the place of all rows of the `keys`, which include theirs."""
+        replaced = Lookup(keys.select(self.key).distinct().withColumn("sign", F.lit(-1)), [self.key])
+        if not replaced.is_empty:
+            version = self.version()
+            held = replaced.join(self.read(version, self.buckets_of(keys))).fillna(0, "sign")
+            self._commit(held.unionByName(self._signed(rows, 1)), version + 1)
+
+    def _commit(self, rows: DataFrame, version: int) -> None:
         """Rebalancing gives each bucket few files, yet shares the bucket of a very frequent key among many tasks."""
-        self._copies.replace(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), version, replaced)
-
-    def _commit(self, change: DataFrame) -> None:
-        by_bucket = change.withColumn("bucket", self._bucket).sortWithinPartitions("bucket")
-        self._changes.write(by_bucket, self.version() + 1, keep_empty=False)
-        version = self.version()
-        if len(self._pending(version)) >= self.compact_after:
-            touched = self.buckets_of(self._changes.read(self._pending(version)))
-            self._write_copy(self.read(version, touched), version, touched)
+        folder = self._folder(version)
+        write_parquet(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), folder, ["bucket", "sign"])
+        written = {path.rpartition("=")[2]: version for path in folders.matching(self.spark, f"{folder}/bucket=*")}
+        folders.write_text(self.spark, f"{folder}/_INDEX", json.dumps(self._index(version - 1) | written))
+        folders.touch(self.spark, self._marker(version))

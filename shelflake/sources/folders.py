@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may be on any file system that Spark itself can read.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent, and return its full address."""
     file_system, location = hadoop_path(spark, path)

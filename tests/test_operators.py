@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelflake.operators import copies, joins, ordering, outliers, profiling, quantiles
 from shelflake.operators.keyed_table import FEWEST_BUCKETS, KeyedTable
 from shelflake.schemas import BIGINT, STRING, schema_of
+from shelflake.sources import folders
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.rows import frame
@@ -156,8 +157,8 @@ def test_column_names_drift_on_case_and_spaces():
     assert profiling.column_drift(["id", "Age ", "Note"], ["ID", "Note"]) == (["ID"], ["id", "Age "])
 
 
-def test_upserts_give_the_latest_row_per_key_through_replays_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key", compact_after=2)
+def test_upserts_give_the_latest_row_per_key_through_replays(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key")
     table.create(frame(spark, [{"key": key} for key in ("0", "0", "kept", "kept")], VERSIONS))
     changes = [{"key": str(changed % 12), "changed": changed} for changed in Random(2).sample(range(36), 36)]
     for batch in (changes[:12], changes[12:24], changes[24:]):
@@ -182,7 +183,7 @@ def test_replacing_a_key_with_no_rows_deletes_it(spark, tmp_path):
 
 
 def test_ten_changes_read_and_rewrite_only_their_own_buckets(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key", compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key")
     table.create(spark.range(FEWEST_BUCKETS * 1_000).selectExpr("string(id) AS key", "bigint(NULL) AS changed"))
     changes = frame(spark, [{"key": str(key), "changed": 1} for key in range(10)], VERSIONS)
     buckets = table.buckets_of(changes)
@@ -196,6 +197,23 @@ def test_ten_changes_read_and_rewrite_only_their_own_buckets(spark, tmp_path):
     assert table.read().agg(F.count("*"), F.sum("changed")).first() == (FEWEST_BUCKETS * 1_000, 20)
 
 
+def test_a_changed_table_is_read_without_a_join_or_a_listing_of_its_batches(spark, tmp_path, monkeypatch, capsys):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key")
+    table.create(frame(spark, [{"key": key, "changed": 0} for key in "abc"], VERSIONS))
+    table.upsert(frame(spark, [{"key": "a", "changed": 1}], VERSIONS), ["changed"])
+    monkeypatch.setattr(folders, "matching", lambda _, pattern: pytest.fail(f"listed {pattern}"))
+    rows = KeyedTable(spark, str(tmp_path), VERSIONS, "key").read()
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(rows.collect()) == [("a", 1), ("b", 0), ("c", 0)]
+
+
+def test_a_table_in_an_older_layout_is_refused_and_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "_BUCKETS_32").touch()
+    with pytest.raises(ValueError, match="older layout"):
+        KeyedTable(spark, str(tmp_path), VERSIONS, "key")
+
+
 def test_a_value_is_carried_forward_across_many_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1_000).selectExpr("id < 900 AS key", "id", "if(id IN (50, 700), id, NULL) AS value")

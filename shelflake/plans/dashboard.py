@@ -1,6 +1,7 @@
 """Dashboard measures with their targets, and the feeds of its charts. All take the clean gold rows."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ TURNOVER_STATUSES = {"Sehat": TURNOVER_TARGET, "Perlu Monitor": 30}
 CRITICAL_TURNOVER = "Kritis"
 
 SLICERS = ("category", "month", "inventory_risk", "turnover_category")
+# SQL for what stands in a combination's key where a slicer is left open.
+_OPEN_SLICER = "'*'"
 
 
 def low_stock_band(share: Column) -> Column:
@@ -137,12 +140,42 @@ def turnover_heatmap(rows: DataFrame) -> DataFrame:
     return rows.groupBy("category", "inventory_risk").agg(*named(**counts, low_turnover_value=slow_value))
 
 
+def _slicer_key(name: str) -> str:
+    """SQL for a slicer's part of a combination's key. It starts with its length, so no two combinations share a key."""
+    return f"nvl(concat(octet_length({name}), ':', {name}), '-')"
+
+
+def _suppliers_per_combination(rows: DataFrame) -> DataFrame:
+    """The exact number of `suppliers` for the key of each `combination` of slicers.
+
+    A supplier gets one row per category and one for all categories, each with the set of values it has
+    in the other slicers. Months and a few classes bound that set, however many products and categories
+    there are. The roll-ups are made distinct within the row, so they are never shuffled or sorted, and
+    all that a task keeps of them is one count per combination.
+    """
+    others = [name for name in SLICERS if name != "category"]
+    keyed = rows.where("supplier_name IS NOT NULL").select(
+        "supplier_name",
+        *named(
+            category=f"explode(array({_slicer_key('category')}, {_OPEN_SLICER}))",
+            cell=F.struct(*named(**{name: _slicer_key(name) for name in others})),
+        ),
+    )
+    supplied = keyed.groupBy("supplier_name", "category").agg(*named(cells="collect_set(cell)"))
+    choices = product(*((f"cell.{name}", _OPEN_SLICER) for name in others))
+    roll_ups = ", ".join(f"concat({', '.join(choice)})" for choice in choices)
+    reached = supplied.selectExpr(
+        "category", f"explode(array_distinct(flatten(transform(cells, cell -> array({roll_ups}))))) AS others"
+    )
+    counts = reached.groupBy("category", "others").count()
+    return counts.select(*named(combination="concat(category, others)", suppliers="count"))
+
+
 def slicer_totals(rows: DataFrame) -> DataFrame:
     """The measures for every combination of slicers; `unsliced` has a bit set for each slicer left open.
 
-    A `cube` with a distinct count would shuffle every row sixteen times. Here rows are summed per
-    supplier and cell, and a supplier's few cells are brought together once. Its sixteen roll-ups
-    then need no shuffle, and counting suppliers is counting rows.
+    A `cube` with a distinct count would shuffle every row sixteen times. Here only the sums per cell
+    go through the cube, and suppliers are counted apart. That takes two passes: give it stored rows.
     """
     sums = {
         "products": "count(*)",
@@ -152,26 +185,24 @@ def slicer_totals(rows: DataFrame) -> DataFrame:
         "low_stock": "count_if(low_stock)",
         "active": "count_if(status = 'Active')",
     }
-    cells = rows.groupBy("supplier_name", *SLICERS).agg(*named(**sums)).repartition("supplier_name")
-    masked = {
-        name: F.expr(f"if(getbit(unsliced, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(reversed(SLICERS))
-    }
-    per_supplier = (
-        cells.withColumn("unsliced", F.expr(f"explode(sequence(0, {2 ** len(SLICERS) - 1}))"))
-        .withColumns(masked)
-        .groupBy("supplier_name", "unsliced", *SLICERS)
-        .agg(*named(**{name: f"sum({name})" for name in sums}))
+    cells = rows.groupBy(*SLICERS).agg(*named(**sums))
+    key_parts = (f"if(grouping({name}) = 0, {_slicer_key(name)}, {_OPEN_SLICER})" for name in SLICERS)
+    totals = cells.cube(*SLICERS).agg(
+        *named(unsliced="int(grouping_id())", combination=f"concat({', '.join(key_parts)})"),
+        *named(**{name: f"sum({name})" for name in sums}),
     )
-    return per_supplier.groupBy("unsliced", *SLICERS).agg(
+    return totals.join(_suppliers_per_combination(rows), "combination", "left").select(
+        "unsliced",
+        *SLICERS,
+        "products",
         *named(
-            products="sum(products)",
-            suppliers="count(supplier_name)",
-            total_inventory_value="sum(value)",
-            total_sales_volume="sum(sales)",
-            avg_turnover="sum(turnover) / sum(products)",
-            low_stock_pct="100D * sum(low_stock) / sum(products)",
-            active_pct="100D * sum(active) / sum(products)",
-        )
+            suppliers="nvl(suppliers, 0)",
+            total_inventory_value="value",
+            total_sales_volume="sales",
+            avg_turnover="turnover / products",
+            low_stock_pct="100D * low_stock / products",
+            active_pct="100D * active / products",
+        ),
     )
 
 

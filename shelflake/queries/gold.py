@@ -90,9 +90,9 @@ def gold_full_publish(spark: SparkSession, data_dir: str, run_time: str = RUN_TI
 def warehouse_guarded_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
     """Per column of the six gold tables: what a load into an empty warehouse fills, and whether it is refused."""
     output = scratch_folder(spark)
-    gold.export_full(spark, _stored_silver(spark, data_dir), output, run_time)
+    checked = gold.export_full(spark, _stored_silver(spark, data_dir), output, run_time)
     with _scratch_database(spark) as database:
-        return gold.load_warehouse(spark, output, output, run_time, database)
+        return gold.load_warehouse(spark, output, output, run_time, database, checked)
 
 
 def warehouse_table_reload(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:

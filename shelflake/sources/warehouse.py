@@ -43,16 +43,21 @@ def out_of_range(field: T.StructField) -> Column:
     return F.count_if(F.expr(f"bigint(`{field.name}`) NOT BETWEEN 0 AND {greatest}" if greatest else "false"))
 
 
-def column_findings(table: WarehouseTable) -> Column:
-    """Aggregate over rows offered to a table: per column, the nulls to be filled and the values that do not fit."""
+def column_findings(table: WarehouseTable, via_csv: bool = False) -> Column:
+    """Aggregate over rows offered to a table: per column, the nulls to be filled and the values that do not fit.
+
+    If the rows have yet to go there `via_csv`, their empty text will arrive as null, and counts as such.
+    """
 
     def finding(field: T.StructField) -> Column:
+        cell = f"`{field.name}`"
+        is_null = f"nvl(string({cell}), '') = ''" if via_csv and field.dataType == STRING else f"{cell} IS NULL"
         return F.struct(
             *named(
                 column_name=F.lit(field.name),
                 warehouse_type=F.lit(WAREHOUSE_TYPES[field.dataType]),
                 rows_offered="count(*)",
-                filled_cells=f"count_if(`{field.name}` IS NULL)",
+                filled_cells=f"count_if({is_null})",
                 out_of_range=out_of_range(field),
             )
         )

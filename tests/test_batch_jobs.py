@@ -28,7 +28,8 @@ from shelflake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
 from tests.results import findings
-from tests.rows import RUN_TIME, at, csv_file, csv_records, sale, stock, write_csv_file, write_file, write_tables
+from tests.rows import RUN_TIME, at, csv_file, csv_records, frame, sale, stock, write_csv_file, write_file, write_tables
+from tests.workload import workload
 
 
 def exported_rows(folder: Path) -> list[dict]:
@@ -263,6 +264,28 @@ def test_a_table_that_does_not_fit_is_refused_whole_and_keeps_what_it_held(spark
     assert findings(spark, tmp_path)["warehouse.gold_category_kpi.total_stock.out_of_range"] == "2"
 
 
+def test_the_check_made_during_the_export_saves_the_load_a_pass_and_finds_the_same(spark, tmp_path):
+    rows = [stock(product_id=f"P-{n % 30}", supplier_name=f"S-{n % 7}", stock_quantity=n) for n in range(100)]
+    usual = [row.asDict() for row in inventory.silver_rows(frame(spark, rows, schemas.INVENTORY_RAW)).collect()]
+    # Made-up texts that a CSV file might not give back as they were written.
+    texts = [None, "", " ", "\n", "\r\n", '""', "#", "\0", "nan"]
+    odd = [usual[0] | dict.fromkeys(("product_id", "catagory", "supplier_name"), text) for text in texts]
+    too_many = usual[0] | {"reorder_quantity": 2**32}
+    source, output = str(tmp_path / "silver"), str(tmp_path / "gold")
+    write_parquet(frame(spark, [*usual, *odd, *odd, too_many], schemas.SILVER_INVENTORY), source)
+    checked = gold.export_full(spark, source, output, RUN_TIME)
+
+    load = partial(gold.load_warehouse, spark, output, output, RUN_TIME, "checked_once")
+    with workload(spark) as alone:
+        expected = load()
+    with workload(spark) as after_export:
+        report = load(checked)
+    assert report.collect() == expected.collect()
+    assert {row.table_loaded for row in report.collect()} == {True, False}
+    assert report.where("column_name = 'product_id'").first().filled_cells == 2
+    assert alone.rows_read - after_export.rows_read == sum(found[0].rows_offered for found in checked.values())
+
+
 def test_the_guarded_load_refuses_what_the_schema_check_flags_and_leaves_no_database_behind(spark, awkward_dir):
     before = spark.catalog.listDatabases()
     report = gold_queries.warehouse_guarded_load(spark, awkward_dir)

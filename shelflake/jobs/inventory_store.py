stream_category_kpi: shuffle into buckets only when they help

Symptom: The whole stock list was shuffled into buckets when it was stored and again at each merge, although a large batch touches every bucket and none can be skipped.
Evidence: On 1.2 million raw rows and 250,000 changes the query wrote and read 514 MB of shuffle; 162 MB went into storing the table and 174 MB into the merge.
Fix: The stream's table stays in plain files, written without a shuffle or sort, while batches touch every bucket. The first batch that misses one deals the table into buckets, and merges go on as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 572 s, shuffle 5.15 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3247 -> 2353 s, shuffle 40.69 -> 20.80 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 8.23 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 833 -> 599 s, shuffle 5.14 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,10 +25,10 @@ class InventoryStore:
         self.table = KeyedTable(spark, f"{path}/rows", CURRENT_INVENTORY, "product_id")
         self._quarantine = BatchLog(spark, f"{path}/quarantine", schema_of(INVENTORY_UPDATES, reason=STRING))
 
-    def create(self, silver: DataFrame) -> None:
-        """Store the initial silver rows, unless that has been done."""
+    def create(self, silver: DataFrame, flat: bool = False) -> None:
+        """Store the initial silver rows, unless that has been done. `flat` suits large batches; see `KeyedTable`."""
         unchanged = {name: F.lit(None).cast(CURRENT_INVENTORY[name].dataType) for name in CHANGE_ORDER}
-        self.table.create(silver.withColumns(unchanged))
+        self.table.create(silver.withColumns(unchanged), flat)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of raw changes, and set the invalid ones aside, once each."""

@@ -26,6 +26,10 @@ class KeyedTable:
     bucket is split by `sign` into the rows that came (1), stayed (0) and went (-1), so that `changes` need not
     read the rest. A new table gets one bucket per shuffle partition of the session, and keeps that number.
     `bucket_by` may name a column that the key determines, if rows are looked up by that.
+
+    Buckets cost a shuffle of all written rows, and save nothing while every change touches them all. A table may
+    therefore begin *flat*: each version is plain files, with `sign` as a column. The first change that misses a
+    bucket deals the whole table into its buckets, once and for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, bucket_by: str | None = None):
@@ -47,10 +51,10 @@ class KeyedTable:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda version: not self._is_committed(version))
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, flat: bool = False) -> None:
         """Store the initial rows, in which keys may repeat. Does nothing if the table already exists."""
         if not self._is_committed(self.version()):
-            self._commit(self._signed(rows, 1), 0)
+            self._commit(self._signed(rows, 1), 0, flat)
 
     def buckets_of(self, rows: DataFrame) -> list[str]:
         """The buckets in which rows like these lie."""
@@ -58,10 +62,17 @@ class KeyedTable:
 
     def read(self, version: int | None = None, buckets: Sequence[str] | None = None) -> DataFrame:
         """Some or all buckets as of a version, by default the latest. This is a plain scan."""
-        index = self._index(self.version() if version is None else version)
+        version = self.version() if version is None else version
+        index = self._index(version)
         wanted = index if buckets is None else set(buckets)
-        paths = [f"{self._folder(index[bucket])}/bucket={bucket}" for bucket in wanted if index[bucket] is not None]
-        return self._scan(paths).where("sign >= 0").select(*self.columns)
+        if self._is_flat(version):
+            rows = self._scan([self._folder(version)])
+            if len(wanted) < len(index):
+                rows = rows.where(self._bucket().isin(wanted))
+        else:
+            paths = [f"{self._folder(index[bucket])}/bucket={bucket}" for bucket in wanted if index[bucket] is not None]
+            rows = self._scan(paths)
+        return rows.where("sign >= 0").select(*self.columns)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Let each key's latest row, by the columns `order`, replace its stored rows if it is later than they.
@@ -86,7 +97,10 @@ class KeyedTable:
         """The rows that came (`sign` 1) and went (-1) between two versions. Before version 0 there are none."""
         if after < 0:
             return self._signed(self.read(through), 1)
-        moves = self._scan([self._folder(version) for version in range(after + 1, through + 1)])
+        layouts = {self._folder(version): self._is_flat(version) for version in range(after + 1, through + 1)}
+        flat = self._scan([folder for folder, is_flat in layouts.items() if is_flat])
+        bucketed = self._scan([folder for folder, is_flat in layouts.items() if not is_flat])
+        moves = flat.unionByName(bucketed, allowMissingColumns=True)
         came, went = (moves.where(F.col("sign") == sign).select(*self.columns) for sign in (1, -1))
         if through - after > 1:
             came, went = came.exceptAll(went), went.exceptAll(came)
@@ -107,6 +121,9 @@ class KeyedTable:
     def _is_committed(self, version: int) -> bool:
         return folders.exists(self.spark, self._marker(version))
 
+    def _is_flat(self, version: int) -> bool:
+        return folders.exists(self.spark, f"{self._folder(version)}/_FLAT") and self._is_committed(version)
+
     def _index(self, version: int) -> dict[str, int | None]:
         """Each bucket with the version that last wrote it, if any did."""
         if version <= 0 and not self._is_committed(version):
@@ -122,14 +139,21 @@ class KeyedTable:
         """Write the next version, in which `rows` take the place of all rows of the `keys`, which include theirs."""
         replaced = Lookup(keys.select(self.key).distinct().withColumn("sign", F.lit(-1)), [self.key])
         if not replaced.is_empty:
-            version = self.version()
-            held = replaced.join(self.read(version, self.buckets_of(keys))).fillna(0, "sign")
-            self._commit(held.unionByName(self._signed(rows, 1)), version + 1)
+            version, touched = self.version(), self.buckets_of(keys)
+            is_flat = self._is_flat(version)
+            held = replaced.join(self.read(version, None if is_flat else touched)).fillna(0, "sign")
+            stays_flat = is_flat and len(touched) == len(self._index(version))
+            self._commit(held.unionByName(self._signed(rows, 1)), version + 1, stays_flat)
 
-    def _commit(self, rows: DataFrame, version: int) -> None:
+    def _commit(self, rows: DataFrame, version: int, flat: bool) -> None:
         """Rebalancing gives each bucket few files, yet shares the bucket of a very frequent key among many tasks."""
         folder = self._folder(version)
-        write_parquet(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), folder, ["bucket", "sign"])
+        if flat:
+            write_parquet(rows, folder)
+            folders.touch(self.spark, f"{folder}/_FLAT")
+        else:
+            dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            write_parquet(dealt, folder, ["bucket", "sign"])
         written = {path.rpartition("=")[2]: version for path in folders.matching(self.spark, f"{folder}/bucket=*")}
         folders.write_text(self.spark, f"{folder}/_INDEX", json.dumps(self._index(version - 1) | written))
         folders.touch(self.spark, self._marker(version))

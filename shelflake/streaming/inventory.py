@@ -27,7 +27,8 @@ class CategoryKpiStream(StreamJob):
         super().__init__(spark, output)
         self.store = InventoryStore(spark, f"{output}/inventory")
         self._kpis = CategoryKpis(self.store, f"{output}/category_kpi")
-        self.store.create(silver)
+        # A backlog or a busy stream changes products in every bucket.
+        self.store.create(silver, flat=True)
         self._kpis.refresh()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

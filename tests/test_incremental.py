@@ -260,6 +260,23 @@ def test_category_kpis_catch_up_with_a_merge_that_they_missed(spark, awkward_dir
     assert_same_rows(job.read(), run_sql(incremental_sql.STREAM_CATEGORY_KPI, awkward_dir))
 
 
+def test_category_kpis_follow_a_large_batch_through_a_stop_without_shuffling_the_stock_list(spark, tmp_path, deliver):
+    listed = [stock(product_id=f"P-{number % 10_000}") for number in range(20_000)]
+    raw = spark.read.parquet(write_file(tmp_path / "stock.parquet", listed, schemas.INVENTORY_RAW))
+    moved = [change(number, 0, product_id=f"P-{number}", catagory="Bakery") for number in range(500)]
+    invalid = [change(500, 0, product_id=None), change(501, 1, catagory=None)]
+    stream = deliver("inventory_updates", moved + invalid)
+    with workload(spark) as work:
+        job = CategoryKpiStream(spark, str(tmp_path / "output"), inventory.valid_rows(raw))
+        with stopped_before_committing("changes"):
+            job.apply(frame(spark, moved + invalid, schemas.INVENTORY_UPDATES), 0)
+    assert 0 < work.rows_shuffled < 5 * len(moved)
+    assert job.store.read().count() == len(listed)
+
+    kpis = job.catch_up(stream).select("category", "total_products", "total_stock")
+    assert sorted(kpis.collect()) == [("Bakery", 500, 5_000), ("Dairy", 19_000, 190_000)]
+
+
 def test_the_monitor_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tmp_path, deliver, configure):
     configure("spark.sql.shuffle.partitions", 500)
     job = QualityMonitorStream(spark, str(tmp_path / "output"))

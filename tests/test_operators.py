@@ -197,6 +197,27 @@ def test_ten_changes_read_and_rewrite_only_their_own_buckets(spark, tmp_path):
     assert table.read().agg(F.count("*"), F.sum("changed")).first() == (FEWEST_BUCKETS * 1_000, 20)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_flat_table_is_dealt_into_buckets_by_its_first_small_change(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    kept, hot = [{"key": None}, {"key": ""}, {"key": "kept"}] * 2, [{"key": "0"}] * 100
+    large, small = [{"key": str(key), "changed": 1} for key in range(500)], [{"key": "0", "changed": 2}]
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, "key")
+    table.create(frame(spark, kept + hot, VERSIONS), flat=True)
+    for batch in (large, large, []):
+        table.upsert(frame(spark, batch, VERSIONS), ["changed"])
+    assert table.version() == 1 and not any(tmp_path.glob("full/*/bucket=*"))
+
+    table.upsert(frame(spark, small, VERSIONS), ["changed"])
+    assert len(list(tmp_path.glob("full/batch=2/bucket=*"))) == FEWEST_BUCKETS
+    assert_same_rows(table.read(1), frame(spark, kept + large, VERSIONS))
+    assert_same_rows(table.read(2), frame(spark, kept + small + large[1:], VERSIONS))
+    assert_same_rows(*(table.read(version, buckets=["3", "4"]).select("key") for version in (1, 2)))
+    moves = [row | {"sign": 1} for row in small + large[1:]] + [row | {"sign": -1} for row in hot]
+    assert_same_rows(table.changes(after=0, through=2), frame(spark, moves, "key string, changed bigint, sign int"))
+
+
 def test_a_changed_table_is_read_without_a_join_or_a_listing_of_its_batches(spark, tmp_path, monkeypatch, capsys):
     table = KeyedTable(spark, str(tmp_path), VERSIONS, "key")
     table.create(frame(spark, [{"key": key, "changed": 0} for key in "abc"], VERSIONS))

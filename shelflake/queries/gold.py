warehouse_table_reload: share one shuffle between both loads

Symptom: Each of the two loads sampled, scanned, adapted and range-shuffled the same clean rows again.
Evidence: On 1.2 million raw rows the query read 15,530,150 rows in 14 scans and 24 stages; each load read 2,238,916 rows and wrote 155 MB of shuffle.
Fix: The rows are put in stored order once, and both loads write from those shuffle files, with nothing cached. Each load still replaces the table and checks its row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 824 s, shuffle 4.38 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4255 -> 3530 s, shuffle 26.26 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 13.89 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 994 -> 864 s, shuffle 4.40 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.30 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,9 +13,9 @@ from shelflake.jobs.medallion import MedallionRun
 from shelflake.plans import gold_rows, kpi_tables
 from shelflake.queries import inputs
 from shelflake.queries.inputs import RUN_TIME
-from shelflake.sources.scratch import materialise, scratch_folder
+from shelflake.sources.scratch import materialise, scratch_folder, shuffled_once
 from shelflake.sources.tables import table_path, write_parquet
-from shelflake.sources.warehouse import Warehouse
+from shelflake.sources.warehouse import Warehouse, in_stored_order
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> str:
@@ -100,8 +100,9 @@ def warehouse_table_reload(spark: SparkSession, data_dir: str, run_time: str = R
     rows = gold.stamped(inputs.clean_rows(spark, data_dir), run_time)
     with _scratch_database(spark) as database:
         warehouse = Warehouse(spark, database, scratch_folder(spark))
+        ordered = shuffled_once(in_stored_order(gold.CLEAN_ROWS, rows))
         for _ in range(2):
-            warehouse.load(gold.CLEAN_ROWS, rows)
+            warehouse.load(gold.CLEAN_ROWS, ordered, is_ordered=True)
         return materialise(warehouse.read(gold.CLEAN_ROWS))
 
 

@@ -83,3 +83,14 @@ def materialise_measured(rows: DataFrame, /, **aggregates: Column | str) -> tupl
     """`materialise`, also returning aggregates over all rows."""
     rows, observation = measured(rows, **aggregates)
     return materialise(rows), observation.get
+
+
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """`rows` in their order, for several writes that share one run of everything up to the last shuffle.
+
+    Spark plans each write of a frame anew, but reuses the shuffle files of an RDD. Nothing more is stored, and
+    the files of a lost executor are made again. Unlike `rows.rdd`, the JVM's RDD sends no row through Python.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    shared = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(shared, spark)

@@ -75,6 +75,12 @@ def adapt(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*map(adapted, schema))
 
 
+def in_stored_order(table: WarehouseTable, rows: DataFrame) -> DataFrame:
+    """The adapted rows, sorted by the table's key. Spark reads them twice for that: first to sample the keys."""
+    # The hash breaks ties, so that the rows of one very frequent key spread over several files.
+    return adapt(rows, table.schema).orderBy(*table.order_by, F.xxhash64(*table.schema.names))
+
+
 class Warehouse:
     """A catalog database, created if absent.
 
@@ -110,12 +116,14 @@ class Warehouse:
         if [column.lower() for column in self.read(table).columns] != table.schema.names:
             raise LoadCheckError(f"{name} exists with other columns than {', '.join(table.schema.names)}.")
 
-    def load(self, table: WarehouseTable, rows: DataFrame) -> int:
-        """Replace the table's content, creating it if absent; check and return its row count."""
+    def load(self, table: WarehouseTable, rows: DataFrame, is_ordered: bool = False) -> int:
+        """Replace the table's content, creating it if absent; check and return its row count.
+
+        `is_ordered` says that the rows come from `in_stored_order`, and need not be sorted again.
+        """
         self.create(table)
         name = f"{self.database}.{table.name}"
-        # The hash breaks ties, so that the rows of one very frequent key spread over several files.
-        ordered = adapt(rows, table.schema).orderBy(*table.order_by, F.xxhash64(*table.schema.names))
+        ordered = adapt(rows, table.schema) if is_ordered else in_stored_order(table, rows)
         ordered, written = measured(ordered, rows="count(*)")
         ordered.write.insertInto(name, overwrite=True)
 

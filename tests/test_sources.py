@@ -22,7 +22,7 @@ from shelflake.sources.csv_records import read_records
 from shelflake.sources.folders import MissingInputError
 from shelflake.sources.run_log import RunLog, read_run_log
 from shelflake.sources.tables import MissingColumnsError, publish_parquet, read_table
-from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTable
+from shelflake.sources.warehouse import LoadCheckError, Warehouse, WarehouseTable, in_stored_order
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
 from tests.rows import RUN_TIME, at, frame, sale, write_csv_file, write_tables
@@ -222,3 +222,16 @@ def test_the_warehouse_adapts_values_orders_rows_and_replaces_them(spark, tmp_pa
     with pytest.raises(LoadCheckError, match="other columns"):
         warehouse.load(WarehouseTable("items", ITEMS, order_by=("name",)), items)
     assert warehouse.read(table).count() == 3
+
+
+@pytest.mark.parametrize("names", [[], [None, "", *["often"] * 60, *map(str, range(200, 0, -1)), None]])
+def test_rows_that_are_ordered_once_keep_their_order_across_files_in_every_load(spark, tmp_path, configure, names):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = WarehouseTable("items", ITEMS, order_by=("name",))
+    items = frame(spark, [{"name": name} for name in names], ITEMS).withColumn("gold_processed_at", F.lit(RUN_TIME))
+    warehouse = Warehouse(spark, f"ordered_once_{len(names)}", str(tmp_path))
+    ordered = scratch.shuffled_once(in_stored_order(table, items))
+    for _ in range(2):
+        assert warehouse.load(table, ordered, is_ordered=True) == len(names)
+        stored = warehouse.read(table).orderBy("_metadata.file_name", "_metadata.row_index")
+        assert stored.collect() == sorted((name or "", 0, 0.0, 0, RUN_TIME) for name in names)
